@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,11 +34,19 @@ def lookup(key: Column, table: Mapping[object, object]) -> Column:
     return F.coalesce(*[F.when(key == entry, F.lit(value)) for entry, value in table.items()])
 
 
-def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
+def named(columns: Mapping[str, object]) -> list[Column]:
+    return [F.lit(value).alias(name) for name, value in columns.items()]
+
+
+def _structs(lines: Iterable[Mapping[str, object]]) -> Column:
+    return F.array(*[F.struct(*named(line)) for line in lines])
+
+
+def as_rows(lines: Iterable[Mapping[str, object]]) -> Column:
     """Generator: one output row per mapping of column names to constants or expressions."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
-    return F.inline(F.array(*structs))
+    return F.inline(_structs(lines))
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+def summary_rows(rows: DataFrame, lines: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A report with one row per mapping of column names to constants or aggregates, from a single pass."""
+    return rows.agg(_structs(lines).alias("lines")).select(F.inline("lines"))

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
@@ -41,3 +42,7 @@ def months_later(ts: Column | str, months: int) -> Column:
     day = utc_date(ts)
     days = F.datediff(F.add_months(day, months), day).cast("bigint")
     return F.timestamp_micros(F.unix_micros(ts) + days * micros(DAY))
+
+
+def utc_month(ts: Column | str) -> Column:
+    return F.trunc(utc_date(ts), "month")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from careledger.domain import STAY_FLOOR
 from careledger.functions.derived import age_band, at_floor, billed_fields, calendar_fields
 from careledger.operators.history import with_doctor_load, with_insurer_history, with_patient_history
-from careledger.runtime import stage
+from careledger.operators.splits import SplitFrame
+from careledger.runtime import checkpoint, stage
 
 FRAME_COLUMNS = (
     "visit_id", "patient_id", "visit_date",
@@ -30,8 +31,8 @@ _SOURCE_COLUMNS = (
 
 
 def stage_sources(spine: DataFrame, *extra: str) -> DataFrame:
-    """Store the spine columns that features come from, so that the three histories share one run of its joins."""
-    return stage(spine.select(*_SOURCE_COLUMNS, *extra), "feature-sources")
+    """Store the spine columns that features and outcomes come from, so that its joins run only once."""
+    return stage(spine.select(*_SOURCE_COLUMNS, "age_band", "leakage_amount", *extra), "feature-sources")
 
 
 def feature_frame(spine: DataFrame, where: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -54,3 +55,9 @@ def feature_frame(spine: DataFrame, where: Column | None = None, keep: tuple[str
         **calendar_fields(F.col("visit_date")),
     }
     return visits.withColumns(derived).select(*FRAME_COLUMNS, *keep)
+
+
+def modelling_frame(spine: DataFrame, *extra: str) -> SplitFrame:
+    """The stored and split feature frame, carrying `leakage_amount` and any `extra` spine columns."""
+    frame = feature_frame(stage_sources(spine, *extra), keep=("leakage_amount", *extra))
+    return SplitFrame.of(checkpoint(frame))

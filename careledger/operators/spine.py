@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,12 @@ def unique_patients() -> Column:
     return F.count_distinct("patient_id").alias("unique_patients")
 
 
+def along_dimensions(rows: DataFrame, dimensions: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """One row per input row and dimension, so that a single pass can group by all of them."""
+    texts = rows.select(*carried, *[F.col(name).cast("string") for name in dimensions])
+    return texts.unpivot(list(carried), list(dimensions), "dimension", "dimension_value")
+
+
 def revenue_split(approved: Column) -> dict[str, Column]:
     """Split a claim's billed amount into collected, leaked and pending. A missing approval counts as 0."""
     status, billed = F.col("claim_status"), F.col("billed_amount")

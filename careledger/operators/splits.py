@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from careledger.domain import MODELS
 from careledger.functions.exact import percent, sum_where
-from careledger.functions.lists import as_rows
+from careledger.functions.lists import any_of, as_rows
 from careledger.runtime import checkpoint
 
 SPLITS = ("train", "val", "test")
@@ -83,3 +83,26 @@ def class_balance(spine: DataFrame, train_months: int = 9, val_months: int = 1)
         )
         .withColumn("share_pct", percent("class_rows", "split_rows", 2))
     )
+
+
+@dataclass(frozen=True)
+class SplitFrame:
+    """Stored rows with their `split_name`, checked to fill all three splits."""
+
+    rows: DataFrame
+    split: TimeSplit
+    extents: dict[str, dict]
+
+    @classmethod
+    def of(cls, frame: DataFrame, train_months: int = 9, val_months: int = 1) -> SplitFrame:
+        split = TimeSplit.of(frame, train_months, val_months)
+        labelled = split.label(frame)
+        return cls(labelled, split, split_extents(labelled))
+
+    def part(self, *names: str) -> DataFrame:
+        return self.rows.where(any_of(map(self.split.holds, names)))
+
+    def window(self) -> dict:
+        """Rows, first and last date of the whole frame."""
+        rows = sum(extent["rows"] for extent in self.extents.values())
+        return {"rows": rows, "start": str(self.extents["train"]["start"]), "end": str(self.extents["test"]["end"])}

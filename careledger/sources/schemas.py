@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -82,6 +83,10 @@ SCORING_REQUESTS = _table(
     ("request_body", _TEXT, "The text as sent; should be a JSON object"),
 )
 
+_FIELD_ERROR = StructType([StructField("field_name", _TEXT), StructField("error_type", _TEXT)])
+
+REFUSED_REQUESTS = StructType([*SCORING_REQUESTS, StructField("errors", ArrayType(_FIELD_ERROR))])
+
 PREDICTION_LOG = _table(
     ("id", _ID, "Unique id of the write"),
     ("ts", TimestampType(), "When the prediction was asked for"),
@@ -133,6 +138,15 @@ DRIFT_HISTORY = _table(
     ("reference_window", _TEXT, "Label of the data that the window was compared with"),
 )
 
+MODEL_CHANGES = _table(
+    ("decided_at", TimestampType(), "When the decision was made"),
+    ("model", _TEXT, "A for visit risk, B for claim outcome"),
+    ("decision", _TEXT, "promoted, kept or rolled_back"),
+    ("version_before", _TEXT, "The version in service before"),
+    ("version_after", _TEXT, "The version in service afterwards"),
+    ("evidence", _TEXT, "JSON with the figures behind the decision"),
+)
+
 CATEGORY_DOMAINS = _table(
     ("field_name", _TEXT, "A categorical field"),
     ("known_value", _TEXT, "One value that validation accepts for it"),
@@ -143,8 +157,10 @@ SCHEMAS = {
     **{f"raw_{table}": raw_schema(table) for table in RECORD_TABLES},
     "load_rejects": LOAD_REJECTS,
     "scoring_requests": SCORING_REQUESTS,
+    "refused_requests": REFUSED_REQUESTS,
     "prediction_log": PREDICTION_LOG,
     "prediction_override": PREDICTION_OVERRIDE,
     "drift_history": DRIFT_HISTORY,
+    "model_changes": MODEL_CHANGES,
     "category_domains": CATEGORY_DOMAINS,
 }

@@ -33,6 +33,7 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
         return F.when(cell.rlike(NUMBER_FORM), literal.try_cast(data_type))
     if isinstance(data_type, IntegralType):
         exact = F.regexp_replace(literal, _SURPLUS_DECIMALS, "").try_cast("decimal(38,19)")
-        plain = F.when(cell.rlike(_PLAIN_INTEGER), cell.try_cast(data_type))
-        return plain.when(cell.rlike(NUMBER_FORM), exact.try_cast(data_type))
+        # A decimal is truncated exactly only on its way to a bigint; narrower casts go through a double.
+        whole = F.when(cell.rlike(_PLAIN_INTEGER), cell.try_cast("bigint"))
+        return whole.when(cell.rlike(NUMBER_FORM), exact.try_cast("bigint")).try_cast(data_type)
     raise TypeError(f"cells cannot be parsed as {data_type.simpleString()}")

@@ -44,5 +44,10 @@ def months_later(ts: Column | str, months: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + days * micros(DAY))
 
 
+def utc_week(ts: Column | str) -> Column:
+    """The Monday that starts the week."""
+    return F.trunc(utc_date(ts), "week")
+
+
 def utc_month(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "month")

@@ -5,15 +5,15 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.domain import ModelSpec
 from careledger.models.calibration import Sigmoid, calibrated, fit_sigmoids
-from careledger.models.encoding import Encoding
+from careledger.models.coders import Encoding
+from careledger.models.encoding import on_codes
 from careledger.models.learners import LEARNERS, TrainingSet
-from careledger.models.scorers import ClassScore, score_from_document, to_lists, to_matrix
+from careledger.models.scorers import ClassScore, score_from_document
 
 
 @dataclass(frozen=True)
@@ -30,18 +30,13 @@ class Classifier:
         return cls(training.spec, training.encoding, estimator, LEARNERS[estimator](training))
 
     def calibrate(self, validation: DataFrame) -> Classifier:
-        scored = validation.withColumn("margins", self.margins(self.encoding.codes()))
+        scored = validation.withColumn("margins", self.margins())
         return replace(self, sigmoids=fit_sigmoids(scored, "margins", self.spec.label, self.spec.classes))
 
-    def margins(self, codes: Column) -> Column:
+    def margins(self) -> Column:
         """The raw score of each class, as an array."""
         scores = self.scores
-
-        def class_margins(batch: pa.Array) -> pa.Array:
-            matrix = to_matrix(batch)
-            return to_lists(np.stack([score.margin(matrix) for score in scores]))
-
-        return F.arrow_udf(class_margins, "array<double>")(codes)
+        return on_codes(self.encoding, lambda codes: np.stack([score.margin(codes) for score in scores]))
 
     def label(self, margins: Column) -> Column:
         """The class with the greatest raw score, ties to the first.
@@ -63,7 +58,7 @@ class Classifier:
         """Add `predicted_class`, `probabilities` in class order, and `p_costly`."""
         margins = F.col("_margins")
         return (
-            rows.withColumn("_margins", self.margins(self.encoding.codes()))
+            rows.withColumn("_margins", self.margins())
             .withColumns({"predicted_class": self.label(margins), "probabilities": self.probabilities(margins)})
             .withColumn("p_costly", F.col("probabilities")[self.spec.costly_index])
             .drop("_margins")

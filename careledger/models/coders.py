@@ -1,0 +1,81 @@
+"""A fitted input encoding as plain data, and its application to one Arrow batch."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Keeps an absurd value in a request from overflowing a linear score.
+_MAX_DEVIATIONS = 1e12
+
+
+@dataclass(frozen=True)
+class NumberCoder:
+    """Fills nulls and standardizes."""
+
+    name: str
+    fill: float
+    center: float
+    scale: float
+
+    def encode(self, values: pa.Array) -> np.ndarray:
+        reach = _MAX_DEVIATIONS * self.scale
+        return np.clip(values.fill_null(self.fill).to_numpy() - self.center, -reach, reach) / self.scale
+
+
+@dataclass(frozen=True)
+class LevelCoder:
+    """Frequent levels are numbered from 0. The next number is shared by rare levels, the last by unseen ones.
+
+    Levels are listed commonest first, and a null counts as the commonest.
+    """
+
+    name: str
+    frequent: list[str]
+    rare: list[str]
+
+    @property
+    def size(self) -> int:
+        return len(self.frequent) + 2
+
+    @property
+    def codes_in_training(self) -> int:
+        return len(self.frequent) + bool(self.rare)
+
+    def encode(self, values: pa.Array) -> np.ndarray:
+        levels = pa.array(self.frequent + self.rare, pa.string())
+        texts = values.cast(pa.string())
+        position = pc.index_in(texts.fill_null(levels[0]) if levels else texts, levels).fill_null(-1).to_numpy()
+        return np.where(position < 0, self.size - 1, np.minimum(position, len(self.frequent)))
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """Turns a record into one number per input: standardized numbers first, then level codes."""
+
+    numbers: list[NumberCoder]
+    levels: list[LevelCoder]
+
+    def encode(self, records: pa.StructArray) -> np.ndarray:
+        """A matrix with one row per input and one column per record."""
+        return np.array([coder.encode(records.field(coder.name)) for coder in self.numbers + self.levels], float)
+
+    def restricted_to(self, numeric: Sequence[str], categorical: Sequence[str]) -> Encoding:
+        coders = {coder.name: coder for coder in self.numbers + self.levels}
+        return Encoding([coders[name] for name in numeric], [coders[name] for name in categorical])
+
+    @classmethod
+    def from_document(cls, document: dict) -> Encoding:
+        """The inverse of `dataclasses.asdict`."""
+        numbers = [NumberCoder(**coder) for coder in document["numbers"]]
+        return cls(numbers, [LevelCoder(**coder) for coder in document["levels"]])
+
+
+# Tasks receive this module's code with the model, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

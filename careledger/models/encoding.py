@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from careledger.domain import ModelSpec
+from careledger.models.coders import Encoding, LevelCoder, NumberCoder
+from careledger.models.scorers import to_lists
 from careledger.operators.quantiles import MEDIAN, rank_values, value_counts
 from careledger.runtime import collect_bounded
 
@@ -15,8 +20,6 @@ from careledger.runtime import collect_bounded
 MIN_LEVEL_ROWS = 20
 # An encoding travels with its model to every task, so its vocabulary must stay small.
 MAX_LEVELS = 100_000
-# Keeps an absurd value in a request from overflowing a linear score.
-_MAX_DEVIATIONS = 1e12
 
 
 def _number_statistics(train: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -62,85 +65,28 @@ def input_statistics(train: DataFrame, spec: ModelSpec) -> DataFrame:
     return _number_statistics(train, spec.numeric).unionByName(levels, allowMissingColumns=True)
 
 
-@dataclass(frozen=True)
-class NumberCoder:
-    name: str
-    fill: float
-    center: float
-    scale: float
-
-    def code(self) -> Column:
-        standardized = (F.coalesce(F.col(self.name).cast("double"), F.lit(self.fill)) - self.center) / self.scale
-        return F.greatest(F.least(standardized, F.lit(_MAX_DEVIATIONS)), F.lit(-_MAX_DEVIATIONS))
-
-
-@dataclass(frozen=True)
-class LevelCoder:
-    """Frequent levels are numbered from 0. The next number is shared by rare levels, the last by unseen ones."""
-
-    name: str
-    frequent: list[str]
-    rare: list[str]
-    commonest: str | None
-
-    @classmethod
-    def of(cls, name: str, statistics: list[Row]) -> LevelCoder:
-        levels = sorted(statistics, key=lambda level: (-level.train_rows, level.level_value))
-        frequent = [level.level_value for level in levels if not level.is_rare]
-        rare = [level.level_value for level in levels if level.is_rare]
-        return cls(name, frequent, rare, levels[0].level_value if levels else None)
-
-    @property
-    def size(self) -> int:
-        return len(self.frequent) + 2
-
-    @property
-    def codes_in_training(self) -> int:
-        return len(self.frequent) + bool(self.rare)
-
-    def code(self) -> Column:
-        level = F.coalesce(F.col(self.name).cast("string"), F.lit(self.commonest))
-        position = F.array_position(F.lit(self.frequent).cast("array<string>"), level)
-        code = F.when(position > 0, position - 1).when(level.isin(self.rare), self.size - 2)
-        return code.otherwise(self.size - 1).cast("double")
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """Turns a row into one number per input: standardized numbers first, then level codes."""
-
-    numbers: tuple[NumberCoder, ...]
-    levels: tuple[LevelCoder, ...]
-
-    @classmethod
-    def from_statistics(cls, statistics: DataFrame, spec: ModelSpec) -> Encoding:
-        by_feature: dict[str, list[Row]] = {name: [] for name in spec.inputs}
-        for row in collect_bounded(statistics, MAX_LEVELS, "category levels in the training rows"):
-            by_feature[row.feature].append(row)
-        numbers = (row for name in spec.numeric for row in by_feature[name])
-        return cls(
-            tuple(NumberCoder(row.feature, row.fill_value, row.center_value, row.scale_value) for row in numbers),
-            tuple(LevelCoder.of(name, by_feature[name]) for name in spec.categorical),
-        )
+def encoding_from(statistics: DataFrame, spec: ModelSpec) -> Encoding:
+    collected = collect_bounded(statistics, MAX_LEVELS, "category levels in the training rows")
+    numbers, levels = [], {name: LevelCoder(name, [], []) for name in spec.categorical}
+    for row in sorted(collected, key=lambda row: (-row.train_rows, row.level_value or "")):
+        if row.feature in levels:
+            coder = levels[row.feature]
+            (coder.rare if row.is_rare else coder.frequent).append(row.level_value)
+        else:
+            numbers.append(NumberCoder(row.feature, row.fill_value, row.center_value, row.scale_value))
+    return Encoding(numbers, list(levels.values())).restricted_to(spec.numeric, spec.categorical)
 
-    @classmethod
-    def fit(cls, train: DataFrame, spec: ModelSpec) -> Encoding:
-        return cls.from_statistics(input_statistics(train, spec), spec)
 
-    def restricted_to(self, spec: ModelSpec) -> Encoding:
-        """The encoding of a model whose inputs are among these."""
-        coders = {coder.name: coder for coder in self.numbers + self.levels}
-        return Encoding(tuple(coders[name] for name in spec.numeric), tuple(coders[name] for name in spec.categorical))
+def fit_encoding(train: DataFrame, spec: ModelSpec) -> Encoding:
+    return encoding_from(input_statistics(train, spec), spec)
 
-    def codes(self) -> Column:
-        return F.array(*[coder.code() for coder in self.numbers + self.levels])
 
-    def to_document(self) -> dict:
-        return asdict(self)
+def on_codes(encoding: Encoding, compute: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Column:
+    """A row's codes as an array, or what `compute` makes of them. It gets and gives one column per record."""
 
-    @classmethod
-    def from_document(cls, document: dict) -> Encoding:
-        return cls(
-            tuple(NumberCoder(**coder) for coder in document["numbers"]),
-            tuple(LevelCoder(**coder) for coder in document["levels"]),
-        )
+    def evaluate(records: pa.Array) -> pa.Array:
+        return to_lists(compute(encoding.encode(records)))
+
+    numbers = [f"double({coder.name}) AS {coder.name}" for coder in encoding.numbers]
+    inputs = F.expr(f"struct({', '.join(numbers + [coder.name for coder in encoding.levels])})")
+    return F.arrow_udf(evaluate, ArrayType(DoubleType()))(inputs)

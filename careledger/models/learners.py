@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 from careledger.domain import SEED, ModelSpec
 from careledger.functions.draws import chance
 from careledger.functions.lists import lookup
-from careledger.models.encoding import Encoding
+from careledger.models.coders import Encoding
+from careledger.models.encoding import on_codes
 from careledger.models.scorers import NODES, TREE_DEPTH, AdditiveScore, BoostedScore, Split, Tree
 from careledger.runtime import checkpoint, in_parallel
 
 # The linear fit minimizes LOSS_WEIGHT times the weighted log loss plus half the squared coefficients.
 LOSS_WEIGHT = 0.5
 _LINEAR_ITERATIONS = 2000
-_LINEAR_TOLERANCE = 1e-10
+_LINEAR_TOLERANCE = 1e-8
+_MIN_VARIANCE_SHARE = 1e-14
 
 LEARNING_RATE = 0.05
 MAX_TREES = 400
@@ -32,6 +35,7 @@ MIN_LEAF_ROWS = 100
 EARLY_STOP_SHARE = 0.15
 _EARLY_STOP_TOLERANCE = 1e-4
 _MIN_BINS = 32
+_TREES_PER_CHECKPOINT = 20
 
 # Fitting makes hundreds of passes, so a task should be large enough to outweigh its scheduling.
 _MIN_TASK_ROWS = 40_000
@@ -52,21 +56,24 @@ class TrainingSet:
     @classmethod
     def of(cls, train: DataFrame, spec: ModelSpec, encoding: Encoding) -> TrainingSet:
         """Rows are laid out by id, so that sampling inside the learners does not depend on file layout."""
+        encoding = encoding.restricted_to(spec.numeric, spec.categorical)
         labelled = train.where(F.col(spec.label).isin(*spec.classes))
         sizes = dict(labelled.groupBy(spec.label).count().collect())
         total = sum(sizes.values())
         weights = {name: total / (len(spec.classes) * size) for name, size in sizes.items()}
         cores = train.sparkSession.sparkContext.defaultParallelism
         tasks = max(2, min(cores, math.ceil(total / _MIN_TASK_ROWS)), math.ceil(total / _MAX_TASK_ROWS))
-        encoded = labelled.select(
-            "visit_id",
-            encoding.codes().alias("codes"),
-            lookup(F.col(spec.label), {name: float(i) for i, name in enumerate(spec.classes)}).alias("label"),
-            lookup(F.col(spec.label), weights).alias("weight"),
-            chance("visit_id", EARLY_STOP_SHARE, "early stopping").alias("held_out"),
+        encoded = (
+            labelled.repartition(tasks, "visit_id")
+            .sortWithinPartitions("visit_id")
+            .select(
+                on_codes(encoding).alias("codes"),
+                lookup(F.col(spec.label), {name: float(i) for i, name in enumerate(spec.classes)}).alias("label"),
+                lookup(F.col(spec.label), weights).alias("weight"),
+                chance("visit_id", EARLY_STOP_SHARE, "early stopping").alias("held_out"),
+            )
         )
-        rows = checkpoint(encoded.repartition(tasks, "visit_id").sortWithinPartitions("visit_id"))
-        return cls(spec, encoding, rows, sizes)
+        return cls(spec, encoding, checkpoint(encoded), sizes)
 
 
 def majority_class(class_sizes: dict[str, int]) -> str:
@@ -91,16 +98,23 @@ def indicator_features(encoding: Encoding) -> Column:
 
 
 def fit_linear(training: TrainingSet) -> list[AdditiveScore]:
-    """Multinomial logistic regression with unpenalized intercepts and unscaled indicators."""
-    encoding = training.encoding
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(training.spec.classes)}}
+    """Multinomial logistic regression with unpenalized intercepts and unscaled indicators.
+
+    The inputs are strongly correlated, which would cost the optimizer hundreds of passes. Rotating them onto
+    their principal axes removes the correlation and leaves the penalty as it is, so the same minimum is
+    reached in a few dozen. Axes without variance have a zero coefficient there and are left out.
+    """
+    encoding, classes = training.encoding, len(training.spec.classes)
     rows = training.rows.select(
-        array_to_vector(indicator_features(encoding)).alias("features"),
-        F.col("label").alias("label", metadata=classes),
+        array_to_vector(indicator_features(encoding)).alias("encoded"),
+        F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}}),
         "weight",
     )
+    rotation = PCA(k=sum(_input_widths(encoding)), inputCol="encoded", outputCol="rotated").fit(rows)
+    axes = np.flatnonzero(rotation.explainedVariance.toArray() > _MIN_VARIANCE_SHARE).tolist()
+    rotated = VectorSlicer(inputCol="rotated", outputCol="features", indices=axes).transform(rotation.transform(rows))
     # Spark averages the loss over the total weight, so the penalty is scaled down to match.
-    total_weight = sum(training.class_sizes.values()) * len(training.class_sizes) / len(training.spec.classes)
+    total_weight = sum(training.class_sizes.values()) * len(training.class_sizes) / classes
     model = LogisticRegression(
         family="multinomial",
         weightCol="weight",
@@ -108,25 +122,20 @@ def fit_linear(training: TrainingSet) -> list[AdditiveScore]:
         standardization=False,
         maxIter=_LINEAR_ITERATIONS,
         tol=_LINEAR_TOLERANCE,
-    ).fit(rows)
-    pairs = zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray())
-    return [_additive_score(encoding, float(intercept), coefficients) for intercept, coefficients in pairs]
+    ).fit(rotated)
+    coefficients = model.coefficientMatrix.toArray() @ rotation.pc.toArray()[:, axes].T
+    return [_additive_score(encoding, float(b), row) for b, row in zip(model.interceptVector.toArray(), coefficients)]
 
 
-def _additive_score(encoding: Encoding, intercept: float, coefficients: np.ndarray) -> AdditiveScore:
-    """Split a coefficient vector by input, moving each categorical input's mean effect into the intercept.
+def _input_widths(encoding: Encoding) -> list[int]:
+    """How many of the `indicator_features` belong to the numbers, and then to each categorical input."""
+    return [len(encoding.numbers), *(coder.codes_in_training for coder in encoding.levels)]
 
-    That changes no training row's score and lowers the penalty. The optimizer approaches it only slowly, yet
-    it decides what an unseen level is worth.
-    """
-    widths = [len(encoding.numbers), *(coder.codes_in_training for coder in encoding.levels)]
-    slopes, *blocks = np.split(coefficients, np.cumsum(widths)[:-1])
-    level_effects = []
-    for coder, block in zip(encoding.levels, blocks):
-        mean = float(block.sum()) / max(len(block), 1)
-        intercept += mean
-        level_effects.append(np.pad(block - mean, (0, coder.size - len(block))).tolist())
-    return AdditiveScore(intercept, slopes.tolist(), level_effects)
+
+def _additive_score(encoding: Encoding, intercept: float, coefficients: np.ndarray) -> AdditiveScore:
+    slopes, *blocks = np.split(coefficients, np.cumsum(_input_widths(encoding))[:-1])
+    effects = [np.pad(block, (0, coder.size - len(block))).tolist() for coder, block in zip(encoding.levels, blocks)]
+    return AdditiveScore(intercept, slopes.tolist(), effects)
 
 
 def tree_features(encoding: Encoding) -> Column:
@@ -140,18 +149,19 @@ def tree_features(encoding: Encoding) -> Column:
     return array_to_vector(F.col("codes")).alias("features", metadata=metadata)
 
 
-def fit_booster(training: TrainingSet, class_index: int) -> GBTClassificationModel:
+def fit_booster(training: TrainingSet, class_index: int, max_trees: int = MAX_TREES) -> GBTClassificationModel:
     """One class against the rest, stopping when the held-out rows no longer improve."""
     is_class = (F.col("label") == class_index).cast("double").alias("label")
     return GBTClassifier(
         maxDepth=TREE_DEPTH,
         stepSize=LEARNING_RATE,
-        maxIter=MAX_TREES,
+        maxIter=max_trees,
         minInstancesPerNode=MIN_LEAF_ROWS,
         maxBins=max([_MIN_BINS, *(coder.size for coder in training.encoding.levels)]),
         weightCol="weight",
         validationIndicatorCol="held_out",
         validationTol=_EARLY_STOP_TOLERANCE,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=SEED,
     ).fit(training.rows.select(tree_features(training.encoding), is_class, "weight", "held_out"))
 
@@ -182,9 +192,9 @@ def boosted_score(model: GBTClassificationModel) -> BoostedScore:
     return BoostedScore([_read_tree(nodes, 2 * weight) for weight in model.treeWeights])
 
 
-def fit_trees(training: TrainingSet) -> list[BoostedScore]:
+def fit_trees(training: TrainingSet, max_trees: int = MAX_TREES) -> list[BoostedScore]:
     """Spark's boosted trees are binary, so each class gets a booster of its own."""
-    fits = [partial(fit_booster, training, index) for index in range(len(training.spec.classes))]
+    fits = [partial(fit_booster, training, index, max_trees) for index in range(len(training.spec.classes))]
     return [boosted_score(model) for model in in_parallel(training.rows.sparkSession, *fits)]
 
 

@@ -14,8 +14,9 @@ from careledger.domain import CLAIM_OUTCOME, MODELS, ModelSpec
 from careledger.functions.derived import billed_band
 from careledger.functions.lists import as_rows, lookup
 from careledger.models.classifier import Classifier
-from careledger.models.encoding import Encoding
-from careledger.models.learners import LEARNERS, TrainingSet, majority_class
+from careledger.models.coders import Encoding
+from careledger.models.encoding import fit_encoding
+from careledger.models.learners import LEARNERS, TrainingSet, fit_trees, majority_class
 from careledger.operators.history import INSURER_HISTORY, PATIENT_HISTORY
 from careledger.operators.metrics import SUMMARY_METRICS, summary_metrics
 from careledger.operators.splits import SplitFrame, TimeSplit
@@ -67,10 +68,8 @@ def baseline_scores(spine: DataFrame) -> DataFrame:
 
 
 def _score_classifiers(labelled: DataFrame, classifiers: Mapping[str, Classifier], *extra: dict) -> DataFrame:
-    """Score several classifiers in one pass. Those that share an encoding share its evaluation."""
-    codes = {id(model.encoding): model.encoding for model in classifiers.values()}
-    codes = {identity: encoding.codes() for identity, encoding in codes.items()}
-    margins = {f"margins_{name}": model.margins(codes[id(model.encoding)]) for name, model in classifiers.items()}
+    """Score several classifiers, and any `extra` answers, in one pass."""
+    margins = {f"margins_{name}": model.margins() for name, model in classifiers.items()}
     answers = [
         _answer(model.spec, name, model.spec.label, model.label(F.col(f"margins_{name}")))
         for name, model in classifiers.items()
@@ -98,7 +97,7 @@ def training_set(data: SplitFrame, spec: ModelSpec, encoding: Encoding | None =
     """The encoded train split, after a check for leaks. A wider `encoding` of the same rows can be reused."""
     require_no_leakage(spec)
     train = data.part("train")
-    return TrainingSet.of(train, spec, (encoding or Encoding.fit(train, spec)).restricted_to(spec))
+    return TrainingSet.of(train, spec, encoding or fit_encoding(train, spec))
 
 
 def compare_candidates(data: SplitFrame, training: TrainingSet, select_on: str = "test") -> Comparison:
@@ -126,16 +125,18 @@ def ablation_variants() -> dict[str, ModelSpec]:
     return variants | {f"leak_{leak}": replace(spec, numeric=(*spec.numeric, leak)) for leak in POST_OUTCOME_LEAKS}
 
 
-def ablation(data: SplitFrame) -> DataFrame:
+def ablation(data: SplitFrame, max_trees: int = 50) -> DataFrame:
     """Test metrics of boosted trees for each variant. The frame must carry the `POST_OUTCOME_LEAKS`.
 
-    The leaking variants show what a leak looks like in the metrics. No variant is ever saved.
+    The leaking variants show what a leak looks like in the metrics. Honest variants stop early by themselves,
+    but a leak keeps improving for hundreds of trees, long after it is obvious. No variant is ever saved.
     """
     variants, train = ablation_variants(), data.part("train")
-    encoding = Encoding.fit(train, replace(CLAIM_OUTCOME, numeric=CLAIM_OUTCOME.numeric + POST_OUTCOME_LEAKS))
+    encoding = fit_encoding(train, replace(CLAIM_OUTCOME, numeric=CLAIM_OUTCOME.numeric + POST_OUTCOME_LEAKS))
 
     def fit(spec: ModelSpec) -> Classifier:
-        return Classifier.fit(TrainingSet.of(train, spec, encoding.restricted_to(spec)), "gbm")
+        training = TrainingSet.of(train, spec, encoding)
+        return Classifier(spec, training.encoding, "gbm", fit_trees(training, max_trees))
 
     fitted = in_parallel(train.sparkSession, *[partial(fit, spec) for spec in variants.values()])
     variant = F.col("candidate")

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.exact import percent
-from careledger.functions.lists import summary_rows
+from careledger.functions.lists import lookup, summary_rows
 from careledger.operators.loading import domain_checks
+from careledger.operators.ordered import whole_report
 from careledger.operators.quality import Severity, standard_rules
 from careledger.sources.schemas import RECORD_TABLES
 from careledger.sources.tables import Records
@@ -100,3 +101,10 @@ def health_checks(patients: DataFrame, visits: DataFrame, billing: DataFrame) ->
         .unionByName(_health_lines(_with_match(patients, visits, "patient_id"), patient_checks))
         .withColumn("pct_flagged", percent("records_flagged", "records_total", 2))
     )
+
+
+def open_findings(checks: DataFrame) -> DataFrame:
+    """The `health_checks` that flag something, ranked by severity and then by the rows that they flag."""
+    severity = lookup(F.col("severity"), {level.name: level.value for level in Severity})
+    urgent_first = whole_report().orderBy(severity, F.desc("records_flagged"), "check_name")
+    return checks.where(F.col("records_flagged") > 0).select(F.row_number().over(urgent_first).alias("urgency"), "*")

@@ -57,7 +57,7 @@ def feature_frame(spine: DataFrame, where: Column | None = None, keep: tuple[str
     return visits.withColumns(derived).select(*FRAME_COLUMNS, *keep)
 
 
-def modelling_frame(spine: DataFrame, *extra: str) -> SplitFrame:
+def modelling_frame(spine: DataFrame, *extra: str, train_months: int = 9, val_months: int = 1) -> SplitFrame:
     """The stored and split feature frame, carrying `leakage_amount` and any `extra` spine columns."""
     frame = feature_frame(stage_sources(spine, *extra), keep=("leakage_amount", *extra))
-    return SplitFrame.of(checkpoint(frame))
+    return SplitFrame.of(checkpoint(frame), train_months, val_months)

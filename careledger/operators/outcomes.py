@@ -27,6 +27,11 @@ def is_costly() -> Column:
     return F.col("actual_class") == lookup(F.col("model"), {key: spec.costly for key, spec in MODELS.items()})
 
 
+def actual_class() -> Column:
+    """From spine columns: the true class of the target that the row's model predicts."""
+    return lookup(F.col("model"), {key: F.col(spec.target) for key, spec in MODELS.items()})
+
+
 def claim_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("model") == CLAIM_OUTCOME.key)
 
@@ -49,11 +54,9 @@ def decode_probabilities(log: DataFrame) -> DataFrame:
 
 def with_outcomes(log: DataFrame, spine: DataFrame, how: str = "inner") -> DataFrame:
     """The log rows whose visit is in the spine, with that visit's true class, groups and money."""
-    targets = {key: spec.target for key, spec in MODELS.items()}
-    actual = lookup(F.col("model"), {key: F.col(target) for key, target in targets.items()})
-    facts = spine.select("visit_id", *VISIT_FACTS, *targets.values())
-    matched = decode_probabilities(log).join(facts, "visit_id", how)
-    return matched.withColumn("actual_class", actual).drop(*targets.values())
+    targets = [spec.target for spec in MODELS.values()]
+    matched = decode_probabilities(log).join(spine.select("visit_id", *VISIT_FACTS, *targets), "visit_id", how)
+    return matched.withColumn("actual_class", actual_class()).drop(*targets)
 
 
 def class_scores(outcomes: DataFrame, *keys: str) -> DataFrame:

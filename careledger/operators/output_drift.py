@@ -97,6 +97,22 @@ def weekly_class_mix(log: DataFrame, reference_visits: DataFrame) -> DataFrame:
     return class_mix(counts, reference, ["model", "week"]).groupBy("model", "class_name").agg(*named(columns))
 
 
+def class_movers(log: DataFrame, reference_visits: DataFrame) -> DataFrame:
+    """For each model and week of the log: the class that gained most and lost most against the reference."""
+    weeks = log.withColumn("week_start", utc.utc_week("ts"))
+    keys = ["model", "week_start"]
+    mix = class_mix(label_counts(weeks, keys), reference_label_counts(log, reference_visits), keys)
+    delta = F.col("share_delta")
+    return mix.groupBy(*keys).agg(
+        F.sum("current_n").alias("predictions"),
+        F.max("mix_psi").alias("mix_psi"),
+        F.min_by("class_name", F.struct(-delta, "class_name")).alias("gaining_class"),
+        F.max(delta).alias("gain"),
+        F.min_by("class_name", F.struct(delta, "class_name")).alias("losing_class"),
+        F.min(delta).alias("loss"),
+    )
+
+
 def performance(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compare `review_sums` with the baseline. The risk model flags nothing, so it has only its costly share."""
     is_claim_model = F.col("model") == CLAIM_OUTCOME.key

@@ -13,7 +13,7 @@ from careledger.operators.constraints import health_checks
 from careledger.operators.spine import build_spine
 from careledger.plans.exports import export_reports
 from careledger.plans.loads import load_into
-from careledger.sources.csv_files import read_extract
+from careledger.sources.csv_files import NUMBERED, ExtractFormat, read_extract
 from careledger.sources.releases import Releases
 from careledger.sources.tables import Records, read_records, write_table
 
@@ -61,13 +61,15 @@ def _control_totals(name: str, export: DataFrame) -> DataFrame:
     )
 
 
-def build_analytics_layer(spark: SparkSession, extract_dir: str, output_dir: str, line_end: str = "\n") -> DataFrame:
+def build_analytics_layer(
+    spark: SparkSession, extract_dir: str, output_dir: str, layout: ExtractFormat = NUMBERED
+) -> DataFrame:
     """Load a CSV extract, register the views and export seven of them, all as one release of `output_dir`.
 
     Returns control totals of each export as read back, which let the exports be reconciled with each other.
     """
     with Releases(spark, output_dir).publish() as folder:
-        load_into(read_extract(spark, extract_dir, line_end), folder)
+        load_into(read_extract(spark, extract_dir, layout), folder)
         records = read_records(spark, folder)
         register_views(records, write_table(build_spine(*records), folder, "visit_billing_spine"))
         views = {name: partial(spark.table, name) for name in EXPORTED_VIEWS}

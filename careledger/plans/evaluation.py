@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,16 @@ def derive_threshold_pct(claim_model: Classifier, data: SplitFrame) -> int:
     return economics.best_threshold_pct(economics.sweep_thresholds(claim_model.outcomes(data.part("val"))))
 
 
+def calibration_effect(models: Iterable[Classifier], rows: DataFrame) -> DataFrame:
+    """The reliability of each model's probabilities on `rows`, before and after its calibration."""
+    stages = (
+        variant.outcomes(rows).select("model", F.lit(name).alias("stage"), "actual_class", "probabilities")
+        for model in models
+        for name, variant in (("uncalibrated", replace(model, sigmoids=None)), ("calibrated", model))
+    )
+    return metrics.reliability(reduce(DataFrame.unionByName, stages), ["model", "stage"])
+
+
 def run_evaluation(models: Iterable[Classifier], data: SplitFrame, output_dir: str) -> DataFrame:
     """Publish the evidence as the next release of `output_dir`. The frame must carry `leakage_amount`.
 

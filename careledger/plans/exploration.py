@@ -63,4 +63,5 @@ def run_exploration(spine: DataFrame, known: KnownValues, output_dir: str) -> Da
         )
     exports = of_spine | of_frame
     names = reduce(DataFrame.union, (rows.select(F.lit(name).alias("name")) for name, rows in exports.items()))
-    return summary_rows(names, ({"table_name": name, "row_count": F.count_if(F.col("name") == name)} for name in exports))
+    lines = ({"table_name": name, "row_count": F.count_if(F.col("name") == name)} for name in exports)
+    return summary_rows(names, lines)

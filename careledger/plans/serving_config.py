@@ -28,12 +28,13 @@ logger = logging.getLogger(__name__)
 
 
 def model_entry(saved: SavedModel, threshold: float | None = None, source: str = "rederived") -> dict:
-    """A model's part of the configuration. Only the claim model has a threshold, which shares its version."""
+    """A model's part of the configuration. Only the claim model has a threshold."""
     classifier = saved.classifier
     entry = {name: saved.manifest[name] for name in _FROM_MANIFEST}
     entry["monitor_only"] = classifier.spec.key == VISIT_RISK.key and classifier.estimator == "majority"
     if threshold is not None:
-        entry |= {"operating_threshold": threshold, "threshold_source": source, "threshold_version": saved.version}
+        version = saved.version if source == "rederived" else f"{saved.version}+{source}"
+        entry |= {"operating_threshold": threshold, "threshold_source": source, "threshold_version": version}
     return entry
 
 
@@ -66,6 +67,15 @@ def publish_serving_config(store: ModelStore, read_data: Callable[[], SplitFrame
     store.activate(serving_config(entries, known))
 
 
+def set_threshold(store: ModelStore, threshold: float) -> None:
+    """Change only the review threshold, for instance to catch more rejections until a retrained model is ready."""
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold is a probability between 0 and 1")
+    current = store.deployment()
+    entry = model_entry(current.models[CLAIM_OUTCOME.key], threshold, "manual")
+    store.activate(serving_config(current.config["models"] | {CLAIM_OUTCOME.key: entry}, current.known_values))
+
+
 def config_summary(spark: SparkSession, config: dict) -> DataFrame:
     """One row per model of a configuration."""
     lines = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from careledger.catalogue import FEATURE_SPEC_VERSION
 from careledger.domain import ModelSpec
 from careledger.models.classifier import Classifier, probability_columns
-from careledger.models.encoding import Encoding, input_statistics
+from careledger.models.coders import Encoding
+from careledger.models.encoding import encoding_from, input_statistics, on_codes
 from careledger.models.learners import indicator_features
 from careledger.models.selection import Comparison, compare_candidates, training_set
 from careledger.models.store import ModelStore, SavedModel
@@ -90,9 +91,9 @@ def publish_encoding(data: SplitFrame, spec: ModelSpec, output_dir: str) -> Data
     spark = data.rows.sparkSession
     statistics = checkpoint(input_statistics(data.part("train"), spec))
     with Releases(spark, output_dir).publish() as folder:
-        files.write_json(spark, f"{folder}/encoding.json", Encoding.from_statistics(statistics, spec).to_document())
+        files.write_json(spark, f"{folder}/encoding.json", asdict(encoding_from(statistics, spec)))
         saved = Encoding.from_document(files.read_json(spark, f"{folder}/encoding.json"))
-        later = data.part("val", "test").withColumn("codes", saved.codes())
+        later = data.part("val", "test").withColumn("codes", on_codes(saved))
         encoded = later.select("visit_id", "split_name", indicator_features(saved).alias("features"))
         write_table(encoded, folder, "encoded_inputs")
     return statistics

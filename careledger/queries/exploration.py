@@ -36,6 +36,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.spine_profile(read_spine(spark, data_dir))
 
 
+def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spine columns that hold nulls, with their count and percentage."""
+    return profiling.missing_values(read_spine(spark, data_dir))
+
+
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of the feature frame, with sketched distinct counts and quartiles."""
     return profiling.approximate_profile(_frame(spark, data_dir))

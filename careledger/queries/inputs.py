@@ -50,7 +50,8 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         state = "\n".join(files.fingerprint(spark, table_path(data_dir, table)) for table in Records._fields)
-        self.store = ModelStore(spark, f"{shared_folder(spark)}/models-{hashlib.sha256(state.encode()).hexdigest()[:16]}")
+        name = hashlib.sha256(state.encode()).hexdigest()[:16]
+        self.store = ModelStore(spark, f"{shared_folder(spark)}/models-{name}")
         self.data: Callable[[], SplitFrame] = cache(lambda: modelling_frame(read_spine(spark, data_dir)))
         self._known_values = partial(read_known_values, spark, data_dir)
 

@@ -11,12 +11,12 @@ from careledger.domain import CLAIM_ONLY_INPUTS, CLAIM_OUTCOME, MODELS, VISIT_RI
 from careledger.functions.lists import as_rows
 from careledger.models import explanations, selection, trials
 from careledger.models.classifier import Classifier, probability_columns
-from careledger.models.encoding import Encoding
+from careledger.models.encoding import fit_encoding
 from careledger.models.store import ModelStore
 from careledger.operators.features import modelling_frame
 from careledger.operators.metrics import SUMMARY_METRICS
 from careledger.operators.splits import SplitFrame
-from careledger.plans.evaluation import derive_threshold_pct, run_evaluation
+from careledger.plans.evaluation import calibration_effect, derive_threshold_pct, run_evaluation
 from careledger.plans.feature_store import publish_feature_frame
 from careledger.plans.retraining import retrain
 from careledger.plans.serving_config import model_entry, serving_config
@@ -59,7 +59,7 @@ def claim_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of two baselines and two learners for each model, and which of them would be shipped."""
     data = modelling_frame(read_spine(spark, data_dir))
-    encoding = Encoding.fit(data.part("train"), CLAIM_OUTCOME)
+    encoding = fit_encoding(data.part("train"), CLAIM_OUTCOME)
 
     def compare(spec: ModelSpec) -> selection.Comparison:
         return selection.compare_candidates(data, selection.training_set(data, spec, encoding))
@@ -106,6 +106,12 @@ def model_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibration_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed frequencies on the test split, without and with each model's calibration."""
+    workspace = Workspace(spark, data_dir)
+    return calibration_effect(workspace.models(), workspace.data().part("test"))
+
+
 def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the claim trees with groups of inputs removed, and with forbidden ones added."""
     return selection.ablation(modelling_frame(read_spine(spark, data_dir), *selection.POST_OUTCOME_LEAKS))
@@ -128,6 +134,13 @@ def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributions
 
 
+def example_claim_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight inputs that weigh most in a caught rejection, a false alarm and a clear payment."""
+    workspace = Workspace(spark, data_dir)
+    data = workspace.data()
+    return explanations.explained_examples(workspace.claim_model(), data.part("test"), data.part("train"))
+
+
 def train_serve_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test visit scored by a fresh model, and as a JSON request by its saved copy. Fails if they differ."""
     data = modelling_frame(read_spine(spark, data_dir))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from careledger.domain import DEFAULT_THRESHOLD
 from careledger.functions import utc
@@ -13,6 +12,7 @@ from careledger.operators.log_windows import LAST_WEEK
 from careledger.operators.outcomes import with_outcomes
 from careledger.operators.requests import payload_inputs
 from careledger.operators.splits import TimeSplit
+from careledger.operators.triggers import checklist
 from careledger.plans.drift import Baseline, run_drift_job
 from careledger.queries.inputs import logged_claims, read_log, read_spine
 from careledger.runtime import checkpoint, scratch_folder
@@ -27,6 +27,11 @@ def _reference_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Baseline.of(read_spine(spark, data_dir)).inputs
 
 
+def _test_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    spine = read_spine(spark, data_dir)
+    return spine.where(TimeSplit.of(spine).holds("test"))
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drift_history")
 
@@ -56,15 +61,19 @@ def feature_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated distance from the test split for every numeric input in every week of the log."""
-    weeks = read_log(spark, data_dir).withColumn("week_start", F.trunc(utc.utc_date("ts"), "week"))
+    weeks = read_log(spark, data_dir).withColumn("week_start", utc.utc_week("ts"))
     keys = ["model", "week_start"]
     return input_drift.approximate_distances(_reference_inputs(spark, data_dir), payload_inputs(weeks, keys), keys)
 
 
 def prediction_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted class mix of the last two weeks against earlier predictions for the test period."""
-    spine = read_spine(spark, data_dir)
-    return output_drift.weekly_class_mix(read_log(spark, data_dir), spine.where(TimeSplit.of(spine).holds("test")))
+    return output_drift.weekly_class_mix(read_log(spark, data_dir), _test_visits(spark, data_dir))
+
+
+def weekly_class_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every week, the predicted classes that gained and lost most against the test period's mix."""
+    return output_drift.class_movers(read_log(spark, data_dir), _test_visits(spark, data_dir))
 
 
 def performance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +111,12 @@ def sustained_drift_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_reports.sustained_breaches(_history(spark, data_dir))
 
 
+def retraining_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reason to retrain each model, and whether it holds at the end of the log."""
+    log, known = read_log(spark, data_dir), read_known_values(spark, data_dir)
+    return checklist(log, _history(spark, data_dir), read_spine(spark, data_dir), known)
+
+
 def drift_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and alert counts of every past monitor run, with the hours since the one before."""
     return drift_reports.run_statuses(_history(spark, data_dir))
@@ -112,6 +127,16 @@ def drift_dashboard_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_reports.dashboard_status(_history(spark, data_dir))
 
 
+def alerts_by_metric_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of metric raise the alerts, over all runs and in the last day."""
+    return drift_reports.alerts_by_kind(_history(spark, data_dir))
+
+
+def latest_gate_offences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offences by rule in each model's most recent gate reading."""
+    return drift_reports.latest_gate_offences(_history(spark, data_dir))
+
+
 def drift_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the dashboard's charts: feature drift, mix drift, and recall with its baseline."""
     return drift_reports.metric_series(_history(spark, data_dir))

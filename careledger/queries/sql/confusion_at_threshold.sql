@@ -1,7 +1,8 @@
 WITH claims AS (
     SELECT id, actual_class, any_value(class_name) FILTER (predicted) AS label,
            CASE WHEN max(score) FILTER (class_name = 'Rejected') >= 0.19::DOUBLE THEN 'Rejected'
-                ELSE first(class_name ORDER BY score DESC, class_name) FILTER (class_name <> 'Rejected') END AS operating
+                ELSE first(class_name ORDER BY score DESC, class_name) FILTER (class_name <> 'Rejected')
+           END AS operating
     FROM _class_outcomes
     WHERE model = 'B'
     GROUP BY id, actual_class

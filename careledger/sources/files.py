@@ -80,7 +80,8 @@ class OwnFolders:
 
     def discard(self, path: str) -> bool:
         """Delete `path` if it is one of these folders or directly inside one, and say whether it was."""
-        if self._made.isdisjoint({path, path.rpartition("/")[0]}):
+        parent, _, name = path.rpartition("/")
+        if name == ".." or self._made.isdisjoint({path, parent}):
             return False
         file_system, location = _locate(self._spark, path)
         return file_system.delete(location, True)

@@ -8,12 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.domain import DEFAULT_THRESHOLD, MODELS, KnownValues
+from careledger.domain import CLAIM_OUTCOME, DEFAULT_THRESHOLD, MODELS, KnownValues
 from careledger.models.store import ModelStore
-from careledger.operators.features import modelling_frame
 from careledger.operators.log_windows import LAST_WEEK, LogWindow
-from careledger.operators.spine import build_spine
-from careledger.operators.splits import SplitFrame
+from careledger.operators.spine import build_spine, claim_results
+from careledger.operators.splits import USUAL_MONTHS, SplitFrame, SplitMonths
 from careledger.plans import analytics_layer, drift, feature_store, governance, loads, retraining, serving_config
 from careledger.plans.evaluation import run_evaluation
 from careledger.plans.exploration import run_exploration
@@ -47,14 +46,14 @@ _OPTIONS = {
     "features": {"required": True, "help": "output folder of `features`"},
     "models": {"required": True, "help": "folder of the model store"},
     "model": {"nargs": "+", "choices": list(MODELS), "default": list(MODELS), "help": "A: visit risk, B: claims"},
-    "train-months": {"type": int, "default": 9, "help": "length of the train split"},
-    "val-months": {"type": int, "default": 1, "help": "length of the validation split"},
+    "train-months": {"type": int, "default": USUAL_MONTHS.train, "help": "length of the train split"},
+    "val-months": {"type": int, "default": USUAL_MONTHS.val, "help": "length of the validation split"},
     "select-on": {"choices": ["test", "val"], "default": "test", "help": "split on which the estimator is chosen"},
     "window": {"type": LogWindow.parse, "default": LAST_WEEK, "help": "last-week, last-day, caller:HOST or START..END"},
     "threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "rejection probability from which to review"},
     "fail-on-alert": {"action": "store_true", "help": f"exit with {EXIT_ALERT} if a reading alerts"},
     "reason": {"required": True, "help": "why, for the change log"},
-    "source": {"required": True, "help": "folder of incoming Parquet files"},
+    "source": {"required": True, "help": "folder of incoming Parquet files, or the log written by `score`"},
     "interval": {"help": "keep running and look for files this often, e.g. '1 minute'; by default, drain and stop"},
     "table": {"required": True, "help": "folder of the stored table"},
     "name": {"required": True, "choices": list(all_queries()), "metavar": "QUERY", "help": "see `list`"},
@@ -86,7 +85,14 @@ def _layout(args: Namespace) -> ExtractFormat:
 
 
 def _split_frame(spark: SparkSession, args: Namespace) -> SplitFrame:
-    return modelling_frame(_spine(spark, args), train_months=args.train_months, val_months=args.val_months)
+    """The stored feature frame with the results of its claims, split as the saved claim model saw it."""
+    months = ModelStore(spark, args.models).latest(CLAIM_OUTCOME.key).split_months
+    data = SplitFrame.of(feature_store.read_feature_frame(spark, args.features), months)
+    return data.joined(claim_results(_records(spark, args).billing))
+
+
+def _baseline(spark: SparkSession, args: Namespace) -> drift.Baseline:
+    return drift.Baseline.from_features(_records(spark, args), feature_store.read_feature_frame(spark, args.features))
 
 
 def _show(rows: DataFrame) -> None:
@@ -120,7 +126,8 @@ def _features(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, calibrate and save models from the stored feature frame."""
-    data = SplitFrame.of(feature_store.read_feature_frame(spark, args.features), args.train_months, args.val_months)
+    months = SplitMonths(args.train_months, args.val_months)
+    data = SplitFrame.of(feature_store.read_feature_frame(spark, args.features), months)
     for key in args.model:
         saved = train_and_save(data, MODELS[key], ModelStore(spark, args.models), args.select_on).saved
         print(f"model {key} {saved.version}: {saved.classifier.estimator}")
@@ -154,7 +161,7 @@ def _score(spark: SparkSession, args: Namespace) -> int:
 
 def _drift(spark: SparkSession, args: Namespace) -> int:
     """Append one monitoring pass to the drift report."""
-    inputs = _log(spark, args), _spine(spark, args), _known(spark, args)
+    inputs = _log(spark, args), _baseline(spark, args), _known(spark, args)
     try:
         run = drift.run_drift_job(*inputs, args.output, args.window, args.model, args.threshold, args.fail_on_alert)
     except drift.DriftAlert as alert:
@@ -226,7 +233,7 @@ def _stream_score(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_drift(spark: SparkSession, args: Namespace) -> None:
     """Run the drift monitor for every six hours of arriving log rows."""
-    monitor = DriftSchedule(drift.Baseline.of(_spine(spark, args)), _log(spark, args), _known(spark, args), args.output)
+    monitor = DriftSchedule(_baseline(spark, args), _log(spark, args), _known(spark, args), args.output, args.threshold)
     monitor.run(_log_stream(spark, args), Schedule(args.interval))
 
 
@@ -249,11 +256,11 @@ _COMMANDS = {
     "explore": (_explore, "data records output"),
     "features": (_features, "data records output"),
     "train": (_train, "features models model train-months val-months select-on"),
-    "evaluate": (_evaluate, "data records models train-months val-months output"),
-    "publish": (_publish, "data records models train-months val-months"),
+    "evaluate": (_evaluate, "data records features models output"),
+    "publish": (_publish, "data records features models"),
     "set-threshold": (_set_threshold, "models threshold"),
     "score": (_score, "data models output save"),
-    "drift": (_drift, "data records log model window threshold fail-on-alert output"),
+    "drift": (_drift, "data records features log model window threshold fail-on-alert output"),
     "retrain": (_retrain, "data records log extract unnumbered crlf models output"),
     "rollback": (_rollback, "models reason"),
     "override": (_override, "source table"),
@@ -264,7 +271,7 @@ _COMMANDS = {
     "stream-gate": (_stream_gate, "source data interval output"),
     "stream-history": (_stream_history, "source data records interval output"),
     "stream-score": (_stream_score, "source models interval output"),
-    "stream-drift": (_stream_drift, "source data records log interval output"),
+    "stream-drift": (_stream_drift, "source data records features log threshold interval output"),
     "query": (_query, "name data save"),
 }
 

@@ -11,10 +11,9 @@ NUMBER_FORM = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _DATE_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _PLAIN_INTEGER = r"\A[0-9]+\z"
 
-# Any exponent of -10000 or less gives zero, and expanding a huge one digit by digit would stall the task.
-_VANISHING_EXPONENT = r"[eE]-0*[1-9][0-9]{4,}"
-# Decimals that the cast below would round, possibly up into the whole part.
-_SURPLUS_DECIMALS = r"(?<=\.[0-9]{19})[0-9]+ *\z"
+# Digits that cannot change a stored value: those that only push a vanishing number further towards zero, and
+# would stall the cast, and far decimals, which the cast to an integer could round up into the whole part.
+_SURPLUS_DIGITS = r"([eE]-0*[1-9][0-9]{3})[0-9]+|(\.[0-9]{19})[0-9]+ *\z"
 
 
 def is_missing(cell: Column) -> Column:
@@ -28,11 +27,11 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
         return F.when(~is_missing(cell), cell)
     if isinstance(data_type, DateType):
         return F.when(cell.rlike(_DATE_FORM), cell.try_cast(data_type))
-    literal = F.regexp_replace(cell, _VANISHING_EXPONENT, "e-9999")
+    literal = F.regexp_replace(cell, _SURPLUS_DIGITS, "$1$2")
     if isinstance(data_type, DecimalType):
         return F.when(cell.rlike(NUMBER_FORM), literal.try_cast(data_type))
     if isinstance(data_type, IntegralType):
-        exact = F.regexp_replace(literal, _SURPLUS_DECIMALS, "").try_cast("decimal(38,19)")
+        exact = literal.try_cast("decimal(38,19)")
         # A decimal is truncated exactly only on its way to a bigint; narrower casts go through a double.
         whole = F.when(cell.rlike(_PLAIN_INTEGER), cell.try_cast("bigint"))
         return whole.when(cell.rlike(NUMBER_FORM), exact.try_cast("bigint")).try_cast(data_type)

@@ -16,14 +16,13 @@ def as_column(value: Column | str) -> Column:
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """The exact quotient rounded half away from zero, as a double; null for a zero denominator.
 
-    Both sides are counts or amounts with at most two decimals, and the denominator is not negative. Dividing
-    first would round twice, which moves quotients that lie just below a half.
+    Both sides are counts or amounts with at most two decimals. Ordinary division would round twice, which moves
+    quotients that lie just below a half. Cutting off after one more digit keeps all that rounding looks at.
     """
-    top = as_column(numerator).cast(_EXACT)
-    bottom = as_column(denominator).cast(_EXACT)
-    shifted = F.abs(top) * (2 * 10**places) + bottom
-    steps = F.try_divide(shifted - F.try_mod(shifted, bottom * 2), bottom * 2)
-    return (steps * F.signum(top).cast("int")).cast("double") / 10**places
+    shift = 10 ** (places + 1)
+    shifted = as_column(numerator).cast(_EXACT) * shift
+    digits = F.try_divide(shifted - F.try_mod(shifted, denominator), denominator)
+    return (F.round(digits, -1) / shift).cast("double")
 
 
 def percent(part: Column | str, whole: Column | str, places: int) -> Column:

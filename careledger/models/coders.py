@@ -44,10 +44,6 @@ class LevelCoder:
     def size(self) -> int:
         return len(self.frequent) + 2
 
-    @property
-    def codes_in_training(self) -> int:
-        return len(self.frequent) + bool(self.rare)
-
     def encode(self, values: pa.Array) -> np.ndarray:
         levels = pa.array(self.frequent + self.rare, pa.string())
         texts = values.cast(pa.string())
@@ -66,6 +62,17 @@ class Encoding:
         """A matrix with one row per input and one column per record."""
         return np.array([coder.encode(records.field(coder.name)) for coder in self.numbers + self.levels], float)
 
+    @property
+    def indicator_counts(self) -> list[int]:
+        """Each categorical input has an indicator for every code but the last, so unseen levels set none."""
+        return [coder.size - 1 for coder in self.levels]
+
+    def with_indicators(self, codes: np.ndarray) -> np.ndarray:
+        """The numbers as they are, followed by the indicators of each categorical input."""
+        numbers, levels = np.split(codes, [len(self.numbers)])
+        indicators = (np.arange(count)[:, None] == code for code, count in zip(levels, self.indicator_counts))
+        return np.vstack([numbers, *indicators])
+
     def restricted_to(self, numeric: Sequence[str], categorical: Sequence[str]) -> Encoding:
         coders = {coder.name: coder for coder in self.numbers + self.levels}
         return Encoding([coders[name] for name in numeric], [coders[name] for name in categorical])

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from careledger.domain import ModelSpec
+from careledger.functions.lists import lookup
+from careledger.models.batches import BatchFunction, to_lists
 from careledger.models.coders import Encoding, LevelCoder, NumberCoder
-from careledger.models.scorers import to_lists
-from careledger.operators.quantiles import MEDIAN, rank_values, value_counts
+from careledger.operators.distributions import medians, stacked_values
 from careledger.runtime import collect_bounded
 
 # Levels with fewer training rows share one code.
@@ -23,33 +25,21 @@ MAX_LEVELS = 100_000
 
 
 def _number_statistics(train: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    ranked = rank_values(value_counts(train, names, "feature"), ["feature"])
-    medians = ranked.groupBy("feature").agg(MEDIAN.interpolated().alias("fill_value"))
-    numbers = train.select(*[F.col(name).cast("double") for name in names])
-    observed = (
-        numbers.unpivot([], list(names), "feature", "value")
-        .groupBy("feature")
+    fills = medians(train, names)
+    fill = lookup(F.col("column_name"), fills)
+    value = F.coalesce("value", fill)
+    return (
+        stacked_values(train, names)
+        .groupBy("column_name")
         .agg(
+            F.lit(None).cast("string").alias("level_value"),
             F.count("value").alias("train_rows"),
-            (F.count("value") / F.count("*")).alias("present"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
-            (F.min("value") < F.max("value")).alias("varies"),
+            fill.alias("fill_value"),
+            F.avg(value).alias("center_value"),
+            F.when(F.min("value") < F.max("value"), F.stddev_pop(value)).otherwise(1.0).alias("scale_value"),
+            F.lit(False).alias("is_rare"),
         )
-        .join(F.broadcast(medians), "feature", "left")
-        .fillna(0.0, ["fill_value", "mean"])
-    )
-    # The filled column is a mixture of the observed values and a point mass at the median.
-    present, shift = F.col("present"), F.col("fill_value") - F.col("mean")
-    variance = present * (F.col("variance") + (1 - present) * shift * shift)
-    return observed.select(
-        "feature",
-        F.lit(None).cast("string").alias("level_value"),
-        "train_rows",
-        "fill_value",
-        (F.col("mean") + (1 - present) * shift).alias("center_value"),
-        F.when(F.col("varies"), F.sqrt(variance)).otherwise(1.0).alias("scale_value"),
-        F.lit(False).alias("is_rare"),
+        .withColumnRenamed("column_name", "feature")
     )
 
 
@@ -81,7 +71,7 @@ def fit_encoding(train: DataFrame, spec: ModelSpec) -> Encoding:
     return encoding_from(input_statistics(train, spec), spec)
 
 
-def on_codes(encoding: Encoding, compute: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Column:
+def on_codes(encoding: Encoding, compute: BatchFunction = np.asarray) -> Column:
     """A row's codes as an array, or what `compute` makes of them. It gets and gives one column per record."""
 
     def evaluate(records: pa.Array) -> pa.Array:
@@ -90,3 +80,22 @@ def on_codes(encoding: Encoding, compute: Callable[[np.ndarray], np.ndarray] = n
     numbers = [f"double({coder.name}) AS {coder.name}" for coder in encoding.numbers]
     inputs = F.expr(f"struct({', '.join(numbers + [coder.name for coder in encoding.levels])})")
     return F.arrow_udf(evaluate, ArrayType(DoubleType()))(inputs)
+
+
+def nominal(code: Column, name: str, size: int) -> Column:
+    """Mark a column as a category with `size` codes, which saves Spark ML a pass to find that out."""
+    return code.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+
+
+def with_sparse_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add `features`, the vector of a row's `codes` with indicators. Its cost does not grow with the levels."""
+    numbers, codes = len(encoding.numbers), F.col("codes")
+    names = [f"{coder.name}_code" for coder in encoding.levels]
+    indicators = [f"{coder.name}_indicators" for coder in encoding.levels]
+    levels = [nominal(codes[numbers + i], names[i], coder.size) for i, coder in enumerate(encoding.levels)]
+    unpacked = rows.select("*", array_to_vector(F.slice(codes, 1, numbers)).alias("numbers"), *levels)
+    stages = [
+        OneHotEncoder(inputCols=names, outputCols=indicators, dropLast=True),
+        VectorAssembler(inputCols=["numbers", *indicators], outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(unpacked).transform(unpacked).select(*rows.columns, "features")

@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 from careledger.domain import SEED, ModelSpec
 from careledger.functions.draws import chance
 from careledger.functions.lists import lookup
+from careledger.models.batches import map_codes, mean_over_codes
 from careledger.models.coders import Encoding
-from careledger.models.encoding import on_codes
+from careledger.models.encoding import nominal, on_codes, with_sparse_features
 from careledger.models.scorers import NODES, TREE_DEPTH, AdditiveScore, BoostedScore, Split, Tree
 from careledger.runtime import checkpoint, in_parallel
 
@@ -28,6 +28,7 @@ LOSS_WEIGHT = 0.5
 _LINEAR_ITERATIONS = 2000
 _LINEAR_TOLERANCE = 1e-8
 _MIN_VARIANCE_SHARE = 1e-14
+_MAX_DENSE_INDICATORS = 300
 
 LEARNING_RATE = 0.05
 MAX_TREES = 400
@@ -75,6 +76,12 @@ class TrainingSet:
         )
         return cls(spec, encoding, checkpoint(encoded), sizes)
 
+    def restricted_to(self, spec: ModelSpec) -> TrainingSet:
+        """The same rows and labels for a model that takes only some of the inputs."""
+        codes = F.array(*[F.col("codes")[self.spec.inputs.index(name)] for name in spec.inputs])
+        encoding = self.encoding.restricted_to(spec.numeric, spec.categorical)
+        return TrainingSet(spec, encoding, self.rows.withColumn("codes", codes), self.class_sizes)
+
 
 def majority_class(class_sizes: dict[str, int]) -> str:
     """The commonest class, ties to the alphabetically first."""
@@ -86,33 +93,23 @@ def fit_majority(training: TrainingSet) -> list[AdditiveScore]:
     return [AdditiveScore(float(name == commonest), [], []) for name in training.spec.classes]
 
 
-def indicator_features(encoding: Encoding) -> Column:
-    """From `codes`: the numbers, then one indicator per level code seen in training. Unseen levels set none."""
-    numbers = len(encoding.numbers)
-    indicators = [
-        f"double(codes[{index}] = {level})"
-        for index, coder in enumerate(encoding.levels, start=numbers)
-        for level in range(coder.codes_in_training)
-    ]
-    return F.concat(F.slice("codes", 1, numbers), F.expr(f"array({', '.join(indicators)})"))
+def _principal_axes(training: TrainingSet) -> np.ndarray:
+    """The directions in which the rows vary once levels are indicators, as orthonormal columns."""
+    encoding = training.encoding
 
+    def product_sums(codes: np.ndarray) -> np.ndarray:
+        design = np.vstack([encoding.with_indicators(codes), np.ones(codes.shape[1])])
+        return (design @ design.T).ravel()
 
-def fit_linear(training: TrainingSet) -> list[AdditiveScore]:
-    """Multinomial logistic regression with unpenalized intercepts and unscaled indicators.
+    means = mean_over_codes(training.rows, product_sums)
+    products = means.reshape(math.isqrt(len(means)), -1)
+    variances, axes = np.linalg.eigh(products[:-1, :-1] - np.outer(products[-1, :-1], products[-1, :-1]))
+    return axes[:, variances > _MIN_VARIANCE_SHARE * variances.sum()]
 
-    The inputs are strongly correlated, which would cost the optimizer hundreds of passes. Rotating them onto
-    their principal axes removes the correlation and leaves the penalty as it is, so the same minimum is
-    reached in a few dozen. Axes without variance have a zero coefficient there and are left out.
-    """
-    encoding, classes = training.encoding, len(training.spec.classes)
-    rows = training.rows.select(
-        array_to_vector(indicator_features(encoding)).alias("encoded"),
-        F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}}),
-        "weight",
-    )
-    rotation = PCA(k=sum(_input_widths(encoding)), inputCol="encoded", outputCol="rotated").fit(rows)
-    axes = np.flatnonzero(rotation.explainedVariance.toArray() > _MIN_VARIANCE_SHARE).tolist()
-    rotated = VectorSlicer(inputCol="rotated", outputCol="features", indices=axes).transform(rotation.transform(rows))
+
+def _fit_logistic(training: TrainingSet, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The intercepts and the coefficients of `features`, with one row for each class."""
+    classes = len(training.spec.classes)
     # Spark averages the loss over the total weight, so the penalty is scaled down to match.
     total_weight = sum(training.class_sizes.values()) * len(training.class_sizes) / classes
     model = LogisticRegression(
@@ -122,20 +119,31 @@ def fit_linear(training: TrainingSet) -> list[AdditiveScore]:
         standardization=False,
         maxIter=_LINEAR_ITERATIONS,
         tol=_LINEAR_TOLERANCE,
-    ).fit(rotated)
-    coefficients = model.coefficientMatrix.toArray() @ rotation.pc.toArray()[:, axes].T
-    return [_additive_score(encoding, float(b), row) for b, row in zip(model.interceptVector.toArray(), coefficients)]
+    ).fit(rows.select("features", nominal(F.col("label"), "label", classes), "weight"))
+    return model.interceptVector.toArray(), model.coefficientMatrix.toArray()
+
 
+def fit_linear(training: TrainingSet, max_dense_indicators: int = _MAX_DENSE_INDICATORS) -> list[AdditiveScore]:
+    """Multinomial logistic regression with unpenalized intercepts and unscaled indicators.
 
-def _input_widths(encoding: Encoding) -> list[int]:
-    """How many of the `indicator_features` belong to the numbers, and then to each categorical input."""
-    return [len(encoding.numbers), *(coder.codes_in_training for coder in encoding.levels)]
+    The inputs are strongly correlated, which costs the optimizer hundreds of passes. Rotating them onto their
+    principal axes removes the correlation and leaves the penalty as it is, so the same minimum is reached in
+    about twenty. Rotated rows are dense, though, so a large vocabulary is fitted as it is.
+    """
+    encoding = training.encoding
+    if sum(encoding.indicator_counts) > max_dense_indicators:
+        intercepts, coefficients = _fit_logistic(training, with_sparse_features(training.rows, encoding))
+    else:
+        axes = _principal_axes(training)
+        rotated = array_to_vector(map_codes(lambda codes: axes.T @ encoding.with_indicators(codes)))
+        intercepts, along_axes = _fit_logistic(training, training.rows.withColumn("features", rotated))
+        coefficients = along_axes @ axes.T
+    return [_additive_score(encoding, float(intercept), row) for intercept, row in zip(intercepts, coefficients)]
 
 
 def _additive_score(encoding: Encoding, intercept: float, coefficients: np.ndarray) -> AdditiveScore:
-    slopes, *blocks = np.split(coefficients, np.cumsum(_input_widths(encoding))[:-1])
-    effects = [np.pad(block, (0, coder.size - len(block))).tolist() for coder, block in zip(encoding.levels, blocks)]
-    return AdditiveScore(intercept, slopes.tolist(), effects)
+    slopes, *blocks, _ = np.split(coefficients, np.cumsum([len(encoding.numbers), *encoding.indicator_counts]))
+    return AdditiveScore(intercept, slopes.tolist(), [[*block.tolist(), 0.0] for block in blocks])
 
 
 def tree_features(encoding: Encoding) -> Column:

@@ -10,7 +10,6 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 
 TREE_DEPTH = 3
@@ -18,15 +17,6 @@ NODES = 2**TREE_DEPTH - 1
 PATTERNS = 2**NODES
 
 
-def to_matrix(lists: pa.ListArray) -> np.ndarray:
-    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
-
-
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    width, records = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(records + 1, dtype=np.int32) * width, matrix.T.ravel())
-
-
 @dataclass(frozen=True)
 class AdditiveScore:
     """An intercept, a slope for each numeric input, and an effect for each level of each categorical input."""

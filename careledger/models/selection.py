@@ -16,7 +16,7 @@ from careledger.functions.lists import as_rows, lookup
 from careledger.models.classifier import Classifier
 from careledger.models.coders import Encoding
 from careledger.models.encoding import fit_encoding
-from careledger.models.learners import LEARNERS, TrainingSet, fit_trees, majority_class
+from careledger.models.learners import LEARNERS, MAX_TREES, TrainingSet, fit_trees, majority_class
 from careledger.operators.history import INSURER_HISTORY, PATIENT_HISTORY
 from careledger.operators.metrics import SUMMARY_METRICS, summary_metrics
 from careledger.operators.splits import SplitFrame, TimeSplit
@@ -125,20 +125,23 @@ def ablation_variants() -> dict[str, ModelSpec]:
     return variants | {f"leak_{leak}": replace(spec, numeric=(*spec.numeric, leak)) for leak in POST_OUTCOME_LEAKS}
 
 
-def ablation(data: SplitFrame, max_trees: int = 50) -> DataFrame:
+def ablation(data: SplitFrame, leak_trees: int = 50) -> DataFrame:
     """Test metrics of boosted trees for each variant. The frame must carry the `POST_OUTCOME_LEAKS`.
 
-    The leaking variants show what a leak looks like in the metrics. Honest variants stop early by themselves,
-    but a leak keeps improving for hundreds of trees, long after it is obvious. No variant is ever saved.
+    Honest variants are fitted exactly like the candidate. The leaking ones only show what a leak looks like,
+    and would go on improving for hundreds of trees after it is obvious, so they stop at `leak_trees`. No variant
+    is ever saved.
     """
-    variants, train = ablation_variants(), data.part("train")
-    encoding = fit_encoding(train, replace(CLAIM_OUTCOME, numeric=CLAIM_OUTCOME.numeric + POST_OUTCOME_LEAKS))
+    variants, train = ablation_variants(), stage(data.part("train"), "ablation")
+    widest = replace(CLAIM_OUTCOME, numeric=CLAIM_OUTCOME.numeric + POST_OUTCOME_LEAKS)
+    all_inputs = TrainingSet.of(train, widest, fit_encoding(train, widest))
 
-    def fit(spec: ModelSpec) -> Classifier:
-        training = TrainingSet.of(train, spec, encoding)
-        return Classifier(spec, training.encoding, "gbm", fit_trees(training, max_trees))
+    def fit(name: str) -> Classifier:
+        training = all_inputs.restricted_to(variants[name])
+        scores = fit_trees(training, leak_trees if name.startswith("leak_") else MAX_TREES)
+        return Classifier(training.spec, training.encoding, "gbm", scores)
 
-    fitted = in_parallel(train.sparkSession, *[partial(fit, spec) for spec in variants.values()])
+    fitted = in_parallel(train.sparkSession, *[partial(fit, name) for name in variants])
     variant = F.col("candidate")
     return _score_classifiers(data.part("test"), dict(zip(variants, fitted))).select(
         variant.alias("variant_name"),

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from careledger.catalogue import require_no_leakage
 from careledger.domain import CLAIM_OUTCOME, KnownValues
 from careledger.models.classifier import Classifier
+from careledger.operators.splits import SplitMonths
 from careledger.sources import files
 from careledger.sources.releases import Releases
 
@@ -25,6 +26,11 @@ class SavedModel:
     def version(self) -> str:
         return self.manifest["model_version"]
 
+    @property
+    def split_months(self) -> SplitMonths:
+        """Whatever judges the model must split the visits as its training did."""
+        return SplitMonths(**self.manifest["split_months"])
+
 
 @dataclass(frozen=True)
 class Deployment:

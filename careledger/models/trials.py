@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careledger.domain import DEFAULT_THRESHOLD, MAX_AGE, SEED, ModelSpec
+from careledger.domain import DEFAULT_THRESHOLD, MAX_AGE, PROTECTED_GROUPS, SEED, ModelSpec
 from careledger.functions.derived import age_band, billed_fields
 from careledger.functions.draws import chance
 from careledger.functions.exact import MONEY_TOTAL
@@ -17,9 +17,10 @@ from careledger.functions.lists import as_rows
 from careledger.models.classifier import Classifier
 from careledger.operators.economics import flag_highest
 from careledger.operators.log_windows import LogWindow
-from careledger.operators.outcomes import claim_rows, with_outcomes
+from careledger.operators.outcomes import claim_rows, decode_probabilities, with_visit_facts
 from careledger.operators.requests import assemble_inputs, payload_inputs, request_body, sent_fields
 from careledger.runtime import checkpoint
+from careledger.sources.tables import Records
 
 SHADOW_WINDOW = LogWindow(span=timedelta(days=30))
 
@@ -74,16 +75,16 @@ def require_parity(comparison: DataFrame) -> DataFrame:
     return stored
 
 
-def shadow_traffic(log: DataFrame, spine: DataFrame, how: str) -> DataFrame:
+def shadow_traffic(log: DataFrame, records: Records, how: str) -> DataFrame:
     """The model inputs of the last month's claim requests, each with its log `id` and `logged` facts.
 
     `logged` holds the served answer and the visit's outcome. With `how="left"`, unmatched requests stay.
     """
     recent = claim_rows(SHADOW_WINDOW.rows(log)).where(F.isnotnull("request_payload"))
-    kept = ("id", "model", "request_payload")
-    matched = with_outcomes(recent.select(*kept, "visit_id", "predicted_class", "probabilities"), spine, how)
-    facts = F.struct(*[name for name in matched.columns if name not in kept]).alias("logged")
-    return payload_inputs(matched.select(*kept, facts), ["id", "model", "logged"])
+    outcomes = with_visit_facts(recent.select("id", "model", "visit_id"), records).drop("model", "visit_id")
+    facts = F.struct("predicted_class", "p_costly", "actual_class", *PROTECTED_GROUPS).alias("logged")
+    matched = decode_probabilities(recent).join(outcomes, "id", how).select("id", "model", "request_payload", facts)
+    return payload_inputs(matched, ["id", "model", "logged"])
 
 
 def shadow_against_log(candidate: Classifier, traffic: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careledger.functions.exact import percent
+from careledger.functions.exact import percent, sum_where
 from careledger.functions.lists import lookup, summary_rows
 from careledger.operators.loading import domain_checks
 from careledger.operators.ordered import whole_report
@@ -21,31 +21,31 @@ UNIQUE_COLUMNS = {"patients": ("patient_id",), "visits": ("visit_id",), "billing
 FOREIGN_KEYS = {"visits": ("patient_id", "patients"), "billing": ("visit_id", "visits")}
 
 
-def _with_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Add `matched`, which is null unless the key occurs in `other`."""
-    return rows.join(other.select(key).distinct().withColumn("matched", F.lit(True)), key, "left")
+def _orphans(records: Records, table: str) -> DataFrame:
+    """Rows, `n`, per foreign key and whether it `is_orphan`. Counting first keeps a hot key out of the join."""
+    key, parent = FOREIGN_KEYS[table]
+    parents = getattr(records, parent).select(key, F.lit(True).alias("matched")).distinct()
+    keys = getattr(records, table).groupBy(key).agg(F.count("*").alias("n")).join(parents, key, "left")
+    return keys.withColumn("is_orphan", F.isnotnull(key) & F.isnull("matched"))
 
 
 def _table_violations(records: Records, table: str) -> DataFrame:
-    rows, names = getattr(records, table), RECORD_TABLES[table].names
-    counts = {(name, "not_null"): F.count_if(F.isnull(name)) for name in names if name not in NULLABLE_COLUMNS}
-    counts |= {(name, "check"): F.count_if(~valid) for name, valid in domain_checks().items() if name in names}
-    counts |= {(name, "unique"): F.count(name) - F.count_distinct(name) for name in UNIQUE_COLUMNS[table]}
-    if table in FOREIGN_KEYS:
-        key, parent = FOREIGN_KEYS[table]
-        rows = _with_match(rows, getattr(records, parent), key)
-        counts[key, "foreign_key"] = F.count_if(F.isnotnull(key) & F.isnull("matched"))
-    lines = (
-        {
-            "source_table": table,
-            "column_name": name,
-            "constraint_kind": kind,
-            "violations": count,
-            "rows_checked": F.count("*"),
-        }
-        for (name, kind), count in counts.items()
-    )
-    return summary_rows(rows, lines)
+    def line(name: str, kind: str, violations: Column, rows_checked: Column) -> dict[str, object]:
+        place = {"source_table": table, "column_name": name, "constraint_kind": kind}
+        return place | {"violations": violations, "rows_checked": rows_checked}
+
+    names = RECORD_TABLES[table].names
+    counts = [
+        *[(name, "not_null", F.count_if(F.isnull(name))) for name in names if name not in NULLABLE_COLUMNS],
+        *[(name, "check", F.count_if(~valid)) for name, valid in domain_checks().items() if name in names],
+        *[(name, "unique", F.count(name) - F.count_distinct(name)) for name in UNIQUE_COLUMNS[table]],
+    ]
+    report = summary_rows(getattr(records, table), [line(*count, F.count("*")) for count in counts])
+    if table not in FOREIGN_KEYS:
+        return report
+    orphans, every_row = sum_where(F.col("is_orphan"), "n"), sum_where(F.lit(True), "n")
+    unmatched = line(FOREIGN_KEYS[table][0], "foreign_key", orphans, every_row)
+    return report.unionByName(summary_rows(_orphans(records, table), [unmatched]))
 
 
 def constraint_violations(records: Records) -> DataFrame:
@@ -91,14 +91,15 @@ def health_checks(patients: DataFrame, visits: DataFrame, billing: DataFrame) ->
         "billing_before_visit": (warn, every, broken["billing_before_visit"]),
         "los_at_floor_0_5h": (warn, every, broken["los_at_floor"]),
     }
-    patient_checks = {"patients_without_visits": (info, every, F.isnull("matched"))}
+    patient_checks = {"patients_without_visits": (info, every, F.isnull("has_visit"))}
 
     claims = billing.withColumn("has_claim", F.lit(True))
+    visitors = visits.select("patient_id", F.lit(True).alias("has_visit")).distinct()
     linked_visits = visits.join(patients, "patient_id", "left").join(claims, "visit_id", "left")
     return (
         _health_lines(billing, claim_checks)
         .unionByName(_health_lines(linked_visits, visit_checks))
-        .unionByName(_health_lines(_with_match(patients, visits, "patient_id"), patient_checks))
+        .unionByName(_health_lines(patients.join(visitors, "patient_id", "left"), patient_checks))
         .withColumn("pct_flagged", percent("records_flagged", "records_total", 2))
     )
 

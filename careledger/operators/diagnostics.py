@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.domain import BILLED_FLOOR, STAY_FLOOR
 from careledger.functions.derived import approved_ratio, billed_band
 from careledger.functions.exact import percent, rounded_ratio, sum_where
-from careledger.functions.lists import as_rows, lookup, summary_rows
+from careledger.functions.lists import summary_rows
+from careledger.operators.distributions import HALF, distributions, stacked_values
 from careledger.operators.ordered import whole_report
 from careledger.operators.profiling import exact_profile
-from careledger.operators.quantiles import MEDIAN, Quantile, rank_values, value_counts
+from careledger.runtime import checkpoint
 
 FLOORS = {"length_of_stay_hours": float(STAY_FLOOR), "billed_amount": float(BILLED_FLOOR)}
 DATE_FIELDS = ("visit_date", "billing_date", "registration_date")
@@ -29,20 +32,24 @@ def spine_profile(spine: DataFrame) -> DataFrame:
 
 def capture_floors(spine: DataFrame) -> DataFrame:
     """How many stays and bills sit on their floor, beside the next value up and the lowest percentile."""
-    ranked = rank_values(value_counts(spine, list(FLOORS), "field_name"), ["field_name"])
-    value, floor = F.col("value"), lookup(F.col("field_name"), FLOORS)
-    on_floor = sum_where(value == floor, "n")
-    in_lowest_percent = sum_where(~Quantile(1, 100).lies_below_value(), "n")
-    measures = ranked.groupBy("field_name").agg(
-        on_floor.alias("n_at_floor"),
-        percent(on_floor, F.sum("n"), 3).alias("pct_at_floor"),
-        F.min(F.when(value > floor, value)).alias("next_value"),
-        percent(in_lowest_percent, F.sum("n"), 2).alias("pct_up_to_p01"),
-        MEDIAN.interpolated().alias("median_value"),
-    )
-    floors = as_rows({"field_name": name, "floor_value": level} for name, level in FLOORS.items())
-    fields = spine.sparkSession.range(1).select(floors)
-    return fields.join(F.broadcast(measures), "field_name", "left").fillna(0, ["n_at_floor"])
+    fields, lowest = list(FLOORS), Fraction(1, 100)
+    counts = checkpoint(stacked_values(spine, fields).groupBy("column_name", "value").agg(F.sum("n").alias("n")))
+    found = distributions(counts, fields, [lowest, HALF])
+
+    def line(name: str) -> dict[str, object]:
+        value, floor = F.when(F.col("column_name") == name, F.col("value")), FLOORS[name]
+        rows, on_floor = sum_where(value.isNotNull(), "n"), sum_where(value == floor, "n")
+        return {
+            "field_name": name,
+            "floor_value": floor,
+            "n_at_floor": on_floor,
+            "pct_at_floor": percent(on_floor, rows, 3),
+            "next_value": F.min(F.when(value > floor, value)),
+            "pct_up_to_p01": percent(sum_where(value <= found[name].quantile(lowest), "n"), rows, 2),
+            "median_value": F.lit(found[name].quantile(HALF)).cast("double"),
+        }
+
+    return summary_rows(counts, map(line, fields))
 
 
 def approvals_by_status(spine: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from careledger.domain import STAY_FLOOR
 from careledger.functions.derived import age_band, at_floor, billed_fields, calendar_fields
 from careledger.operators.history import with_doctor_load, with_insurer_history, with_patient_history
-from careledger.operators.splits import SplitFrame
-from careledger.runtime import checkpoint, stage
+from careledger.runtime import stage
 
 FRAME_COLUMNS = (
     "visit_id", "patient_id", "visit_date",
@@ -30,18 +29,18 @@ _SOURCE_COLUMNS = (
 )
 
 
-def stage_sources(spine: DataFrame, *extra: str) -> DataFrame:
-    """Store the spine columns that features and outcomes come from, so that its joins run only once."""
-    return stage(spine.select(*_SOURCE_COLUMNS, "age_band", "leakage_amount", *extra), "feature-sources")
+def stage_sources(spine: DataFrame) -> DataFrame:
+    """Store the spine columns that features come from, so that its joins run only once."""
+    return stage(spine.select(*_SOURCE_COLUMNS), "feature-sources")
 
 
-def feature_frame(spine: DataFrame, where: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def feature_frame(spine: DataFrame, where: Column | None = None) -> DataFrame:
     """Features of the spine's visits, or of those that meet `where`; history always sees the whole spine.
 
-    The spine is read four times, so pass a stored one (see `stage_sources`). `keep` names spine columns to
-    carry along for evaluation. Derived columns are added after the joins to keep the shuffled rows narrow.
+    The spine is read four times, so pass a stored one (see `stage_sources`). Derived columns are added after
+    the joins to keep the shuffled rows narrow.
     """
-    visits = (spine if where is None else spine.where(where)).select(*_SOURCE_COLUMNS, *keep)
+    visits = (spine if where is None else spine.where(where)).select(*_SOURCE_COLUMNS)
     for add_history in (with_insurer_history, with_doctor_load, with_patient_history):
         visits = add_history(visits, spine)
     derived = {
@@ -54,10 +53,4 @@ def feature_frame(spine: DataFrame, where: Column | None = None, keep: tuple[str
         **billed_fields(F.col("billed_amount")),
         **calendar_fields(F.col("visit_date")),
     }
-    return visits.withColumns(derived).select(*FRAME_COLUMNS, *keep)
-
-
-def modelling_frame(spine: DataFrame, *extra: str, train_months: int = 9, val_months: int = 1) -> SplitFrame:
-    """The stored and split feature frame, carrying `leakage_amount` and any `extra` spine columns."""
-    frame = feature_frame(stage_sources(spine, *extra), keep=("leakage_amount", *extra))
-    return SplitFrame.of(checkpoint(frame), train_months, val_months)
+    return visits.withColumns(derived).select(*FRAME_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from careledger.functions.derived import first_visit_fields
 from careledger.functions.lists import named
 from careledger.operators.spine import totals
+from careledger.runtime import broadcast_if_small
 
 DOCTOR_LOAD_DAYS = 30
 
@@ -82,7 +83,8 @@ def with_insurer_history(visits: DataFrame, spine: DataFrame) -> DataFrame:
         claims.alias("provider_prior_claim_count"),
         F.try_divide(rejections, claims).alias("provider_prior_rejection_rate"),
     )
-    return visits.join(history, [key, "visit_date"], "left").select(*visits.columns, *INSURER_HISTORY)
+    joined = visits.join(broadcast_if_small(history), [key, "visit_date"], "left")
+    return joined.select(*visits.columns, *INSURER_HISTORY)
 
 
 def history_periods(days: DataFrame) -> DataFrame:

@@ -10,16 +10,15 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.domain import CLAIM_OUTCOME, MODELS
 from careledger.functions.derived import band
-from careledger.functions.lists import as_rows, lookup, named
+from careledger.functions.lists import as_rows, lookup
+from careledger.operators.distributions import decile_cuts, in_bins, stacked_values
 from careledger.operators.ordered import running_totals
-from careledger.operators.quantiles import decile_cuts, value_counts
-from careledger.runtime import checkpoint
+from careledger.runtime import checkpoint, small_table
 
 # Customary readings of the population stability index (PSI).
 PSI_MODERATE = 0.10
@@ -35,7 +34,7 @@ _SKETCH_POINTS = 100
 _SKETCH_ACCURACY = 1000
 
 # The claim model's inputs include all those of the risk model.
-_NUMERIC, _CATEGORICAL = CLAIM_OUTCOME.numeric, CLAIM_OUTCOME.categorical
+_NUMERIC = CLAIM_OUTCOME.numeric
 
 
 def psi_band(psi: Column) -> Column:
@@ -48,14 +47,12 @@ def _model_features(numeric_only: bool) -> Column:
     return lookup(F.col("model"), features)
 
 
-def _bucket_counts(inputs: DataFrame, cuts: Mapping[str, list[float]], keys: Sequence[str]) -> DataFrame:
+def _buckets(inputs: DataFrame, cuts: Mapping[str, list[float]], keys: Sequence[str]) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, which would otherwise be a bucket of its own.
-    buckets = {name: F.col(name).cast("double") + 0.0 for name in _NUMERIC}
-    buckets |= {name: band(buckets[name], edges, "0123456789") for name, edges in cuts.items()}
-    buckets |= {name: F.col(name) for name in _CATEGORICAL}
-    texts = inputs.select(*keys, *[bucket.cast("string").alias(name) for name, bucket in buckets.items()])
-    stacked = texts.unpivot(list(keys), list(buckets), "feature", "bucket").where(F.isnotnull("bucket"))
-    return stacked.groupBy(*keys, "feature", "bucket").agg(F.count("*").alias("n"))
+    by_value = {name: F.col(name).cast("double") + 0.0 for name in _NUMERIC if name not in cuts}
+    binned, features = in_bins(inputs.withColumns(by_value), cuts), list(CLAIM_OUTCOME.inputs)
+    texts = binned.select(*keys, *[F.col(name).cast("string") for name in features])
+    return texts.unpivot(list(keys), features, "feature", "bucket").where(F.isnotnull("bucket"))
 
 
 def _psi_terms(reference_n: Column, current_n: Column) -> dict[str, Column]:
@@ -78,12 +75,16 @@ class StabilityReference:
     @classmethod
     def of(cls, frame: DataFrame) -> StabilityReference:
         """Numbers with more than ten values are bucketed at their deciles, everything else by value."""
-        cuts = decile_cuts(value_counts(frame, _NUMERIC, "feature"), "feature", _MIN_DISTINCT_TO_BIN)
-        return cls(cuts, checkpoint(_bucket_counts(frame, cuts, ()).withColumnRenamed("n", "reference_n")))
+        cuts = decile_cuts(frame, _NUMERIC, _MIN_DISTINCT_TO_BIN)
+        # A cut that falls between two values can leave a bucket empty, and that bucket is smoothed like any other.
+        bins = [(name, str(number), 0) for name, edges in cuts.items() for number in range(len(edges) + 1)]
+        every_bin = small_table(frame.sparkSession, bins, "feature string, bucket string, n int")
+        buckets = _buckets(frame, cuts, ()).withColumn("n", F.lit(1)).unionByName(every_bin)
+        return cls(cuts, checkpoint(buckets.groupBy("feature", "bucket").agg(F.sum("n").alias("reference_n"))))
 
     def bucket_counts(self, inputs: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Rows per key, feature and bucket. These add up, so they can be kept per period and combined later."""
-        return _bucket_counts(inputs, self.cuts, keys)
+        return _buckets(inputs, self.cuts, keys).groupBy(*keys, "feature", "bucket").agg(F.count("*").alias("n"))
 
     def psi(self, bucket_counts: DataFrame, groups: DataFrame) -> DataFrame:
         """The index of every input for each row of `groups`, whose columns are the keys and include `model`.
@@ -177,23 +178,19 @@ def approximate_distances(reference: DataFrame, inputs: DataFrame, keys: Sequenc
     and between the sketch points.
     """
     levels = [(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)]
-    numbers = reference.select(*[F.col(name).cast("double") for name in _NUMERIC])
-    by_feature = numbers.unpivot([], list(_NUMERIC), "feature", "value").groupBy("feature")
+    by_feature = stacked_values(reference, _NUMERIC).groupBy("column_name")
     sketches = dict(by_feature.agg(F.percentile_approx("value", levels, _SKETCH_ACCURACY)).collect())
     cells = {name: _sketch_cells(sketches.get(name) or [0.0]) for name in _NUMERIC}
-    shares = inputs.sparkSession.createDataFrame(
+    shares = small_table(
+        inputs.sparkSession,
         [(name, cells[name][1]) for name, points in sketches.items() if points],
         "feature string, share_below array<double>",
     )
 
-    values = {f"{name}_value": F.col(name) + 0.0 for name in _NUMERIC}
-    bucketizer = Bucketizer(
-        splitsArray=[edges for edges, _ in cells.values()], inputCols=list(values), outputCols=list(_NUMERIC)
-    )
     counts = (
-        bucketizer.transform(inputs.select(*keys, *named(values)))
+        in_bins(inputs, {name: edges[1:-1] for name, (edges, _) in cells.items()})
         .unpivot(list(keys), list(_NUMERIC), "feature", "cell")
-        .groupBy(*keys, "feature", F.col("cell").cast("int").alias("cell"))
+        .groupBy(*keys, "feature", "cell")
         .agg(F.count("cell").alias("n"))
     )
 

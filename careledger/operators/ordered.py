@@ -35,6 +35,17 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_part", part))
 
 
+def _with_carry(blocks: DataFrame, carry: DataFrame) -> DataFrame:
+    """Give each block a task of its own, ready for `_inside_blocks`. Hashing would pile some blocks up."""
+    numbered = blocks.withColumn("_block", F.col("_part._block"))
+    placed = numbered.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+    return placed.join(F.broadcast(carry), "_part", "left")
+
+
+def _inside_blocks(order: Order) -> WindowSpec:
+    return Window.partitionBy("_block", "_part").orderBy(*order)
+
+
 def _across_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*[F.col("_part")[key] for key in keys]).orderBy("_part._block")
 
@@ -58,14 +69,14 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures:
         )
         .where(F.col("_blocks") > 1)
     )
-    inside = Window.partitionBy("_part").orderBy(*order)
+    inside = _inside_blocks(order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
     for name in measures:
         totals[f"{name}_running"] = F.sum(name).over(so_far) + F.coalesce(F.col("_earlier")[name], F.lit(0))
         totals[f"{name}_total"] = F.coalesce(F.col("_all")[name], F.sum(name).over(whole))
-    return blocks.join(F.broadcast(carry), "_part", "left").withColumns(totals).select(*rows.columns, *totals)
+    return _with_carry(blocks, carry).withColumns(totals).select(*rows.columns, *totals)
 
 
 def with_previous(
@@ -79,8 +90,8 @@ def with_previous(
         .select("_part", F.lag("_last").over(_across_blocks(keys)).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    previous = F.coalesce(F.lag(value).over(Window.partitionBy("_part").orderBy(*order)), "_carried")
-    return blocks.join(F.broadcast(carry), "_part", "left").select(*rows.columns, previous.alias(name))
+    previous = F.coalesce(F.lag(value).over(_inside_blocks(order)), "_carried")
+    return _with_carry(blocks, carry).select(*rows.columns, previous.alias(name))
 
 
 def with_position(rows: DataFrame, name: str, order: Order = ()) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from careledger.domain import CLAIM_OUTCOME, MODELS, PROTECTED_GROUPS
 from careledger.functions.json_values import decode, finite, once
 from careledger.functions.lists import lookup
+from careledger.operators.spine import build_spine
+from careledger.sources.tables import Records
 
 VISIT_FACTS = ("visit_date", *PROTECTED_GROUPS, "billed_amount", "leakage_amount")
 
@@ -27,7 +29,7 @@ def is_costly() -> Column:
     return F.col("actual_class") == lookup(F.col("model"), {key: spec.costly for key, spec in MODELS.items()})
 
 
-def actual_class() -> Column:
+def _actual_class() -> Column:
     """From spine columns: the true class of the target that the row's model predicts."""
     return lookup(F.col("model"), {key: F.col(spec.target) for key, spec in MODELS.items()})
 
@@ -52,11 +54,20 @@ def decode_probabilities(log: DataFrame) -> DataFrame:
     )
 
 
-def with_outcomes(log: DataFrame, spine: DataFrame, how: str = "inner") -> DataFrame:
-    """The log rows whose visit is in the spine, with that visit's true class, groups and money."""
-    targets = [spec.target for spec in MODELS.values()]
-    matched = decode_probabilities(log).join(spine.select("visit_id", *VISIT_FACTS, *targets), "visit_id", how)
-    return matched.withColumn("actual_class", actual_class()).drop(*targets)
+def with_visit_facts(rows: DataFrame, records: Records) -> DataFrame:
+    """The rows whose `visit_id` is in the spine, with the true class for their `model`, and the `VISIT_FACTS`.
+
+    The rows are joined to the visits first. The later joins then move only the visits that were asked for, and
+    every join shuffles both of its sides, without which adaptive execution cannot split a hot key.
+    """
+    patients, visits, billing = records
+    spine = build_spine(patients, rows.join(visits, "visit_id"), billing)
+    return spine.select(*rows.columns, *VISIT_FACTS, _actual_class().alias("actual_class"))
+
+
+def with_outcomes(log: DataFrame, records: Records) -> DataFrame:
+    """The log rows whose visit has an outcome, in the shape described above."""
+    return with_visit_facts(decode_probabilities(log), records)
 
 
 def class_scores(outcomes: DataFrame, *keys: str) -> DataFrame:

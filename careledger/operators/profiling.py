@@ -2,60 +2,111 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructField
+from pyspark.sql.types import DateType, DecimalType, IntegralType, NumericType, StructField
 
 from careledger.functions.exact import hundredths, percent, rounded_ratio, sum_where
-from careledger.functions.lists import as_rows, summary_rows
-from careledger.operators.ordered import running_totals
-from careledger.operators.quantiles import Quantile
-from careledger.runtime import checkpoint
+from careledger.functions.lists import summary_rows
+from careledger.operators.distributions import HALF, Distribution, distributions
+from careledger.runtime import checkpoint, small_table
 
-QUARTILES = {"p25": Quantile(1, 4), "p50": Quantile(2, 4), "p75": Quantile(3, 4)}
+QUARTILES = {"p25": Fraction(1, 4), "p50": HALF, "p75": Fraction(3, 4)}
 
 # A distinct count with a standard error of 0.8 percent, and quantiles within 0.1 percent of their rank.
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
-def _cell(field: StructField) -> dict[str, object]:
-    """One shape for the values of any column.
+def _per_unit(field: StructField) -> int | None:
+    """How many of the column's smallest steps make 1; None unless it holds integers or decimals."""
+    if isinstance(field.dataType, DecimalType):
+        return 10**field.dataType.scale
+    return 1 if isinstance(field.dataType, IntegralType) else None
 
-    Numbers have a double `value`. Integers and decimals also keep their exact `units` (`per_unit` of them
-    make 1), so that large ids stay distinct and means are exact. Everything else is `text`.
+
+def _value_counts(table: DataFrame) -> DataFrame:
+    """Rows, `n`, per column and distinct value, from one pass.
+
+    Numbers have a double `value`. Integers and decimals also keep their exact `units`, so that large ids stay
+    distinct and means are exact. Everything else has a `text`.
     """
-    column, kind = F.col(field.name), field.dataType
-    per_unit = 10**kind.scale if isinstance(kind, DecimalType) else 1
-    nothing = F.lit(None)
-    return {
-        "column_name": field.name,
-        "per_unit": per_unit,
-        "value": (column if isinstance(kind, NumericType) else nothing).cast("double"),
-        "units": (column * per_unit if isinstance(kind, IntegralType | DecimalType) else nothing).cast("bigint"),
-        "text": (nothing if isinstance(kind, NumericType) else column).cast("string"),
-    }
 
+    def keys(field: StructField) -> tuple[Column, ...]:
+        column, units, number, text = F.col(field.name), F.lit(None), F.lit(None), F.lit(None)
+        if per_unit := _per_unit(field):
+            units = column * per_unit
+        elif isinstance(field.dataType, DateType):
+            units = F.unix_date(column)
+        elif isinstance(field.dataType, NumericType):
+            number = column
+        else:
+            text = column
+        return units.cast("bigint"), number.cast("double"), text.cast("string")
+
+    # Conversions that cost time wait until equal values have been counted together.
+    all_units, numbers, texts = (F.array(*kind) for kind in zip(*map(keys, table.schema)))
+    position, units = F.col("position"), F.col("units")
+    counts = (
+        table.select(numbers.alias("numbers"), texts.alias("texts"), all_units.alias("all_units"))
+        .select("numbers", "texts", F.posexplode("all_units").alias("position", "units"))
+        .groupBy(position, units, F.get("numbers", position).alias("number"), F.get("texts", position).alias("text"))
+        .agg(F.count("*").alias("n"))
+    )
+    per_unit = F.lit([_per_unit(field) for field in table.schema])[position].cast("bigint")
+    date_text = F.when(per_unit.isNull(), F.date_from_unix_date(units.cast("int")).cast("string"))
+    return counts.select(
+        F.lit(table.columns)[position].alias("column_name"),
+        F.coalesce("number", units / per_unit).alias("value"),
+        units,
+        F.coalesce("text", date_text).alias("text"),
+        "n",
+    )
 
-def _spread(counts: DataFrame, means: DataFrame) -> DataFrame:
-    """Quartiles, standard deviation and bias-corrected skewness from the counts of numeric values."""
-    numbers = counts.where(F.col("value").isNotNull()).select("column_name", "value", "units", "n")
-    ranked = running_totals(numbers, ["column_name"], ["value", "units"], ["n"])
-    deviation = F.col("value") - F.col("mean")
-    size = F.sum("n").cast("double")
-    second, third = (F.sum(F.col("n") * deviation**power) / size for power in (2, 3))
-    skew = F.try_divide(third * F.sqrt(size * (size - 1)), second**1.5 * (size - 2))
-    return (
-        ranked.join(F.broadcast(means), "column_name")
+
+def _column_measures(counts: DataFrame, columns: DataFrame) -> DataFrame:
+    """Counts, extremes and moments. Moments are taken around the median, so large values lose no precision."""
+    n, offset = F.col("n"), F.col("value") - F.col("p50")
+    present = F.col("value").isNotNull() | F.col("text").isNotNull()
+    sums = (
+        counts.join(F.broadcast(columns), "column_name")
         .groupBy("column_name")
         .agg(
-            *[quartile.interpolated().alias(name) for name, quartile in QUARTILES.items()],
-            F.round(F.sqrt(F.try_divide(second * size, size - 1)), 2).alias("std_value"),
-            F.when(size < 3, None).when(F.count("*") == 1, 0.0).otherwise(F.round(skew, 3)).alias("skew_value"),
+            F.sum(n).alias("row_count"),
+            sum_where(present, n).alias("size"),
+            F.count_if(present).alias("n_unique"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.sum(F.col("units").cast("decimal(19,0)") * n).alias("total_units"),
+            F.sum(n * offset).alias("first"),
+            F.sum(n * offset * offset).alias("second"),
+            F.sum(n * offset * offset * offset).alias("third"),
         )
     )
+    size = F.col("size").cast("double")
+    first, second, third = (F.try_divide(name, size) for name in ("first", "second", "third"))
+    mean, variance = F.col("p50") + first, second - first * first
+    skew = F.try_divide(third - 3 * first * second + 2 * first**3, variance**1.5)
+    corrected_skew = F.round(F.try_divide(skew * F.sqrt(size * (size - 1)), size - 2), 3)
+    exact_mean = rounded_ratio("total_units", F.col("size") * F.col("per_unit"), 2)
+    measures = {
+        "n_missing": F.col("row_count") - F.col("size"),
+        "mean_value": F.coalesce(exact_mean, F.round(mean, 2)),
+        "std_value": F.round(F.sqrt(F.try_divide(variance * size, size - 1)), 2),
+        "skew_value": F.when(size >= 3, F.when(variance == 0, 0.0).otherwise(corrected_skew)),
+    }
+    return columns.join(F.broadcast(sums), "column_name", "left").withColumns(measures)
+
+
+def _column_table(table: DataFrame, found: Mapping[str, Distribution]) -> DataFrame:
+    lines = [
+        (field.name, _per_unit(field), *map(found[field.name].quantile, QUARTILES.values())) for field in table.schema
+    ]
+    schema = "column_name string, per_unit bigint, p25 double, p50 double, p75 double"
+    return small_table(table.sparkSession, lines, schema)
 
 
 def exact_profile(table: DataFrame) -> DataFrame:
@@ -63,34 +114,14 @@ def exact_profile(table: DataFrame) -> DataFrame:
 
     The table is read once, into counts per column and value. All measures follow from these counts.
     """
-    cells = table.select(as_rows(_cell(field) for field in table.schema))
-    counts = checkpoint(cells.groupBy(*cells.columns).agg(F.count("*").alias("n")))
-
-    n = F.col("n")
-    present = F.col("value").isNotNull() | F.col("text").isNotNull()
-    filled = sum_where(present, n)
-    mean = F.try_divide(F.sum(F.col("value") * n), filled)
-    exact_mean = rounded_ratio(F.sum(F.col("units").cast("decimal(19,0)") * n), filled * F.col("per_unit"), 2)
-    overview = checkpoint(
-        counts.groupBy("column_name", "per_unit").agg(
-            F.sum(n).alias("row_count"),
-            (F.sum(n) - filled).alias("n_missing"),
-            F.count_if(present).alias("n_unique"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            mean.alias("mean"),
-            F.coalesce(exact_mean, F.round(mean, 2)).alias("mean_value"),
-        )
-    )
+    counts = checkpoint(_value_counts(table))
+    columns = _column_table(table, distributions(counts, table.columns, list(QUARTILES.values())))
     commonest = (
         counts.where(F.col("text").isNotNull())
         .groupBy("column_name")
-        .agg(F.min_by("text", F.struct(-n, "text")).alias("top_value"), F.max(n).alias("top_rows"))
+        .agg(F.min_by("text", F.struct(-F.col("n"), "text")).alias("top_value"), F.max("n").alias("top_rows"))
     )
-
-    profile = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
-    for per_column in (overview, commonest, _spread(counts, overview.select("column_name", "mean"))):
-        profile = profile.join(F.broadcast(per_column), "column_name", "left")
+    profile = _column_measures(counts, columns).join(F.broadcast(commonest), "column_name", "left")
     return profile.fillna(0, ["row_count", "n_missing", "n_unique"]).select(
         "column_name",
         "row_count",
@@ -148,10 +179,10 @@ def histograms(table: DataFrame, columns: Sequence[str], bins: int = 60) -> Data
     ranges = counts.groupBy("field_name").agg(
         (least - margin).alias("start"), (greatest - least + 2 * margin).alias("width")
     )
-    bin_no = F.least(F.expr(f"(units - start) * {bins} div width"), F.lit(bins - 1)).cast("int")
+    bin_no = F.least(F.expr(f"(units - start) * {bins} div width"), F.lit(bins - 1))
     filled = (
         counts.join(F.broadcast(ranges), "field_name")
-        .groupBy("field_name", bin_no.alias("bin_no"))
+        .groupBy("field_name", bin_no.cast("int").alias("bin_no"))
         .agg(F.sum("n").alias("visits"))
     )
 

@@ -1,33 +1,20 @@
-"""Exact quantiles that never gather a group's values in one place.
+"""Exact quantiles per group that never gather a group's values in one place.
 
 Spark's exact `percentile` keeps every distinct value of a group in one task's memory. Instead, values are
 counted, the counts are ranked with running totals, and a quantile is read off by an ordinary aggregate.
 A table of value counts has the group keys, `value` and `n`; ranking adds `n_running` and `n_total`.
+For quantiles of whole columns, `distributions` is cheaper.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.exact import rounded_ratio
-from careledger.operators.ordered import running_totals
-
-
-def value_counts(rows: DataFrame, columns: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Count the values of several numeric columns in one pass, as doubles. `name` tells the columns apart."""
-    numbers = rows.select(*keys, *[F.col(column).cast("double") for column in columns])
-    stacked = numbers.unpivot(list(keys), list(columns), name, "value")
-    return stacked.groupBy(*keys, name, "value").agg(F.count("*").alias("n"))
-
-
-def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rank value counts of any size. The count of nulls is dropped."""
-    return running_totals(counts.where(F.col("value").isNotNull()), keys, ["value"], ["n"])
 
 
 def rank_durations(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,30 +64,3 @@ class Quantile:
 
 
 MEDIAN = Quantile(1, 2)
-
-
-def decile_cuts(counts: DataFrame, name: str, min_distinct: int) -> dict[str, list[float]]:
-    """Bin edges for each column in `value_counts` that has at least `min_distinct` values.
-
-    The edges are the distinct deciles strictly between the least and the greatest value. They are
-    interpolated on the numbers as written, so that midway between 10.10 and 10.20 is the double 10.15.
-    """
-    deciles = F.array(*[F.array(*Quantile(step, 10).neighbours()) for step in range(1, 10)])
-    summaries = (
-        rank_values(counts, [name])
-        .groupBy(name)
-        .agg(
-            F.count("*").alias("distinct"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-            deciles.alias("deciles"),
-        )
-        .where(F.col("distinct") >= min_distinct)
-    )
-
-    def inner_edges(summary: Row) -> list[float]:
-        exact = ([Fraction(repr(number)) for number in decile] for decile in summary.deciles)
-        edges = {float(low + (high - low) * distance / 10) for low, high, distance in exact}
-        return sorted(edge for edge in edges if summary.least < edge < summary.greatest)
-
-    return {summary[name]: inner_edges(summary) for summary in summaries.collect()}

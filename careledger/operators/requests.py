@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,14 +18,14 @@ from careledger.functions.lists import fails, lookup, named, names_where
 
 @dataclass(frozen=True)
 class NumberField:
-    """A number that must not be negative."""
+    """A finite number that must not be negative."""
 
     whole: bool = False
-    at_most: int | None = None
+    at_most: float = sys.float_info.max
     default: float | None = None
 
     def accepts(self, value: Column) -> Column:
-        valid = value >= 0 if self.at_most is None else value.between(0, self.at_most)
+        valid = value.between(0, self.at_most)
         return valid & (value == F.rint(value)) if self.whole else valid
 
 
@@ -85,7 +86,7 @@ def _field_values(body: Column, quoted_numbers: bool) -> dict[str, Column]:
         "visit_date": F.when(body["visit_date"].rlike(_DATE_FORM), body["visit_date"].try_cast("date")),
         "chronic_flag": flag.when(flag_number == 1, 1.0).when(flag_number == 0, 0.0),
         **{name: text_value(body[name]) for name in CATEGORY_FIELDS},
-        **{name: finite(_number_in(body[name]) if quoted_numbers else body[name]) for name in NUMBER_FIELDS},
+        **{name: _number_in(body[name]) if quoted_numbers else finite(body[name]) for name in NUMBER_FIELDS},
     }
 
 

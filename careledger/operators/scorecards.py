@@ -22,27 +22,18 @@ _WORKLIST_COLUMNS = (
 
 
 def _department_totals(spine: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """The named totals, distinct patients and the median stay per department, from one pass over the spine.
+    """The named totals, the median stay and the distinct patients per department.
 
-    The pass groups by patient, to count them, and by stay, for the median and all totals.
+    Patients are counted apart, so that their shuffle of one row each does not carry all the totals.
     """
-    stay = "length_of_stay_hours"
-    by_patient = F.grouping(stay) == 1
-    cells = spine.groupingSets(
-        [("department", "patient_id"), ("department", stay)], "department", "patient_id", stay
-    ).agg(by_patient.alias("is_patient"), *totals(*names))
-    stays = cells.groupBy("department", F.col(stay).alias("value")).agg(
-        F.count_if("is_patient").alias("unique_patients"),
-        *[F.sum(F.when(~F.col("is_patient"), F.col(name))).alias(name) for name in names],
-    )
-    return (
-        rank_durations(stays.withColumn("n", F.col("visits")), ["department"])
+    stay = F.col("length_of_stay_hours").alias("value")
+    by_stay = spine.groupBy("department", stay).agg(F.count("*").alias("n"), *totals(*names))
+    sums = (
+        rank_durations(by_stay, ["department"])
         .groupBy("department")
-        .agg(
-            MEDIAN.rounded(2).alias("median_los_hours"),
-            *[F.sum(name).alias(name) for name in ("unique_patients", *names)],
-        )
+        .agg(MEDIAN.rounded(2).alias("median_los_hours"), *[F.sum(name).alias(name) for name in names])
     )
+    return sums.join(spine.groupBy("department").agg(unique_patients()), "department")
 
 
 def departments(spine: DataFrame) -> DataFrame:

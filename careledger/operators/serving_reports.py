@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions import utc
-from careledger.functions.exact import sum_where
 from careledger.functions.json_values import decode
 from careledger.operators.log_windows import newest
 from careledger.operators.ordered import running_totals
-from careledger.operators.outcomes import actual_class
+from careledger.operators.outcomes import with_visit_facts
 from careledger.operators.quantiles import Quantile
+from careledger.runtime import checkpoint
+from careledger.sources.tables import Records
 
 MAX_MONTHS_IN_SERVICE = 12
 
@@ -88,7 +89,7 @@ def audit_trail(log: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def override_outcomes(log: DataFrame, overrides: DataFrame, spine: DataFrame) -> DataFrame:
+def override_outcomes(log: DataFrame, overrides: DataFrame, records: Records) -> DataFrame:
     """Per served version: how often people overrode it, and who was right where they changed the class.
 
     A request counts once, with its earliest log row and its latest override.
@@ -98,23 +99,19 @@ def override_outcomes(log: DataFrame, overrides: DataFrame, spine: DataFrame) ->
     final = overrides.groupBy("request_id").agg(F.max_by("override_class", order).alias("override_class"))
     requests = log.groupBy("request_id").agg(served).join(final, "request_id", "left")
     changed = F.col("override_class") != F.col("served.predicted_class")
-    # Only changed answers need their outcome, so all others collapse to a few rows before the join.
-    counts = requests.groupBy(
-        *("served.model", "served.model_version", "served.predicted_class", "override_class"),
-        changed.alias("changed"),
-        F.when(changed, F.col("served.visit_id")).alias("visit_id"),
-    ).count()
-    actual = actual_class()
+    answers = checkpoint(requests.select("request_id", "served.*", "override_class", changed.alias("changed")))
+    judged = with_visit_facts(answers.where("changed"), records).select("request_id", "actual_class")
+    actual = F.col("actual_class")
     return (
-        counts.join(spine, "visit_id", "left")
+        answers.join(judged, "request_id", "left")
         .groupBy("model", "model_version")
         .agg(
-            F.sum("count").alias("requests"),
-            sum_where(F.isnotnull("override_class"), "count").alias("overridden"),
-            sum_where(F.col("changed"), "count").alias("class_changed"),
-            sum_where(actual.isNotNull(), "count").alias("outcome_known"),
-            sum_where(actual == F.col("predicted_class"), "count").alias("model_right"),
-            sum_where(actual == F.col("override_class"), "count").alias("override_right"),
+            F.count("*").alias("requests"),
+            F.count("override_class").alias("overridden"),
+            F.count_if("changed").alias("class_changed"),
+            F.count(actual).alias("outcome_known"),
+            F.count_if(actual == F.col("predicted_class")).alias("model_right"),
+            F.count_if(actual == F.col("override_class")).alias("override_right"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from careledger.catalogue import allowed_features
 from careledger.domain import MODELS, ModelSpec
 from careledger.functions.derived import band
 from careledger.functions.draws import shuffle_key
-from careledger.functions.lists import as_rows, lookup, named
+from careledger.functions.lists import as_rows, named
+from careledger.operators.distributions import decile_cuts, in_bins, medians
 from careledger.operators.ordered import with_position
-from careledger.operators.quantiles import MEDIAN, decile_cuts, rank_values, value_counts
-from careledger.runtime import checkpoint, in_parallel
+from careledger.runtime import in_parallel
 
 MIN_DISTINCT_TO_BIN = 25
 
@@ -41,18 +41,12 @@ def _shuffled_targets(frame: DataFrame) -> dict[str, Column]:
     }
 
 
-def _numeric_levels(frame: DataFrame, features: list[str]) -> dict[str, Column]:
-    """Numeric features with nulls at the median, in decile bins if they have many values."""
-    counts = checkpoint(value_counts(frame, features, "feature"))
-    incomplete = counts.where(F.col("value").isNull()).select("feature")
-    ranked = rank_values(counts.join(F.broadcast(incomplete), "feature", "left_semi"), ["feature"])
-    medians = dict(ranked.groupBy("feature").agg(MEDIAN.interpolated()).collect())
-    fill = {name: medians.get(name, 0.0) for name in features}
-
-    filled = counts.groupBy("feature", F.coalesce("value", lookup(F.col("feature"), fill)).alias("value"))
-    cuts = decile_cuts(filled.agg(F.sum("n").alias("n")), "feature", MIN_DISTINCT_TO_BIN)
-    values = {name: F.coalesce(F.col(name).cast("double"), F.lit(fill[name])) for name in features}
-    return values | {name: band(values[name], edges, range(len(edges) + 1)) for name, edges in cuts.items()}
+def _with_numeric_levels(frame: DataFrame, features: list[str]) -> DataFrame:
+    """Put the nulls of numeric features at the median, and those with many values into decile bins."""
+    has_nulls = frame.agg(*[F.bool_or(F.isnull(name)) for name in features]).first()
+    fills = medians(frame, list(compress(features, has_nulls)))
+    complete = frame.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
+    return in_bins(complete, decile_cuts(complete, features, MIN_DISTINCT_TO_BIN))
 
 
 def _n_log_n(count: Column) -> Column:
@@ -86,9 +80,9 @@ def mutual_information(frame: DataFrame) -> DataFrame:
     features = [field for field in frame.schema if field.name in candidates]
     numeric = [field.name for field in features if isinstance(field.dataType, NumericType)]
     shuffled, binned = in_parallel(
-        frame.sparkSession, lambda: _shuffled_targets(frame), lambda: _numeric_levels(frame, numeric)
+        frame.sparkSession, lambda: _shuffled_targets(frame), lambda: _with_numeric_levels(frame, numeric)
     )
-    levels = {field.name: binned.get(field.name, F.col(field.name)).cast("string") for field in features}
+    levels = {field.name: F.col(field.name).cast("string") for field in features}
 
     def class_columns(spec: ModelSpec, kind: str) -> list[str]:
         return [f"{kind}_{spec.key}_{name}" for name in spec.classes]
@@ -105,7 +99,7 @@ def mutual_information(frame: DataFrame) -> DataFrame:
         for kind in ("real", "shuffled")
     }
     per_feature = (
-        frame.select(*named(is_class), *named(levels))
+        binned.select(*named(is_class), *named(levels))
         .unpivot(list(is_class), list(levels), "feature", "level")
         .groupBy("feature", "level")
         .agg(*[F.count_if(name).alias(name) for name in is_class])

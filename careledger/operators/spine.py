@@ -69,8 +69,14 @@ def revenue_split(approved: Column) -> dict[str, Column]:
     return {name: amount.otherwise(0).cast("decimal(12,2)") for name, amount in amounts.items()}
 
 
+def claim_results(billing: DataFrame) -> DataFrame:
+    """What came of each visit's claim. No model may see this, so the feature frame does not hold it."""
+    leakage = revenue_split(F.col("approved_amount"))["leakage_amount"]
+    return billing.select("visit_id", "approved_amount", "payment_days", leakage.alias("leakage_amount"))
+
+
 def build_spine(patients: DataFrame, visits: DataFrame, billing: DataFrame) -> DataFrame:
-    """Join the record tables. Visits that lack their patient or a claim are left out.
+    """Join the record tables. Visits that lack their patient or a claim are left out; extra columns stay.
 
     All three tables grow, so none is forced into a broadcast. The patient join comes first: one shared
     walk-in record can own a large share of the visits, and adaptive execution splits such a key only when the
@@ -89,4 +95,5 @@ def build_spine(patients: DataFrame, visits: DataFrame, billing: DataFrame) -> D
         **revenue_split(F.col("approved_amount")),
     }
     joined = visits.join(patients, "patient_id").join(billing, "visit_id")
-    return joined.withColumns(derived).select(*SPINE_COLUMNS)
+    extra = [name for name in visits.columns if name not in SPINE_COLUMNS]
+    return joined.withColumns(derived).select(*SPINE_COLUMNS, *extra)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from calendar import monthrange
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,28 +17,53 @@ from careledger.runtime import checkpoint
 
 SPLITS = ("train", "val", "test")
 
+# Where the periods start if there are no visits to split.
+_EPOCH = date(1970, 1, 1)
+
 
 class EmptySplitError(ValueError):
     """The visits do not span enough time to fill every split."""
 
 
+@dataclass(frozen=True)
+class SplitMonths:
+    """The lengths of the train and validation periods. The test period has no end."""
+
+    train: int = 9
+    val: int = 1
+
+
+USUAL_MONTHS = SplitMonths()
+
+
+def _months_after(day: date, months: int) -> date:
+    """A day that the month lacks becomes its last."""
+    year, month_index = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month_index + 1, min(day.day, monthrange(year, month_index + 1)[1]))
+
+
 @dataclass(frozen=True)
 class TimeSplit:
-    """Calendar months counted from the earliest visit. The test period has no end."""
+    val_start: date
+    test_start: date
 
-    first_date: date | None
-    train_months: int = 9
-    val_months: int = 1
+    @classmethod
+    def starting(cls, first_date: date | None, months: SplitMonths) -> TimeSplit:
+        val_start = _months_after(first_date or _EPOCH, months.train)
+        return cls(val_start, _months_after(val_start, months.val))
 
     @classmethod
-    def of(cls, visits: DataFrame, train_months: int = 9, val_months: int = 1) -> TimeSplit:
-        return cls(visits.agg(F.min("visit_date")).first()[0], train_months, val_months)
+    def of(cls, visits: DataFrame, months: SplitMonths = USUAL_MONTHS) -> TimeSplit:
+        """Calendar months counted from the earliest visit."""
+        return cls.starting(visits.agg(F.min("visit_date")).first()[0], months)
+
+    def name_of(self, day: date) -> str:
+        return SPLITS[(day >= self.val_start) + (day >= self.test_start)]
 
     def holds(self, split: str) -> Column:
         """The split as a range of `visit_date`, which a scan can use to skip files."""
         day = F.col("visit_date")
-        val_start = F.add_months(F.lit(self.first_date and str(self.first_date)).cast("date"), self.train_months)
-        test_start = F.add_months(val_start, self.val_months)
+        val_start, test_start = (F.lit(start.isoformat()).cast("date") for start in (self.val_start, self.test_start))
         ranges = {
             "train": day < val_start,
             "val": (day >= val_start) & (day < test_start),
@@ -49,30 +76,57 @@ class TimeSplit:
         name = F.when(self.holds("train"), "train").when(self.holds("test"), "test").otherwise("val")
         return visits.withColumn("split_name", name)
 
+    def extents(self, rows_by_day: Mapping[date, int]) -> dict[str, dict]:
+        """Rows, first and last date of each split. Fails if one of them is empty."""
+        days = {name: [day for day in rows_by_day if self.name_of(day) == name] for name in SPLITS}
+        if empty := [name for name in SPLITS if not days[name]]:
+            raise EmptySplitError(f"no visits fall into: {', '.join(empty)}")
+        return {
+            name: {"rows": sum(map(rows_by_day.get, dates)), "start": min(dates), "end": max(dates)}
+            for name, dates in days.items()
+        }
+
+
+@dataclass(frozen=True)
+class SplitFrame:
+    """Stored rows with their `split_name`, checked to fill all three splits."""
+
+    rows: DataFrame
+    months: SplitMonths
+    split: TimeSplit
+    extents: dict[str, dict]
+
+    @classmethod
+    def of(cls, frame: DataFrame, months: SplitMonths = USUAL_MONTHS) -> SplitFrame:
+        rows_by_day = dict(frame.groupBy("visit_date").count().collect())
+        split = TimeSplit.starting(min(rows_by_day, default=None), months)
+        return cls(split.label(frame), months, split, split.extents(rows_by_day))
+
+    def part(self, *names: str) -> DataFrame:
+        return self.rows.where(any_of(map(self.split.holds, names)))
+
+    def joined(self, facts: DataFrame) -> SplitFrame:
+        """The same rows with further columns of their visits."""
+        return replace(self, rows=self.rows.join(facts, "visit_id", "left"))
 
-def split_extents(labelled: DataFrame) -> dict[str, dict]:
-    """Rows, first and last date of each split. Fails if one of them is empty."""
-    extents = labelled.groupBy("split_name").agg(F.count("*"), F.min("visit_date"), F.max("visit_date"))
-    found = {name: {"rows": rows, "start": start, "end": end} for name, rows, start, end in extents.collect()}
-    empty = [name for name in SPLITS if name not in found]
-    if empty:
-        raise EmptySplitError(f"no visits fall into: {', '.join(empty)}")
-    return {name: found[name] for name in SPLITS}
+    def window(self) -> dict:
+        """Rows, first and last date of the whole frame."""
+        rows = sum(extent["rows"] for extent in self.extents.values())
+        return {"rows": rows, "start": str(self.extents["train"]["start"]), "end": str(self.extents["test"]["end"])}
 
 
-def class_balance(spine: DataFrame, train_months: int = 9, val_months: int = 1) -> DataFrame:
+def class_balance(spine: DataFrame, months: SplitMonths = USUAL_MONTHS) -> DataFrame:
     """Extent and class shares of both targets in each split and in the whole spine (`all`)."""
     targets = [spec.target for spec in MODELS.values()]
     days = checkpoint(spine.groupBy("visit_date", *targets).agg(F.count("*").alias("n")))
-    labelled = TimeSplit.of(days, train_months, val_months).label(days)
-    split_extents(labelled)
     classes = as_rows(
         {"target_name": spec.target, "class_name": name, "is_class": F.col(spec.target) == name}
         for spec in MODELS.values()
         for name in spec.classes
     )
     return (
-        labelled.withColumn("split_name", F.explode(F.array("split_name", F.lit("all"))))
+        SplitFrame.of(days, months)
+        .rows.withColumn("split_name", F.explode(F.array("split_name", F.lit("all"))))
         .select("split_name", "visit_date", "n", classes)
         .groupBy("split_name", "target_name", "class_name")
         .agg(
@@ -83,26 +137,3 @@ def class_balance(spine: DataFrame, train_months: int = 9, val_months: int = 1)
         )
         .withColumn("share_pct", percent("class_rows", "split_rows", 2))
     )
-
-
-@dataclass(frozen=True)
-class SplitFrame:
-    """Stored rows with their `split_name`, checked to fill all three splits."""
-
-    rows: DataFrame
-    split: TimeSplit
-    extents: dict[str, dict]
-
-    @classmethod
-    def of(cls, frame: DataFrame, train_months: int = 9, val_months: int = 1) -> SplitFrame:
-        split = TimeSplit.of(frame, train_months, val_months)
-        labelled = split.label(frame)
-        return cls(labelled, split, split_extents(labelled))
-
-    def part(self, *names: str) -> DataFrame:
-        return self.rows.where(any_of(map(self.split.holds, names)))
-
-    def window(self) -> dict:
-        """Rows, first and last date of the whole frame."""
-        rows = sum(extent["rows"] for extent in self.extents.values())
-        return {"rows": rows, "start": str(self.extents["train"]["start"]), "end": str(self.extents["test"]["end"])}

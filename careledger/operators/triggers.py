@@ -18,6 +18,7 @@ from careledger.operators.output_drift import trailing_quarter
 from careledger.operators.readings import ALERT_LINES
 from careledger.operators.requests import payload_fields
 from careledger.operators.serving_reports import MAX_MONTHS_IN_SERVICE
+from careledger.sources.tables import Records
 
 TRIGGERS = (*ALERT_LINES, "new_category", "model_age")
 # The risk model flags nothing, so only the claim model has performance to lose.
@@ -32,8 +33,8 @@ def _open_spells(history: DataFrame) -> DataFrame:
     return sustained_breaches(history).select("model", as_rows([_finding(F.col("metric_kind"), F.col("is_open"))]))
 
 
-def _latest_quarter(log: DataFrame, spine: DataFrame) -> DataFrame:
-    latest = trailing_quarter(with_outcomes(claim_rows(log), spine)).orderBy(F.desc("as_of_date")).limit(1)
+def _latest_quarter(log: DataFrame, records: Records) -> DataFrame:
+    latest = trailing_quarter(with_outcomes(claim_rows(log), records)).orderBy(F.desc("as_of_date")).limit(1)
     findings = as_rows(_finding(name, F.col(f"{name}_trigger")) for name in OUTCOME_TRIGGERS)
     return latest.select(F.lit(CLAIM_OUTCOME.key).alias("model"), findings)
 
@@ -51,7 +52,7 @@ def _serving_version_age(log: DataFrame) -> DataFrame:
     return serving.select("model", as_rows([_finding("model_age", too_old)]))
 
 
-def checklist(log: DataFrame, history: DataFrame, spine: DataFrame, known: KnownValues) -> DataFrame:
+def checklist(log: DataFrame, history: DataFrame, records: Records, known: KnownValues) -> DataFrame:
     """One row per model and trigger, with the number of `findings` that make it fire now.
 
     Findings are open spells of drift or gate failure, last week's requests with an unknown category, a
@@ -61,7 +62,7 @@ def checklist(log: DataFrame, history: DataFrame, spine: DataFrame, known: Known
         _open_spells(history),
         _recent_new_values(log, known),
         _serving_version_age(log),
-        _latest_quarter(log, spine),
+        _latest_quarter(log, records),
     )
 
     def line(model: str, trigger: str) -> dict[str, object]:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from careledger.domain import MODELS
 from careledger.functions import utc
+from careledger.functions.exact import sum_where
 from careledger.functions.lists import any_of
 from careledger.operators.log_windows import newest
 from careledger.runtime import checkpoint
-from careledger.sources.batch_table import BatchTable, ImmutableTableError, digest
+from careledger.sources.batch_table import BatchTable, ImmutableTableError, digest, row_checksum
 from careledger.sources.schemas import PREDICTION_OVERRIDE
 
 RETENTION_MONTHS = 24
@@ -29,20 +30,20 @@ class OverrideStore:
         names = PREDICTION_OVERRIDE.names
         stored = self.table.read().select("id", F.struct(*names).alias("stored"))
         incoming = checkpoint(overrides.select(*names).distinct().join(stored, "id", "left"))
-        incomplete, edited, ambiguous = incoming.agg(
+        is_new = F.isnull("stored")
+        incomplete, edited, ambiguous, count, checksum = incoming.agg(
             F.count_if(any_of(map(F.isnull, names)) | ~F.col("model").isin(*MODELS)),
             F.count_if(F.struct(*names) != F.col("stored")),
             F.count("id") - F.count_distinct("id"),
+            F.count_if(is_new),
+            sum_where(is_new, row_checksum(names)),
         ).first()
         if incomplete or ambiguous:
             raise ValueError(f"{incomplete} overrides lack a field or name no model, and {ambiguous} share an id")
         if edited:
             raise ImmutableTableError(f"{edited} overrides would change a stored row; record corrections as new rows")
-
-        new = incoming.where(F.isnull("stored")).drop("stored")
-        count, checksum = digest(new)
         if count:
-            self.table.append(new, uuid.uuid4().hex, row_count=count, checksum=checksum)
+            self.table.append(incoming.where(is_new), uuid.uuid4().hex, row_count=count, checksum=int(checksum))
         return count
 
     def verify(self) -> None:

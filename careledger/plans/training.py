@@ -12,8 +12,7 @@ from careledger.catalogue import FEATURE_SPEC_VERSION
 from careledger.domain import ModelSpec
 from careledger.models.classifier import Classifier, probability_columns
 from careledger.models.coders import Encoding
-from careledger.models.encoding import encoding_from, input_statistics, on_codes
-from careledger.models.learners import indicator_features
+from careledger.models.encoding import encoding_from, input_statistics, on_codes, with_sparse_features
 from careledger.models.selection import Comparison, compare_candidates, training_set
 from careledger.models.store import ModelStore, SavedModel
 from careledger.operators.splits import SplitFrame
@@ -45,6 +44,7 @@ def _manifest(data: SplitFrame, comparison: Comparison, select_on: str, is_candi
         "numeric_inputs": spec.numeric,
         "categorical_inputs": spec.categorical,
         "data_window": data.window(),
+        "split_months": asdict(data.months),
         "splits": data.extents,
         "candidate_metrics": comparison.metrics,
         "selected_on": select_on,
@@ -94,6 +94,6 @@ def publish_encoding(data: SplitFrame, spec: ModelSpec, output_dir: str) -> Data
         files.write_json(spark, f"{folder}/encoding.json", asdict(encoding_from(statistics, spec)))
         saved = Encoding.from_document(files.read_json(spark, f"{folder}/encoding.json"))
         later = data.part("val", "test").withColumn("codes", on_codes(saved))
-        encoded = later.select("visit_id", "split_name", indicator_features(saved).alias("features"))
+        encoded = with_sparse_features(later, saved).select("visit_id", "split_name", "features")
         write_table(encoded, folder, "encoded_inputs")
     return statistics

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from careledger.operators import diagnostics, history, profiling
 from careledger.operators.features import feature_frame, stage_sources
 from careledger.operators.signal import mutual_information
-from careledger.operators.splits import class_balance
+from careledger.operators.splits import SplitMonths, class_balance
 from careledger.plans.exploration import run_exploration
-from careledger.plans.feature_store import publish_feature_frame
-from careledger.queries.inputs import read_spine
+from careledger.queries.inputs import read_spine, read_spread_spine
+from careledger.queries.workspace import Workspace
 from careledger.runtime import checkpoint, scratch_folder
 from careledger.sources.tables import read_known_values
 
 
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_frame(stage_sources(read_spine(spark, data_dir)))
+    return feature_frame(stage_sources(read_spread_spine(spark, data_dir)))
 
 
 def _visits_by(spark: SparkSession, data_dir: str, key: str, *facts: str) -> tuple[DataFrame, DataFrame]:
@@ -27,13 +27,13 @@ def _visits_by(spark: SparkSession, data_dir: str, key: str, *facts: str) -> tup
 
 def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every profile and analysis with the feature frame, and count the rows of each export."""
-    spine, known = read_spine(spark, data_dir), read_known_values(spark, data_dir)
+    spine, known = read_spread_spine(spark, data_dir), read_known_values(spark, data_dir)
     return run_exploration(spine, known, scratch_folder(spark, "exploration"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact missing and distinct counts of each spine column, with its distribution or commonest value."""
-    return diagnostics.spine_profile(read_spine(spark, data_dir))
+    return diagnostics.spine_profile(read_spread_spine(spark, data_dir))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def date_field_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_frame_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per visit with its targets, context, calendar fields and history before its date."""
-    return publish_feature_frame(read_spine(spark, data_dir), scratch_folder(spark, "features"))
+    return Workspace(spark, data_dir).publish_features()
 
 
 def patient_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +99,4 @@ def feature_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str, train_months: int = 9, val_months: int = 1) -> DataFrame:
     """Dates, size and class shares of the train, validation and test periods. Fails if one is empty."""
-    return class_balance(read_spine(spark, data_dir), train_months, val_months)
+    return class_balance(read_spine(spark, data_dir), SplitMonths(train_months, val_months))

@@ -2,81 +2,38 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable
-from functools import cache, partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.domain import CLAIM_OUTCOME, MODELS, ModelSpec
-from careledger.models.classifier import Classifier
-from careledger.models.store import Deployment, ModelStore, SavedModel
-from careledger.operators.features import modelling_frame
 from careledger.operators.outcomes import claim_rows, with_outcomes
 from careledger.operators.spine import build_spine
-from careledger.operators.splits import SplitFrame, TimeSplit
-from careledger.plans.serving_config import publish_serving_config
-from careledger.plans.training import train_and_save
-from careledger.runtime import in_parallel, shared_folder
-from careledger.sources import files
-from careledger.sources.tables import Records, read_known_values, read_records, read_table, table_path
+from careledger.operators.splits import TimeSplit
+from careledger.runtime import spread
+from careledger.sources.tables import Records, read_records, read_table
 
 
 def read_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_spine(*read_records(spark, data_dir))
 
 
+def read_spread_records(spark: SparkSession, data_dir: str) -> Records:
+    """The records for jobs that do much work per visit, which should not be left to a few tasks."""
+    records = read_records(spark, data_dir)
+    return records._replace(visits=spread(records.visits, "visit_id"))
+
+
+def read_spread_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_spine(*read_spread_records(spark, data_dir))
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_log")
 
 
 def logged_outcomes(spark: SparkSession, data_dir: str, with_splits: bool = False) -> DataFrame:
     """Logged predictions beside their outcomes. Splits cost a pass over the spine, so they are optional."""
-    spine = read_spine(spark, data_dir)
-    outcomes = with_outcomes(read_log(spark, data_dir), spine)
-    return TimeSplit.of(spine).label(outcomes) if with_splits else outcomes
+    outcomes = with_outcomes(read_log(spark, data_dir), read_records(spark, data_dir))
+    return TimeSplit.of(read_spine(spark, data_dir)).label(outcomes) if with_splits else outcomes
 
 
 def logged_claims(spark: SparkSession, data_dir: str, with_splits: bool = False) -> DataFrame:
     return claim_rows(logged_outcomes(spark, data_dir, with_splits))
-
-
-class Workspace:
-    """The models that this application has saved for one data folder.
-
-    Queries that use saved models find here what the training queries saved, and train a model only if there
-    is none. Rewriting a record table starts an empty workspace.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        state = "\n".join(files.fingerprint(spark, table_path(data_dir, table)) for table in Records._fields)
-        name = hashlib.sha256(state.encode()).hexdigest()[:16]
-        self.store = ModelStore(spark, f"{shared_folder(spark)}/models-{name}")
-        self.data: Callable[[], SplitFrame] = cache(lambda: modelling_frame(read_spine(spark, data_dir)))
-        self._known_values = partial(read_known_values, spark, data_dir)
-
-    def saved(self, *specs: ModelSpec) -> list[SavedModel]:
-        missing = [spec for spec in specs if not self.store.has_model(spec.key)]
-        in_parallel(self.store.spark, *[partial(train_and_save, self.data(), spec, self.store) for spec in missing])
-        return [self.store.latest(spec.key) for spec in specs]
-
-    def models(self) -> list[Classifier]:
-        return [saved.classifier for saved in self.saved(*MODELS.values())]
-
-    def claim_model(self) -> Classifier:
-        return self.saved(CLAIM_OUTCOME)[0].classifier
-
-    def publish_config(self) -> None:
-        self.saved(*MODELS.values())
-        publish_serving_config(self.store, self.data, self._known_values())
-
-    def deployment(self) -> Deployment:
-        """The models in service, after publishing a configuration if there is none or it is out of date."""
-        versions = [saved.version for saved in self.saved(*MODELS.values())]
-        if self.store.has_config():
-            current = self.store.deployment()
-            serving = [saved.version for saved in current.models.values()]
-            if serving == versions and current.known_values == self._known_values():
-                return current
-        self.publish_config()
-        return self.store.deployment()

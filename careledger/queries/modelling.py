@@ -13,15 +13,13 @@ from careledger.models import explanations, selection, trials
 from careledger.models.classifier import Classifier, probability_columns
 from careledger.models.encoding import fit_encoding
 from careledger.models.store import ModelStore
-from careledger.operators.features import modelling_frame
 from careledger.operators.metrics import SUMMARY_METRICS
-from careledger.operators.splits import SplitFrame
 from careledger.plans.evaluation import calibration_effect, derive_threshold_pct, run_evaluation
-from careledger.plans.feature_store import publish_feature_frame
 from careledger.plans.retraining import retrain
 from careledger.plans.serving_config import model_entry, serving_config
 from careledger.plans.training import publish_encoding, train_and_save
-from careledger.queries.inputs import Workspace, read_log, read_spine
+from careledger.queries.inputs import read_log, read_spine
+from careledger.queries.workspace import Workspace
 from careledger.runtime import in_parallel, scratch_folder
 from careledger.sources.csv_files import export_csv
 from careledger.sources.tables import read_raw_records, read_records
@@ -29,7 +27,7 @@ from careledger.sources.tables import read_raw_records, read_records
 
 def preprocessing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill values, scaling and category levels that the train split gives every model input."""
-    data = modelling_frame(read_spine(spark, data_dir))
+    data = Workspace(spark, data_dir).data
     statistics = publish_encoding(data, CLAIM_OUTCOME, scratch_folder(spark, "encoding"))
     claim_only = F.col("feature").isin(*CLAIM_ONLY_INPUTS).alias("b_only")
     return statistics.select("feature", "level_value", claim_only, *statistics.columns[2:])
@@ -41,7 +39,7 @@ def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _claim_candidate(spark: SparkSession, data_dir: str, estimator: str) -> DataFrame:
-    data = modelling_frame(read_spine(spark, data_dir))
+    data = Workspace(spark, data_dir).data
     outcomes = Classifier.fit(selection.training_set(data, CLAIM_OUTCOME), estimator).outcomes(data.part("test"))
     return outcomes.select("visit_id", "actual_class", "predicted_class", *probability_columns(CLAIM_OUTCOME))
 
@@ -58,7 +56,7 @@ def claim_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of two baselines and two learners for each model, and which of them would be shipped."""
-    data = modelling_frame(read_spine(spark, data_dir))
+    data = Workspace(spark, data_dir).data
     encoding = fit_encoding(data.part("train"), CLAIM_OUTCOME)
 
     def compare(spec: ModelSpec) -> selection.Comparison:
@@ -80,25 +78,21 @@ def candidate_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.range(1).select(as_rows(lines))
 
 
-def _train(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
-    frame = publish_feature_frame(read_spine(spark, data_dir), scratch_folder(spark, "features"))
-    return train_and_save(SplitFrame.of(frame), spec, Workspace(spark, data_dir).store).test_predictions
-
-
 def train_visit_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, calibrate and save the model that rates a visit at admission, and give its test predictions."""
-    return _train(spark, data_dir, VISIT_RISK)
+    return Workspace(spark, data_dir).train(VISIT_RISK).test_predictions
 
 
 def train_claim_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, calibrate and save the model that foresees the insurer's decision, and give its test predictions."""
-    return _train(spark, data_dir, CLAIM_OUTCOME)
+    return Workspace(spark, data_dir).train(CLAIM_OUTCOME).test_predictions
 
 
 def model_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the evidence on both saved models, and price every review threshold on validation and test."""
     workspace = Workspace(spark, data_dir)
-    return run_evaluation(workspace.models(), workspace.data(), scratch_folder(spark, "evaluation")).select(
+    sweep = run_evaluation(workspace.models(), workspace.data_with_results(), scratch_folder(spark, "evaluation"))
+    return sweep.select(
         *("split_name", "threshold_pct", "claims"),
         F.col("costly_total").alias("rejected_claims"),
         F.col("leakage_total").alias("rejected_leakage"),
@@ -109,18 +103,18 @@ def model_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed frequencies on the test split, without and with each model's calibration."""
     workspace = Workspace(spark, data_dir)
-    return calibration_effect(workspace.models(), workspace.data().part("test"))
+    return calibration_effect(workspace.models(), workspace.data.part("test"))
 
 
 def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the claim trees with groups of inputs removed, and with forbidden ones added."""
-    return selection.ablation(modelling_frame(read_spine(spark, data_dir), *selection.POST_OUTCOME_LEAKS))
+    return selection.ablation(Workspace(spark, data_dir).data_with_results())
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced accuracy that each saved model loses when one input is shuffled across the test split."""
     workspace = Workspace(spark, data_dir)
-    test = workspace.data().part("test")
+    test = workspace.data.part("test")
     studies = [partial(explanations.input_importance, model, test) for model in workspace.models()]
     return reduce(DataFrame.unionByName, in_parallel(spark, *studies))
 
@@ -128,7 +122,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's share of each test claim's rejection score, against the whole train split."""
     workspace = Workspace(spark, data_dir)
-    data = workspace.data()
+    data = workspace.data
     attributions = explanations.attributions(workspace.claim_model(), data.part("test"), data.part("train"))
     export_csv(explanations.ranked_inputs(attributions), scratch_folder(spark, "attributions"), "ranked_inputs")
     return attributions
@@ -137,13 +131,13 @@ def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def example_claim_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight inputs that weigh most in a caught rejection, a false alarm and a clear payment."""
     workspace = Workspace(spark, data_dir)
-    data = workspace.data()
+    data = workspace.data
     return explanations.explained_examples(workspace.claim_model(), data.part("test"), data.part("train"))
 
 
 def train_serve_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test visit scored by a fresh model, and as a JSON request by its saved copy. Fails if they differ."""
-    data = modelling_frame(read_spine(spark, data_dir))
+    data = Workspace(spark, data_dir).data
     store = ModelStore(spark, scratch_folder(spark, "parity-models"))
 
     def compare(spec: ModelSpec) -> DataFrame:
@@ -155,7 +149,7 @@ def train_serve_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last month's claim requests with the served answer and the saved model's, at equal alert volume."""
-    traffic = trials.shadow_traffic(read_log(spark, data_dir), read_spine(spark, data_dir), "left")
+    traffic = trials.shadow_traffic(read_log(spark, data_dir), read_records(spark, data_dir), "left")
     comparison = trials.shadow_against_log(Workspace(spark, data_dir).claim_model(), traffic)
     export_csv(trials.shadow_summary(comparison, CLAIM_OUTCOME), scratch_folder(spark, "shadow"), "shadow_summary")
     return comparison
@@ -164,16 +158,16 @@ def shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def what_if_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test claim's rejection risk now, and with older patients, more emergencies and higher tariffs."""
     workspace = Workspace(spark, data_dir)
-    return trials.what_if(workspace.claim_model(), workspace.data().part("test"), trials.CaseMixShift())
+    return trials.what_if(workspace.claim_model(), workspace.data.part("test"), trials.CaseMixShift())
 
 
 def _store_serving_claim_model(spark: SparkSession, data_dir: str) -> ModelStore:
     """A store of its own in which the saved claim model serves, accepting the levels that it was trained on."""
     workspace = Workspace(spark, data_dir)
-    (trained,) = workspace.saved(CLAIM_OUTCOME)
+    trained = workspace.saved(CLAIM_OUTCOME)
     store = ModelStore(spark, scratch_folder(spark, "retraining"))
     with store.saving(trained.classifier, trained.manifest) as incumbent:
-        entry = model_entry(incumbent, derive_threshold_pct(incumbent.classifier, workspace.data()) / 100)
+        entry = model_entry(incumbent, derive_threshold_pct(incumbent.classifier, workspace.data_with_results()) / 100)
     known = {coder.name: coder.frequent for coder in trained.classifier.encoding.levels}
     store.activate(serving_config({CLAIM_OUTCOME.key: entry}, known))
     return store

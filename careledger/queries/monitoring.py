@@ -14,22 +14,22 @@ from careledger.operators.requests import payload_inputs
 from careledger.operators.splits import TimeSplit
 from careledger.operators.triggers import checklist
 from careledger.plans.drift import Baseline, run_drift_job
-from careledger.queries.inputs import logged_claims, read_log, read_spine
+from careledger.queries.inputs import logged_claims, read_log, read_spine, read_spread_records
 from careledger.runtime import checkpoint, scratch_folder
-from careledger.sources.tables import read_known_values, read_table, write_table
+from careledger.sources.tables import read_known_values, read_records, read_table, write_table
 
 
 def _last_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return LAST_WEEK.rows(read_log(spark, data_dir))
 
 
-def _reference_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Baseline.of(read_spine(spark, data_dir)).inputs
+def _baseline(spark: SparkSession, data_dir: str) -> Baseline:
+    return Baseline.of(read_spread_records(spark, data_dir))
 
 
 def _test_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    spine = read_spine(spark, data_dir)
-    return spine.where(TimeSplit.of(spine).holds("test"))
+    visits = checkpoint(read_spine(spark, data_dir).select("visit_id", "visit_date"))
+    return visits.where(TimeSplit.of(visits).holds("test"))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monitoring pass over the last week: input drift, class mix, request validity and performance."""
-    log, spine, known = read_log(spark, data_dir), read_spine(spark, data_dir), read_known_values(spark, data_dir)
-    return run_drift_job(log, spine, known, scratch_folder(spark, "drift-report")).select(
+    log, baseline, known = read_log(spark, data_dir), _baseline(spark, data_dir), read_known_values(spark, data_dir)
+    return run_drift_job(log, baseline, known, scratch_folder(spark, "drift-report")).select(
         "model", "metric_kind", "feature", "metric_value", "reference_value", "band", "alert", "window_n", "run_status"
     )
 
@@ -47,14 +47,14 @@ def drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population stability index of every input: last week's requests against the test split."""
     window = _last_week(spark, data_dir)
-    reference = input_drift.StabilityReference.of(_reference_inputs(spark, data_dir))
+    reference = input_drift.StabilityReference.of(_baseline(spark, data_dir).inputs)
     counts = reference.bucket_counts(payload_inputs(window, ["model"]), ["model"])
     return reference.psi(counts, window.select("model").distinct())
 
 
 def feature_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov test of every numeric input: last week's requests against the test split."""
-    window, reference = _last_week(spark, data_dir), _reference_inputs(spark, data_dir)
+    window, reference = _last_week(spark, data_dir), _baseline(spark, data_dir).inputs
     inputs, models = payload_inputs(window, ["model"]), window.select("model").distinct()
     return input_drift.kolmogorov_smirnov(reference, inputs, models)
 
@@ -63,7 +63,7 @@ def approx_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated distance from the test split for every numeric input in every week of the log."""
     weeks = read_log(spark, data_dir).withColumn("week_start", utc.utc_week("ts"))
     keys = ["model", "week_start"]
-    return input_drift.approximate_distances(_reference_inputs(spark, data_dir), payload_inputs(weeks, keys), keys)
+    return input_drift.approximate_distances(_baseline(spark, data_dir).inputs, payload_inputs(weeks, keys), keys)
 
 
 def prediction_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def weekly_class_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last week's recall and recovered money against the signed-off baseline."""
-    outcomes = with_outcomes(_last_week(spark, data_dir), read_spine(spark, data_dir))
+    outcomes = with_outcomes(_last_week(spark, data_dir), read_records(spark, data_dir))
     return output_drift.performance(review_sums(outcomes, ["model"], DEFAULT_THRESHOLD), ["model"])
 
 
@@ -114,7 +114,7 @@ def sustained_drift_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 def retraining_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reason to retrain each model, and whether it holds at the end of the log."""
     log, known = read_log(spark, data_dir), read_known_values(spark, data_dir)
-    return checklist(log, _history(spark, data_dir), read_spine(spark, data_dir), known)
+    return checklist(log, _history(spark, data_dir), read_records(spark, data_dir), known)
 
 
 def drift_run_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,11 @@ from careledger.operators.features import FRAME_COLUMNS
 from careledger.plans.governance import prune_log, retention_report
 from careledger.plans.scoring import score_requests
 from careledger.plans.serving_config import config_summary
-from careledger.queries.inputs import Workspace, read_log, read_spine
+from careledger.queries.inputs import read_log
+from careledger.queries.workspace import Workspace
 from careledger.runtime import checkpoint, in_parallel, scratch_folder
 from careledger.sources.batch_table import BatchTable
-from careledger.sources.tables import read_known_values, read_table, write_table
+from careledger.sources.tables import read_known_values, read_records, read_table, write_table
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def prediction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 def override_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each served version was overridden, and whether the model or the person turned out right."""
     overrides = read_table(spark, data_dir, "prediction_override")
-    return serving_reports.override_outcomes(read_log(spark, data_dir), overrides, read_spine(spark, data_dir))
+    return serving_reports.override_outcomes(read_log(spark, data_dir), overrides, read_records(spark, data_dir))
 
 
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from careledger.functions.json_values import decode
 from careledger.operators.log_windows import LAST_WEEK
 from careledger.operators.outcomes import decode_probabilities
 from careledger.plans.drift import Baseline
-from careledger.queries.inputs import Workspace, read_log, read_spine
+from careledger.queries.inputs import read_log, read_spread_records
+from careledger.queries.workspace import Workspace
 from careledger.runtime import scratch_folder
 from careledger.sources.tables import read_known_values, read_table
 from careledger.streaming import log_monitors
@@ -75,6 +76,6 @@ def scheduled_drift_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline drift figures of each model every six hours, after all corrections for late rows."""
     log, known = read_log(spark, data_dir), read_known_values(spark, data_dir)
     _, before_last_week = LAST_WEEK.locate(log)
-    baseline = Baseline.of(read_spine(spark, data_dir))
+    baseline = Baseline.of(read_spread_records(spark, data_dir))
     monitor = DriftSchedule(baseline, log.where(before_last_week), known, scratch_folder(spark, "live"))
     return latest_runs(monitor.run(_replayed(spark, data_dir)))

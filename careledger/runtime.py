@@ -5,13 +5,21 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructType
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# In bytes. The JVM only ever interprets longer methods, which is slower than giving up whole-stage generation.
+_LONGEST_COMPILED_METHOD = 8000
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _shared_folder_lock = threading.Lock()
 
@@ -24,6 +32,8 @@ def build_session(app_name: str = "careledger", settings: dict[str, str] | None
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.hugeMethodLimit": str(_LONGEST_COMPILED_METHOD),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -66,6 +76,34 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Give every core a share of a table that lies in few files, ahead of work that is heavy per row.
+
+    A table that is read in enough tasks already is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store and measure one side of a join. It is broadcast if it fits `max_bytes`, and shuffled if not.
+
+    Adaptive execution would find a small side too, but only after it has begun to shuffle the large one. It also
+    cannot split a hot key if a side comes straight from an aggregation on that key, which storing it avoids.
+    """
+    stored = checkpoint(rows)
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    size = stored.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + 16 * len(rows.columns))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored.hint("merge")
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of constants. Passed as Arrow they become part of the plan, and need no Python task."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be small, and fail rather than truncate it if it is not."""
     collected = rows.limit(limit + 1).collect()

@@ -22,11 +22,14 @@ class ImmutableTableError(RuntimeError):
     """Something tried to change or remove rows of an audit table."""
 
 
+def row_checksum(columns: Sequence[str]) -> Column:
+    """A hash that can be summed over any number of rows. It would skip nulls, so it covers their positions too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
+
+
 def digest(rows: DataFrame) -> tuple[int, int]:
     """A row count and a checksum that do not depend on the order of the rows."""
-    # The hash skips nulls, so their positions are hashed as well.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(19,0)"))).first()
+    count, checksum = rows.agg(F.count("*"), F.sum(row_checksum(rows.columns))).first()
     return count, int(checksum or 0)
 
 
@@ -45,6 +48,9 @@ class BatchTable:
         self._folders = files.OwnFolders(spark)
         self._known_commits: list[dict] = []
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, f"{self._root}/_commits")
+
     def commits(self) -> list[dict]:
         """The notes of all batches, oldest first."""
         for number in files.list_names(self.spark, f"{self._root}/_commits")[len(self._known_commits) :]:
@@ -67,6 +73,13 @@ class BatchTable:
         paths = [f"{self._root}/{part}" for part in (self.parts() if parts is None else parts)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def appended_folders(self) -> str:
+        """A pattern for following the table as a file stream, which does not see rewritten rows a second time.
+
+        A stream reads no notes, so it does see a batch that was written in full just before a stop.
+        """
+        return f"{self._root}/data/batch-*"
+
     def read_batch(self, batch: str) -> DataFrame:
         return self.read([part for commit in self.commits() if commit["batch"] == batch for part in commit["added"]])
 
@@ -87,14 +100,14 @@ class BatchTable:
         if self.has_batch(batch):
             return False
         number = len(self._known_commits) + 1
-        self._commit(number, {"batch": batch, "added": self._write(rows, split_by), "retired": [], **notes})
+        self._commit(number, {"batch": batch, "added": self._write(rows, "batch", split_by), "retired": [], **notes})
         return True
 
     def rewrite(self, parts: Sequence[str], rows: DataFrame, split_by: Column | None = None) -> None:
         """Replace `parts` with `rows` in one step, after checking that the rows were stored unchanged."""
         self.require_mutable()
         number = len(self.commits()) + 1
-        added = self._write(rows, split_by)
+        added = self._write(rows, "rewrite", split_by)
         if digest(self.read(added)) != digest(self._conformed(rows)):
             raise RuntimeError(f"the rewritten rows of {self.name} differ from those to be kept")
         self._commit(number, {"batch": f"rewrite-{uuid.uuid4().hex}", "added": added, "retired": list(parts)})
@@ -111,8 +124,8 @@ class BatchTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
-    def _write(self, rows: DataFrame, split_by: Column | None) -> list[str]:
-        folder = self._folders.new(f"{self._root}/data", "batch")
+    def _write(self, rows: DataFrame, label: str, split_by: Column | None) -> list[str]:
+        folder = self._folders.new(f"{self._root}/data", label)
         relative = folder.removeprefix(f"{self._root}/")
         if split_by is None:
             self._conformed(rows).write.parquet(folder)

@@ -9,13 +9,14 @@ never affects a run's status, so it is left to the on-demand drift job.
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.domain import DEFAULT_THRESHOLD, KnownValues
 from careledger.functions import utc
+from careledger.functions.lists import as_rows
 from careledger.operators import output_drift, readings
 from careledger.operators.drift_reports import is_kind
 from careledger.operators.economics import combine_review_sums, review_sums
@@ -23,7 +24,7 @@ from careledger.operators.gate import Gate, offending_requests, with_fail_rate
 from careledger.operators.input_drift import StabilityReference
 from careledger.operators.outcomes import claim_rows, with_outcomes
 from careledger.operators.requests import assemble_inputs, payload_fields
-from careledger.plans.drift import Baseline, append_readings
+from careledger.plans.drift import Baseline, append_readings, take_readings
 from careledger.runtime import checkpoint, in_parallel
 from careledger.sources.batch_table import BatchTable
 from careledger.streaming.runner import DRAIN, Schedule
@@ -55,6 +56,21 @@ def _ticks_examining(sums: DataFrame, first_tick: Column | None = None) -> DataF
     return sums.withColumn("tick", F.explode(F.sequence(start, slot + WINDOW_SLOTS)))
 
 
+def _window_counts(slot_counts: DataFrame, *keys: str) -> DataFrame:
+    """The count `n` of each model and key in the window of every tick at which it is not zero.
+
+    A slot's rows enter the window at one tick and leave it at another. A running total of these moves gives the
+    count, which then holds until the next move.
+    """
+    slot, n = F.col("slot"), F.col("n")
+    entering_and_leaving = as_rows([{"since": slot + 1, "move": n}, {"since": slot + 1 + WINDOW_SLOTS, "move": -n}])
+    moves = slot_counts.select("model", *keys, entering_and_leaving)
+    in_time = Window.partitionBy("model", *keys).orderBy("since")
+    stretches = moves.withColumns({"n": F.sum("move").over(in_time), "last": F.lead("since").over(in_time) - 1})
+    occupied = stretches.where((n > 0) & (F.col("last") >= F.col("since")))
+    return occupied.select("model", F.explode(F.sequence("since", "last")).alias("tick"), *keys, n)
+
+
 def _distinct_offenders(offenders: DataFrame) -> DataFrame:
     """Offending requests per model and tick. A retry counts only for ticks that no earlier write reaches."""
     previous = F.lag("slot").over(Window.partitionBy("model", "request_id").orderBy("slot"))
@@ -114,6 +130,7 @@ class DriftSchedule:
     def _add_sums(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("slot", F.floor(F.unix_seconds("ts") / SLOT.total_seconds()))
         fields = checkpoint(payload_fields(rows, [*_SLOT_KEYS, "request_id"]))
+        outcomes = with_outcomes(claim_rows(rows), self._baseline.records)
         sums = {
             "labels": rows.groupBy(*_SLOT_KEYS, "predicted_class").agg(
                 F.count("*").alias("n"),
@@ -123,7 +140,7 @@ class DriftSchedule:
             ),
             "buckets": self._stability.bucket_counts(assemble_inputs(fields), _SLOT_KEYS),
             "offenders": offending_requests(self._gate.check_fields(fields), "slot"),
-            "reviews": review_sums(with_outcomes(claim_rows(rows), self._baseline.spine), _SLOT_KEYS, self._threshold),
+            "reviews": review_sums(outcomes, _SLOT_KEYS, self._threshold),
         }
         in_parallel(self._spark, *[partial(self._sums[name].append, sums[name], f"batch-{batch_id}") for name in sums])
 
@@ -150,24 +167,27 @@ class DriftSchedule:
         sums = {name: table.read().where(examined) for name, table in self._sums.items()}
         due = runs.select(*_RUN_KEYS)
 
-        def per_run(name: str) -> DataFrame:
-            return _ticks_examining(sums[name]).join(F.broadcast(due), _RUN_KEYS, "left_semi")
-
-        def counted(name: str, *keys: str) -> DataFrame:
-            return per_run(name).groupBy(*_RUN_KEYS, *keys).agg(F.sum("n").alias("n"))
-
-        psi = self._stability.psi(counted("buckets", "feature", "bucket"), due)
-        mix = output_drift.class_mix(counted("labels", "predicted_class"), self._reference_labels, _RUN_KEYS)
-        checked = runs.where(F.col("checked_rows") > 0).select(*_RUN_KEYS, "checked_rows")
-        gate = checked.join(_distinct_offenders(sums["offenders"]), _RUN_KEYS, "left").fillna(0)
-        performance = output_drift.performance(combine_review_sums(per_run("reviews"), _RUN_KEYS), _RUN_KEYS)
-        parts = (
-            readings.stability_readings(psi, _RUN_KEYS),
-            readings.mix_readings(mix, _RUN_KEYS),
-            readings.gate_readings(with_fail_rate(gate), _RUN_KEYS),
-            readings.performance_readings(performance, _RUN_KEYS),
-        )
-        return reduce(DataFrame.unionByName, parts)
+        def only_due(per_tick: DataFrame) -> DataFrame:
+            return per_tick.join(F.broadcast(due), _RUN_KEYS, "left_semi")
+
+        def stability() -> DataFrame:
+            counts = only_due(_window_counts(sums["buckets"], "feature", "bucket"))
+            return readings.stability_readings(self._stability.psi(counts, due), _RUN_KEYS)
+
+        def mix() -> DataFrame:
+            counts = only_due(_window_counts(sums["labels"], "predicted_class"))
+            return readings.mix_readings(output_drift.class_mix(counts, self._reference_labels, _RUN_KEYS), _RUN_KEYS)
+
+        def validity() -> DataFrame:
+            checked = runs.where(F.col("checked_rows") > 0).select(*_RUN_KEYS, "checked_rows")
+            counts = checked.join(_distinct_offenders(sums["offenders"]), _RUN_KEYS, "left").fillna(0)
+            return readings.gate_readings(with_fail_rate(counts), _RUN_KEYS)
+
+        def performance() -> DataFrame:
+            reviews = combine_review_sums(only_due(_ticks_examining(sums["reviews"])), _RUN_KEYS)
+            return readings.performance_readings(output_drift.performance(reviews, _RUN_KEYS), _RUN_KEYS)
+
+        return take_readings(self._spark, stability, mix, validity, performance)
 
 
 def latest_runs(report: DataFrame) -> DataFrame:

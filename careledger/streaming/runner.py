@@ -12,14 +12,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.sources import files
-from careledger.sources.schemas import SCHEMAS
+from careledger.sources.batch_table import BatchTable
 
 logger = logging.getLogger(__name__)
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files in a folder, and those that arrive later, as a stream with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files in a folder, and those that arrive later, as a stream with the table's declared schema.
+
+    The folder may also be a batch table, such as the log that scoring writes.
+    """
+    stored = BatchTable(spark, folder, table)
+    reader = spark.readStream.schema(stored.schema).options(maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(stored.appended_folders() if stored.exists() else folder, recursiveFileLookup=True)
 
 
 def replay(rows: DataFrame, table: str, arrival: str, folder: str, batches: int = 3) -> DataFrame:

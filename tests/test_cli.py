@@ -30,6 +30,7 @@ def test_the_jobs_chain_from_an_extract_to_a_drift_report(spark, data_dir, tmp_p
     assert run(f"snapshot --data {data_dir} --extract {tmp_path}/extract --output {tmp_path}/records") == 0
     assert run(f"features {data} --output {tmp_path}/features") == 0
     assert run(f"train --features {tmp_path}/features {models} --select-on val") == 0
+    data += f" --features {tmp_path}/features"
     assert run(f"publish {data} {models}") == 0
     assert run(f"score --data {data_dir} {models} --output {tmp_path}/scoring --save {tmp_path}/answers") == 0
     assert run(f"drift {data} --log {log} --model B --output {tmp_path}/drift --fail-on-alert") == EXIT_ALERT

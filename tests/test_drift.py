@@ -4,20 +4,22 @@ import json
 import random
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from careledger.domain import CLAIM_OUTCOME
 from careledger.operators.features import feature_frame
-from careledger.operators.input_drift import psi_band
+from careledger.operators.input_drift import StabilityReference, psi_band
 from careledger.operators.log_windows import LogWindow
 from careledger.operators.requests import request_body
+from careledger.operators.spine import build_spine
 from careledger.operators.splits import TimeSplit
-from careledger.plans.drift import DriftAlert, run_drift_job
+from careledger.plans.drift import Baseline, DriftAlert, run_drift_job
 from careledger.queries import monitoring
 from careledger.sources.batch_table import BatchTable
 from tests.comparing import assert_same_table, stated_result
-from tests.rows import KNOWN, NOON, claim, day, logged, patient, spine, table, visit
+from tests.rows import KNOWN, NOON, claim, day, logged, patient, records, table, visit
 
 
 def test_band_edges(spark):
@@ -52,7 +54,8 @@ def test_replayed_traffic_is_quiet_and_shifted_traffic_alerts(spark, tmp_path):
     draws = random.Random(2)
     visits = [visit(i, i % 20, visit_date=day(0 if i == 0 else 310 + i % 50)) for i in range(301)]
     claims = [claim(i, billed_amount=draws.randint(8000, 20000)) for i in range(301)]
-    facts = spine(spark, [patient(i, age=4 * i) for i in range(20)], visits, claims)
+    stored = records(spark, [patient(i, age=4 * i) for i in range(20)], visits, claims)
+    facts = build_spine(*stored)
     test = feature_frame(facts, TimeSplit.of(facts).holds("test"))
     rows = [logged(-i, visit_id=i, client_host="reference mix") for i in range(1, 301)]
     for i, (text,) in enumerate(test.select(request_body(CLAIM_OUTCOME)).collect()):
@@ -60,9 +63,10 @@ def test_replayed_traffic_is_quiet_and_shifted_traffic_alerts(spark, tmp_path):
         rows.append(logged(2 * i, request_payload=text, client_host="replay"))
         rows.append(logged(2 * i + 1, request_payload=json.dumps(dearer), client_host="shifted"))
 
+    log, baseline = table(spark, "prediction_log", rows), Baseline.of(stored)
+
     def run(caller, **options):
-        log = table(spark, "prediction_log", rows)
-        return run_drift_job(log, facts, KNOWN, str(tmp_path), LogWindow(caller=caller), **options).collect()
+        return run_drift_job(log, baseline, KNOWN, str(tmp_path), LogWindow(caller=caller), **options).collect()
 
     quiet = run("replay", fail_on_alert=True)
     assert {(row.model, row.run_status) for row in quiet} == {("B", "OK")}
@@ -77,6 +81,19 @@ def test_replayed_traffic_is_quiet_and_shifted_traffic_alerts(spark, tmp_path):
     assert run("nobody") == []
 
 
+def test_a_bucket_that_is_empty_on_both_sides_is_smoothed_too(spark):
+    def inputs(ages):
+        rows = spark.createDataFrame([("B", float(age)) for age in ages], "model string, age double")
+        return rows.withColumns({name: F.lit(0.0) for name in CLAIM_OUTCOME.inputs if name != "age"})
+
+    # The first decile falls between 9 and 50 and all others on 50, so nothing lies between the two cuts.
+    reference, current = StabilityReference.of(inputs([*range(10), *[50] * 89, 60])), inputs([1, 2, 70])
+    assert reference.cuts == {"age": [45.9, 50.0]}
+    found = reference.psi(reference.bucket_counts(current, ["model"]), current.select("model").distinct())
+    before, now = np.array([10.5, 0.5, 90.5]) / 101.5, np.array([2.5, 0.5, 1.5]) / 4.5
+    assert found.where("feature = 'age'").first().psi == pytest.approx(np.sum((now - before) * np.log(now / before)))
+
+
 def test_weekly_distances_are_close_to_the_exact_ones(spark, data_dir):
     exact = stated_result(data_dir, "_weekly_distances")
     assert_same_table(monitoring.approx_weekly_drift(spark, data_dir), exact, tolerance=0.01)

@@ -9,7 +9,7 @@ import pytest
 from careledger.catalogue import CATALOGUE, LeakageError, require_no_leakage
 from careledger.domain import CLAIM_OUTCOME, CLAIM_STATUSES, RISK_SCORES, VISIT_RISK
 from careledger.operators.features import FRAME_COLUMNS, feature_frame
-from careledger.operators.splits import EmptySplitError, SplitFrame, TimeSplit
+from careledger.operators.splits import EmptySplitError, SplitFrame, SplitMonths, TimeSplit
 from tests.rows import by_key, claim, day, patient, spine, table, visit
 
 _DRAWS = random.Random(3)
@@ -89,4 +89,4 @@ def test_a_cut_on_a_day_that_the_month_lacks_moves_to_its_last_day(spark):
     visits = table(spark, "visits", [visit(i, visit_date=when) for i, when in enumerate(expected)])
     assert by_key(TimeSplit.of(visits).label(visits), "visit_date", "split_name") == expected
     with pytest.raises(EmptySplitError, match="val"):
-        SplitFrame.of(visits, train_months=2)
+        SplitFrame.of(visits, SplitMonths(train=2))

@@ -73,11 +73,11 @@ def test_nulls_rare_and_unseen_values_are_encoded_from_the_training_rows(spark,
     assert codes[0, :3].tolist() == pytest.approx([(amount.fill - amount.center) / amount.scale, 1e12, 0])
 
 
-def test_the_linear_fit_reaches_the_minimum_of_its_objective(train, held_out, training, models):
+@pytest.mark.parametrize("max_dense_indicators", [0, 300], ids=["sparse", "rotated"])
+def test_the_linear_fit_reaches_the_minimum_of_its_objective(train, held_out, training, max_dense_indicators):
     def design(rows):
-        coded = rows.withColumn("codes", on_codes(training.encoding))
-        features = column(coded, learners.indicator_features(training.encoding))
-        return np.column_stack([features, np.ones(len(features))])
+        codes = column(rows, on_codes(training.encoding))
+        return np.column_stack([codes[:, :3], codes[:, 3:] == np.arange(4), np.ones(len(codes))])
 
     x, y = design(train), column(train, SPEC.label)[:, None] == np.array(SPEC.classes)
     weights = learners.LOSS_WEIGHT * y @ (len(y) / (3 * y.sum(axis=0)))
@@ -88,7 +88,8 @@ def test_the_linear_fit_reaches_the_minimum_of_its_objective(train, held_out, tr
         curvature = weights[:, None, None] * p[:, :, None] * (np.eye(3) - p[:, None, :])
         hessian = np.einsum("nab,ni,nj->aibj", curvature, x, x).reshape(beta.size, -1) + np.diag(penalty)
         beta -= np.linalg.pinv(hessian, 1e-12) @ ((((p - y).T * weights) @ x).ravel() + penalty * beta)
-    found = column(models["logreg"].predict(held_out), "probabilities")
+    model = Classifier(SPEC, training.encoding, "logreg", learners.fit_linear(training, max_dense_indicators))
+    found = column(model.predict(held_out), "probabilities")
     np.testing.assert_allclose(found, softmax(design(held_out) @ beta.reshape(3, -1).T), rtol=0.002)
 
 

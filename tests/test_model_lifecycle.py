@@ -20,8 +20,10 @@ from careledger.plans import retraining, serving_config
 from careledger.plans.scoring import ScoringRecords, score_requests
 from careledger.plans.training import train_and_save
 from careledger.queries import modelling, serving, streams
-from careledger.queries.inputs import Workspace, read_log, read_spine
+from careledger.queries.inputs import read_log, read_spine
+from careledger.queries.workspace import Workspace
 from careledger.runtime import in_parallel
+from careledger.sources.tables import read_records
 from careledger.streaming.runner import file_stream
 from careledger.streaming.scoring import score_arrivals
 from tests.comparing import stated_result
@@ -71,7 +73,7 @@ def test_trained_models_rank_and_are_calibrated_on_later_visits(predictions, wor
 
 def test_training_refuses_a_leaking_input(workspace, store):
     with pytest.raises(LeakageError):
-        train_and_save(workspace.data(), replace(CLAIM_OUTCOME, numeric=("leakage_amount",)), store)
+        train_and_save(workspace.data, replace(CLAIM_OUTCOME, numeric=("leakage_amount",)), store)
 
 
 def test_evaluation_and_configuration_agree_on_a_profitable_threshold(spark, training_dir, predictions):
@@ -96,7 +98,7 @@ def test_calibration_brings_probabilities_closer_to_observed_frequencies(spark,
 
 
 def test_requests_score_like_training_rows_and_a_difference_is_caught(workspace):
-    test = workspace.data().part("test")
+    test = workspace.data.part("test")
     for model in workspace.models():
         assert trials.require_parity(trials.serving_parity(model, model, test)).count() == test.count()
     with pytest.raises(trials.ParityError):
@@ -181,7 +183,7 @@ def test_scores_are_returned_even_if_the_log_cannot_be_written(spark, workspace,
 def test_promotion_switches_model_and_threshold_and_rollback_restores_them(spark, training_dir, store):
     original = store.deployment()
     incumbent = original.models["B"]
-    traffic = trials.shadow_traffic(read_log(spark, training_dir), read_spine(spark, training_dir), "inner")
+    traffic = trials.shadow_traffic(read_log(spark, training_dir), read_records(spark, training_dir), "inner")
 
     def compete(classifier):
         with store.saving(classifier, incumbent.manifest | {"is_candidate": True}) as candidate:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careledger.operators.ordered import running_totals, with_position, with_previous
-from careledger.operators.quantiles import Quantile, decile_cuts, rank_values, value_counts
+from careledger.operators.quantiles import Quantile
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -54,18 +54,11 @@ def test_positions_have_no_gaps_and_follow_the_order(rows):
     assert sorted(row.place for row in with_position(rows, "place").collect()) == list(range(len(ROWS)))
 
 
-def test_quantiles_equal_numpy(rows):
+def test_quantiles_of_groups_equal_numpy(rows):
     levels = [Quantile(step, 100) for step in (0, 1, 25, 50, 99, 100)]
-    ranked = rank_values(value_counts(rows, ["id", "amount"], "column", ["key"]), ["key", "column"])
+    values = rows.unpivot("key", ["id", "amount"], "column", "value")
+    counts = values.groupBy(*values.columns).agg(F.count("*").alias("n"))
+    ranked = running_totals(counts, ["key", "column"], ["value"], ["n"])
     for key, column, *found in ranked.groupBy("key", "column").agg(*[q.interpolated() for q in levels]).collect():
         values = [row[1 if column == "id" else 2] for row in ROWS if row[0] == key]
         assert found == pytest.approx(np.percentile(values, [q.step for q in levels]).tolist())
-
-
-def test_decile_cuts_are_exact_distinct_and_inside_the_range(spark):
-    rows = [(round(10 + i / 10, 1), 0.0 if i < 7 else float(i), 1.0) for i in range(16)]
-    table = spark.createDataFrame(rows, "even double, piled double, constant double")
-    assert decile_cuts(value_counts(table, table.columns, "name"), "name", 5) == {
-        "even": [10.15, 10.3, 10.45, 10.6, 10.75, 10.9, 11.05, 11.2, 11.35],
-        "piled": [7.5, 9.0, 10.5, 12.0, 13.5],
-    }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from careledger.operators.log_windows import LAST_WEEK
 from careledger.plans.drift import Baseline
-from careledger.queries.inputs import read_log, read_spine
+from careledger.queries.inputs import read_log
 from careledger.sources.batch_table import BatchTable
 from careledger.sources.tables import read_known_values, read_records, read_table
 from careledger.streaming import log_monitors
@@ -88,7 +88,7 @@ def test_late_visits_correct_patient_history(spark, rough_ride, data_dir, tmp_pa
 def test_late_rows_add_correcting_drift_runs(spark, rough_ride, data_dir, tmp_path):
     log, known = read_log(spark, data_dir), read_known_values(spark, data_dir)
     earlier = log.where(LAST_WEEK.locate(log)[1])
-    report = rough_ride(DriftSchedule(Baseline.of(read_spine(spark, data_dir)), earlier, known, str(tmp_path)).run)
+    report = rough_ride(DriftSchedule(Baseline.of(read_records(spark, data_dir)), earlier, known, str(tmp_path)).run)
     assert_same_table(latest_runs(report), stated_result(data_dir, "scheduled_drift_runs"))
     readings = F.count_distinct(F.struct("run_id", "model", "metric_kind", "feature"))
     counts = report.agg(F.count("*"), readings, *map(F.count_distinct, ("id", "run_id", "window_end")))

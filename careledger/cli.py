@@ -9,14 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.domain import CLAIM_OUTCOME, DEFAULT_THRESHOLD, MODELS, KnownValues
+from careledger.models.classifier import Classifier
+from careledger.models.explanations import ranked_inputs
 from careledger.models.store import ModelStore
 from careledger.operators.log_windows import LAST_WEEK, LogWindow
 from careledger.operators.spine import build_spine, claim_results
 from careledger.operators.splits import USUAL_MONTHS, SplitFrame, SplitMonths
 from careledger.plans import analytics_layer, drift, feature_store, governance, loads, retraining, serving_config
 from careledger.plans.evaluation import run_evaluation
+from careledger.plans.explanation import publish_attributions
 from careledger.plans.exploration import run_exploration
-from careledger.plans.scoring import score_requests
+from careledger.plans.scoring import score_requests, sort_requests
 from careledger.plans.training import train_and_save
 from careledger.queries.listing import all_queries
 from careledger.runtime import build_session
@@ -85,10 +88,13 @@ def _layout(args: Namespace) -> ExtractFormat:
 
 
 def _split_frame(spark: SparkSession, args: Namespace) -> SplitFrame:
-    """The stored feature frame with the results of its claims, split as the saved claim model saw it."""
+    """The stored feature frame, split as the saved claim model saw it."""
     months = ModelStore(spark, args.models).latest(CLAIM_OUTCOME.key).split_months
-    data = SplitFrame.of(feature_store.read_feature_frame(spark, args.features), months)
-    return data.joined(claim_results(_records(spark, args).billing))
+    return SplitFrame.of(feature_store.read_feature_frame(spark, args.features), months)
+
+
+def _frame_with_results(spark: SparkSession, args: Namespace) -> SplitFrame:
+    return _split_frame(spark, args).joined(claim_results(_records(spark, args).billing))
 
 
 def _baseline(spark: SparkSession, args: Namespace) -> drift.Baseline:
@@ -136,13 +142,28 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Export metrics, curves, threshold economics and fairness of the saved models."""
     models = [ModelStore(spark, args.models).latest(key).classifier for key in MODELS]
-    _show(run_evaluation(models, _split_frame(spark, args), args.output).where("is_chosen"))
+    _show(run_evaluation(models, _frame_with_results(spark, args), args.output).where("is_chosen"))
+
+
+def _claim_model(spark: SparkSession, args: Namespace) -> Classifier:
+    return ModelStore(spark, args.models).latest(CLAIM_OUTCOME.key).classifier
+
+
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Store each input's share of every test claim's rejection score."""
+    _show(ranked_inputs(publish_attributions(_claim_model(spark, args), _split_frame(spark, args), args.output)))
+
+
+def _shadow(spark: SparkSession, args: Namespace) -> None:
+    """Compare the latest saved claim model with last month's served answers."""
+    log, records = _log(spark, args), _records(spark, args)
+    _deliver(retraining.run_shadow(_claim_model(spark, args), log, records, args.output, args.threshold), args)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Put the latest saved models into service."""
     store = ModelStore(spark, args.models)
-    serving_config.publish_serving_config(store, lambda: _split_frame(spark, args), _known(spark, args))
+    serving_config.publish_serving_config(store, lambda: _frame_with_results(spark, args), _known(spark, args))
     _show(serving_config.config_summary(spark, store.config()))
 
 
@@ -151,6 +172,12 @@ def _set_threshold(spark: SparkSession, args: Namespace) -> None:
     serving_config.set_threshold(ModelStore(spark, args.models), args.threshold)
 
 
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Store the waiting requests as valid or refused, without scoring them."""
+    refused = sort_requests(read_table(spark, args.data, "scoring_requests"), _known(spark, args), args.output)
+    _show(refused.select("request_id", "errors"))
+
+
 def _score(spark: SparkSession, args: Namespace) -> int:
     """Validate, score and log the waiting requests."""
     requests, deployment = read_table(spark, args.data, "scoring_requests"), ModelStore(spark, args.models).deployment()
@@ -171,6 +198,13 @@ def _drift(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def _gate(spark: SparkSession, args: Namespace) -> int:
+    """Check served payloads against the domain rules, and store the ids of the offending requests."""
+    report = drift.run_gate(_log(spark, args), _known(spark, args), args.output, args.window)
+    _show(report)
+    return EXIT_ALERT if args.fail_on_alert and not report.where("NOT passed").isEmpty() else 0
+
+
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain the claim model with a CSV extract merged in, and promote it if it wins a shadow run."""
     store, extract = ModelStore(spark, args.models), read_extract(spark, args.extract, _layout(args))
@@ -257,10 +291,14 @@ _COMMANDS = {
     "features": (_features, "data records output"),
     "train": (_train, "features models model train-months val-months select-on"),
     "evaluate": (_evaluate, "data records features models output"),
+    "explain": (_explain, "features models output"),
+    "shadow": (_shadow, "data records log models threshold output save"),
     "publish": (_publish, "data records features models"),
     "set-threshold": (_set_threshold, "models threshold"),
+    "validate": (_validate, "data output"),
     "score": (_score, "data models output save"),
     "drift": (_drift, "data records features log model window threshold fail-on-alert output"),
+    "gate": (_gate, "data log window fail-on-alert output"),
     "retrain": (_retrain, "data records log extract unnumbered crlf models output"),
     "rollback": (_rollback, "models reason"),
     "override": (_override, "source table"),

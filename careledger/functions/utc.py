@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def date_constant(day: date) -> Column:
+    """A date passed as text, which no time zone or calendar setting can move."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def shifted(ts: Column | str, span: timedelta) -> Column:
     """`ts` moved by elapsed time, so that a day is always 24 hours."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(span))

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from careledger.catalogue import require_no_leakage
 from careledger.domain import CLAIM_OUTCOME, MODELS, ModelSpec
 from careledger.functions.derived import billed_band
-from careledger.functions.lists import as_rows, lookup
+from careledger.functions.lists import as_rows, lookup, named
 from careledger.models.classifier import Classifier
 from careledger.models.coders import Encoding
 from careledger.models.encoding import fit_encoding
 from careledger.models.learners import LEARNERS, MAX_TREES, TrainingSet, fit_trees, majority_class
 from careledger.operators.history import INSURER_HISTORY, PATIENT_HISTORY
 from careledger.operators.metrics import SUMMARY_METRICS, summary_metrics
-from careledger.operators.splits import SplitFrame, TimeSplit
+from careledger.operators.splits import SPLITS, SplitFrame, TimeSplit
 from careledger.runtime import in_parallel, stage
 
 CANDIDATES = ("majority", "simple_rule", "logreg", "gbm")
@@ -111,6 +111,31 @@ def compare_candidates(data: SplitFrame, training: TrainingSet, select_on: str =
     return Comparison(metrics, fitted[choose_estimator(metrics, select_on)])
 
 
+def model_summary(model: Classifier, data: SplitFrame) -> DataFrame:
+    """Score a fitted model and both baselines again, and give the figures that decide a sign-off in one row."""
+    spec = model.spec
+    commonest = majority_class(dict(data.part("train").groupBy(spec.label).count().collect()))
+    baselines = {"majority": commonest, "simple_rule": simple_rule(spec)}
+    answers = [_answer(spec, name, spec.label, predicted) for name, predicted in baselines.items()]
+
+    def figure(metric: str, candidate: str = "chosen", split: str = "test") -> Column:
+        return F.max(F.when((F.col("candidate") == candidate) & (F.col("split_name") == split), F.col(metric)))
+
+    figures = {
+        "chosen_estimator": model.estimator,
+        **{f"{split}_accuracy": figure("accuracy", split=split) for split in SPLITS},
+        "majority_accuracy": figure("accuracy", "majority"),
+        "balanced_accuracy": figure("balanced_accuracy"),
+        "majority_balanced_accuracy": figure("balanced_accuracy", "majority"),
+        "macro_f1": figure("macro_f1"),
+        "costly_class": spec.costly,
+        "costly_recall": figure("costly_recall"),
+        "simple_rule_costly_recall": figure("costly_recall", "simple_rule"),
+        "beats_majority": figure("balanced_accuracy") >= figure("balanced_accuracy", "majority") + MIN_GAIN,
+    }
+    return _score_classifiers(data.rows, {"chosen": model}, *answers).groupBy("model").agg(*named(figures))
+
+
 def ablation_variants() -> dict[str, ModelSpec]:
     """The claim model with groups of inputs removed, and with each of two forbidden fields added."""
     spec = CLAIM_OUTCOME

@@ -24,10 +24,11 @@ from careledger.runtime import small_table
 HALF = Fraction(1, 2)
 DECILES = tuple(Fraction(step, 10) for step in range(1, 10))
 
-# These two bound what is collected, whatever the number of rows. The scale cuts the numbers up to a trillion
-# into 3,500 cells, and all doubles into 182,000.
+# These two bound what is collected, whatever the number of rows. The scale cuts the numbers from a hundredth to
+# a trillion into about 4,000 cells, and all doubles into 373,000.
 _CELLS_PER_LOG_UNIT = 128
-_CELLS_PER_SPLIT_PASS = 500_000
+_CELLS_PER_SPLIT_PASS = 100_000
+_BELOW_ANY_LOG = math.log(math.ulp(0.0)) - 1
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,9 @@ def stacked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _magnitude(value: Column) -> Column:
-    return (F.signum(value) * F.log1p(F.abs(value)) * _CELLS_PER_LOG_UNIT).cast("int")
+    """A cell number that never falls as the value rises. Zero has a cell of its own."""
+    steps = F.coalesce(F.log(F.abs(value)) - _BELOW_ANY_LOG, F.lit(0.0)) * _CELLS_PER_LOG_UNIT
+    return F.floor(F.signum(value) * steps)
 
 
 def _count_cells(values: DataFrame, *cell: Column) -> pd.DataFrame:
@@ -156,5 +159,5 @@ def in_bins(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
     if splits:
         columns = {"inputCols": list(values), "outputCols": [f"_{name}_bin" for name in splits]}
         binned = Bucketizer(splitsArray=list(splits.values()), **columns).transform(binned)
-    bins = {name: F.col(f"_{name}_bin") if name in splits else F.when(F.isnotnull(name), 0) for name in cuts}
-    return binned.select(*[bins[name].cast("int").alias(name) if name in bins else name for name in rows.columns])
+    bins = {name: F.col(f"_{name}_bin") if name in splits else F.when(F.isnotnull(name), 0.0) for name in cuts}
+    return binned.select(*[F.floor(bins[name]).alias(name) if name in bins else name for name in rows.columns])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.domain import STAY_FLOOR
 from careledger.functions.derived import age_band, at_floor, billed_fields, calendar_fields
+from careledger.functions.utc import date_constant
 from careledger.operators.history import with_doctor_load, with_insurer_history, with_patient_history
 from careledger.runtime import stage
 
@@ -34,15 +37,17 @@ def stage_sources(spine: DataFrame) -> DataFrame:
     return stage(spine.select(*_SOURCE_COLUMNS), "feature-sources")
 
 
-def feature_frame(spine: DataFrame, where: Column | None = None) -> DataFrame:
-    """Features of the spine's visits, or of those that meet `where`; history always sees the whole spine.
+def feature_frame(spine: DataFrame, since: date | None = None) -> DataFrame:
+    """Features of the spine's visits, or of those from `since` on; history always sees the whole spine.
 
     The spine is read four times, so pass a stored one (see `stage_sources`). Derived columns are added after
     the joins to keep the shuffled rows narrow.
     """
-    visits = (spine if where is None else spine.where(where)).select(*_SOURCE_COLUMNS)
+    visits = spine.select(*_SOURCE_COLUMNS)
+    if since is not None:
+        visits = visits.where(F.col("visit_date") >= date_constant(since))
     for add_history in (with_insurer_history, with_doctor_load, with_patient_history):
-        visits = add_history(visits, spine)
+        visits = add_history(visits, spine, since)
     derived = {
         "target_risk_score": F.col("risk_score"),
         "target_claim_status": F.col("claim_status"),

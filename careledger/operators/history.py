@@ -3,15 +3,21 @@
 History means strictly earlier dates, so all visits of a key on one day share the same values. Each history is
 therefore computed on one row per key and day and then joined back. However many visits a key has, its window
 holds no more rows than the calendar has days, and the join spreads the key over its dates.
+
+A caller whose visits all lie on or after some date can pass it as `since`, which saves most of the shuffling.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.derived import first_visit_fields
 from careledger.functions.lists import named
+from careledger.functions.utc import date_constant
 from careledger.operators.spine import totals
 from careledger.runtime import broadcast_if_small
 
@@ -37,20 +43,24 @@ def _sum_before(total: str, key: str, days: int | None = None) -> Column:
     return F.coalesce(F.sum(total).over(earlier), F.lit(0))
 
 
-def _days(spine: DataFrame, key: str, *names: str) -> DataFrame:
-    return spine.groupBy(key, "visit_date").agg(*totals(*names)).withColumn("day_no", F.unix_date("visit_date"))
+def _days(spine: DataFrame, key: str, names: Sequence[str], since: date | None = None) -> DataFrame:
+    """The named totals per key and day. All days before `since` become one row, dated as the last of them."""
+    day = F.col("visit_date")
+    period = day if since is None else F.when(day >= date_constant(since), day)
+    days = spine.groupBy(key, period.alias("period")).agg(F.max(day).alias("visit_date"), *totals(*names))
+    return days.drop("period").withColumn("day_no", F.unix_date(day))
 
 
 def patient_days(spine: DataFrame) -> DataFrame:
     """Visits, high-risk visits and rejected claims per patient and visit date."""
-    return _days(spine, "patient_id", *PATIENT_DAY_TOTALS).drop("day_no")
+    return _days(spine, "patient_id", PATIENT_DAY_TOTALS).drop("day_no")
 
 
-def with_patient_history(visits: DataFrame, spine: DataFrame) -> DataFrame:
+def with_patient_history(visits: DataFrame, spine: DataFrame, since: date | None = None) -> DataFrame:
     """Add the patient's earlier visits, high-risk visits and rejections to rows of the spine."""
     prior_visits, high_risk, rejections = (_sum_before(name, "patient_id") for name in PATIENT_DAY_TOTALS)
     last_visit = F.lag("day_no").over(Window.partitionBy("patient_id").orderBy("day_no"))
-    history = _days(spine, "patient_id", *PATIENT_DAY_TOTALS).select(
+    history = _days(spine, "patient_id", PATIENT_DAY_TOTALS, since).select(
         "patient_id",
         "visit_date",
         prior_visits.alias("prior_visit_count"),
@@ -66,18 +76,19 @@ def with_patient_history(visits: DataFrame, spine: DataFrame) -> DataFrame:
     return joined.select(*visits.columns, *PATIENT_HISTORY)
 
 
-def with_doctor_load(visits: DataFrame, spine: DataFrame) -> DataFrame:
+def with_doctor_load(visits: DataFrame, spine: DataFrame, since: date | None = None) -> DataFrame:
     """Add the number of visits that the attending doctor had 1 to 30 days earlier."""
     load = _sum_before("visits", "doctor_id", DOCTOR_LOAD_DAYS).alias("doctor_load_30d")
-    history = _days(spine, "doctor_id", "visits").select("doctor_id", "visit_date", load)
+    days = _days(spine, "doctor_id", ["visits"], since and since - timedelta(days=DOCTOR_LOAD_DAYS))
+    history = days.select("doctor_id", "visit_date", load)
     return visits.join(history, ["doctor_id", "visit_date"], "left").select(*visits.columns, "doctor_load_30d")
 
 
-def with_insurer_history(visits: DataFrame, spine: DataFrame) -> DataFrame:
+def with_insurer_history(visits: DataFrame, spine: DataFrame, since: date | None = None) -> DataFrame:
     """Add the number of the insurer's earlier claims and the share of them that it rejected."""
     key = "insurance_provider"
     claims, rejections = _sum_before("claims", key), _sum_before("rejected_claims", key)
-    history = _days(spine, key, "claims", "rejected_claims").select(
+    history = _days(spine, key, ["claims", "rejected_claims"], since).select(
         key,
         "visit_date",
         claims.alias("provider_prior_claim_count"),

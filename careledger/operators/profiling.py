@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, NumericType, StructField
 
 from careledger.functions.exact import hundredths, percent, rounded_ratio, sum_where
-from careledger.functions.lists import summary_rows
+from careledger.functions.lists import as_rows, summary_rows
 from careledger.operators.distributions import HALF, Distribution, distributions
 from careledger.runtime import checkpoint, small_table
 
@@ -35,7 +36,7 @@ def _value_counts(table: DataFrame) -> DataFrame:
     distinct and means are exact. Everything else has a `text`.
     """
 
-    def keys(field: StructField) -> tuple[Column, ...]:
+    def cell(position: int, field: StructField) -> dict[str, object]:
         column, units, number, text = F.col(field.name), F.lit(None), F.lit(None), F.lit(None)
         if per_unit := _per_unit(field):
             units = column * per_unit
@@ -45,17 +46,13 @@ def _value_counts(table: DataFrame) -> DataFrame:
             number = column
         else:
             text = column
-        return units.cast("bigint"), number.cast("double"), text.cast("string")
+        kinds = {"units": units.cast("bigint"), "number": number.cast("double"), "text": text.cast("string")}
+        return {"position": position, **kinds}
 
-    # Conversions that cost time wait until equal values have been counted together.
-    all_units, numbers, texts = (F.array(*kind) for kind in zip(*map(keys, table.schema)))
+    # Names, and conversions that cost time, wait until equal values have been counted together.
+    cells = table.select(as_rows(starmap(cell, enumerate(table.schema))))
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
     position, units = F.col("position"), F.col("units")
-    counts = (
-        table.select(numbers.alias("numbers"), texts.alias("texts"), all_units.alias("all_units"))
-        .select("numbers", "texts", F.posexplode("all_units").alias("position", "units"))
-        .groupBy(position, units, F.get("numbers", position).alias("number"), F.get("texts", position).alias("text"))
-        .agg(F.count("*").alias("n"))
-    )
     per_unit = F.lit([_per_unit(field) for field in table.schema])[position].cast("bigint")
     date_text = F.when(per_unit.isNull(), F.date_from_unix_date(units.cast("int")).cast("string"))
     return counts.select(

@@ -146,6 +146,12 @@ def refused_requests(validated: DataFrame) -> DataFrame:
     return validated.where(F.size("errors") > 0).drop(*REQUEST_FIELDS)
 
 
+def typed_payload() -> Column:
+    """A valid request's fields as the JSON to log. Monitors read it strictly, and would skip a quoted number."""
+    fields = {name: F.col(name) for name in REQUEST_FIELDS} | {"chronic_flag": F.col("chronic_flag") == 1}
+    return F.to_json(F.struct(*named(fields)))
+
+
 def assemble_inputs(fields: DataFrame) -> DataFrame:
     """Replace request fields with model inputs, and list the omitted history in `defaults_applied`.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from careledger.domain import MODELS
 from careledger.functions.exact import percent, sum_where
 from careledger.functions.lists import any_of, as_rows
+from careledger.functions.utc import date_constant
 from careledger.runtime import checkpoint
 
 SPLITS = ("train", "val", "test")
@@ -63,7 +64,7 @@ class TimeSplit:
     def holds(self, split: str) -> Column:
         """The split as a range of `visit_date`, which a scan can use to skip files."""
         day = F.col("visit_date")
-        val_start, test_start = (F.lit(start.isoformat()).cast("date") for start in (self.val_start, self.test_start))
+        val_start, test_start = date_constant(self.val_start), date_constant(self.test_start)
         ranges = {
             "train": day < val_start,
             "val": (day >= val_start) & (day < test_start),
@@ -98,6 +99,7 @@ class SplitFrame:
 
     @classmethod
     def of(cls, frame: DataFrame, months: SplitMonths = USUAL_MONTHS) -> SplitFrame:
+        """One pass gives a count per calendar day, from which both the periods and their extents follow."""
         rows_by_day = dict(frame.groupBy("visit_date").count().collect())
         split = TimeSplit.starting(min(rows_by_day, default=None), months)
         return cls(split.label(frame), months, split, split.extents(rows_by_day))

@@ -6,23 +6,30 @@ import logging
 import time
 import uuid
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.domain import CLAIM_OUTCOME, MODELS
+from careledger.domain import CLAIM_OUTCOME, MODELS, KnownValues
 from careledger.functions import utc
 from careledger.functions.lists import lookup, named
 from careledger.models.classifier import probability_columns
 from careledger.models.store import Deployment
 from careledger.operators.ordered import with_position
-from careledger.operators.requests import assemble_inputs, refused_requests, valid_requests, validate_requests
+from careledger.operators.requests import (
+    assemble_inputs,
+    refused_requests,
+    typed_payload,
+    valid_requests,
+    validate_requests,
+)
 from careledger.runtime import checkpoint, in_parallel
 from careledger.sources.batch_table import BatchTable
-from careledger.sources.schemas import SCORING_REQUESTS
+from careledger.sources.releases import Releases
+from careledger.sources.tables import write_table
 
 # The route names under which each model's predictions are logged.
 ENDPOINTS = {"A": "/predict/visit-risk", "B": "/predict/claim-outcome"}
@@ -30,6 +37,18 @@ ENDPOINTS = {"A": "/predict/visit-risk", "B": "/predict/claim-outcome"}
 logger = logging.getLogger(__name__)
 
 
+def sort_requests(requests: DataFrame, known: KnownValues, output_dir: str) -> DataFrame:
+    """Validate without scoring: publish valid and refused requests apart, and return the refused ones."""
+    spark, validated = requests.sparkSession, checkpoint(validate_requests(requests, known))
+    with Releases(spark, output_dir).publish() as folder:
+        refused, _ = in_parallel(
+            spark,
+            partial(write_table, refused_requests(validated), folder, "refused_requests"),
+            partial(write_table, valid_requests(validated), folder, "valid_requests"),
+        )
+    return refused
+
+
 @dataclass(frozen=True)
 class Answers:
     """The scored and the refused requests of one batch, and how long answering took."""
@@ -59,7 +78,7 @@ def answer_requests(requests: DataFrame, deployment: Deployment) -> Answers:
     """Score the valid requests. A claim is sent to review if its rejection probability reaches the threshold."""
     started = time.perf_counter()
     validated = checkpoint(validate_requests(requests, deployment.known_values))
-    inputs = assemble_inputs(valid_requests(validated))
+    inputs = assemble_inputs(valid_requests(validated).withColumn("request_payload", typed_payload()))
     predictions = reduce(
         DataFrame.unionByName,
         (saved.classifier.predict(inputs.where(F.col("model") == key)) for key, saved in deployment.models.items()),
@@ -67,7 +86,7 @@ def answer_requests(requests: DataFrame, deployment: Deployment) -> Answers:
     threshold = F.when(F.col("model") == CLAIM_OUTCOME.key, deployment.threshold)
     action = F.when(F.col("p_costly") >= threshold, "review").when(threshold.isNotNull(), "submit")
     scored = predictions.select(
-        *SCORING_REQUESTS.names,
+        *("request_id", "received_at", "model", "client_host", "request_payload"),
         *("defaults_applied", "predicted_class", "probabilities", "p_costly"),
         threshold.alias("threshold"),
         action.alias("decision_action"),
@@ -97,7 +116,6 @@ def log_rows(scored: DataFrame, deployment: Deployment, latency_ms: float) -> Da
             "probabilities": F.to_json(F.map_from_arrays(classes, "probabilities")),
             "decision": F.when(F.isnotnull("threshold"), F.to_json(F.struct(*named(decision)))),
             "defaults_applied": F.to_json("defaults_applied"),
-            "request_payload": F.col("request_body"),
             "latency_ms": F.lit(latency_ms),
             "visit_id": F.lit(None).cast("bigint"),
         }

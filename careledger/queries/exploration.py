@@ -41,6 +41,11 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_values(read_spine(spark, data_dir))
 
 
+def feature_frame_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact profile of every column of the feature frame, to check it before models are trained on it."""
+    return profiling.exact_profile(_frame(spark, data_dir))
+
+
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of the feature frame, with sketched distinct counts and quartiles."""
     return profiling.approximate_profile(_frame(spark, data_dir))

@@ -15,13 +15,13 @@ from careledger.models.encoding import fit_encoding
 from careledger.models.store import ModelStore
 from careledger.operators.metrics import SUMMARY_METRICS
 from careledger.plans.evaluation import calibration_effect, derive_threshold_pct, run_evaluation
-from careledger.plans.retraining import retrain
+from careledger.plans.explanation import publish_attributions
+from careledger.plans.retraining import retrain, run_shadow
 from careledger.plans.serving_config import model_entry, serving_config
 from careledger.plans.training import publish_encoding, train_and_save
 from careledger.queries.inputs import read_log, read_spine
 from careledger.queries.workspace import Workspace
 from careledger.runtime import in_parallel, scratch_folder
-from careledger.sources.csv_files import export_csv
 from careledger.sources.tables import read_raw_records, read_records
 
 
@@ -100,6 +100,13 @@ def model_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def saved_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per saved model for signing it off: accuracy in each split, and its test results against baselines."""
+    workspace = Workspace(spark, data_dir)
+    summaries = [selection.model_summary(model, workspace.data) for model in workspace.models()]
+    return reduce(DataFrame.unionByName, summaries)
+
+
 def calibration_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed frequencies on the test split, without and with each model's calibration."""
     workspace = Workspace(spark, data_dir)
@@ -122,10 +129,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's share of each test claim's rejection score, against the whole train split."""
     workspace = Workspace(spark, data_dir)
-    data = workspace.data
-    attributions = explanations.attributions(workspace.claim_model(), data.part("test"), data.part("train"))
-    export_csv(explanations.ranked_inputs(attributions), scratch_folder(spark, "attributions"), "ranked_inputs")
-    return attributions
+    return publish_attributions(workspace.claim_model(), workspace.data, scratch_folder(spark, "attributions"))
 
 
 def example_claim_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,10 +153,8 @@ def train_serve_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last month's claim requests with the served answer and the saved model's, at equal alert volume."""
-    traffic = trials.shadow_traffic(read_log(spark, data_dir), read_records(spark, data_dir), "left")
-    comparison = trials.shadow_against_log(Workspace(spark, data_dir).claim_model(), traffic)
-    export_csv(trials.shadow_summary(comparison, CLAIM_OUTCOME), scratch_folder(spark, "shadow"), "shadow_summary")
-    return comparison
+    log, records = read_log(spark, data_dir), read_records(spark, data_dir)
+    return run_shadow(Workspace(spark, data_dir).claim_model(), log, records, scratch_folder(spark, "shadow"))
 
 
 def what_if_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from careledger.operators.outcomes import with_outcomes
 from careledger.operators.requests import payload_inputs
 from careledger.operators.splits import TimeSplit
 from careledger.operators.triggers import checklist
-from careledger.plans.drift import Baseline, run_drift_job
+from careledger.plans.drift import Baseline, run_drift_job, run_gate
 from careledger.queries.inputs import logged_claims, read_log, read_spine, read_spread_records
 from careledger.runtime import checkpoint, scratch_folder
-from careledger.sources.tables import read_known_values, read_records, read_table, write_table
+from careledger.sources.tables import read_known_values, read_records, read_table
 
 
 def _last_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +89,7 @@ def trailing_quarter_performance(spark: SparkSession, data_dir: str) -> DataFram
 
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last week's offences per model and rule, and whether at most one percent of requests offended."""
-    rules = gate.Gate(read_known_values(spark, data_dir))
-    checked = checkpoint(rules.check(_last_week(spark, data_dir)))
-    write_table(gate.offending_requests(checked), scratch_folder(spark, "gate"), "offending_requests")
-    return rules.report(checked)
+    return run_gate(read_log(spark, data_dir), read_known_values(spark, data_dir), scratch_folder(spark, "gate"))
 
 
 def gate_failures_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:

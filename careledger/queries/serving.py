@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,35 +10,29 @@ from careledger.functions import utc
 from careledger.operators import requests, serving_reports
 from careledger.operators.features import FRAME_COLUMNS
 from careledger.plans.governance import prune_log, retention_report
-from careledger.plans.scoring import score_requests
+from careledger.plans.scoring import score_requests, sort_requests
 from careledger.plans.serving_config import config_summary
 from careledger.queries.inputs import read_log
 from careledger.queries.workspace import Workspace
-from careledger.runtime import checkpoint, in_parallel, scratch_folder
+from careledger.runtime import scratch_folder
 from careledger.sources.batch_table import BatchTable
-from careledger.sources.tables import read_known_values, read_records, read_table, write_table
+from careledger.sources.tables import read_known_values, read_records, read_table
 
 
-def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    waiting = read_table(spark, data_dir, "scoring_requests")
-    return requests.validate_requests(waiting, read_known_values(spark, data_dir))
+def _waiting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scoring_requests")
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid and refused requests apart, and list every field error of the refused ones."""
-    validated, folder = checkpoint(_validated(spark, data_dir)), scratch_folder(spark, "requests")
-    refused, _ = in_parallel(
-        spark,
-        partial(write_table, requests.refused_requests(validated), folder, "refused_requests"),
-        partial(write_table, requests.valid_requests(validated), folder, "valid_requests"),
-    )
-    return refused.select("request_id", F.inline("errors"))
+    waiting, known = _waiting(spark, data_dir), read_known_values(spark, data_dir)
+    return sort_requests(waiting, known, scratch_folder(spark, "requests")).select("request_id", F.inline("errors"))
 
 
 def request_feature_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of every valid request, with the history fields that were filled by default."""
-    inputs = requests.assemble_inputs(requests.valid_requests(_validated(spark, data_dir)))
-    return inputs.select(
+    validated = requests.validate_requests(_waiting(spark, data_dir), read_known_values(spark, data_dir))
+    return requests.assemble_inputs(requests.valid_requests(validated)).select(
         "request_id",
         "model",
         F.array_join("defaults_applied", ",").alias("defaults_applied"),
@@ -58,8 +50,8 @@ def serving_config_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuse or score each waiting request, decide which claims to review, and log the predictions."""
-    waiting = read_table(spark, data_dir, "scoring_requests")
-    return score_requests(waiting, Workspace(spark, data_dir).deployment(), scratch_folder(spark, "scoring")).answers
+    deployment = Workspace(spark, data_dir).deployment()
+    return score_requests(_waiting(spark, data_dir), deployment, scratch_folder(spark, "scoring")).answers
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,29 +20,29 @@ from careledger.streaming.runner import replay
 from careledger.streaming.scoring import score_arrivals
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str = "prediction_log", arrival: str = "id") -> DataFrame:
-    return replay(read_table(spark, data_dir, table), table, arrival, scratch_folder(spark, "arrivals"))
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(spark, data_dir, "prediction_log", "id")
 
 
 def stream_hourly_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served predictions per hour, model and class."""
-    return log_monitors.count_hourly_predictions(_replayed(spark, data_dir), scratch_folder(spark, "live"))
+    return log_monitors.count_hourly_predictions(_log_stream(spark, data_dir), scratch_folder(spark, "live"))
 
 
 def stream_gate_fail_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each model's requests per hour that break a rule, with an alert above one percent."""
     known = read_known_values(spark, data_dir)
-    return log_monitors.watch_fail_rate(_replayed(spark, data_dir), known, scratch_folder(spark, "live"))
+    return log_monitors.watch_fail_rate(_log_stream(spark, data_dir), known, scratch_folder(spark, "live"))
 
 
 def stream_latency_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's approximate 95th percentile of latency, with an alarm above 60 ms."""
-    return log_monitors.watch_latency(_replayed(spark, data_dir), scratch_folder(spark, "live"))
+    return log_monitors.watch_latency(_log_stream(spark, data_dir), scratch_folder(spark, "live"))
 
 
 def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest log row of each request, with the number of times that it was written."""
-    distinct = log_monitors.drop_retried_writes(_replayed(spark, data_dir), scratch_folder(spark, "live"))
+    distinct = log_monitors.drop_retried_writes(_log_stream(spark, data_dir), scratch_folder(spark, "live"))
     return distinct.select(
         "request_id", "id", "ts", "model", "predicted_class", "latency_ms", "client_host", "visit_id", "copies"
     )
@@ -50,7 +50,7 @@ def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's history with the dates for which it holds, to give new requests their history."""
-    visits = _replayed(spark, data_dir, "visits", "visit_id")
+    visits = replay(spark, data_dir, "visits", "visit_id")
     patients, billing = read_table(spark, data_dir, "patients"), read_table(spark, data_dir, "billing")
     return track_patient_history(visits, patients, billing, scratch_folder(spark, "live"))
 
@@ -58,7 +58,7 @@ def stream_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log that results from scoring requests as they arrive: each valid one exactly once."""
     deployment = Workspace(spark, data_dir).deployment()
-    requests = _replayed(spark, data_dir, "scoring_requests", "received_at")
+    requests = replay(spark, data_dir, "scoring_requests", "received_at")
     return decode_probabilities(score_arrivals(requests, deployment, scratch_folder(spark, "live"))).select(
         "request_id",
         F.col("ts").alias("received_at"),
@@ -78,4 +78,4 @@ def scheduled_drift_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     _, before_last_week = LAST_WEEK.locate(log)
     baseline = Baseline.of(read_spread_records(spark, data_dir))
     monitor = DriftSchedule(baseline, log.where(before_last_week), known, scratch_folder(spark, "live"))
-    return latest_runs(monitor.run(_replayed(spark, data_dir)))
+    return latest_runs(monitor.run(_log_stream(spark, data_dir)))

@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from careledger.runtime import scratch_folder
 from careledger.sources import files
 from careledger.sources.batch_table import BatchTable
+from careledger.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -27,12 +29,18 @@ def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(stored.appended_folders() if stored.exists() else folder, recursiveFileLookup=True)
 
 
-def replay(rows: DataFrame, table: str, arrival: str, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream, for backfilling a streaming job. Each file holds one stretch of `arrival`."""
-    files_per_batch = max(rows.rdd.getNumPartitions(), 2)
-    rows.repartitionByRange(batches * files_per_batch, arrival, rows.columns[0]).write.parquet(folder)
-    written = len(files.list_names(rows.sparkSession, folder))
-    return file_stream(rows.sparkSession, folder, table, math.ceil(written / batches))
+def replay(spark: SparkSession, data_dir: str, table: str, arrival: str, batches: int = 3) -> DataFrame:
+    """A stored table as a stream of several batches, for backfilling a streaming job.
+
+    A table of many files is read where it lies. One with too few is first cut into stretches of `arrival`.
+    """
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    file_count = len(rows.inputFiles())
+    if file_count < batches:
+        folder, stretches = scratch_folder(spark, "arrivals"), batches * max(rows.rdd.getNumPartitions(), 2)
+        rows.repartitionByRange(stretches, arrival, rows.columns[0]).write.parquet(folder)
+        file_count = len(files.list_names(spark, folder))
+    return file_stream(spark, folder, table, math.ceil(file_count / batches))
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,8 @@ def test_the_jobs_chain_from_an_extract_to_a_drift_report(spark, data_dir, tmp_p
     assert run(f"publish {data} {models}") == 0
     assert run(f"score --data {data_dir} {models} --output {tmp_path}/scoring --save {tmp_path}/answers") == 0
     assert run(f"drift {data} --log {log} --model B --output {tmp_path}/drift --fail-on-alert") == EXIT_ALERT
+    assert run(f"gate --data {data_dir} --log {log} --output {tmp_path}/gate --fail-on-alert") == 0
+    assert run(f"explain --features {tmp_path}/features {models} --output {tmp_path}/explained") == 0
     assert run(f"prune --table {log}") == 0
 
     scored = spark.read.parquet(f"{tmp_path}/answers").where("outcome = 'scored' AND model = 'B'").count()

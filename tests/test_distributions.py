@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
 
 from careledger.operators import distributions
@@ -15,7 +15,7 @@ from careledger.operators.distributions import decile_cuts, in_bins, medians, st
 LEVELS = [Fraction(step, 100) for step in (0, 1, 25, 50, 90, 100)]
 
 
-@pytest.mark.parametrize("cells_per_pass", [500_000, 150], ids=["usual", "many passes"])
+@pytest.mark.parametrize("cells_per_pass", [100_000, 150], ids=["usual", "many passes"])
 def test_quantiles_equal_numpy_however_the_values_crowd(spark, monkeypatch, cells_per_pass):
     monkeypatch.setattr(distributions, "_CELLS_PER_SPLIT_PASS", cells_per_pass)
     draws, size = np.random.default_rng(7), 3000
@@ -26,7 +26,7 @@ def test_quantiles_equal_numpy_however_the_values_crowd(spark, monkeypatch, cell
         "piled": np.where(draws.random(size) < 0.4, 500.0, draws.uniform(499, 501, size).round(2)),
         "last_bits": 1 + draws.integers(0, 50, size) * 2.0**-52,
     }
-    rows = spark.createDataFrame(pd.DataFrame(columns)).cache()
+    rows = spark.createDataFrame(pa.table(columns))
     found = distributions.distributions(stacked_values(rows, rows.columns), rows.columns, LEVELS)
     for name, values in columns.items():
         expected = np.quantile(values, [float(level) for level in LEVELS])

@@ -56,7 +56,7 @@ def test_replayed_traffic_is_quiet_and_shifted_traffic_alerts(spark, tmp_path):
     claims = [claim(i, billed_amount=draws.randint(8000, 20000)) for i in range(301)]
     stored = records(spark, [patient(i, age=4 * i) for i in range(20)], visits, claims)
     facts = build_spine(*stored)
-    test = feature_frame(facts, TimeSplit.of(facts).holds("test"))
+    test = feature_frame(facts, TimeSplit.of(facts).test_start)
     rows = [logged(-i, visit_id=i, client_host="reference mix") for i in range(1, 301)]
     for i, (text,) in enumerate(test.select(request_body(CLAIM_OUTCOME)).collect()):
         dearer = json.loads(text) | {"billed_amount": json.loads(text)["billed_amount"] * 1.8}

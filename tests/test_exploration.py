@@ -36,6 +36,18 @@ def test_the_approximate_profile_keeps_its_error_bounds(spark, data_dir):
             assert np.mean(numbers < found) - 0.01 <= level <= np.mean(numbers <= found) + 0.01
 
 
+def test_the_exact_frame_profile_equals_pandas(spark, data_dir):
+    frame = stated_result(data_dir, "feature_frame_build").to_pandas()
+    for row in exploration.feature_frame_profile(spark, data_dir).collect():
+        values = frame[row.column_name].dropna()
+        assert (row.n_missing, row.n_unique) == (len(frame) - len(values), values.nunique())
+        if row.top_value is None:
+            numbers = values.astype(float)
+            assert [row.p25, row.p50, row.p75] == pytest.approx(numbers.quantile([0.25, 0.5, 0.75]).tolist())
+            assert (row.mean_value, row.std_value) == pytest.approx((numbers.mean(), numbers.std()), abs=0.00501)
+            assert row.skew_value == pytest.approx(numbers.skew(), abs=0.000501)
+
+
 def test_mutual_information_is_exact_and_stands_out_from_its_noise_floor(spark, data_dir):
     signal = exploration.feature_signal(spark, data_dir).toArrow()
     assert_same_table(signal.drop_columns("noise_floor"), stated_result(data_dir, "_feature_information"))

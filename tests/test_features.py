@@ -27,8 +27,8 @@ VISITS = [
 CLAIMS = [claim(i, claim_status=_DRAWS.choice(CLAIM_STATUSES)) for i in range(70)]
 
 
-def frame_rows(spark, visits, claims):
-    return {row.visit_id: row for row in feature_frame(spine(spark, PATIENTS, visits, claims)).collect()}
+def frame_rows(spark, visits, claims, since=None):
+    return {row.visit_id: row for row in feature_frame(spine(spark, PATIENTS, visits, claims), since).collect()}
 
 
 def test_history_equals_a_search_through_all_earlier_visits(spark):
@@ -56,6 +56,11 @@ def test_an_outcome_never_changes_another_row_of_the_same_or_an_earlier_day(spar
     assert min(affected) > day(31)
 
 
+def test_a_frame_of_later_visits_still_sees_all_history(spark):
+    later = {key: row for key, row in frame_rows(spark, VISITS, CLAIMS).items() if row.visit_date >= day(61)}
+    assert frame_rows(spark, VISITS, CLAIMS, since=day(61)) == later
+
+
 def test_every_feature_is_catalogued():
     keys_and_targets = [name for name in FRAME_COLUMNS if name not in {field.name for field in CATALOGUE}]
     assert keys_and_targets == list(FRAME_COLUMNS[:7])

@@ -3,11 +3,13 @@ from __future__ import annotations
 from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from careledger.functions import utc
 from careledger.operators.serving_reports import override_sequence
 from careledger.plans.governance import OverrideStore, prune_log
+from careledger.queries import serving
 from careledger.sources.batch_table import PERMANENT_TABLES, BatchTable, ImmutableTableError
 from tests.rows import NOON, logged, override, table
 
@@ -81,6 +83,17 @@ def test_expired_files_of_an_earlier_run_are_reported_and_not_deleted(spark, log
     assert log.read().count() == 2
 
 
+def test_the_retention_report_equals_counting_by_hand(spark, data_dir):
+    rows = pd.read_parquet(f"{data_dir}/prediction_log.parquet")
+    kept = rows.ts.where(rows.ts >= rows.ts.max() - pd.DateOffset(months=24))
+    months = kept.groupby([rows.model, rows.ts.dt.date.map(lambda day: day.replace(day=1))])
+    report = serving.log_retention(spark, data_dir).toArrow().to_pandas().set_index(["model", "log_month"]).sort_index()
+    assert report.rows_before.to_dict() == months.size().to_dict()
+    assert report.rows_kept.to_dict() == months.count().to_dict()
+    assert report.oldest_kept_ts.dropna().to_dict() == months.min().dropna().to_dict()
+    assert report.rows_deleted.sum() == kept.isna().sum() > 0
+
+
 @pytest.mark.parametrize("name", PERMANENT_TABLES)
 def test_audit_tables_are_never_pruned(spark, tmp_path, name):
     with pytest.raises(ImmutableTableError):

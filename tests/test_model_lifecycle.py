@@ -71,6 +71,15 @@ def test_trained_models_rank_and_are_calibrated_on_later_visits(predictions, wor
     assert chosen["test"]["accuracy"] == pytest.approx(test.is_correct.mean())
 
 
+def test_the_summary_repeats_what_training_measured(spark, training_dir, workspace):
+    for row in modelling.saved_model_summary(spark, training_dir).collect():
+        measured = workspace.store.latest(row.model).manifest["candidate_metrics"]
+        chosen = measured[row.chosen_estimator]
+        assert (row.train_accuracy, row.val_accuracy) == (chosen["train"]["accuracy"], chosen["val"]["accuracy"])
+        assert row.balanced_accuracy == pytest.approx(chosen["test"]["balanced_accuracy"]) and row.beats_majority
+        assert row.simple_rule_costly_recall == measured["simple_rule"]["test"]["costly_recall"]
+
+
 def test_training_refuses_a_leaking_input(workspace, store):
     with pytest.raises(LeakageError):
         train_and_save(workspace.data, replace(CLAIM_OUTCOME, numeric=("leakage_amount",)), store)
@@ -155,7 +164,7 @@ def test_streamed_and_batch_scoring_give_the_same_answers(spark, training_dir):
 
 def test_no_request_is_logged_twice_by_reruns_or_late_deliveries(spark, workspace, tmp_path):
     deployment, output, source = workspace.deployment(), f"{tmp_path}/out", f"{tmp_path}/in"
-    reordered = json.dumps(json.loads(body()), sort_keys=True, indent=3)
+    reordered = json.dumps(json.loads(body(age="40")), sort_keys=True, indent=3)
     first = [request("one", body()), request("one", body()), request("bad", "{")]
     later = [*first, request("two", reordered, received_at=NOON - timedelta(days=400)), request("risk", body("A"), "A")]
     score_requests(table(spark, "scoring_requests", first), deployment, output)
@@ -166,6 +175,7 @@ def test_no_request_is_logged_twice_by_reruns_or_late_deliveries(spark, workspac
     rows = frame_of(log, "request_id")
     assert rows.index.tolist() == ["one", "risk", "two"] and rows.id.is_unique
     assert rows.probabilities["one"] == rows.probabilities["two"]
+    assert json.loads(rows.request_payload["two"]) == json.loads(body())
     assert json.loads(rows.decision["one"])["threshold"] == deployment.threshold and rows.decision["risk"] is None
     assert rows.model_version["one"] == deployment.models["B"].version
     (refusal,) = ScoringRecords(spark, output).refusals.read().collect()

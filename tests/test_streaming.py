@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from careledger.operators.log_windows import LAST_WEEK
 from careledger.plans.drift import Baseline
+from careledger.queries import streams
 from careledger.queries.inputs import read_log
 from careledger.sources.batch_table import BatchTable
-from careledger.sources.tables import read_known_values, read_records, read_table
+from careledger.sources.tables import read_known_values, read_records, read_table, write_table
 from careledger.streaming import log_monitors
 from careledger.streaming.drift_schedule import DriftSchedule, latest_runs
 from careledger.streaming.patient_history import track_patient_history
@@ -96,6 +97,27 @@ def test_late_rows_add_correcting_drift_runs(spark, rough_ride, data_dir, tmp_pa
     assert rows == distinct_readings == ids and ticks < runs <= 2 * ticks
 
 
+def test_a_monitor_follows_a_stored_log_and_does_not_count_rewritten_rows_again(spark, tmp_path):
+    log = BatchTable(spark, f"{tmp_path}/log", "prediction_log")
+
+    def counted():
+        stream = file_stream(spark, f"{tmp_path}/log", "prediction_log")
+        return log_monitors.count_hourly_predictions(stream, f"{tmp_path}/live").first().predictions
+
+    log.append(table(spark, "prediction_log", [logged(1), logged(2)]), "first", split_by=F.col("model"))
+    assert counted() == 2
+    log.rewrite(log.parts(), log.read())
+    log.append(table(spark, "prediction_log", [logged(3)]), "second")
+    assert counted() == 3
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    rows = table(spark, "prediction_log", [logged(i, latency_ms=float(i)) for i in range(1, 101)])
+    write_table(rows.repartition(5), str(tmp_path), "prediction_log")
+    (hour,) = streams.stream_latency_alarm(spark, str(tmp_path)).collect()
+    assert hour[1:] == (100, 100, 95, True)
+
+
 def test_a_draining_job_gives_up_after_its_attempts(spark, tmp_path):
     table(spark, "prediction_log", [logged(1)]).write.parquet(f"{tmp_path}/source")
     tried = []

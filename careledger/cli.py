@@ -37,6 +37,8 @@ from careledger.streaming.scoring import score_arrivals
 EXIT_ALERT = 3
 EXIT_NOT_LOGGED = 4
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 logger = logging.getLogger(__name__)
 
 _OPTIONS = {
@@ -60,6 +62,7 @@ _OPTIONS = {
     "interval": {"help": "keep running and look for files this often, e.g. '1 minute'; by default, drain and stop"},
     "table": {"required": True, "help": "folder of the stored table"},
     "name": {"required": True, "choices": list(all_queries()), "metavar": "QUERY", "help": "see `list`"},
+    "statement": {"required": True, "help": "a SELECT in Spark SQL"},
     "save": {"help": "new folder to write the result to as Parquet, instead of printing it"},
     "output": {"required": True, "help": "folder for the results"},
 }
@@ -250,6 +253,8 @@ def _stream_dedup(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_gate(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly share of invalid payloads current."""
+    # This state grows with the number of offenders, so it must be able to leave the executors' memory.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
     log_monitors.watch_fail_rate(_log_stream(spark, args), _known(spark, args), args.output, Schedule(args.interval))
 
 
@@ -283,6 +288,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the record tables, the spine and the reporting views."""
+    _deliver(analytics_layer.run_sql(_records(spark, args), args.statement), args)
+
+
 _COMMANDS = {
     "load": (_load, "extract unnumbered crlf output"),
     "analytics": (_analytics, "extract unnumbered crlf output"),
@@ -311,6 +321,7 @@ _COMMANDS = {
     "stream-score": (_stream_score, "source models interval output"),
     "stream-drift": (_stream_drift, "source data records features log threshold interval output"),
     "query": (_query, "name data save"),
+    "sql": (_sql, "statement data records save"),
 }
 
 

@@ -16,7 +16,7 @@ from careledger.functions.lists import as_rows, lookup, named
 from careledger.models.classifier import Classifier
 from careledger.models.coders import Encoding
 from careledger.models.encoding import fit_encoding
-from careledger.models.learners import LEARNERS, MAX_TREES, TrainingSet, fit_trees, majority_class
+from careledger.models.learners import LEARNERS, TrainingSet, majority_class
 from careledger.operators.history import INSURER_HISTORY, PATIENT_HISTORY
 from careledger.operators.metrics import SUMMARY_METRICS, summary_metrics
 from careledger.operators.splits import SPLITS, SplitFrame, TimeSplit
@@ -34,6 +34,8 @@ _REMOVED_INPUTS = {
     "no_patient_history": PATIENT_HISTORY,
     "no_billed_amount": ("billed_amount", "log_billed_amount", "billed_band"),
 }
+# Every booster caches its own copy of the training rows.
+_VARIANTS_AT_ONCE = 3
 
 Metrics = Mapping[str, Mapping[str, Mapping[str, float]]]
 """`summary_metrics` by candidate and split."""
@@ -137,7 +139,10 @@ def model_summary(model: Classifier, data: SplitFrame) -> DataFrame:
 
 
 def ablation_variants() -> dict[str, ModelSpec]:
-    """The claim model with groups of inputs removed, and with each of two forbidden fields added."""
+    """The claim model with each of two forbidden fields added, and with groups of inputs removed.
+
+    The leaks come first because they take longest to fit: they keep improving for hundreds of trees.
+    """
     spec = CLAIM_OUTCOME
     variants = {
         name: replace(
@@ -147,26 +152,19 @@ def ablation_variants() -> dict[str, ModelSpec]:
         )
         for name, removed in _REMOVED_INPUTS.items()
     }
-    return variants | {f"leak_{leak}": replace(spec, numeric=(*spec.numeric, leak)) for leak in POST_OUTCOME_LEAKS}
+    return {f"leak_{leak}": replace(spec, numeric=(*spec.numeric, leak)) for leak in POST_OUTCOME_LEAKS} | variants
 
 
-def ablation(data: SplitFrame, leak_trees: int = 50) -> DataFrame:
+def ablation(data: SplitFrame) -> DataFrame:
     """Test metrics of boosted trees for each variant. The frame must carry the `POST_OUTCOME_LEAKS`.
 
-    Honest variants are fitted exactly like the candidate. The leaking ones only show what a leak looks like,
-    and would go on improving for hundreds of trees after it is obvious, so they stop at `leak_trees`. No variant
-    is ever saved.
+    The leaking variants show what a leak looks like in the metrics. No variant is ever saved.
     """
     variants, train = ablation_variants(), stage(data.part("train"), "ablation")
     widest = replace(CLAIM_OUTCOME, numeric=CLAIM_OUTCOME.numeric + POST_OUTCOME_LEAKS)
-    all_inputs = TrainingSet.of(train, widest, fit_encoding(train, widest))
-
-    def fit(name: str) -> Classifier:
-        training = all_inputs.restricted_to(variants[name])
-        scores = fit_trees(training, leak_trees if name.startswith("leak_") else MAX_TREES)
-        return Classifier(training.spec, training.encoding, "gbm", scores)
-
-    fitted = in_parallel(train.sparkSession, *[partial(fit, name) for name in variants])
+    training = TrainingSet.of(train, widest, fit_encoding(train, widest))
+    fits = [partial(Classifier.fit, training.restricted_to(spec), "gbm") for spec in variants.values()]
+    fitted = in_parallel(train.sparkSession, *fits, at_once=_VARIANTS_AT_ONCE)
     variant = F.col("candidate")
     return _score_classifiers(data.part("test"), dict(zip(variants, fitted))).select(
         variant.alias("variant_name"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,14 +41,22 @@ EXPORTED_VIEWS = {
 }
 
 
-def register_views(records: Records, spine: DataFrame) -> None:
-    """Make the spine, every report in `SPINE_VIEWS` and the quality checks available to `spark.sql`."""
-    views = {name: report(spine) for name, report in SPINE_VIEWS.items()}
-    views |= {"visit_billing_spine": spine, "data_quality_checks": health_checks(*records)}
+def register_views(records: Records, spine: DataFrame, reports: Iterable[str] = tuple(SPINE_VIEWS)) -> None:
+    """Make the spine, the quality checks and the named `SPINE_VIEWS` available to `spark.sql`."""
+    views = {"visit_billing_spine": spine, "data_quality_checks": health_checks(*records)}
+    views |= {name: SPINE_VIEWS[name](spine) for name in reports}
     for name, view in views.items():
         view.createOrReplaceTempView(name)
 
 
+def run_sql(records: Records, statement: str) -> DataFrame:
+    """Run Spark SQL over the record tables and the views. Only the reports that it mentions are set up."""
+    for name, table in records.items():
+        table.createOrReplaceTempView(name)
+    register_views(records, build_spine(*records), [name for name in SPINE_VIEWS if name in statement.lower()])
+    return records.visits.sparkSession.sql(statement)
+
+
 def _control_totals(name: str, export: DataFrame) -> DataFrame:
     def total(column: str | None) -> Column:
         return F.coalesce(F.sum(column), F.lit(0)) if column else F.lit(None)

@@ -51,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _shared_folder_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="careledger-"))
         return context.getCheckpointDir()
@@ -112,8 +112,8 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 16) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

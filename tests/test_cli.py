@@ -5,7 +5,9 @@ import pytest
 from careledger.cli import EXIT_ALERT, main
 from careledger.sources.batch_table import BatchTable
 from careledger.sources.csv_files import write_extract
-from careledger.sources.tables import read_raw_records
+from careledger.sources.tables import read_raw_records, read_table
+from careledger.streaming.log_monitors import HOURLY_FAIL_RATES
+from tests.comparing import assert_same_table, stated_result
 
 
 def run(command):
@@ -23,6 +25,24 @@ def test_an_unknown_window_is_a_usage_error():
         run("drift --data x --output y --window last-year")
 
 
+def test_sql_reaches_tables_and_reports(spark, data_dir, tmp_path):
+    statement = "SELECT sum(visits), (SELECT count(*) FROM visits JOIN patients USING (patient_id) "
+    statement += "JOIN billing USING (visit_id)) FROM department_scorecard"
+    assert main(["sql", "--data", data_dir, "--statement", statement, "--save", f"{tmp_path}/answer"]) == 0
+    reported, counted = spark.read.parquet(f"{tmp_path}/answer").first()
+    assert reported == counted > 0
+
+
+def test_the_live_gate_works_with_its_state_on_disk(spark, data_dir, tmp_path):
+    read_table(spark, data_dir, "prediction_log").write.parquet(f"{tmp_path}/in")
+    try:
+        assert run(f"stream-gate --data {data_dir} --source {tmp_path}/in --output {tmp_path}/live") == 0
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    rates = HOURLY_FAIL_RATES.read(spark, f"{tmp_path}/live")
+    assert_same_table(rates, stated_result(data_dir, "stream_gate_fail_rate"))
+
+
 def test_the_jobs_chain_from_an_extract_to_a_drift_report(spark, data_dir, tmp_path):
     write_extract(read_raw_records(spark, data_dir), f"{tmp_path}/extract")
     data, models = f"--data {data_dir} --records {tmp_path}/records", f"--models {tmp_path}/models"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -44,6 +45,14 @@ def predictions(spark, training_dir):
     return {key: frame_of(rows, "visit_id") for key, rows in zip(MODELS, results)}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def ablation(request, spark, training_dir):
+    """Started ahead of its test, if that is selected, because its hundreds of small jobs leave most cores idle."""
+    selected = any("ablation" in item.name for item in request.session.items)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(modelling.leakage_ablation, spark, training_dir) if selected else None
+
+
 @pytest.fixture(scope="module")
 def workspace(spark, training_dir):
     return Workspace(spark, training_dir)
@@ -228,8 +237,8 @@ def test_retraining_compares_both_versions_at_equal_volume(spark, training_dir):
     assert incumbent.model_version != candidate.model_version and incumbent.is_active != candidate.is_active
 
 
-def test_ablation_shows_the_main_driver_and_exposes_a_leak(spark, training_dir):
-    variants = frame_of(modelling.leakage_ablation(spark, training_dir), "variant_name")
+def test_ablation_shows_the_main_input_and_exposes_a_leak(ablation):
+    variants = frame_of(ablation.result(), "variant_name")
     gain = variants.balanced_accuracy - variants.balanced_accuracy["clean"]
     assert gain["no_billed_amount"] <= -0.02 and gain["leak_approved_amount"] >= 0.15
     assert sorted(variants.n_features) == [22, 26, 27, 28, 29, 30, 30]

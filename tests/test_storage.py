@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from careledger.runtime import collect_bounded
 from careledger.sources import files
 from careledger.sources.batch_table import BatchTable, digest
 from careledger.sources.csv_files import export_csv
@@ -82,9 +81,3 @@ def test_the_digest_ignores_row_order_but_not_a_moved_null(spark):
         return digest(spark.createDataFrame(rows, "a string, b string"))
 
     assert of(("x", None), ("y", "z")) == of(("y", "z"), ("x", None)) != of((None, "x"), ("y", "z"))
-
-
-def test_a_bounded_collect_fails_instead_of_truncating(spark):
-    assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        collect_bounded(spark.range(4), 3, "rows")

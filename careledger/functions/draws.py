@@ -13,7 +13,11 @@ def shuffle_key(row_id: Column | str, purpose: str, seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), row_id)
 
 
+def uniform(row_id: Column | str, purpose: str, seed: int = SEED) -> Column:
+    """A number from 0 to below 1. Draws for different purposes are independent."""
+    return F.shiftrightunsigned(shuffle_key(row_id, purpose, seed), 11) / float(2**53)
+
+
 def chance(row_id: Column | str, probability: float, purpose: str, seed: int = SEED) -> Column:
-    """True with the given probability. Draws for different purposes are independent."""
-    uniform = F.shiftrightunsigned(shuffle_key(row_id, purpose, seed), 11) / float(2**53)
-    return uniform < probability
+    """True with the given probability."""
+    return uniform(row_id, purpose, seed) < probability

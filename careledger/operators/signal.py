@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import accumulate, compress
+from fractions import Fraction
+from itertools import accumulate, chain, compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,9 @@ from pyspark.sql.types import NumericType
 from careledger.catalogue import allowed_features
 from careledger.domain import MODELS, ModelSpec
 from careledger.functions.derived import band
-from careledger.functions.draws import shuffle_key
+from careledger.functions.draws import uniform
 from careledger.functions.lists import as_rows, named
-from careledger.operators.distributions import decile_cuts, in_bins, medians
-from careledger.operators.ordered import with_position
+from careledger.operators.distributions import decile_cuts, distributions, in_bins, medians, stacked_values
 from careledger.runtime import in_parallel
 
 MIN_DISTINCT_TO_BIN = 25
@@ -27,18 +27,18 @@ def _shuffled_targets(frame: DataFrame) -> dict[str, Column]:
     """A random permutation of each target, as an expression over `visit_id`.
 
     With the rows in random order, the classes are dealt out in turn, each to as many rows as it really has.
-    That needs only the shuffle keys at which the class changes, and no join of the frame with itself.
+    That needs only the draws at which the class changes, and neither a sort nor a join of the frame with itself.
     """
-    key = shuffle_key("visit_id", "noise floor")
+    draw = uniform("visit_id", "noise floor")
     sizes = [F.array(*[F.count_if(F.col(spec.label) == name) for name in spec.classes]) for spec in MODELS.values()]
-    starts = [list(accumulate(class_sizes))[:-1] for class_sizes in frame.agg(*sizes).first()]
-    ordered = with_position(frame.select(key.alias("key")), "position", ["key"])
-    turning_points = ordered.where(F.col("position").isin([start for model in starts for start in model]))
-    key_at = {row.position: row.key for row in turning_points.collect()}
-    return {
-        spec.key: band(key, [key_at[start] for start in model_starts if start in key_at], spec.classes)
-        for spec, model_starts in zip(MODELS.values(), starts)
+    rows, *class_sizes = frame.agg(F.count("*"), *sizes).first()
+    turns = {
+        key: [Fraction(start, max(rows - 1, 1)) for start in accumulate(counts[:-1]) if start < rows]
+        for key, counts in zip(MODELS, class_sizes)
     }
+    draws = stacked_values(frame.select(draw.alias("draw")), ["draw"])
+    order = distributions(draws, ["draw"], list(chain(*turns.values())))["draw"]
+    return {key: band(draw, list(map(order.quantile, turns[key])), spec.classes) for key, spec in MODELS.items()}
 
 
 def _with_numeric_levels(frame: DataFrame, features: list[str]) -> DataFrame:

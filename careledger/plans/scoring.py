@@ -7,6 +7,7 @@ import time
 import uuid
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -122,13 +123,31 @@ def log_rows(scored: DataFrame, deployment: Deployment, latency_ms: float) -> Da
     )
 
 
-def _not_yet_stored(rows: DataFrame, table: BatchTable, received: str) -> DataFrame:
+class _Arrivals(NamedTuple):
+    """How many requests a batch has, and when its first and last were received, in microseconds."""
+
+    requests: int
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> _Arrivals:
+        received = F.unix_micros("received_at")
+        return cls(*(figure or 0 for figure in requests.agg(F.count("*"), F.min(received), F.max(received)).first()))
+
+    def may_repeat(self, notes: dict) -> bool:
+        """Whether a stored batch overlaps this one in time. One without a record of its arrivals might."""
+        stored = _Arrivals(*notes.get("arrivals", self))
+        return stored.first <= self.last and self.first <= stored.last
+
+
+def _not_yet_stored(rows: DataFrame, arrivals: _Arrivals, table: BatchTable, received: str) -> DataFrame:
     """Copies of a request share its time of receipt, so only that stretch of the table is searched."""
-    if not table.parts():
+    parts = table.parts(arrivals.may_repeat)
+    if not parts:
         return rows
-    span = rows.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-    start, end = (F.timestamp_micros(F.lit(instant).cast("bigint")) for instant in span)
-    return rows.join(table.read().where(F.col(received).between(start, end)), "request_id", "left_anti")
+    start, end = F.timestamp_micros(F.lit(arrivals.first)), F.timestamp_micros(F.lit(arrivals.last))
+    return rows.join(table.read(parts).where(F.col(received).between(start, end)), "request_id", "left_anti")
 
 
 class ScoringRecords:
@@ -139,15 +158,18 @@ class ScoringRecords:
         self.refusals = BatchTable(spark, f"{folder}/refused_requests", "refused_requests")
 
     def add_refusals(self, answers: Answers, batch: str) -> None:
-        self.refusals.append(_not_yet_stored(answers.refused, self.refusals, "received_at"), batch)
+        arrivals = _Arrivals.of(answers.refused)
+        new = _not_yet_stored(answers.refused, arrivals, self.refusals, "received_at")
+        self.refusals.append(new, batch, arrivals=arrivals)
 
     def add_predictions(self, answers: Answers, deployment: Deployment, batch: str) -> None:
         """The logged latency is each request's equal share of the time that its batch took."""
-        latency_ms = 1000 * answers.seconds / max(answers.scored.count(), 1)
+        arrivals = _Arrivals.of(answers.scored)
+        latency_ms = 1000 * answers.seconds / max(arrivals.requests, 1)
         first_id = self.log.first_free_id()
-        numbered = with_position(_not_yet_stored(answers.scored, self.log, "ts"), "id")
+        numbered = with_position(_not_yet_stored(answers.scored, arrivals, self.log, "ts"), "id")
         rows = log_rows(numbered, deployment, latency_ms).withColumn("id", F.col("id") + first_id)
-        self.log.append(rows, batch, split_by=utc.utc_month("ts"))
+        self.log.append(rows, batch, split_by=utc.utc_month("ts"), arrivals=arrivals)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +63,14 @@ class BatchTable:
     def has_batch(self, batch: str) -> bool:
         return any(commit["batch"] == batch for commit in self.commits())
 
-    def parts(self) -> list[str]:
-        """The folders that make up the table now, oldest first and relative to its root."""
+    def parts(self, wanted: Callable[[dict], bool] | None = None) -> list[str]:
+        """The folders that make up the table now, oldest first and relative to its root.
+
+        `wanted` picks batches by their notes, which saves listing the files of all others.
+        """
         commits = self.commits()
         retired = {part for commit in commits for part in commit["retired"]}
-        return [part for commit in commits for part in commit["added"] if part not in retired]
+        return [part for commit in filter(wanted, commits) for part in commit["added"] if part not in retired]
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         paths = [f"{self._root}/{part}" for part in (self.parts() if parts is None else parts)]

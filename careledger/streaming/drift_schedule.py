@@ -26,6 +26,7 @@ from careledger.operators.outcomes import claim_rows, with_outcomes
 from careledger.operators.requests import assemble_inputs, payload_fields
 from careledger.plans.drift import Baseline, append_readings, take_readings
 from careledger.runtime import checkpoint, in_parallel
+from careledger.sources import files
 from careledger.sources.batch_table import BatchTable
 from careledger.streaming.runner import DRAIN, Schedule
 
@@ -100,12 +101,21 @@ class DriftSchedule:
             partial(checkpoint, output_drift.reference_label_counts(earlier_log, baseline.inputs)),
             baseline.label,
         )
+        self._require_same_baseline()
         self.report = BatchTable(spark, f"{output_dir}/report", "drift_history")
         self._sums = {
             name: BatchTable(spark, f"{output_dir}/slot_{name}", name, f"model string, slot bigint, {columns}")
             for name, columns in _SLOT_SUMS.items()
         }
 
+    def _require_same_baseline(self) -> None:
+        """The stored sums count rows in the baseline's buckets, and would mean nothing under another one."""
+        path, used = f"{self._output_dir}/baseline.json", {"label": self._reference_label, "cuts": self._stability.cuts}
+        if not files.exists(self._spark, path):
+            files.write_json(self._spark, path, used)
+        elif files.read_json(self._spark, path) != used:
+            raise ValueError(f"{self._output_dir} was started with another baseline; use a new folder for this one")
+
     def run(self, log: DataFrame, schedule: Schedule = DRAIN) -> DataFrame:
         """Follow a stream of log rows, and return the report once the schedule ends."""
         schedule.run(log, self.on_batch, f"{self._output_dir}/_stream")

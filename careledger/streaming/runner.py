@@ -26,7 +26,9 @@ def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     """
     stored = BatchTable(spark, folder, table)
     reader = spark.readStream.schema(stored.schema).options(maxFilesPerTrigger=files_per_batch)
-    return reader.parquet(stored.appended_folders() if stored.exists() else folder, recursiveFileLookup=True)
+    if stored.exists():
+        return reader.parquet(stored.appended_folders(), recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, arrival: str, batches: int = 3) -> DataFrame:

@@ -89,13 +89,18 @@ def test_late_visits_correct_patient_history(spark, rough_ride, data_dir, tmp_pa
 def test_late_rows_add_correcting_drift_runs(spark, rough_ride, data_dir, tmp_path):
     log, known = read_log(spark, data_dir), read_known_values(spark, data_dir)
     earlier = log.where(LAST_WEEK.locate(log)[1])
-    report = rough_ride(DriftSchedule(Baseline.of(read_records(spark, data_dir)), earlier, known, str(tmp_path)).run)
+    baseline = Baseline.of(read_records(spark, data_dir))
+    report = rough_ride(DriftSchedule(baseline, earlier, known, str(tmp_path)).run)
     assert_same_table(latest_runs(report), stated_result(data_dir, "scheduled_drift_runs"))
     readings = F.count_distinct(F.struct("run_id", "model", "metric_kind", "feature"))
     counts = report.agg(F.count("*"), readings, *map(F.count_distinct, ("id", "run_id", "window_end")))
     rows, distinct_readings, ids, runs, ticks = counts.first()
     assert rows == distinct_readings == ids and ticks < runs <= 2 * ticks
 
+    assert DriftSchedule(baseline, earlier, known, str(tmp_path)).report.read().count() == rows
+    with pytest.raises(ValueError, match="another baseline"):
+        DriftSchedule(replace(baseline, inputs=baseline.inputs.where("age > 50")), earlier, known, str(tmp_path))
+
 
 def test_a_monitor_follows_a_stored_log_and_does_not_count_rewritten_rows_again(spark, tmp_path):
     log = BatchTable(spark, f"{tmp_path}/log", "prediction_log")

@@ -40,7 +40,9 @@ def replay(spark: SparkSession, data_dir: str, table: str, arrival: str, batches
     file_count = len(rows.inputFiles())
     if file_count < batches:
         folder, stretches = scratch_folder(spark, "arrivals"), batches * max(rows.rdd.getNumPartitions(), 2)
-        rows.repartitionByRange(stretches, arrival, rows.columns[0]).write.parquet(folder)
+        # The position in the file spreads copies, which no column tells apart.
+        placed = rows.select("*", "_metadata.row_index")
+        placed.repartitionByRange(stretches, arrival, "row_index").drop("row_index").write.parquet(folder)
         file_count = len(files.list_names(spark, folder))
     return file_stream(spark, folder, table, math.ceil(file_count / batches))
 

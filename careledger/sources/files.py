@@ -28,12 +28,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at `path` is rewritten."""
     file_system, location = _locate(spark, path)
     status = file_system.getFileStatus(location)
-    size = file_system.getContentSummary(location).getLength()
-    return f"{status.getPath().toString()}:{status.getModificationTime()}:{size}"
+    return f"{status.getPath().toString()}:{status.getModificationTime()}:{size_in_bytes(spark, path)}"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

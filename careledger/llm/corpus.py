@@ -15,6 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<unnamed: boolean, doc_id: long, content: long>"
 
 _SMALL_TABLE_BYTES = 256 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,8 +66,19 @@ def keyed(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(row_key(*more).alias("key"), F.struct("*").alias("document"))
 
 
+def for_python(documents: DataFrame) -> DataFrame:
+    """Have texts reach Python workers 4 MB at a time, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With whole texts it makes each worker hold several copies of 64 MB.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
+    return documents
+
+
 def keyed_bytes(documents: DataFrame) -> DataFrame:
-    """`key` and the `text` in UTF-8."""
+    """`key` and the `text` in UTF-8, for Python workers."""
     return documents.select(row_key().alias("key"), text_bytes().alias("text"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.llm.arrays import each, in_blocks
-from careledger.llm.corpus import store, text_bytes
+from careledger.llm.corpus import for_python, store, text_bytes
 from careledger.llm.ppm import MAX_ORDER, Level, code_lengths, context_tree, grams
 from careledger.runtime import collect_bounded
 
@@ -48,8 +48,8 @@ def _count_grams(documents: DataFrame, order: int) -> DataFrame:
                     seen, counts = np.unique(np.concatenate(stretches), return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "gram": seen, "count": counts})
 
-    labelled = documents.select(F.col("lang").cast("string"), text_bytes().alias("text")).dropna(subset="lang")
-    counts = labelled.mapInArrow(count, "lang string, gram long, count long")
+    texts = for_python(documents).select(F.col("lang").cast("string"), text_bytes().alias("text"))
+    counts = texts.dropna(subset="lang").mapInArrow(count, "lang string, gram long, count long")
     return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -114,5 +114,5 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
             }
             yield pa.record_batch(columns)
 
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    texts = for_python(documents).select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     return texts.mapInArrow(identify, "doc_id long, lang_pred string, score double, bits double")

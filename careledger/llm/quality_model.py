@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from careledger.domain import SEED
 from careledger.llm.arrays import list_array
-from careledger.llm.corpus import store
+from careledger.llm.corpus import for_python, store
 from careledger.llm.text_statistics import STATISTICS, as_matrix, text_statistics
 
 ACCEPTED_FROM = 0.3
@@ -70,7 +70,7 @@ class QualityModel:
 
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Per row: `doc_id` and its `statistics`, stored, so that fitting and scoring read the texts only once."""
-    return store(documents.select("doc_id", text_statistics().alias("statistics")), "text-statistics")
+    return store(for_python(documents).select("doc_id", text_statistics().alias("statistics")), "text-statistics")
 
 
 def _normal_equations(examples: DataFrame, features: FourierMap, base_rate: float) -> np.ndarray:
@@ -158,4 +158,4 @@ def fit_quality_model(
 
 def keep_good_documents(documents: DataFrame, model: QualityModel, accepted_from: float = ACCEPTED_FROM) -> DataFrame:
     """The rows, with all their columns, whose score is at least `accepted_from`. No text is shuffled."""
-    return documents.where(model.score(text_statistics()) >= accepted_from)
+    return for_python(documents).where(model.score(text_statistics()) >= accepted_from)

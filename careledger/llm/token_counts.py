@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.llm.arrays import each
-from careledger.llm.corpus import text_bytes
+from careledger.llm.corpus import for_python, text_bytes
 from careledger.llm.vocabularies import MergeTable
 
 _REMEMBERED_WORDS = 2**18
@@ -77,7 +77,7 @@ def count_tokens(documents: DataFrame, table: MergeTable) -> DataFrame:
         for texts in batches:
             yield pa.array(map(in_text, each(texts)), pa.int64())
 
-    return documents.select(
+    return for_python(documents).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
         F.arrow_udf(count, "long")(text_bytes()).alias("n_tokens"),

@@ -12,7 +12,7 @@ import base64
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import chain, count, pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.llm.arrays import each, in_blocks, list_array
-from careledger.llm.corpus import bind, text_bytes
+from careledger.llm.corpus import bind, for_python, text_bytes
 from careledger.llm.token_counts import merged_boundaries
 from careledger.llm.vocabularies import SPLIT_PATTERN
 
-LONGEST_FOLDED_WORD = 1024
+LONGEST_FOLDED_WORD = 256
 
 # While a word is folded, each piece is one number with three fields: the rank of merging it with the next piece,
-# its offset in the word, and its id. The least number is thus the leftmost merge of the lowest rank.
+# room for its place in the word, and its id. With the places filled in, the least number is the next merge.
 _FIELD_BITS = 20
 _NONE = 2**_FIELD_BITS - 1
 _RANK_SHIFT = 2 * _FIELD_BITS
 _RANK_BUCKETS = 32_749
 _ROW_BYTES = 64
-_BLOCK = "words array<array<int>>, documents array<struct<doc_id: long, words: array<int>>>"
+# Documents are put together one sheaf of a block at a time, so that few boxed ids are alive at once.
+_SHEAF_WORDS = 2**18
+_BLOCK = "words array<array<int>>, sheaves array<array<struct<doc_id: long, words: array<int>>>>"
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -58,60 +60,70 @@ def _fold(symbols: Column, rank_map: Column) -> Column:
     none = F.lit(_NONE).cast("long")
     edge = F.array(F.lit(_NONE << _RANK_SHIFT | _NONE))
 
-    def ranked(piece: Column, next_id: Column) -> Column:
-        pair = F.shiftleft(piece.bitwiseAND(none), _FIELD_BITS).bitwiseOR(next_id)
+    def piece(own_id: Column, next_id: Column) -> Column:
+        pair = F.shiftleft(own_id, _FIELD_BITS).bitwiseOR(next_id)
         rank = F.coalesce(F.get(rank_map, (pair % _RANK_BUCKETS).cast("int"))[pair], none)
-        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(piece.bitwiseAND(2**_RANK_SHIFT - 1))
+        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(own_id)
 
-    def opening(symbol: Column, offset: Column) -> Column:
-        piece = F.shiftleft(offset.cast("long"), _FIELD_BITS).bitwiseOR(symbol)
-        return ranked(piece, F.coalesce(F.get(symbols, offset + 1), none))
+    def opening(symbol: Column, place: Column) -> Column:
+        return piece(symbol.cast("long"), F.coalesce(F.get(symbols, place + 1), none))
 
     def merge(pieces: Column, place: Column) -> Column:
-        best = pieces[place - 1]
-        new_id = F.shiftright(best, _RANK_SHIFT)
-        merged = best.bitwiseAND(_NONE << _FIELD_BITS).bitwiseOR(new_id)
-        changed = F.array(ranked(pieces[place - 2], new_id), ranked(merged, pieces[place + 1].bitwiseAND(none)))
-        return F.concat(F.slice(pieces, 1, place - 2), changed, F.slice(pieces, place + 2, F.size(pieces)))
+        merged = F.shiftright(pieces[place], _RANK_SHIFT)
+        before, after = pieces[place - 1].bitwiseAND(none), pieces[place + 2].bitwiseAND(none)
+        changed = F.array(piece(before, merged), piece(merged, after))
+        return F.concat(F.slice(pieces, 1, place - 1), changed, F.slice(pieces, place + 3, F.size(pieces)))
 
     def step(pieces: Column, _: Column) -> Column:
-        best = F.array_min(pieces)
-        place = F.array_position(pieces, best).cast("int")
-        return F.when(best < _NONE << _RANK_SHIFT, bind(place, lambda at: merge(pieces, at))).otherwise(pieces)
+        # Inside a lambda, `array_position` would cost more than all the rest of the step.
+        placed = F.transform(pieces, lambda entry, place: entry.bitwiseOR(F.shiftleft(place.cast("long"), _FIELD_BITS)))
+        place = F.shiftright(F.array_min(placed), _FIELD_BITS).bitwiseAND(none).cast("int")
+        can_merge = F.array_min(pieces) < _NONE << _RANK_SHIFT
+        return F.when(can_merge, bind(place, lambda at: merge(pieces, at))).otherwise(pieces)
 
     def ids(pieces: Column) -> Column:
-        return F.transform(F.slice(pieces, 2, F.size(pieces) - 2), lambda piece: piece.bitwiseAND(none).cast("int"))
+        return F.transform(F.slice(pieces, 2, F.size(pieces) - 2), lambda entry: entry.bitwiseAND(none).cast("int"))
 
-    return F.aggregate(symbols, F.concat(edge, F.transform(symbols, opening), edge), step, ids)
+    rounds = F.array_repeat(F.lit(0), F.least(F.size(symbols), F.lit(LONGEST_FOLDED_WORD)) - 1)
+    return F.aggregate(rounds, F.concat(edge, F.transform(symbols, opening), edge), step, ids)
 
 
-def _cut_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """A fold takes quadratic time, so a very long word is first cut where heap merging shows its tokens to end."""
+def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """A fold takes quadratic time, so a very long word enters it with the same merges already made, over a heap."""
     removed = set(merged_boundaries(word, lambda pair: ranks.get(pair[0] + pair[1])))
-    return [word[start:end] for start, end in pairwise(at for at in range(len(word) + 1) if at not in removed)]
+    return [ranks[word[start:end]] for start, end in pairwise(at for at in range(len(word) + 1) if at not in removed)]
+
+
+def _spell(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """Each word as the ids of its single bytes."""
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    symbols = byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    sizes = np.fromiter(map(len, words), np.int32, len(words))
+    ends = np.cumsum(sizes)
+    for number in np.flatnonzero(sizes > LONGEST_FOLDED_WORD):
+        room, merged = symbols[ends[number] - sizes[number] : ends[number]], _merge_long_word(words[number], ranks)
+        room[: len(merged)], room[len(merged) :], sizes[number] = merged, _NONE, len(merged)
+    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), symbols[symbols != _NONE])
 
 
 def _pack(rows: Iterable[tuple[int | None, bytes]], pattern: str, ranks: Mapping[bytes, int]) -> pa.RecordBatch:
-    """One block. Its words are spelt in the ids of their single bytes."""
     split = regex.compile(pattern).findall
-    numbers: dict[bytes, int] = defaultdict(count().__next__)
-    doc_ids, spelt = [], []
+    numbers: dict[str, int] = defaultdict(count().__next__)
+    doc_ids, numbered = [], []
     for doc_id, text in rows:
-        found = list(map(str.encode, split(text.decode(errors="replace"))))
-        if max(map(len, found), default=0) > LONGEST_FOLDED_WORD:
-            cut = ([word] if len(word) <= LONGEST_FOLDED_WORD else _cut_long_word(word, ranks) for word in found)
-            found = list(chain.from_iterable(cut))
         doc_ids.append(doc_id)
-        spelt.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    offsets = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
-    words = pa.ListArray.from_arrays(offsets, byte_ids[np.frombuffer(b"".join(numbers), np.uint8)])
-    packed = pa.StructArray.from_arrays([pa.array(doc_ids, pa.int64()), list_array(spelt, np.int32)], ["doc_id", "words"])
-    return pa.record_batch([pa.ListArray.from_arrays([0, len(part)], part) for part in (words, packed)], ["words", "documents"])
+        numbered.append(np.fromiter(map(numbers.__getitem__, split(text.decode(errors="replace"))), np.int32))
+    fields = {"doc_id": pa.array(doc_ids, pa.int64()), "words": list_array(numbered, np.int32)}
+    edges = np.cumsum([0, *map(len, in_blocks(numbered, len, _SHEAF_WORDS))], dtype=np.int32)
+    block = {
+        "words": _spell([word.encode() for word in numbers], ranks),
+        "sheaves": pa.ListArray.from_arrays(edges, pa.record_batch(fields).to_struct_array()),
+    }
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in block.items()})
 
 
 def encode_documents(
-    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = 12 * 2**20
+    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = 2**25
 ) -> DataFrame:
     """Per row: `doc_id` and the `token_ids` of its whole text, with each match of `pattern` encoded by itself.
 
@@ -132,9 +144,10 @@ def encode_documents(
         return F.struct(document["doc_id"].alias("doc_id"), token_ids.alias("token_ids"))
 
     rank_map = _rank_map(ranks)
-    blocks = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(pack, _BLOCK)
-    folded = blocks.select("documents", F.transform("words", lambda word: _fold(word, rank_map)).alias("encoded"))
-    return folded.select(F.inline(F.transform("documents", assemble)))
+    texts = for_python(documents).select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    blocks = texts.mapInArrow(pack, _BLOCK)
+    folded = blocks.select("sheaves", F.transform("words", lambda word: _fold(word, rank_map)).alias("encoded"))
+    return folded.select("encoded", F.explode("sheaves").alias("sheaf")).select(F.inline(F.transform("sheaf", assemble)))
 
 
 def _concatenate(token_ids: Column, pieces: Sequence[bytes]) -> Column:

@@ -70,7 +70,7 @@ def _health_lines(rows: DataFrame, checks: Mapping[str, tuple[Severity, Column,
 def health_checks(patients: DataFrame, visits: DataFrame, billing: DataFrame) -> DataFrame:
     """Twelve checks of the record tables, including the rows that never reach the spine.
 
-    A check about one claim status is a share of the claims with that status.
+    A check about claims is a share of all claims, or of those with the status that it is about.
     """
     error, warn, info = Severity.ERROR, Severity.WARN, Severity.INFO
     broken = {rule.name: rule.broken for rule in standard_rules({})}
@@ -88,7 +88,7 @@ def health_checks(patients: DataFrame, visits: DataFrame, billing: DataFrame) ->
     visit_checks = {
         "visits_without_billing": (error, every, F.isnull("has_claim")),
         "visit_before_registration": (warn, every, broken["visit_before_registration"]),
-        "billing_before_visit": (warn, every, broken["billing_before_visit"]),
+        "billing_before_visit": (warn, F.isnotnull("has_claim"), broken["billing_before_visit"]),
         "los_at_floor_0_5h": (warn, every, broken["los_at_floor"]),
     }
     patient_checks = {"patients_without_visits": (info, every, F.isnull("has_visit"))}

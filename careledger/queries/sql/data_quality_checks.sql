@@ -10,7 +10,8 @@ WITH linked AS (
     FROM billing
     UNION ALL SELECT 'visit_before_registration', 'WARN', count(*) FILTER (visit_date < registration_date), count(*)
     FROM linked
-    UNION ALL SELECT 'billing_before_visit', 'WARN', count(*) FILTER (billing_date < visit_date), count(*) FROM linked
+    UNION ALL SELECT 'billing_before_visit', 'WARN', count(*) FILTER (billing_date < visit_date), count(*)
+    FROM billing LEFT JOIN visits USING (visit_id)
     UNION ALL SELECT 'paid_missing_payment_days', 'WARN', count(*) - count(payment_days), count(*)
     FROM billing WHERE claim_status = 'Paid'
     UNION ALL SELECT 'los_at_floor_0_5h', 'WARN', count(*) FILTER (length_of_stay_hours = 0.5), count(*) FROM visits

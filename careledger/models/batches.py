@@ -24,13 +24,13 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(records + 1, dtype=np.int32) * width, matrix.T.ravel())
 
 
-def map_codes(compute: BatchFunction) -> Column:
-    """What `compute` makes of each row's `codes`, as an array."""
+def map_codes(compute: BatchFunction, codes: Column | str = "codes") -> Column:
+    """What `compute` makes of each row's codes, as an array."""
 
-    def evaluate(codes: pa.Array) -> pa.Array:
-        return to_lists(compute(to_matrix(codes)))
+    def evaluate(batch: pa.Array) -> pa.Array:
+        return to_lists(compute(to_matrix(batch)))
 
-    return F.arrow_udf(evaluate, ArrayType(DoubleType()))("codes")
+    return F.arrow_udf(evaluate, ArrayType(DoubleType()))(codes)
 
 
 def mean_over_codes(rows: DataFrame, batch_sums: BatchFunction) -> np.ndarray:

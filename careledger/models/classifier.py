@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.domain import ModelSpec
+from careledger.models.batches import map_codes
 from careledger.models.calibration import Sigmoid, calibrated, fit_sigmoids
-from careledger.models.coders import Encoding
-from careledger.models.encoding import on_codes
+from careledger.models.encoding import Encoding
 from careledger.models.learners import LEARNERS, TrainingSet
 from careledger.models.scorers import ClassScore, score_from_document
 
@@ -30,13 +30,22 @@ class Classifier:
         return cls(training.spec, training.encoding, estimator, LEARNERS[estimator](training))
 
     def calibrate(self, validation: DataFrame) -> Classifier:
-        scored = validation.withColumn("margins", self.margins())
+        scored = self.encoding.with_codes(validation).withColumn("margins", self.margins())
         return replace(self, sigmoids=fit_sigmoids(scored, "margins", self.spec.label, self.spec.classes))
 
-    def margins(self) -> Column:
-        """The raw score of each class, as an array."""
+    def margins(self, codes: Column | str = "codes") -> Column:
+        """The raw score of each class, as an array.
+
+        An absurd input can overflow a linear score. That score becomes the largest finite number, or 0 if it
+        overflows both ways, so that probabilities stay defined.
+        """
         scores = self.scores
-        return on_codes(self.encoding, lambda codes: np.stack([score.margin(codes) for score in scores]))
+
+        def evaluate(batch: np.ndarray) -> np.ndarray:
+            with np.errstate(over="ignore", invalid="ignore"):
+                return np.nan_to_num(np.stack([score.margin(batch) for score in scores]))
+
+        return map_codes(evaluate, codes)
 
     def label(self, margins: Column) -> Column:
         """The class with the greatest raw score, ties to the first.
@@ -58,10 +67,11 @@ class Classifier:
         """Add `predicted_class`, `probabilities` in class order, and `p_costly`."""
         margins = F.col("_margins")
         return (
-            rows.withColumn("_margins", self.margins())
+            self.encoding.with_codes(rows)
+            .withColumn("_margins", self.margins())
             .withColumns({"predicted_class": self.label(margins), "probabilities": self.probabilities(margins)})
             .withColumn("p_costly", F.col("probabilities")[self.spec.costly_index])
-            .drop("_margins")
+            .drop("codes", "_margins")
         )
 
     def outcomes(self, frame: DataFrame) -> DataFrame:

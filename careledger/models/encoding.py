@@ -2,26 +2,144 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from careledger.domain import ModelSpec
 from careledger.functions.lists import lookup
-from careledger.models.batches import BatchFunction, to_lists
-from careledger.models.coders import Encoding, LevelCoder, NumberCoder
 from careledger.operators.distributions import medians, stacked_values
-from careledger.runtime import collect_bounded
+from careledger.runtime import checkpoint, collect_bounded, scratch_folder
 
 # Levels with fewer training rows share one code.
 MIN_LEVEL_ROWS = 20
-# An encoding travels with its model to every task, so its vocabulary must stay small.
-MAX_LEVELS = 100_000
+# Each frequent level is a parameter of the model, which travels to every task. Rare levels may be any number.
+MAX_FREQUENT_LEVELS = 1_000_000
+
+_RARE_LEVELS = "feature string, level_value string"
+
+
+@dataclass(frozen=True)
+class NumberCoder:
+    """Fills nulls and standardizes."""
+
+    name: str
+    fill: float
+    center: float
+    scale: float
+
+    def code(self) -> Column:
+        return (F.coalesce(F.col(self.name).cast("double"), F.lit(self.fill)) - self.center) / self.scale
+
+
+@dataclass(frozen=True)
+class LevelCoder:
+    """Frequent levels are numbered from 0. The next number is shared by rare levels, the last by unseen ones.
+
+    Levels are listed commonest first, and a null counts as the commonest.
+    """
+
+    name: str
+    frequent: list[str]
+    has_rare: bool
+
+    @property
+    def size(self) -> int:
+        return len(self.frequent) + 2
+
+    @property
+    def rare_column(self) -> str:
+        return f"_rare_{self.name}"
+
+    def code(self) -> Column:
+        """Rows must have the `rare_column` if there are rare levels."""
+        level = F.col(self.name).cast("string")
+        numbers = F.from_json(F.lit(json.dumps(dict(zip(self.frequent, range(self.size))))), "map<string, int>")
+        is_rare = F.isnotnull(self.rare_column) if self.has_rare else F.lit(False)
+        otherwise = F.when(level.isNull(), 0).when(is_rare, self.size - 2).otherwise(self.size - 1)
+        return F.coalesce(numbers[level], otherwise).cast("double")
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """Turns a record into one number per input: standardized numbers first, then level codes.
+
+    The rare levels lie in the Parquet table `rare_levels`.
+    """
+
+    numbers: list[NumberCoder]
+    levels: list[LevelCoder]
+    rare_levels: str
+
+    @property
+    def inputs(self) -> list[str]:
+        return [coder.name for coder in self.numbers + self.levels]
+
+    @property
+    def slots(self) -> list[tuple[str, int | None]]:
+        """The input and level code behind each entry of `with_features`. Unseen levels have no indicator."""
+        indicators = [(coder.name, code) for coder in self.levels for code in range(coder.size - 1)]
+        return [(coder.name, None) for coder in self.numbers] + indicators
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add the array `codes`. Spark broadcasts the rare levels if their files are small, and shuffles if not."""
+        with_rare = [coder for coder in self.levels if coder.has_rare]
+        rare = self._read_rare(rows.sparkSession) if with_rare else None
+        for coder in with_rare:
+            own = rare.where(F.col("feature") == coder.name).select(F.col("level_value").alias(coder.rare_column))
+            rows = rows.join(own, F.col(coder.name).cast("string") == F.col(coder.rare_column), "left")
+        codes = F.array(*[coder.code() for coder in self.numbers + self.levels])
+        return rows.withColumn("codes", codes).drop(*[coder.rare_column for coder in with_rare])
+
+    def codes_of(self, narrower: Encoding) -> Column:
+        """The part of `codes` that an encoding of fewer inputs would give."""
+        return F.array(*[F.col("codes")[self.inputs.index(name)] for name in narrower.inputs])
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add `features`, a vector of the numbers and level indicators. Its cost does not grow with the levels."""
+        count, codes = len(self.numbers), F.col("codes")
+        names = [f"{coder.name}_code" for coder in self.levels]
+        indicators = [f"{coder.name}_indicators" for coder in self.levels]
+        numbers = array_to_vector(F.slice(codes, 1, count)).alias("numbers", metadata={"ml_attr": {"num_attrs": count}})
+        levels = [nominal(codes[count + i], names[i], coder.size) for i, coder in enumerate(self.levels)]
+        unpacked = self.with_codes(rows).select("*", numbers, *levels)
+        stages = [
+            OneHotEncoder(inputCols=names, outputCols=indicators, dropLast=True),
+            VectorAssembler(inputCols=["numbers", *indicators], outputCol="features"),
+        ]
+        return Pipeline(stages=stages).fit(unpacked).transform(unpacked).select(*rows.columns, "features")
+
+    def restricted_to(self, numeric: Sequence[str], categorical: Sequence[str]) -> Encoding:
+        coders = {coder.name: coder for coder in self.numbers + self.levels}
+        return replace(self, numbers=[coders[name] for name in numeric], levels=[coders[name] for name in categorical])
+
+    def kept_in(self, folder: str) -> Encoding:
+        """The same encoding, reading its rare levels from the copy in `folder`."""
+        return replace(self, rare_levels=f"{folder}/rare_levels.parquet")
+
+    def copied_to(self, spark: SparkSession, folder: str) -> Encoding:
+        self._read_rare(spark).write.parquet(self.kept_in(folder).rare_levels)
+        return self.kept_in(folder)
+
+    def _read_rare(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_RARE_LEVELS).parquet(self.rare_levels)
+
+    @classmethod
+    def from_document(cls, document: dict) -> Encoding:
+        """The inverse of `dataclasses.asdict`."""
+        numbers = [NumberCoder(**coder) for coder in document["numbers"]]
+        return cls(numbers, [LevelCoder(**coder) for coder in document["levels"]], document["rare_levels"])
+
+
+def nominal(code: Column, name: str, size: int) -> Column:
+    """Mark a column as a category with `size` codes, which saves Spark ML a pass to find that out."""
+    return code.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
 
 
 def _number_statistics(train: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -56,46 +174,20 @@ def input_statistics(train: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def encoding_from(statistics: DataFrame, spec: ModelSpec) -> Encoding:
-    collected = collect_bounded(statistics, MAX_LEVELS, "category levels in the training rows")
-    numbers, levels = [], {name: LevelCoder(name, [], []) for name in spec.categorical}
-    for row in sorted(collected, key=lambda row: (-row.train_rows, row.level_value or "")):
+    """From stored `input_statistics`. Rare levels go from table to table, and only their presence is collected."""
+    rare, rare_levels = statistics.where("is_rare"), scratch_folder(statistics.sparkSession, "rare-levels")
+    rare.select("feature", "level_value").write.parquet(rare_levels)
+    summary = statistics.where("NOT is_rare").unionByName(rare.select("feature", "is_rare").distinct(), True)
+    collected = collect_bounded(summary, MAX_FREQUENT_LEVELS, "frequent category levels in the training rows")
+    with_rare = {row.feature for row in collected if row.is_rare}
+    numbers, levels = [], {name: LevelCoder(name, [], name in with_rare) for name in spec.categorical}
+    for row in sorted((row for row in collected if not row.is_rare), key=lambda row: (-row.train_rows, row.level_value or "")):
         if row.feature in levels:
-            coder = levels[row.feature]
-            (coder.rare if row.is_rare else coder.frequent).append(row.level_value)
+            levels[row.feature].frequent.append(row.level_value)
         else:
             numbers.append(NumberCoder(row.feature, row.fill_value, row.center_value, row.scale_value))
-    return Encoding(numbers, list(levels.values())).restricted_to(spec.numeric, spec.categorical)
+    return Encoding(numbers, list(levels.values()), rare_levels).restricted_to(spec.numeric, spec.categorical)
 
 
 def fit_encoding(train: DataFrame, spec: ModelSpec) -> Encoding:
-    return encoding_from(input_statistics(train, spec), spec)
-
-
-def on_codes(encoding: Encoding, compute: BatchFunction = np.asarray) -> Column:
-    """A row's codes as an array, or what `compute` makes of them. It gets and gives one column per record."""
-
-    def evaluate(records: pa.Array) -> pa.Array:
-        return to_lists(compute(encoding.encode(records)))
-
-    numbers = [f"double({coder.name}) AS {coder.name}" for coder in encoding.numbers]
-    inputs = F.expr(f"struct({', '.join(numbers + [coder.name for coder in encoding.levels])})")
-    return F.arrow_udf(evaluate, ArrayType(DoubleType()))(inputs)
-
-
-def nominal(code: Column, name: str, size: int) -> Column:
-    """Mark a column as a category with `size` codes, which saves Spark ML a pass to find that out."""
-    return code.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-
-
-def with_sparse_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add `features`, the vector of a row's `codes` with indicators. Its cost does not grow with the levels."""
-    numbers, codes = len(encoding.numbers), F.col("codes")
-    names = [f"{coder.name}_code" for coder in encoding.levels]
-    indicators = [f"{coder.name}_indicators" for coder in encoding.levels]
-    levels = [nominal(codes[numbers + i], names[i], coder.size) for i, coder in enumerate(encoding.levels)]
-    unpacked = rows.select("*", array_to_vector(F.slice(codes, 1, numbers)).alias("numbers"), *levels)
-    stages = [
-        OneHotEncoder(inputCols=names, outputCols=indicators, dropLast=True),
-        VectorAssembler(inputCols=["numbers", *indicators], outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(unpacked).transform(unpacked).select(*rows.columns, "features")
+    return encoding_from(checkpoint(input_statistics(train, spec)), spec)

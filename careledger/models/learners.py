@@ -3,51 +3,44 @@
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorSlicer
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from careledger.domain import SEED, ModelSpec
 from careledger.functions.draws import chance
 from careledger.functions.lists import lookup
-from careledger.models.batches import map_codes, mean_over_codes
-from careledger.models.coders import Encoding
-from careledger.models.encoding import nominal, on_codes, with_sparse_features
+from careledger.models.encoding import Encoding, nominal
 from careledger.models.scorers import NODES, TREE_DEPTH, AdditiveScore, BoostedScore, Split, Tree
-from careledger.runtime import checkpoint, in_parallel
+from careledger.runtime import checkpoint, in_parallel, own_scratch_folder
 
 # The linear fit minimizes LOSS_WEIGHT times the weighted log loss plus half the squared coefficients.
 LOSS_WEIGHT = 0.5
 _LINEAR_ITERATIONS = 2000
 _LINEAR_TOLERANCE = 1e-8
-_MIN_VARIANCE_SHARE = 1e-14
-_MAX_DENSE_INDICATORS = 300
 
 LEARNING_RATE = 0.05
 MAX_TREES = 400
 MIN_LEAF_ROWS = 100
 EARLY_STOP_SHARE = 0.15
+# Split candidates per numeric input. Levels enter as indicators, so their number has no bearing on it.
+BINS = 32
 _EARLY_STOP_TOLERANCE = 1e-4
-_MIN_BINS = 32
 _TREES_PER_CHECKPOINT = 20
 
 # Fitting makes hundreds of passes, so a task should be large enough to outweigh its scheduling.
 _MIN_TASK_ROWS = 40_000
 _MAX_TASK_ROWS = 1_000_000
 
-_SPLIT_LINE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)")
-
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded training rows: `codes`, the class number `label`, a `weight`, and the early-stopping draw."""
+    """The rows that all learners share: `features`, the class number `label`, a `weight`, and `held_out`."""
 
     spec: ModelSpec
     encoding: Encoding
@@ -65,10 +58,11 @@ class TrainingSet:
         cores = train.sparkSession.sparkContext.defaultParallelism
         tasks = max(2, min(cores, math.ceil(total / _MIN_TASK_ROWS)), math.ceil(total / _MAX_TASK_ROWS))
         encoded = (
-            labelled.repartition(tasks, "visit_id")
+            encoding.with_features(labelled)
+            .repartition(tasks, "visit_id")
             .sortWithinPartitions("visit_id")
             .select(
-                on_codes(encoding).alias("codes"),
+                "features",
                 lookup(F.col(spec.label), {name: float(i) for i, name in enumerate(spec.classes)}).alias("label"),
                 lookup(F.col(spec.label), weights).alias("weight"),
                 chance("visit_id", EARLY_STOP_SHARE, "early stopping").alias("held_out"),
@@ -77,10 +71,11 @@ class TrainingSet:
         return cls(spec, encoding, checkpoint(encoded), sizes)
 
     def restricted_to(self, spec: ModelSpec) -> TrainingSet:
-        """The same rows and labels for a model that takes only some of the inputs."""
-        codes = F.array(*[F.col("codes")[self.spec.inputs.index(name)] for name in spec.inputs])
-        encoding = self.encoding.restricted_to(spec.numeric, spec.categorical)
-        return TrainingSet(spec, encoding, self.rows.withColumn("codes", codes), self.class_sizes)
+        """The same rows and labels for a model that takes only some of the inputs, in the same order."""
+        kept = [index for index, (name, _) in enumerate(self.encoding.slots) if name in spec.inputs]
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=kept)
+        rows = slicer.transform(self.rows.withColumnRenamed("features", "all_features")).drop("all_features")
+        return TrainingSet(spec, self.encoding.restricted_to(spec.numeric, spec.categorical), rows, self.class_sizes)
 
 
 def majority_class(class_sizes: dict[str, int]) -> str:
@@ -93,22 +88,8 @@ def fit_majority(training: TrainingSet) -> list[AdditiveScore]:
     return [AdditiveScore(float(name == commonest), [], []) for name in training.spec.classes]
 
 
-def _principal_axes(training: TrainingSet) -> np.ndarray:
-    """The directions in which the rows vary once levels are indicators, as orthonormal columns."""
-    encoding = training.encoding
-
-    def product_sums(codes: np.ndarray) -> np.ndarray:
-        design = np.vstack([encoding.with_indicators(codes), np.ones(codes.shape[1])])
-        return (design @ design.T).ravel()
-
-    means = mean_over_codes(training.rows, product_sums)
-    products = means.reshape(math.isqrt(len(means)), -1)
-    variances, axes = np.linalg.eigh(products[:-1, :-1] - np.outer(products[-1, :-1], products[-1, :-1]))
-    return axes[:, variances > _MIN_VARIANCE_SHARE * variances.sum()]
-
-
-def _fit_logistic(training: TrainingSet, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The intercepts and the coefficients of `features`, with one row for each class."""
+def fit_linear(training: TrainingSet) -> list[AdditiveScore]:
+    """Multinomial logistic regression with unpenalized intercepts and unscaled indicators."""
     classes = len(training.spec.classes)
     # Spark averages the loss over the total weight, so the penalty is scaled down to match.
     total_weight = sum(training.class_sizes.values()) * len(training.class_sizes) / classes
@@ -119,44 +100,17 @@ def _fit_logistic(training: TrainingSet, rows: DataFrame) -> tuple[np.ndarray, n
         standardization=False,
         maxIter=_LINEAR_ITERATIONS,
         tol=_LINEAR_TOLERANCE,
-    ).fit(rows.select("features", nominal(F.col("label"), "label", classes), "weight"))
-    return model.interceptVector.toArray(), model.coefficientMatrix.toArray()
-
-
-def fit_linear(training: TrainingSet, max_dense_indicators: int = _MAX_DENSE_INDICATORS) -> list[AdditiveScore]:
-    """Multinomial logistic regression with unpenalized intercepts and unscaled indicators.
-
-    The inputs are strongly correlated, which costs the optimizer hundreds of passes. Rotating them onto their
-    principal axes removes the correlation and leaves the penalty as it is, so the same minimum is reached in
-    about twenty. Rotated rows are dense, though, so a large vocabulary is fitted as it is.
-    """
-    encoding = training.encoding
-    if sum(encoding.indicator_counts) > max_dense_indicators:
-        intercepts, coefficients = _fit_logistic(training, with_sparse_features(training.rows, encoding))
-    else:
-        axes = _principal_axes(training)
-        rotated = array_to_vector(map_codes(lambda codes: axes.T @ encoding.with_indicators(codes)))
-        intercepts, along_axes = _fit_logistic(training, training.rows.withColumn("features", rotated))
-        coefficients = along_axes @ axes.T
-    return [_additive_score(encoding, float(intercept), row) for intercept, row in zip(intercepts, coefficients)]
+    ).fit(training.rows.select("features", nominal(F.col("label"), "label", classes), "weight"))
+    lines = zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray())
+    return [_additive_score(training.encoding, float(intercept), row) for intercept, row in lines]
 
 
 def _additive_score(encoding: Encoding, intercept: float, coefficients: np.ndarray) -> AdditiveScore:
-    slopes, *blocks, _ = np.split(coefficients, np.cumsum([len(encoding.numbers), *encoding.indicator_counts]))
+    widths = [len(encoding.numbers), *(coder.size - 1 for coder in encoding.levels)]
+    slopes, *blocks, _ = np.split(coefficients, np.cumsum(widths))
     return AdditiveScore(intercept, slopes.tolist(), [[*block.tolist(), 0.0] for block in blocks])
 
 
-def tree_features(encoding: Encoding) -> Column:
-    """`codes` as a vector whose metadata tells the trees which entries are categories."""
-    numbers = len(encoding.numbers)
-    attributes = {
-        "numeric": [{"idx": index} for index in range(numbers)],
-        "nominal": [{"idx": i, "num_vals": coder.size} for i, coder in enumerate(encoding.levels, start=numbers)],
-    }
-    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": numbers + len(encoding.levels)}}
-    return array_to_vector(F.col("codes")).alias("features", metadata=metadata)
-
-
 def fit_booster(training: TrainingSet, class_index: int, max_trees: int = MAX_TREES) -> GBTClassificationModel:
     """One class against the rest, stopping when the held-out rows no longer improve."""
     is_class = (F.col("label") == class_index).cast("double").alias("label")
@@ -165,45 +119,56 @@ def fit_booster(training: TrainingSet, class_index: int, max_trees: int = MAX_TR
         stepSize=LEARNING_RATE,
         maxIter=max_trees,
         minInstancesPerNode=MIN_LEAF_ROWS,
-        maxBins=max([_MIN_BINS, *(coder.size for coder in training.encoding.levels)]),
+        maxBins=BINS,
         weightCol="weight",
         validationIndicatorCol="held_out",
         validationTol=_EARLY_STOP_TOLERANCE,
         checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=SEED,
-    ).fit(training.rows.select(tree_features(training.encoding), is_class, "weight", "held_out"))
+    ).fit(training.rows.select("features", is_class, "weight", "held_out"))
 
 
-def _read_tree(lines: Iterator[str], weight: float) -> Tree:
-    """Consume one tree of a model description, whose lines list the nodes depth first."""
+def _tree(nodes: dict[int, Row], weight: float, slots: list[tuple[int, int | None]]) -> Tree:
+    """One tree from its saved nodes by id. `slots` has the input number and the level behind each feature."""
     splits: list[Split | None] = [None] * NODES
     leaves = [0.0] * (NODES + 1)
-    pending = [0]
+    pending = [(0, nodes[0])]
     while pending:
-        node, line = pending.pop(), next(lines)
-        if test := _SPLIT_LINE.fullmatch(line):
-            index, threshold, levels = test.groups()
-            left_levels = None if threshold else [int(float(level)) for level in levels.split(",") if level]
-            splits[node] = Split(int(index), threshold and float(threshold), left_levels)
-            pending += [2 * node + 2, 2 * node + 1]
-        else:
-            while node < NODES:
-                node = 2 * node + 1
-            leaves[node - NODES] = weight * float(line.removeprefix("Predict: "))
+        place, node = pending.pop()
+        if node.leftChild < 0:
+            while place < NODES:
+                place = 2 * place + 1
+            leaves[place - NODES] = weight * node.prediction
+            continue
+        (index, level), (left_value,) = slots[node.split.featureIndex], node.split.leftCategoriesOrThreshold
+        splits[place] = Split(index, threshold=left_value) if level is None else Split(index, level=level)
+        left, right = nodes[node.leftChild], nodes[node.rightChild]
+        if level is not None and left_value == 1:
+            left, right = right, left
+        pending += [(2 * place + 1, left), (2 * place + 2, right)]
     return Tree(splits, leaves)
 
 
-def boosted_score(model: GBTClassificationModel) -> BoostedScore:
-    """The trees of a fitted booster. PySpark shows them only as text; Spark's margin is half the log-odds."""
-    lines = (line.strip() for line in model.toDebugString.splitlines())
-    nodes = (line for line in lines if line.startswith(("If ", "Predict: ")))
-    return BoostedScore([_read_tree(nodes, 2 * weight) for weight in model.treeWeights])
+def boosted_score(model: GBTClassificationModel, training: TrainingSet) -> BoostedScore:
+    """The trees of a fitted booster, read from the node table that Spark ML saves. Its margin is half the log-odds."""
+    spark, encoding = training.rows.sparkSession, training.encoding
+    nodes: list[dict[int, Row]] = [{} for _ in model.treeWeights]
+    with own_scratch_folder(spark, "booster") as folder:
+        model.save(folder)
+        for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
+            nodes[tree][node.id] = node
+    numbers = {name: number for number, name in enumerate(encoding.inputs)}
+    slots = [(numbers[name], level) for name, level in encoding.slots]
+    return BoostedScore([_tree(own, 2 * weight, slots) for own, weight in zip(nodes, model.treeWeights)])
 
 
 def fit_trees(training: TrainingSet, max_trees: int = MAX_TREES) -> list[BoostedScore]:
     """Spark's boosted trees are binary, so each class gets a booster of its own."""
-    fits = [partial(fit_booster, training, index, max_trees) for index in range(len(training.spec.classes))]
-    return [boosted_score(model) for model in in_parallel(training.rows.sparkSession, *fits)]
+
+    def fit(class_index: int) -> BoostedScore:
+        return boosted_score(fit_booster(training, class_index, max_trees), training)
+
+    return in_parallel(training.rows.sparkSession, *[partial(fit, index) for index in range(len(training.spec.classes))])
 
 
 LEARNERS = {"majority": fit_majority, "logreg": fit_linear, "gbm": fit_trees}

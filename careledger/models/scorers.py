@@ -43,16 +43,14 @@ class AdditiveScore:
 
 @dataclass(frozen=True)
 class Split:
-    """A record goes left if its number is at most `threshold`, or if its level is one of `levels`."""
+    """A record goes right if its number is above `threshold`, or if its code is `level`."""
 
     input: int
     threshold: float | None = None
-    levels: list[int] | None = None
+    level: int | None = None
 
     def goes_right(self, codes: np.ndarray) -> np.ndarray:
-        if self.levels is None:
-            return codes[self.input] > self.threshold
-        return np.isin(codes[self.input], self.levels, invert=True)
+        return codes[self.input] > self.threshold if self.level is None else codes[self.input] == self.level
 
 
 def _leaf_of_pattern() -> np.ndarray:

@@ -14,13 +14,12 @@ from careledger.domain import CLAIM_OUTCOME, MODELS, ModelSpec
 from careledger.functions.derived import billed_band
 from careledger.functions.lists import as_rows, lookup, named
 from careledger.models.classifier import Classifier
-from careledger.models.coders import Encoding
-from careledger.models.encoding import fit_encoding
+from careledger.models.encoding import Encoding, fit_encoding
 from careledger.models.learners import LEARNERS, TrainingSet, majority_class
 from careledger.operators.history import INSURER_HISTORY, PATIENT_HISTORY
 from careledger.operators.metrics import SUMMARY_METRICS, summary_metrics
 from careledger.operators.splits import SPLITS, SplitFrame, TimeSplit
-from careledger.runtime import in_parallel, stage
+from careledger.runtime import checkpoint, in_parallel, staged
 
 CANDIDATES = ("majority", "simple_rule", "logreg", "gbm")
 # What a learned candidate must add to the balanced accuracy of always answering the commonest class.
@@ -59,7 +58,7 @@ def _score_answers(labelled: DataFrame, answers: list[dict[str, object]]) -> Dat
 def baseline_scores(spine: DataFrame) -> DataFrame:
     """The summary metrics of both baselines, for both models and every split."""
     targets = [spec.target for spec in MODELS.values()]
-    visits = stage(spine.select("visit_date", "billed_amount", *targets), "baseline-inputs")
+    visits = checkpoint(spine.select("visit_date", "billed_amount", *targets))
     split = TimeSplit.of(visits)
     counts = [F.array(*[F.count_if(F.col(spec.target) == name) for name in spec.classes]) for spec in MODELS.values()]
     answers = []
@@ -69,14 +68,16 @@ def baseline_scores(spine: DataFrame) -> DataFrame:
     return _score_answers(split.label(visits), answers)
 
 
-def _score_classifiers(labelled: DataFrame, classifiers: Mapping[str, Classifier], *extra: dict) -> DataFrame:
-    """Score several classifiers, and any `extra` answers, in one pass."""
-    margins = {f"margins_{name}": model.margins() for name, model in classifiers.items()}
+def _score_classifiers(
+    labelled: DataFrame, encoding: Encoding, classifiers: Mapping[str, Classifier], *extra: dict
+) -> DataFrame:
+    """Score classifiers of one training set, and any `extra` answers, in one pass."""
+    margins = {f"margins_{name}": model.margins(encoding.codes_of(model.encoding)) for name, model in classifiers.items()}
     answers = [
         _answer(model.spec, name, model.spec.label, model.label(F.col(f"margins_{name}")))
         for name, model in classifiers.items()
     ]
-    return _score_answers(labelled.withColumns(margins), [*answers, *extra])
+    return _score_answers(encoding.with_codes(labelled).withColumns(margins), [*answers, *extra])
 
 
 def choose_estimator(metrics: Metrics, split: str = "test") -> str:
@@ -108,7 +109,7 @@ def compare_candidates(data: SplitFrame, training: TrainingSet, select_on: str =
     fitted = dict(zip(LEARNERS, in_parallel(data.rows.sparkSession, *fits)))
     rule = _answer(spec, "simple_rule", spec.label, simple_rule(spec))
     metrics: dict[str, dict] = {candidate: {} for candidate in CANDIDATES}
-    for row in _score_classifiers(data.rows, fitted, rule).collect():
+    for row in _score_classifiers(data.rows, training.encoding, fitted, rule).collect():
         metrics[row.candidate][row.split_name] = {name: row[name] for name in ("split_rows", *SUMMARY_METRICS)}
     return Comparison(metrics, fitted[choose_estimator(metrics, select_on)])
 
@@ -135,7 +136,8 @@ def model_summary(model: Classifier, data: SplitFrame) -> DataFrame:
         "simple_rule_costly_recall": figure("costly_recall", "simple_rule"),
         "beats_majority": figure("balanced_accuracy") >= figure("balanced_accuracy", "majority") + MIN_GAIN,
     }
-    return _score_classifiers(data.rows, {"chosen": model}, *answers).groupBy("model").agg(*named(figures))
+    scores = _score_classifiers(data.rows, model.encoding, {"chosen": model}, *answers)
+    return scores.groupBy("model").agg(*named(figures))
 
 
 def ablation_variants() -> dict[str, ModelSpec]:
@@ -160,13 +162,14 @@ def ablation(data: SplitFrame) -> DataFrame:
 
     The leaking variants show what a leak looks like in the metrics. No variant is ever saved.
     """
-    variants, train = ablation_variants(), stage(data.part("train"), "ablation")
+    variants = ablation_variants()
     widest = replace(CLAIM_OUTCOME, numeric=CLAIM_OUTCOME.numeric + POST_OUTCOME_LEAKS)
-    training = TrainingSet.of(train, widest, fit_encoding(train, widest))
+    with staged(data.part("train"), "ablation") as train:
+        training = TrainingSet.of(train, widest, fit_encoding(train, widest))
     fits = [partial(Classifier.fit, training.restricted_to(spec), "gbm") for spec in variants.values()]
-    fitted = in_parallel(train.sparkSession, *fits, at_once=_VARIANTS_AT_ONCE)
+    fitted = in_parallel(data.rows.sparkSession, *fits, at_once=_VARIANTS_AT_ONCE)
     variant = F.col("candidate")
-    return _score_classifiers(data.part("test"), dict(zip(variants, fitted))).select(
+    return _score_classifiers(data.part("test"), training.encoding, dict(zip(variants, fitted))).select(
         variant.alias("variant_name"),
         variant.startswith("leak_").alias("is_leak"),
         lookup(variant, {name: len(spec.inputs) for name, spec in variants.items()}).alias("n_features"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +65,7 @@ class ModelStore:
 
     def _read(self, folder: str) -> SavedModel:
         classifier = Classifier.from_document(files.read_json(self.spark, f"{folder}/model.json"))
+        classifier = replace(classifier, encoding=classifier.encoding.kept_in(folder))
         require_no_leakage(classifier.spec)
         return SavedModel(classifier, files.read_json(self.spark, f"{folder}/manifest.json"), folder)
 
@@ -74,7 +75,8 @@ class ModelStore:
         require_no_leakage(classifier.spec)
         versions = self._versions(classifier.spec.key)
         with versions.publish() as folder:
-            files.write_json(self.spark, f"{folder}/model.json", classifier.to_document())
+            copy = replace(classifier, encoding=classifier.encoding.copied_to(self.spark, folder))
+            files.write_json(self.spark, f"{folder}/model.json", copy.to_document())
             versioned = manifest | {"model_version": f"{versions.count() + 1}.0.0"}
             files.write_json(self.spark, f"{folder}/manifest.json", versioned)
             yield self._read(folder)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from careledger.catalogue import FEATURE_SPEC_VERSION
 from careledger.domain import ModelSpec
 from careledger.models.classifier import Classifier, probability_columns
-from careledger.models.coders import Encoding
-from careledger.models.encoding import encoding_from, input_statistics, on_codes, with_sparse_features
+from careledger.models.encoding import Encoding, encoding_from, input_statistics
 from careledger.models.selection import Comparison, compare_candidates, training_set
 from careledger.models.store import ModelStore, SavedModel
 from careledger.operators.splits import SplitFrame
@@ -91,9 +90,9 @@ def publish_encoding(data: SplitFrame, spec: ModelSpec, output_dir: str) -> Data
     spark = data.rows.sparkSession
     statistics = checkpoint(input_statistics(data.part("train"), spec))
     with Releases(spark, output_dir).publish() as folder:
-        files.write_json(spark, f"{folder}/encoding.json", asdict(encoding_from(statistics, spec)))
+        fitted = encoding_from(statistics, spec).copied_to(spark, folder)
+        files.write_json(spark, f"{folder}/encoding.json", asdict(fitted))
         saved = Encoding.from_document(files.read_json(spark, f"{folder}/encoding.json"))
-        later = data.part("val", "test").withColumn("codes", on_codes(saved))
-        encoded = with_sparse_features(later, saved).select("visit_id", "split_name", "features")
+        encoded = saved.with_features(data.part("val", "test")).select("visit_id", "split_name", "features")
         write_table(encoded, folder, "encoded_inputs")
     return statistics

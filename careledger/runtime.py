@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from careledger.sources.files import OwnFolders
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # In bytes. The JVM only ever interprets longer methods, which is slower than giving up whole-stage generation.
@@ -62,18 +65,38 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def own_scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed when the block ends."""
+    folders = OwnFolders(spark)
+    folder = folders.new(shared_folder(spark), label)
+    try:
+        yield folder
+    finally:
+        folders.discard(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the result survives the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def _written_to(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for wide rows whose readers each need only a few columns."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, after which the copy is released."""
+    with own_scratch_folder(rows.sparkSession, label) as folder:
+        yield _written_to(rows, folder)
 
 
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:

@@ -16,7 +16,7 @@ from careledger.domain import CLAIM_OUTCOME
 from careledger.models import explanations, learners
 from careledger.models.calibration import Sigmoid, fit_sigmoids
 from careledger.models.classifier import Classifier
-from careledger.models.encoding import fit_encoding, on_codes
+from careledger.models.encoding import fit_encoding
 from careledger.models.selection import choose_estimator
 from careledger.queries import evaluation
 from tests.comparing import stated_result
@@ -60,6 +60,10 @@ def column(rows, expression):
     return np.array([row[0] for row in rows.orderBy("visit_id").select(expression).collect()])
 
 
+def codes_of(rows, encoding):
+    return column(encoding.with_codes(rows), "codes")
+
+
 def softmax(logits):
     weights = np.exp(logits - logits.max(axis=1, keepdims=True))
     return weights / weights.sum(axis=1, keepdims=True)
@@ -68,15 +72,44 @@ def softmax(logits):
 def test_nulls_rare_and_unseen_values_are_encoded_from_the_training_rows(spark, training):
     wards = ["a", "b", None, "rare", "rarer", "never seen"]
     rows = spark.createDataFrame([(i, None, 1e308, 3.0, ward, None) for i, ward in enumerate(wards)], COLUMNS)
-    codes, amount = column(rows, on_codes(training.encoding)), training.encoding.numbers[0]
+    codes, (amount, echo, _) = codes_of(rows, training.encoding), training.encoding.numbers
     assert codes[:, 3].tolist() == [0, 1, 0, 3, 3, 4]
-    assert codes[0, :3].tolist() == pytest.approx([(amount.fill - amount.center) / amount.scale, 1e12, 0])
+    assert codes[0, :3].tolist() == pytest.approx([(amount.fill - amount.center) / amount.scale, 1e308 / echo.scale, 0])
+
+
+def test_inputs_that_overflow_a_score_still_get_probabilities(spark, models):
+    absurd = [(1, 1.7e308, 0.0, 3.0, "a", None), (2, 1.7e308, -1.7e308, 3.0, "a", None)]
+    steep = [replace(score, slopes=[slope] * 3) for score, slope in zip(models["logreg"].scores, (9.0, -9.0, 0.0))]
+    for sigmoids in (None, [Sigmoid(2.0, -1.0)] * 3):
+        model = replace(models["logreg"], scores=steep, sigmoids=sigmoids)
+        probabilities = column(model.predict(spark.createDataFrame(absurd, COLUMNS)), "probabilities")
+        assert probabilities.sum(axis=1) == pytest.approx(1) and probabilities[0].argmax() == 0
+
+
+def test_any_number_of_rare_levels_stays_out_of_the_model(spark, train, monkeypatch):
+    monkeypatch.setattr("careledger.models.encoding.MAX_FREQUENT_LEVELS", 10)
+    misspelt = train.withColumn("ward", F.expr("if(visit_id % 2 = 0, 'a', concat('typo ', visit_id))"))
+    encoding = fit_encoding(misspelt, SPEC)
+    assert encoding.levels[0].frequent == ["a"]
+    assert codes_of(misspelt, encoding)[:, 3].tolist() == [0, 1] * 1000
+
+
+def test_five_hundred_more_levels_leave_the_numeric_splits_alone(spark):
+    rows = spark.createDataFrame(problem(10_000, 3, ["a"] * 5), COLUMNS)
+
+    def trees(wards):
+        spread = rows.withColumn("ward", (F.col("visit_id") % wards).cast("string"))
+        training = learners.TrainingSet.of(spread, SPEC, fit_encoding(spread, SPEC))
+        booster = learners.fit_booster(training, 2, max_trees=2)
+        assert (len(training.encoding.levels[0].frequent), booster.getMaxBins()) == (wards, learners.BINS)
+        return [tree.splits for tree in learners.boosted_score(booster, training).trees]
+
+    assert trees(500) == trees(1)
 
 
-@pytest.mark.parametrize("max_dense_indicators", [0, 300], ids=["sparse", "rotated"])
-def test_the_linear_fit_reaches_the_minimum_of_its_objective(train, held_out, training, max_dense_indicators):
+def test_the_linear_fit_reaches_the_minimum_of_its_objective(train, held_out, training):
     def design(rows):
-        codes = column(rows, on_codes(training.encoding))
+        codes = codes_of(rows, training.encoding)
         return np.column_stack([codes[:, :3], codes[:, 3:] == np.arange(4), np.ones(len(codes))])
 
     x, y = design(train), column(train, SPEC.label)[:, None] == np.array(SPEC.classes)
@@ -88,16 +121,17 @@ def test_the_linear_fit_reaches_the_minimum_of_its_objective(train, held_out, tr
         curvature = weights[:, None, None] * p[:, :, None] * (np.eye(3) - p[:, None, :])
         hessian = np.einsum("nab,ni,nj->aibj", curvature, x, x).reshape(beta.size, -1) + np.diag(penalty)
         beta -= np.linalg.pinv(hessian, 1e-12) @ ((((p - y).T * weights) @ x).ravel() + penalty * beta)
-    model = Classifier(SPEC, training.encoding, "logreg", learners.fit_linear(training, max_dense_indicators))
+    model = Classifier(SPEC, training.encoding, "logreg", learners.fit_linear(training))
     found = column(model.predict(held_out), "probabilities")
     np.testing.assert_allclose(found, softmax(design(held_out) @ beta.reshape(3, -1).T), rtol=0.002)
 
 
-def test_exported_trees_score_exactly_like_the_spark_model(training):
-    booster = learners.fit_booster(training, 2, max_trees=5)
-    scored = booster.transform(training.rows.select("codes", learners.tree_features(training.encoding))).collect()
-    margins = learners.boosted_score(booster).margin(np.array([row.codes for row in scored]).T)
-    np.testing.assert_allclose(1 / (1 + np.exp(-margins)), [row.probability[1] for row in scored], rtol=1e-12)
+@pytest.mark.parametrize("class_index", [1, 2])
+def test_exported_trees_score_exactly_like_the_spark_model(held_out, training, class_index):
+    booster = learners.fit_booster(training, class_index, max_trees=5)
+    expected = column(booster.transform(training.encoding.with_features(held_out)), "probability")[:, 1]
+    margins = learners.boosted_score(booster, training).margin(codes_of(held_out, training.encoding).T)
+    np.testing.assert_allclose(1 / (1 + np.exp(-margins)), expected, rtol=1e-12)
 
 
 def test_trees_find_the_peak_that_a_linear_model_misses(held_out, models):
@@ -123,13 +157,13 @@ def test_a_model_survives_being_written_as_json(models):
 @pytest.mark.parametrize("name", ["gbm", "logreg", "majority"])
 def test_attributions_equal_shapley_values_over_all_orderings(train, held_out, models, name):
     model, rows = models[name], held_out.where("visit_id < 5")
-    background, score = column(train, on_codes(model.encoding)), model.scores[SPEC.costly_index]
+    background, score = codes_of(train, model.encoding), model.scores[SPEC.costly_index]
     found = {(row.visit_id, row.feature): row for row in explanations.attributions(model, rows, train).collect()}
 
     def worth(codes, members):
         return score.margin(np.where(np.isin(range(4), members), codes, background).T).mean()
 
-    for visit_id, codes in enumerate(column(rows, on_codes(model.encoding))):
+    for visit_id, codes in enumerate(codes_of(rows, model.encoding)):
         for index, feature in enumerate(SPEC.inputs):
             before = [order[: order.index(index)] for order in permutations(range(4))]
             expected = np.mean([worth(codes, (*others, index)) - worth(codes, others) for others in before])

@@ -94,15 +94,14 @@ def _split_into_bands(pieces: DataFrame, band: int, length: int) -> DataFrame:
         return F.substring("symbols", (start - column + 1).cast("int"), (end - start).cast("int"))
 
     bands = pieces.withColumn("edge", F.explode(F.sequence(column - column % band, last_start, F.lit(band))))
-    return _with_digest(
-        bands.select(
-            "key",
-            F.xxhash64("group", edge, between(edge + band - 1, edge + length)).alias("group"),
-            first.alias("column"),
-            between(first, last + length).alias("symbols"),
-            F.transform("starts", lambda start: start + first - column).alias("starts"),
-        )
+    narrower = F.struct(
+        F.xxhash64("group", edge, between(edge + band - 1, edge + length)).alias("group"),
+        first.alias("column"),
+        between(first, last + length).alias("symbols"),
+        F.transform("starts", lambda start: start + first - column).alias("starts"),
     )
+    # In a flat select, the lambda would take `column` to mean the new column.
+    return _with_digest(bands.select("key", narrower.alias("piece")).select("key", "piece.*"))
 
 
 def _in_bounded_groups(pieces: DataFrame, windows: Windows, max_group: int) -> DataFrame:

@@ -79,7 +79,7 @@ def for_python(documents: DataFrame) -> DataFrame:
 
 def keyed_bytes(documents: DataFrame) -> DataFrame:
     """`key` and the `text` in UTF-8, for Python workers."""
-    return documents.select(row_key().alias("key"), text_bytes().alias("text"))
+    return for_python(documents).select(row_key().alias("key"), text_bytes().alias("text"))
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from careledger.llm.anchors import Windows
 from careledger.llm.arrays import each, in_blocks, list_array
 from careledger.llm.column_bwt import MAX_COLUMNS, MAX_STRINGS, build_index, shared_prefixes, write_columns
-from careledger.llm.corpus import KEY_TYPE, keyed_bytes, store
+from careledger.llm.corpus import KEY_TYPE, bind, keyed_bytes, store
 from careledger.runtime import shared_folder
 
 _COLLECTION_STRINGS = 4096
@@ -173,15 +173,17 @@ def _merge_spans(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([starts[:1], starts[1:][gaps]]), np.concatenate([ends[:-1][gaps], ends[-1:]])
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         starts, ends = zip(*(_merge_spans(spans.values.to_numpy()) for spans in batch["spans"]))
-        kept = (
-            b"".join(text[low:high] for low, high in zip([0, *after], [*before, len(text)]))
-            for text, before, after in zip(each(batch["text"]), starts, ends)
-        )
-        columns = [batch["doc_id"], batch["n_bytes"], list_array(starts, np.int64), list_array(ends, np.int64)]
-        yield pa.record_batch([*columns, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "start", "end", "kept"])
+        yield pa.record_batch({"key": batch["key"], "start": list_array(starts, np.int32), "end": list_array(ends, np.int32)})
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """The bytes before, between and after sorted spans. Casts between binary and string leave the bytes alone."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+    stretches = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
+    return F.array_join(stretches, "").cast("binary")
 
 
 def remove_repeated_substrings(documents: DataFrame, length: int = 400, max_group: int = 4096) -> DataFrame:
@@ -199,12 +201,9 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 400, max_grou
     pieces = _in_bounded_groups(_cut_pieces(texts.join(wanted, "key"), windows), windows, max_group)
     runs = pieces.join(store(_repeated_runs(pieces, windows), "repeated-runs"), _PIECE)
     in_text = F.transform("starts", lambda start: start * _BOTH_ENDS + F.col("span"))
-    spans = store(runs.groupBy("key").agg(F.flatten(F.collect_set(in_text)).alias("spans")), "repeated-spans")
-    marked = texts.join(spans, "key", "left").select(
-        "key.doc_id",
-        F.length("text").cast("long").alias("n_bytes"),
-        "text",
-        F.coalesce("spans", F.array().cast("array<long>")).alias("spans"),
-    )
-    cut = marked.mapInArrow(_cut_out, "doc_id long, n_bytes long, start array<long>, end array<long>, kept binary")
-    return cut.select("doc_id", "n_bytes", F.arrays_zip("start", "end").alias("spans"), "kept")
+    scattered = runs.groupBy("key").agg(F.flatten(F.collect_set(in_text)).alias("spans"))
+    merged = store(scattered.mapInArrow(_merge_all, f"key {KEY_TYPE}, start array<int>, end array<int>"), "spans")
+    spans = F.coalesce(F.arrays_zip("start", "end"), F.array())
+    kept = bind(F.col("text"), lambda text: _outside(text, F.col("spans")))
+    marked = texts.join(merged, "key", "left").withColumn("spans", spans)
+    return marked.select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))

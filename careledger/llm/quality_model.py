@@ -58,7 +58,10 @@ class QualityModel:
     levels: np.ndarray
 
     def score(self, statistics: Column | str) -> Column:
-        """The probability that a text is good. A text without words scores 0."""
+        """The probability that a text is good. A text without words scores 0.
+
+        A text unlike every labelled one gets about the base rate, so junk is caught only in kinds that labels show.
+        """
 
         def evaluate(rows: pa.Array) -> pa.Array:
             matrix = as_matrix(rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.derived import approved_ratio
@@ -21,19 +21,23 @@ _WORKLIST_COLUMNS = (
 )
 
 
-def _department_totals(spine: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """The named totals, the median stay and the distinct patients per department.
+def _sum_if(condition: Column, name: str) -> Column:
+    return F.sum(F.when(condition, F.col(name))).alias(name)
 
-    Patients are counted apart, so that their shuffle of one row each does not carry all the totals.
-    """
-    stay = F.col("length_of_stay_hours").alias("value")
-    by_stay = spine.groupBy("department", stay).agg(F.count("*").alias("n"), *totals(*names))
-    sums = (
-        rank_durations(by_stay, ["department"])
-        .groupBy("department")
-        .agg(MEDIAN.rounded(2).alias("median_los_hours"), *[F.sum(name).alias(name) for name in names])
+
+def _department_totals(spine: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """The named totals, the median stay and the distinct patients per department, from one pass over the spine."""
+    by_stay = F.col("by_patient") == 0
+    groups = (
+        spine.withColumn("value", F.col("length_of_stay_hours"))
+        .groupingSets([["department", "value"], ["department", "patient_id"]], "department", "value", "patient_id")
+        .agg(F.grouping("value").alias("by_patient"), F.count("*").alias("n"), *totals(*names))
+        .groupBy("department", "value")
+        .agg(F.count("patient_id").alias("unique_patients"), *[_sum_if(by_stay, name) for name in ("n", *names)])
     )
-    return sums.join(spine.groupBy("department").agg(unique_patients()), "department")
+    sums = [F.sum(name).alias(name) for name in ("unique_patients", *names)]
+    ranked = rank_durations(groups, ["department"])
+    return ranked.groupBy("department").agg(MEDIAN.rounded(2).alias("median_los_hours"), *sums)
 
 
 def departments(spine: DataFrame) -> DataFrame:

@@ -35,23 +35,25 @@ def _sketch(documents: DataFrame, shingle_words: int, forest: Forest) -> DataFra
     return keyed_bytes(documents).mapInArrow(sketch, f"key {KEY_TYPE}, size long, digest binary, signature binary")
 
 
-def _full_sets(documents: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """The `shingles`, `size` and `parities` of each `node`."""
+def _full_sets(documents: DataFrame, needed: DataFrame, shingle_words: int) -> DataFrame:
+    """The `shingles`, `size` and `parities` of each needed `node`, and whether it is `unsettled`."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(word_hashes(text), shingle_words) for text in each(batch["text"])]
-            columns = [batch["key"], list_array(sets, np.int64), list_array(list(map(parities, sets)), np.int64)]
-            yield pa.record_batch(columns, ["node", "shingles", "parities"])
+            columns = {"shingles": list_array(sets, np.int64), "parities": list_array([*map(parities, sets)], np.int64)}
+            yield pa.record_batch({"node": batch["node"], "unsettled": batch["unsettled"], **columns})
 
-    texts = keyed_bytes(documents).join(nodes, F.col("key") == F.col("node"), "left_semi")
-    sets = texts.mapInArrow(expand, f"node {KEY_TYPE}, shingles array<long>, parities array<long>")
+    texts = keyed_bytes(documents).join(needed.hint("shuffle_hash"), F.col("key") == F.col("node")).drop("key")
+    sets = texts.mapInArrow(expand, f"node {KEY_TYPE}, unsettled boolean, shingles array<long>, parities array<long>")
     return sets.dropDuplicates(["node"]).withColumn("size", F.size("shingles").cast("long"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that are links. They grow with the corpus, so they are hashed by partition and never broadcast."""
     mine = sets.select("node", "size", "shingles")
-    joined = pairs.join(mine, "node").join(mine.toDF("other", "other_size", "other_shingles"), "other")
+    theirs = mine.toDF("other", "other_size", "other_shingles")
+    joined = mine.join(pairs.hint("shuffle_hash"), "node").join(theirs.hint("merge"), "other")
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
     return joined.where(crowds.reaches(overlap, F.col("size") + F.col("other_size"), threshold)).select("node", "other")
 
@@ -60,15 +62,17 @@ def _components(
     documents: DataFrame, distinct: DataFrame, threshold: Fraction, shingle_words: int, forest: Forest
 ) -> DataFrame:
     candidates, unsettled = search_forest(distinct, forest)
-    candidates, unsettled = store(undirected(candidates), "candidates"), store(unsettled, "unsettled")
-    needed = candidates.select(F.explode(F.array("node", "other")).alias("node")).unionByName(unsettled)
-    sets = store(_full_sets(documents, store(needed.distinct(), "needed-sets"), shingle_words), "shingle-sets")
-    entries = store(crowds.rarest_shingles(sets.join(unsettled, "node", "left_semi"), threshold), "rarest-shingles")
+    candidates = store(undirected(candidates), "candidates")
+    paired = candidates.select(F.explode(F.array("node", "other")).alias("node"), F.lit(False).alias("unsettled"))
+    needed = paired.union(unsettled.select("node", F.lit(True))).groupBy("node").agg(F.max("unsettled").alias("unsettled"))
+    sets = store(_full_sets(documents, store(needed, "needed-sets"), shingle_words), "shingle-sets")
+    entries = store(crowds.rarest_shingles(sets.where("unsettled"), threshold), "rarest-shingles")
 
     likely = store(undirected(candidates.unionByName(crowds.pairs_with_centres(entries, threshold))), "candidates")
     components = connected_components(_confirmed(likely, sets, threshold))
-    remaining = store(undirected(crowds.pairs_across_components(entries, components, threshold)), "candidates")
-    bridges = store(_confirmed(remaining, sets, threshold), "bridges")
+    remaining = undirected(crowds.pairs_across_components(entries, components, threshold))
+    remaining = store(remaining.join(likely, ["node", "other"], "left_anti"), "candidates")
+    bridges = store(_confirmed(remaining, sets.where("unsettled"), threshold), "bridges")
     return components if bridges.isEmpty() else connected_components(bridges.union(components))
 
 

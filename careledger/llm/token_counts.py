@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from careledger.llm.arrays import each
 from careledger.llm.corpus import for_python, text_bytes
-from careledger.llm.vocabularies import MergeTable
+from careledger.llm.vocabularies import MergeTable, word_splitter
 
 _REMEMBERED_WORDS = 2**18
 
@@ -48,7 +48,7 @@ def merged_boundaries(word: bytes, rank_of: Callable[[tuple[bytes, bytes]], int
 
 
 def _counter(table: MergeTable) -> Callable[[bytes], int]:
-    split, rank_of = regex.compile(table.pattern).findall, table.ranks.get
+    split, rank_of = word_splitter(table.pattern), table.ranks.get
     longest_first = sorted(table.special_strings, key=len, reverse=True)
     special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
 

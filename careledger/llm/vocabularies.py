@@ -5,9 +5,13 @@ from __future__ import annotations
 import base64
 import json
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
+import regex
+
 # How byte-level BPE tokenizers cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -20,6 +24,11 @@ class MergeTable(NamedTuple):
     pattern: str = SPLIT_PATTERN
 
 
+def word_splitter(pattern: str) -> Callable[[str], list[str]]:
+    # By default the matcher gives up the interpreter lock around every word, which costs a third of its time.
+    return partial(regex.compile(pattern).findall, concurrent=False)
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
     """A file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from careledger.domain import CLAIM_OUTCOME, DEFAULT_THRESHOLD, MODELS, KnownValues
 from careledger.models.classifier import Classifier
 from careledger.models.explanations import ranked_inputs
-from careledger.models.store import ModelStore
+from careledger.models.store import Deployment, ModelStore
 from careledger.operators.log_windows import LAST_WEEK, LogWindow
+from careledger.operators.outcomes import OUTCOME_COLUMNS
 from careledger.operators.spine import build_spine, claim_results
 from careledger.operators.splits import USUAL_MONTHS, SplitFrame, SplitMonths
 from careledger.plans import analytics_layer, drift, feature_store, governance, loads, retraining, serving_config
+from careledger.plans.baselines import Baseline
 from careledger.plans.evaluation import run_evaluation
 from careledger.plans.explanation import publish_attributions
 from careledger.plans.exploration import run_exploration
-from careledger.plans.scoring import score_requests, sort_requests
+from careledger.plans.scoring import Logging, score_requests, sort_requests
 from careledger.plans.training import train_and_save
+from careledger.plans.version_diff import Side, compare_versions
+from careledger.plans.version_drift import monitor_active_version, monitor_saved_models
 from careledger.queries.listing import all_queries
-from careledger.runtime import build_session
+from careledger.runtime import build_session, scratch_folder
 from careledger.sources.batch_table import BatchTable
 from careledger.sources.csv_files import ExtractFormat, read_extract
 from careledger.sources.releases import Releases
@@ -36,8 +40,7 @@ from careledger.streaming.scoring import score_arrivals
 
 EXIT_ALERT = 3
 EXIT_NOT_LOGGED = 4
-
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+EXIT_NO_EVIDENCE = 5
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +51,7 @@ _OPTIONS = {
     "extract": {"required": True, "help": "folder with patients.csv, visits.csv and billing.csv"},
     "unnumbered": {"action": "store_true", "help": "the CSV files have no line_no column"},
     "crlf": {"action": "store_true", "help": "lines of the CSV files end with a carriage return and a line feed"},
+    "single-line": {"action": "store_true", "help": "no cell holds a line break, so many tasks can share one file"},
     "features": {"required": True, "help": "output folder of `features`"},
     "models": {"required": True, "help": "folder of the model store"},
     "model": {"nargs": "+", "choices": list(MODELS), "default": list(MODELS), "help": "A: visit risk, B: claims"},
@@ -57,6 +61,10 @@ _OPTIONS = {
     "window": {"type": LogWindow.parse, "default": LAST_WEEK, "help": "last-week, last-day, caller:HOST or START..END"},
     "threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "rejection probability from which to review"},
     "fail-on-alert": {"action": "store_true", "help": f"exit with {EXIT_ALERT} if a reading alerts"},
+    "logging": {"type": Logging, "choices": list(Logging), "default": Logging.FULL, "help": "how much to record"},
+    "stored-history": {"action": "store_true", "help": "look omitted history up in the records, by visit_id"},
+    "versions": {"nargs": 2, "required": True, "metavar": ("OLD", "NEW"), "help": "two saved versions, e.g. 1.0.0"},
+    "new-records": {"required": True, "help": "output folder of the `retrain` or `snapshot` behind the new version"},
     "reason": {"required": True, "help": "why, for the change log"},
     "source": {"required": True, "help": "folder of incoming Parquet files, or the log written by `score`"},
     "interval": {"help": "keep running and look for files this often, e.g. '1 minute'; by default, drain and stop"},
@@ -87,7 +95,7 @@ def _known(spark: SparkSession, args: Namespace) -> KnownValues:
 
 
 def _layout(args: Namespace) -> ExtractFormat:
-    return ExtractFormat("\r\n" if args.crlf else "\n", not args.unnumbered)
+    return ExtractFormat("\r\n" if args.crlf else "\n", not args.unnumbered, not args.single_line)
 
 
 def _split_frame(spark: SparkSession, args: Namespace) -> SplitFrame:
@@ -100,8 +108,10 @@ def _frame_with_results(spark: SparkSession, args: Namespace) -> SplitFrame:
     return _split_frame(spark, args).joined(claim_results(_records(spark, args).billing))
 
 
-def _baseline(spark: SparkSession, args: Namespace) -> drift.Baseline:
-    return drift.Baseline.from_features(_records(spark, args), feature_store.read_feature_frame(spark, args.features))
+def _baseline(spark: SparkSession, args: Namespace) -> Baseline:
+    """The stored frame's test split. Its profile is kept beside the frame, so it is computed once per release."""
+    frame, folder = feature_store.read_feature_frame(spark, args.features), Releases(spark, args.features).current()
+    return Baseline.from_features(frame, _records(spark, args).billing, f"{folder}/test_profile")
 
 
 def _show(rows: DataFrame) -> None:
@@ -184,7 +194,8 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> int:
     """Validate, score and log the waiting requests."""
     requests, deployment = read_table(spark, args.data, "scoring_requests"), ModelStore(spark, args.models).deployment()
-    run = score_requests(requests, deployment, args.output)
+    history = _records(spark, args) if args.stored_history else None
+    run = score_requests(requests, deployment, args.output, history, args.logging)
     _deliver(run.answers, args)
     return EXIT_NOT_LOGGED if run.log_error else 0
 
@@ -201,6 +212,39 @@ def _drift(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def _served(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, Deployment]:
+    outcomes = _spine(spark, args).select(*OUTCOME_COLUMNS)
+    return args.window.rows(_log(spark, args)), outcomes, ModelStore(spark, args.models).deployment()
+
+
+def _version_drift(spark: SparkSession, args: Namespace) -> None:
+    """Monitor claim requests against the stored baseline of the version in service."""
+    _show(monitor_active_version(*_served(spark, args), args.output))
+
+
+def _mix_drift(spark: SparkSession, args: Namespace) -> None:
+    """Monitor the served class mix and recall of both models against their own test results."""
+    _show(monitor_saved_models(*_served(spark, args), args.output))
+
+
+def _review_queue(spark: SparkSession, args: Namespace) -> None:
+    """Replace the ranked queue of flagged, undecided claims."""
+    overrides, billing = read_table(spark, args.data, "prediction_override"), _records(spark, args).billing
+    _show(governance.publish_review_queue(_log(spark, args), overrides, billing, args.output).orderBy("queue_rank"))
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Export a comparison of two saved versions, each measured on the records that it was trained from."""
+    store, newer = ModelStore(spark, args.models), read_records(spark, Releases(spark, args.new_records).current())
+
+    def side(version: str, records: Records) -> Side:
+        months = store.load(args.model[0], version).split_months
+        _, data = retraining.frame_with_results(records, months, scratch_folder(spark, "features"))
+        return Side(dict.fromkeys(args.model, version), data)
+
+    _show(compare_versions(store, *map(side, args.versions, (_records(spark, args), newer)), args.output))
+
+
 def _gate(spark: SparkSession, args: Namespace) -> int:
     """Check served payloads against the domain rules, and store the ids of the offending requests."""
     report = drift.run_gate(_log(spark, args), _known(spark, args), args.output, args.window)
@@ -208,10 +252,17 @@ def _gate(spark: SparkSession, args: Namespace) -> int:
     return EXIT_ALERT if args.fail_on_alert and not report.where("NOT passed").isEmpty() else 0
 
 
-def _retrain(spark: SparkSession, args: Namespace) -> None:
+def _retrain(spark: SparkSession, args: Namespace) -> int:
     """Retrain the claim model with a CSV extract merged in, and promote it if it wins a shadow run."""
+    stored, log = _records(spark, args), _log(spark, args)
+    try:
+        retraining.require_evidence(log, stored)
+    except retraining.NoEvidenceError as refusal:
+        logger.error("%s", refusal)
+        return EXIT_NO_EVIDENCE
     store, extract = ModelStore(spark, args.models), read_extract(spark, args.extract, _layout(args))
-    _show(retraining.retrain(store, _records(spark, args), extract, _log(spark, args), args.output))
+    _show(retraining.retrain(store, stored, extract, log, args.output))
+    return 0
 
 
 def _rollback(spark: SparkSession, args: Namespace) -> None:
@@ -232,48 +283,46 @@ def _prune(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-def _log_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return file_stream(spark, args.source, "prediction_log")
+def _stream(spark: SparkSession, args: Namespace, table: str = "prediction_log") -> DataFrame:
+    return file_stream(spark, args.source, table, output_dir=f"{args.output}/_{args.command}")
 
 
 def _stream_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly prediction counts current."""
-    log_monitors.count_hourly_predictions(_log_stream(spark, args), args.output, Schedule(args.interval))
+    log_monitors.count_hourly_predictions(_stream(spark, args), args.output, Schedule(args.interval))
 
 
 def _stream_latency(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly latency percentiles and alarms current."""
-    log_monitors.watch_latency(_log_stream(spark, args), args.output, Schedule(args.interval))
+    log_monitors.watch_latency(_stream(spark, args), args.output, Schedule(args.interval))
 
 
 def _stream_dedup(spark: SparkSession, args: Namespace) -> None:
     """Keep a copy of the log without retried writes current."""
-    log_monitors.drop_retried_writes(_log_stream(spark, args), args.output, Schedule(args.interval))
+    log_monitors.drop_retried_writes(_stream(spark, args), args.output, Schedule(args.interval))
 
 
 def _stream_gate(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly share of invalid payloads current."""
-    # This state grows with the number of offenders, so it must be able to leave the executors' memory.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
-    log_monitors.watch_fail_rate(_log_stream(spark, args), _known(spark, args), args.output, Schedule(args.interval))
+    log_monitors.watch_fail_rate(_stream(spark, args), _known(spark, args), args.output, Schedule(args.interval))
 
 
 def _stream_history(spark: SparkSession, args: Namespace) -> None:
     """Keep every patient's history current as visits arrive."""
-    records, visits = _records(spark, args), file_stream(spark, args.source, "visits")
+    records, visits = _records(spark, args), _stream(spark, args, "visits")
     track_patient_history(visits, records.patients, records.billing, args.output, Schedule(args.interval))
 
 
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Validate, score and log requests as they arrive."""
-    requests = file_stream(spark, args.source, "scoring_requests")
-    score_arrivals(requests, ModelStore(spark, args.models).deployment(), args.output, Schedule(args.interval))
+    requests, deployment = _stream(spark, args, "scoring_requests"), ModelStore(spark, args.models).deployment()
+    score_arrivals(requests, deployment, args.output, Schedule(args.interval), args.logging)
 
 
 def _stream_drift(spark: SparkSession, args: Namespace) -> None:
     """Run the drift monitor for every six hours of arriving log rows."""
     monitor = DriftSchedule(_baseline(spark, args), _log(spark, args), _known(spark, args), args.output, args.threshold)
-    monitor.run(_log_stream(spark, args), Schedule(args.interval))
+    monitor.run(_stream(spark, args), Schedule(args.interval))
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -294,9 +343,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "load": (_load, "extract unnumbered crlf output"),
-    "analytics": (_analytics, "extract unnumbered crlf output"),
-    "snapshot": (_snapshot, "data records extract unnumbered crlf output"),
+    "load": (_load, "extract unnumbered crlf single-line output"),
+    "analytics": (_analytics, "extract unnumbered crlf single-line output"),
+    "snapshot": (_snapshot, "data records extract unnumbered crlf single-line output"),
     "explore": (_explore, "data records output"),
     "features": (_features, "data records output"),
     "train": (_train, "features models model train-months val-months select-on"),
@@ -306,10 +355,14 @@ _COMMANDS = {
     "publish": (_publish, "data records features models"),
     "set-threshold": (_set_threshold, "models threshold"),
     "validate": (_validate, "data output"),
-    "score": (_score, "data models output save"),
+    "score": (_score, "data records stored-history logging models output save"),
+    "review-queue": (_review_queue, "data records log output"),
     "drift": (_drift, "data records features log model window threshold fail-on-alert output"),
+    "version-drift": (_version_drift, "data records log models window output"),
+    "mix-drift": (_mix_drift, "data records log models window output"),
     "gate": (_gate, "data log window fail-on-alert output"),
-    "retrain": (_retrain, "data records log extract unnumbered crlf models output"),
+    "retrain": (_retrain, "data records log extract unnumbered crlf single-line models output"),
+    "compare": (_compare, "data records new-records models model versions output"),
     "rollback": (_rollback, "models reason"),
     "override": (_override, "source table"),
     "prune": (_prune, "table"),
@@ -318,7 +371,7 @@ _COMMANDS = {
     "stream-dedup": (_stream_dedup, "source interval output"),
     "stream-gate": (_stream_gate, "source data interval output"),
     "stream-history": (_stream_history, "source data records interval output"),
-    "stream-score": (_stream_score, "source models interval output"),
+    "stream-score": (_stream_score, "source models logging interval output"),
     "stream-drift": (_stream_drift, "source data records features log threshold interval output"),
     "query": (_query, "name data save"),
     "sql": (_sql, "statement data records save"),

@@ -11,7 +11,6 @@ from careledger.domain import STAY_FLOOR
 from careledger.functions.derived import age_band, at_floor, billed_fields, calendar_fields
 from careledger.functions.utc import date_constant
 from careledger.operators.history import with_doctor_load, with_insurer_history, with_patient_history
-from careledger.runtime import stage
 
 FRAME_COLUMNS = (
     "visit_id", "patient_id", "visit_date",
@@ -32,18 +31,18 @@ _SOURCE_COLUMNS = (
 )
 
 
-def stage_sources(spine: DataFrame) -> DataFrame:
-    """Store the spine columns that features come from, so that its joins run only once."""
-    return stage(spine.select(*_SOURCE_COLUMNS), "feature-sources")
+def feature_sources(spine: DataFrame, *more: str) -> DataFrame:
+    """The spine columns that features come from, and `more`."""
+    return spine.select(*_SOURCE_COLUMNS, *more)
 
 
 def feature_frame(spine: DataFrame, since: date | None = None) -> DataFrame:
     """Features of the spine's visits, or of those from `since` on; history always sees the whole spine.
 
-    The spine is read four times, so pass a stored one (see `stage_sources`). Derived columns are added after
+    The spine is read four times, so pass a stored copy of its `feature_sources`. Derived columns are added after
     the joins to keep the shuffled rows narrow.
     """
-    visits = spine.select(*_SOURCE_COLUMNS)
+    visits = feature_sources(spine)
     if since is not None:
         visits = visits.where(F.col("visit_date") >= date_constant(since))
     for add_history in (with_insurer_history, with_doctor_load, with_patient_history):

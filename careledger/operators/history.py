@@ -35,6 +35,8 @@ PATIENT_HISTORY = (
 )
 INSURER_HISTORY = ("provider_prior_claim_count", "provider_prior_rejection_rate")
 
+_HISTORY_COUNTS = (*PATIENT_HISTORY[:3], "doctor_load_30d", "provider_prior_claim_count")
+
 
 def _sum_before(total: str, key: str, days: int | None = None) -> Column:
     """A daily total summed over the key's earlier days: all of them, or the last `days`."""
@@ -98,6 +100,49 @@ def with_insurer_history(visits: DataFrame, spine: DataFrame, since: date | None
     return joined.select(*visits.columns, *INSURER_HISTORY)
 
 
+def _as_of(asked: DataFrame, spine: DataFrame, key: str, measures: dict[str, Column]) -> DataFrame:
+    """`measures` for each `key` and `as_of_date` of `asked`. Those dates join the key's days as days without visits."""
+    wanted = asked.select(key, F.col("as_of_date").alias("visit_date"), F.lit(True).alias("is_asked"))
+    days = (
+        spine.groupBy(key, "visit_date")
+        .agg(*totals(*PATIENT_DAY_TOTALS))
+        .unionByName(wanted, allowMissingColumns=True)
+        .groupBy(key, F.col("visit_date").alias("as_of_date"))
+        .agg(F.max("is_asked").alias("is_asked"), *[F.sum(name).alias(name) for name in PATIENT_DAY_TOTALS])
+        .withColumn("day_no", F.unix_date("as_of_date"))
+    )
+    return days.withColumns(measures).where("is_asked").select(key, "as_of_date", F.struct(*measures).alias(f"by_{key}"))
+
+
+def with_history_as_of(asked: DataFrame, spine: DataFrame) -> DataFrame:
+    """Add the struct `history`: what the spine knew before any `as_of_date` about a patient, a doctor and an insurer.
+
+    Unknown and null keys have no history: counts of 0, and null days and rates. Pass stored tables, since both are
+    read several times.
+    """
+    visits, high_risk, rejections = (_sum_before(name, "patient_id") for name in PATIENT_DAY_TOTALS)
+    earlier = Window.partitionBy("patient_id").orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
+    last_visit = F.max(F.when(F.col("visits") > 0, F.col("day_no"))).over(earlier)
+    claims, rejected = (_sum_before(name, "insurance_provider") for name in ("visits", "rejected_claims"))
+    measures = {
+        "insurance_provider": dict(zip(INSURER_HISTORY, (claims, F.try_divide(rejected, claims)))),
+        "doctor_id": {"doctor_load_30d": _sum_before("visits", "doctor_id", DOCTOR_LOAD_DAYS)},
+        "patient_id": {
+            "prior_visit_count": visits,
+            "prior_high_risk_count": high_risk,
+            "prior_rejection_count": rejections,
+            "prior_rejection_rate": F.try_divide(rejections, visits),
+            "days_since_last_visit": F.col("day_no") - last_visit,
+        },
+    }
+    joined, fields = asked, {}
+    for key, of_key in measures.items():
+        joined = joined.join(_as_of(asked, spine, key, of_key), [key, "as_of_date"], "left")
+        fields |= {name: F.col(f"by_{key}")[name] for name in of_key}
+    fields |= {name: F.coalesce(fields[name], F.lit(0)) for name in _HISTORY_COUNTS}
+    return joined.select(*asked.columns, F.struct(*named(fields)).alias("history"))
+
+
 def history_periods(days: DataFrame) -> DataFrame:
     """Add to `patient_days` the history that holds from the next day until the patient's next change."""
     so_far = Window.partitionBy("patient_id").orderBy("visit_date")

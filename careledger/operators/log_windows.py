@@ -20,6 +20,14 @@ def newest(rows: DataFrame, column: str = "ts") -> Column:
     return F.timestamp_micros(F.lit(instant).cast("bigint"))
 
 
+def first_writes(log: DataFrame) -> DataFrame:
+    """Per request: the row with the least time and id, and its number of `copies`, which adds up if applied again."""
+    others = [name for name in log.columns if name not in ("request_id", "copies")]
+    earliest = F.min_by(F.struct(*others), F.struct("ts", "id")).alias("earliest")
+    copies = F.sum("copies") if "copies" in log.columns else F.count("*")
+    return log.groupBy("request_id").agg(earliest, copies.alias("copies")).select("request_id", "earliest.*", "copies")
+
+
 @dataclass(frozen=True)
 class LogWindow:
     """The trailing `span` of the log, the rows of one `caller`, or the time from `start` to before `end`."""

@@ -17,6 +17,8 @@ from careledger.operators.spine import build_spine
 from careledger.sources.tables import Records
 
 VISIT_FACTS = ("visit_date", *PROTECTED_GROUPS, "billed_amount", "leakage_amount")
+# The spine columns that a monitor needs to judge a prediction.
+OUTCOME_COLUMNS = ("visit_id", "visit_date", *(spec.target for spec in MODELS.values()), "leakage_amount")
 
 
 def model_classes() -> Column:
@@ -70,6 +72,11 @@ def with_outcomes(log: DataFrame, records: Records) -> DataFrame:
     return with_visit_facts(decode_probabilities(log), records)
 
 
+def with_known_outcomes(log: DataFrame, outcomes: DataFrame, how: str = "inner") -> DataFrame:
+    """Like `with_outcomes`, from a ready table of OUTCOME_COLUMNS. A `left` join keeps the rows that have none."""
+    return decode_probabilities(log).join(outcomes, "visit_id", how).withColumn("actual_class", _actual_class())
+
+
 def class_scores(outcomes: DataFrame, *keys: str) -> DataFrame:
     """One row per prediction and class, with the class's `score` and whether it `is_positive`."""
     scores = outcomes.select("*", F.posexplode("probabilities").alias("position", "score"))

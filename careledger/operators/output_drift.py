@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,8 @@ from careledger.operators.log_windows import newest
 from careledger.operators.ordered import whole_report
 from careledger.operators.outcomes import is_costly, model_classes
 
-# The claim model's signed-off performance, and the recall below which it must be retrained.
-BASELINE_RECALL = 0.62
-BASELINE_NET_PER_MONTH = 250_000.0
-MIN_RECALL = 0.52
+# How far recall may fall below its baseline before the claim model must be retrained.
+MAX_RECALL_LOSS = 0.10
 
 # Calibration is watched around the review threshold, in bins with these edges.
 CALIBRATION_EDGES = (0.10, 0.15, 0.20, 0.25, 0.30, 0.35)
@@ -28,6 +27,21 @@ MAX_CALIBRATION_ERROR = 0.10
 QUARTER_DAYS = 90
 
 
+class Benchmark(NamedTuple):
+    """The performance that the claim model is held against."""
+
+    recall: float
+    net_per_month: float
+
+
+SIGNED_OFF = Benchmark(recall=0.62, net_per_month=250_000.0)
+
+
+def recall_lost(baseline: Column | float, recall: Column) -> Column:
+    """False if either recall is unknown. Rounding keeps a loss of exactly MAX_RECALL_LOSS within bounds."""
+    return F.coalesce(F.round(baseline - recall, 12) > MAX_RECALL_LOSS, F.lit(False))
+
+
 def label_counts(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Log rows, `n`, per key and predicted class."""
     return log.groupBy(*keys, "predicted_class").agg(F.count("*").alias("n"))
@@ -113,8 +127,8 @@ def class_movers(log: DataFrame, reference_visits: DataFrame) -> DataFrame:
     )
 
 
-def performance(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Compare `review_sums` with the baseline. The risk model flags nothing, so it has only its costly share."""
+def performance(sums: DataFrame, keys: Sequence[str], benchmark: Benchmark = SIGNED_OFF) -> DataFrame:
+    """Compare `review_sums` with a benchmark. The risk model flags nothing, so it has only its costly share."""
     is_claim_model = F.col("model") == CLAIM_OUTCOME.key
     recall = F.col("recall_rate")
 
@@ -127,8 +141,8 @@ def performance(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
         (F.col("costly_total") / F.col("claims")).alias("costly_share"),
         for_claims(recall, "recall_rate"),
         for_claims(F.col("precision_rate"), "precision_rate"),
-        for_claims(recall - BASELINE_RECALL, "recall_delta"),
-        (is_claim_model & (recall < MIN_RECALL)).alias("recall_breach"),
+        for_claims(recall - benchmark.recall, "recall_delta"),
+        (is_claim_model & recall_lost(benchmark.recall, recall)).alias("recall_breach"),
         for_claims(F.col("alerts_per_month"), "alerts_per_month"),
         for_claims(F.col("net_per_month"), "net_per_month"),
     )
@@ -162,6 +176,6 @@ def trailing_quarter(claims: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
         "rejected_rows",
         recall.alias("recall_rate"),
         error.alias("calibration_error"),
-        F.coalesce(recall < MIN_RECALL, F.lit(False)).alias("recall_trigger"),
+        recall_lost(SIGNED_OFF.recall, recall).alias("recall_trigger"),
         F.coalesce(F.round(error, 9) > MAX_CALIBRATION_ERROR, F.lit(False)).alias("calibration_trigger"),
     )

@@ -14,6 +14,7 @@ from careledger.functions.cells import NUMBER_FORM
 from careledger.functions.derived import age_band, at_floor, billed_fields, calendar_fields, first_visit_fields
 from careledger.functions.json_values import decode, decode_whole_object, finite, once, text_value
 from careledger.functions.lists import fails, lookup, named, names_where
+from careledger.operators.log_windows import first_writes
 
 
 @dataclass(frozen=True)
@@ -152,32 +153,51 @@ def typed_payload() -> Column:
     return F.to_json(F.struct(*named(fields)))
 
 
-def assemble_inputs(fields: DataFrame) -> DataFrame:
-    """Replace request fields with model inputs, and list the omitted history in `defaults_applied`.
+def omitted_history() -> Column:
+    """The names of the history fields that a request leaves out or sends as null."""
+    return names_where({name: F.isnull(name) for name in HISTORY_FIELDS})
+
+
+def with_default_history(fields: DataFrame) -> DataFrame:
+    """Take omitted history to mean none, and list it in `defaults_applied`. An omitted rate follows from its counts."""
+    filled = {name: F.coalesce(name, F.lit(field.default)) for name, field in HISTORY_FIELDS.items()}
+    visits = filled["prior_visit_count"]
+    filled["prior_rejection_rate"] = F.coalesce("prior_rejection_rate", F.when(visits > 0, filled["prior_rejection_count"] / visits))
+    return fields.withColumn("defaults_applied", omitted_history()).withColumns(filled)
+
+
+def model_inputs(fields: DataFrame) -> DataFrame:
+    """Replace request fields, with their history filled, by model inputs.
 
     `fields` has a `model` column; the inputs that only the claim model may see are null on other rows.
     """
     inputs = {name: F.col(name) for name in REQUEST_FIELDS}
     inputs |= {name: F.when(_is_claim_request(), F.col(name)) for name in CLAIM_FIELDS}
-    inputs |= {name: F.coalesce(name, F.lit(field.default)) for name, field in HISTORY_FIELDS.items()}
-    visits = inputs["prior_visit_count"]
-    implied_rate = F.when(visits > 0, inputs["prior_rejection_count"] / visits)
     inputs |= {
-        "prior_rejection_rate": F.coalesce("prior_rejection_rate", implied_rate),
         "age_band": age_band(inputs["age"]),
         "los_at_floor": at_floor(inputs["length_of_stay_hours"], STAY_FLOOR),
         **billed_fields(inputs["billed_amount"]),
-        **first_visit_fields(visits),
+        **first_visit_fields(inputs["prior_visit_count"]),
         **calendar_fields(inputs["visit_date"]),
     }
     return fields.select(
         *[name for name in fields.columns if name not in REQUEST_FIELDS],
-        names_where({name: F.isnull(name) for name in HISTORY_FIELDS}).alias("defaults_applied"),
         *[inputs[name].cast("double").alias(name) for name in CLAIM_OUTCOME.numeric],
         *[inputs[name].alias(name) for name in CLAIM_OUTCOME.categorical],
     )
 
 
+def assemble_inputs(fields: DataFrame) -> DataFrame:
+    """The `model_inputs` of request fields, with default history."""
+    return model_inputs(with_default_history(fields))
+
+
+def logged_requests(log: DataFrame) -> DataFrame:
+    """The requests behind a prediction log, each once and with its `visit_id`, as they would wait to be scored."""
+    received = {"ts": "received_at", "request_payload": "request_body"}
+    return first_writes(log).select("request_id", "model", "client_host", "visit_id", *received).withColumnsRenamed(received)
+
+
 def payload_inputs(log: DataFrame, carried: Sequence[str]) -> DataFrame:
     """The model inputs behind logged predictions. `carried` must include `model`."""
     return assemble_inputs(payload_fields(log, carried)).drop("defaults_applied")

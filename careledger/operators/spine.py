@@ -69,6 +69,16 @@ def revenue_split(approved: Column) -> dict[str, Column]:
     return {name: amount.otherwise(0).cast("decimal(12,2)") for name, amount in amounts.items()}
 
 
+def outcome_flags() -> dict[str, Column]:
+    status = F.col("claim_status")
+    return {
+        "is_high_risk": F.col("risk_score") == "High",
+        "is_paid": status == "Paid",
+        "is_pending": status == "Pending",
+        "is_rejected": status == "Rejected",
+    }
+
+
 def claim_results(billing: DataFrame) -> DataFrame:
     """What came of each visit's claim. No model may see this, so the feature frame does not hold it."""
     leakage = revenue_split(F.col("approved_amount"))["leakage_amount"]
@@ -82,15 +92,11 @@ def build_spine(patients: DataFrame, visits: DataFrame, billing: DataFrame) -> D
     walk-in record can own a large share of the visits, and adaptive execution splits such a key only when the
     next step reshuffles anyway. The join on the unique visit id then leaves the rows evenly spread.
     """
-    status = F.col("claim_status")
     derived = {
         "visit_month": F.trunc("visit_date", "month"),
         "billing_month": F.trunc("billing_date", "month"),
         "age_band": age_band(F.col("age")),
-        "is_high_risk": F.col("risk_score") == "High",
-        "is_paid": status == "Paid",
-        "is_pending": status == "Pending",
-        "is_rejected": status == "Rejected",
+        **outcome_flags(),
         "billing_lag_days": F.datediff("billing_date", "visit_date"),
         **revenue_split(F.col("approved_amount")),
     }

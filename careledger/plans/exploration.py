@@ -16,7 +16,7 @@ from careledger.operators.signal import mutual_information
 from careledger.operators.splits import class_balance
 from careledger.plans.exports import export_reports
 from careledger.plans.feature_store import write_feature_frame
-from careledger.runtime import in_parallel, stage
+from careledger.runtime import in_parallel, staged
 from careledger.sources import files
 from careledger.sources.releases import Releases
 
@@ -46,20 +46,19 @@ def run_exploration(spine: DataFrame, known: KnownValues, output_dir: str) -> Da
     """Publish all tables as the next release of `output_dir`, and return the row count of each as read back."""
     require_no_leakage(*MODELS.values())
     spark, rules = spine.sparkSession, standard_rules(known)
-    # One stored copy makes every table describe the same visits, and runs the joins once.
-    visits = stage(spine, "spine")
-    reports = {name: partial(report, visits) for name, report in SPINE_REPORTS.items()}
-    reports["quality_rule_report"] = partial(rule_report, visits, rules, "spine")
 
-    def export_frame(folder: str) -> dict[str, DataFrame]:
+    def export_frame(visits: DataFrame, folder: str) -> dict[str, DataFrame]:
         frame = write_feature_frame(visits, folder)
         of_frame = {name: partial(report, frame) for name, report in FRAME_REPORTS.items()}
         return {"feature_frame": frame} | export_reports(spark, of_frame, folder)
 
-    with Releases(spark, output_dir).publish() as folder:
+    # One stored copy makes every table describe the same visits, and runs the joins once.
+    with staged(spine, "spine") as visits, Releases(spark, output_dir).publish() as folder:
+        reports = {name: partial(report, visits) for name, report in SPINE_REPORTS.items()}
+        reports["quality_rule_report"] = partial(rule_report, visits, rules, "spine")
         files.write_json(spark, f"{folder}/handling_policy.json", handling_policy(rules))
         of_frame, of_spine = in_parallel(
-            spark, partial(export_frame, folder), partial(export_reports, spark, reports, folder)
+            spark, partial(export_frame, visits, folder), partial(export_reports, spark, reports, folder)
         )
     exports = of_spine | of_frame
     names = reduce(DataFrame.union, (rows.select(F.lit(name).alias("name")) for name, rows in exports.items()))

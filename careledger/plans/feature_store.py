@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.catalogue import catalogue_document, require_no_leakage
 from careledger.domain import MODELS
-from careledger.operators.features import feature_frame, stage_sources
+from careledger.operators.features import feature_frame, feature_sources
+from careledger.runtime import staged
 from careledger.sources import files
 from careledger.sources.releases import Releases
 from careledger.sources.tables import table_path, write_table
@@ -23,8 +24,9 @@ def write_feature_frame(stored_spine: DataFrame, folder: str) -> DataFrame:
 
 def publish_feature_frame(spine: DataFrame, features_dir: str) -> DataFrame:
     """Build the frame as the next release of `features_dir`, and return it as read back."""
-    with Releases(spine.sparkSession, features_dir).publish() as folder:
-        return write_feature_frame(stage_sources(spine), folder)
+    releases = Releases(spine.sparkSession, features_dir)
+    with staged(feature_sources(spine), "feature-sources") as sources, releases.publish() as folder:
+        return write_feature_frame(sources, folder)
 
 
 def read_feature_frame(spark: SparkSession, features_dir: str) -> DataFrame:

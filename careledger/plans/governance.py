@@ -1,4 +1,4 @@
-"""Record keeping: the append-only store of manual overrides, and the retention of the prediction log."""
+"""Record keeping: manual overrides, the queue of claims to review, and the retention of the prediction log."""
 
 from __future__ import annotations
 
@@ -12,9 +12,12 @@ from careledger.functions import utc
 from careledger.functions.exact import sum_where
 from careledger.functions.lists import any_of
 from careledger.operators.log_windows import newest
+from careledger.operators.review_queue import review_queue
 from careledger.runtime import checkpoint
 from careledger.sources.batch_table import BatchTable, ImmutableTableError, digest, row_checksum
+from careledger.sources.releases import Releases
 from careledger.sources.schemas import PREDICTION_OVERRIDE
+from careledger.sources.tables import write_table
 
 RETENTION_MONTHS = 24
 
@@ -54,6 +57,12 @@ class OverrideStore:
             raise ImmutableTableError("the stored overrides no longer match what was appended")
 
 
+def publish_review_queue(log: DataFrame, overrides: DataFrame, billing: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the queue in `output_dir` with a new release, and return it as read back."""
+    with Releases(log.sparkSession, output_dir).publish() as folder:
+        return write_table(review_queue(log, overrides, billing), folder, "review_queue")
+
+
 def prune_log(log: BatchTable, months: int = RETENTION_MONTHS) -> list[str]:
     """Remove the rows that are more than `months` older than the log's newest row.
 

@@ -6,6 +6,7 @@ import logging
 import time
 import uuid
 from dataclasses import dataclass
+from enum import StrEnum
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -20,17 +21,19 @@ from careledger.functions.lists import lookup, named
 from careledger.models.classifier import probability_columns
 from careledger.models.store import Deployment
 from careledger.operators.ordered import with_position
+from careledger.operators.request_history import with_stored_history
 from careledger.operators.requests import (
-    assemble_inputs,
+    model_inputs,
     refused_requests,
     typed_payload,
     valid_requests,
     validate_requests,
+    with_default_history,
 )
 from careledger.runtime import checkpoint, in_parallel
 from careledger.sources.batch_table import BatchTable
 from careledger.sources.releases import Releases
-from careledger.sources.tables import write_table
+from careledger.sources.tables import Records, write_table
 
 # The route names under which each model's predictions are logged.
 ENDPOINTS = {"A": "/predict/visit-risk", "B": "/predict/claim-outcome"}
@@ -38,6 +41,14 @@ ENDPOINTS = {"A": "/predict/visit-risk", "B": "/predict/claim-outcome"}
 logger = logging.getLogger(__name__)
 
 
+class Logging(StrEnum):
+    """How much of each request is recorded. Payloads hold patient data, which some sites may not keep."""
+
+    FULL = "full"
+    NO_PAYLOADS = "no-payloads"
+    OFF = "off"
+
+
 def sort_requests(requests: DataFrame, known: KnownValues, output_dir: str) -> DataFrame:
     """Validate without scoring: publish valid and refused requests apart, and return the refused ones."""
     spark, validated = requests.sparkSession, checkpoint(validate_requests(requests, known))
@@ -75,11 +86,15 @@ class Answers:
         return scored.unionByName(refused, allowMissingColumns=True)
 
 
-def answer_requests(requests: DataFrame, deployment: Deployment) -> Answers:
-    """Score the valid requests. A claim is sent to review if its rejection probability reaches the threshold."""
+def answer_requests(requests: DataFrame, deployment: Deployment, history: Records | None = None) -> Answers:
+    """Score the valid requests. A claim is sent to review if its rejection probability reaches the threshold.
+
+    Omitted history is looked up in the records `history`, or without them taken to be none.
+    """
     started = time.perf_counter()
     validated = checkpoint(validate_requests(requests, deployment.known_values))
-    inputs = assemble_inputs(valid_requests(validated).withColumn("request_payload", typed_payload()))
+    fields = valid_requests(validated).withColumn("request_payload", typed_payload())
+    inputs = model_inputs(checkpoint(with_stored_history(fields, history)) if history else with_default_history(fields))
     predictions = reduce(
         DataFrame.unionByName,
         (saved.classifier.predict(inputs.where(F.col("model") == key)) for key, saved in deployment.models.items()),
@@ -87,7 +102,7 @@ def answer_requests(requests: DataFrame, deployment: Deployment) -> Answers:
     threshold = F.when(F.col("model") == CLAIM_OUTCOME.key, deployment.threshold)
     action = F.when(F.col("p_costly") >= threshold, "review").when(threshold.isNotNull(), "submit")
     scored = predictions.select(
-        *("request_id", "received_at", "model", "client_host", "request_payload"),
+        *("request_id", "received_at", "model", "client_host", "visit_id", "request_payload"),
         *("defaults_applied", "predicted_class", "probabilities", "p_costly"),
         threshold.alias("threshold"),
         action.alias("decision_action"),
@@ -118,22 +133,20 @@ def log_rows(scored: DataFrame, deployment: Deployment, latency_ms: float) -> Da
             "decision": F.when(F.isnotnull("threshold"), F.to_json(F.struct(*named(decision)))),
             "defaults_applied": F.to_json("defaults_applied"),
             "latency_ms": F.lit(latency_ms),
-            "visit_id": F.lit(None).cast("bigint"),
         }
     )
 
 
 class _Arrivals(NamedTuple):
-    """How many requests a batch has, and when its first and last were received, in microseconds."""
+    """When the first and the last request of a batch were received, in microseconds."""
 
-    requests: int
     first: int
     last: int
 
     @classmethod
     def of(cls, requests: DataFrame) -> _Arrivals:
         received = F.unix_micros("received_at")
-        return cls(*(figure or 0 for figure in requests.agg(F.count("*"), F.min(received), F.max(received)).first()))
+        return cls(*(figure or 0 for figure in requests.agg(F.min(received), F.max(received)).first()))
 
     def may_repeat(self, notes: dict) -> bool:
         """Whether a stored batch overlaps this one in time. One without a record of its arrivals might."""
@@ -153,23 +166,29 @@ def _not_yet_stored(rows: DataFrame, arrivals: _Arrivals, table: BatchTable, rec
 class ScoringRecords:
     """The prediction log and the refused requests under one folder. Neither ever holds a request twice."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, detail: Logging = Logging.FULL) -> None:
         self.log = BatchTable(spark, f"{folder}/prediction_log", "prediction_log")
         self.refusals = BatchTable(spark, f"{folder}/refused_requests", "refused_requests")
+        self._detail = detail
+
+    def _redacted(self, rows: DataFrame, payload: str) -> DataFrame:
+        return rows if self._detail is Logging.FULL else rows.withColumn(payload, F.lit(None))
 
     def add_refusals(self, answers: Answers, batch: str) -> None:
+        if self._detail is Logging.OFF:
+            return
         arrivals = _Arrivals.of(answers.refused)
         new = _not_yet_stored(answers.refused, arrivals, self.refusals, "received_at")
-        self.refusals.append(new, batch, arrivals=arrivals)
+        self.refusals.append(self._redacted(new, "request_body"), batch, arrivals=arrivals)
 
     def add_predictions(self, answers: Answers, deployment: Deployment, batch: str) -> None:
-        """The logged latency is each request's equal share of the time that its batch took."""
-        arrivals = _Arrivals.of(answers.scored)
-        latency_ms = 1000 * answers.seconds / max(arrivals.requests, 1)
-        first_id = self.log.first_free_id()
+        """Every request waits until its whole batch is answered, so that time is the latency of each."""
+        if self._detail is Logging.OFF:
+            return
+        arrivals, first_id = _Arrivals.of(answers.scored), self.log.first_free_id()
         numbered = with_position(_not_yet_stored(answers.scored, arrivals, self.log, "ts"), "id")
-        rows = log_rows(numbered, deployment, latency_ms).withColumn("id", F.col("id") + first_id)
-        self.log.append(rows, batch, split_by=utc.utc_month("ts"), arrivals=arrivals)
+        rows = log_rows(numbered, deployment, 1000 * answers.seconds).withColumn("id", F.col("id") + first_id)
+        self.log.append(self._redacted(rows, "request_payload"), batch, utc.utc_month("ts"), arrivals=arrivals)
 
 
 @dataclass(frozen=True)
@@ -180,10 +199,16 @@ class ScoringRun:
     log_error: Exception | None
 
 
-def score_requests(requests: DataFrame, deployment: Deployment, output_dir: str) -> ScoringRun:
+def score_requests(
+    requests: DataFrame,
+    deployment: Deployment,
+    output_dir: str,
+    history: Records | None = None,
+    detail: Logging = Logging.FULL,
+) -> ScoringRun:
     """Answer a batch of requests and record them. Callers get their scores even if the log is unavailable."""
-    spark = requests.sparkSession
-    answers, records, batch = answer_requests(requests, deployment), ScoringRecords(spark, output_dir), uuid.uuid4().hex
+    spark, answers = requests.sparkSession, answer_requests(requests, deployment, history)
+    records, batch = ScoringRecords(spark, output_dir, detail), uuid.uuid4().hex
 
     def try_logging() -> Exception | None:
         try:

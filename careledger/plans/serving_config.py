@@ -15,6 +15,7 @@ from careledger.domain import CLAIM_OUTCOME, DEFAULT_THRESHOLD, MODELS, VISIT_RI
 from careledger.functions.lists import as_rows
 from careledger.models.store import ModelStore, SavedModel
 from careledger.operators.splits import SplitFrame
+from careledger.plans.baselines import VersionBaseline
 from careledger.plans.evaluation import derive_threshold_pct
 
 SERVING_VERSION = "1.0.0"
@@ -38,6 +39,16 @@ def model_entry(saved: SavedModel, threshold: float | None = None, source: str =
     return entry
 
 
+def prepare_for_service(claim_model: SavedModel, data: SplitFrame) -> float:
+    """Derive a version's review threshold, store the baseline that monitors will hold it against, and return the former.
+
+    `data` is the frame that the version was trained from, with `leakage_amount`.
+    """
+    threshold = derive_threshold_pct(claim_model.classifier, data) / 100
+    VersionBaseline.record(claim_model, data, threshold)
+    return threshold
+
+
 def serving_config(entries: dict[str, dict], known: KnownValues) -> dict:
     return {
         "serving_version": SERVING_VERSION,
@@ -62,7 +73,7 @@ def publish_serving_config(store: ModelStore, read_data: Callable[[], SplitFrame
         logger.warning("validation data cannot be read, so the threshold stays %s: %s", DEFAULT_THRESHOLD, error)
         claim_entry = model_entry(claim_model, DEFAULT_THRESHOLD, "fallback")
     else:
-        claim_entry = model_entry(claim_model, derive_threshold_pct(claim_model.classifier, data) / 100)
+        claim_entry = model_entry(claim_model, prepare_for_service(claim_model, data))
     entries = {key: model_entry(model) for key, model in saved.items()} | {CLAIM_OUTCOME.key: claim_entry}
     store.activate(serving_config(entries, known))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.operators import diagnostics, history, profiling
-from careledger.operators.features import feature_frame, stage_sources
+from careledger.operators.features import feature_frame, feature_sources
 from careledger.operators.signal import mutual_information
 from careledger.operators.splits import SplitMonths, class_balance
 from careledger.plans.exploration import run_exploration
@@ -16,7 +16,7 @@ from careledger.sources.tables import read_known_values
 
 
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_frame(stage_sources(read_spread_spine(spark, data_dir)))
+    return feature_frame(checkpoint(feature_sources(read_spread_spine(spark, data_dir))))
 
 
 def _visits_by(spark: SparkSession, data_dir: str, key: str, *facts: str) -> tuple[DataFrame, DataFrame]:

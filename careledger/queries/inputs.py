@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.operators.outcomes import claim_rows, with_outcomes
+from careledger.operators.outcomes import OUTCOME_COLUMNS, claim_rows, with_outcomes
 from careledger.operators.spine import build_spine
 from careledger.operators.splits import TimeSplit
 from careledger.runtime import spread
@@ -15,6 +15,10 @@ def read_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_spine(*read_records(spark, data_dir))
 
 
+def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spine(spark, data_dir).select(*OUTCOME_COLUMNS)
+
+
 def read_spread_records(spark: SparkSession, data_dir: str) -> Records:
     """The records for jobs that do much work per visit, which should not be left to a few tasks."""
     records = read_records(spark, data_dir)

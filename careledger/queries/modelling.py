@@ -12,16 +12,19 @@ from careledger.functions.lists import as_rows
 from careledger.models import explanations, selection, trials
 from careledger.models.classifier import Classifier, probability_columns
 from careledger.models.encoding import fit_encoding
-from careledger.models.store import ModelStore
+from careledger.models.store import ModelStore, SavedModel
+from careledger.operators.log_windows import LAST_WEEK
 from careledger.operators.metrics import SUMMARY_METRICS
-from careledger.plans.evaluation import calibration_effect, derive_threshold_pct, run_evaluation
+from careledger.plans.evaluation import calibration_effect, run_evaluation
 from careledger.plans.explanation import publish_attributions
-from careledger.plans.retraining import retrain, run_shadow
-from careledger.plans.serving_config import model_entry, serving_config
+from careledger.plans.retraining import extended_frame, promote, retrain, roll_back, run_shadow, train_candidate
+from careledger.plans.serving_config import model_entry, prepare_for_service, serving_config
 from careledger.plans.training import publish_encoding, train_and_save
-from careledger.queries.inputs import read_log, read_spine
+from careledger.plans.version_diff import Side, compare_versions
+from careledger.plans.version_drift import monitor_active_version
+from careledger.queries.inputs import read_log, read_outcomes, read_spine
 from careledger.queries.workspace import Workspace
-from careledger.runtime import in_parallel, scratch_folder
+from careledger.runtime import checkpoint, in_parallel, scratch_folder
 from careledger.sources.tables import read_raw_records, read_records
 
 
@@ -163,14 +166,17 @@ def what_if_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.what_if(workspace.claim_model(), workspace.data.part("test"), trials.CaseMixShift())
 
 
+def _copy_into(store: ModelStore, saved: SavedModel) -> SavedModel:
+    with store.saving(saved.classifier, saved.manifest) as copy:
+        return copy
+
+
 def _store_serving_claim_model(spark: SparkSession, data_dir: str) -> ModelStore:
     """A store of its own in which the saved claim model serves, accepting the levels that it was trained on."""
-    workspace = Workspace(spark, data_dir)
-    trained = workspace.saved(CLAIM_OUTCOME)
-    store = ModelStore(spark, scratch_folder(spark, "retraining"))
-    with store.saving(trained.classifier, trained.manifest) as incumbent:
-        entry = model_entry(incumbent, derive_threshold_pct(incumbent.classifier, workspace.data_with_results()) / 100)
-    known = {coder.name: coder.frequent for coder in trained.classifier.encoding.levels}
+    workspace, store = Workspace(spark, data_dir), ModelStore(spark, scratch_folder(spark, "retraining"))
+    incumbent = _copy_into(store, workspace.saved(CLAIM_OUTCOME))
+    entry = model_entry(incumbent, prepare_for_service(incumbent, workspace.data_with_results()))
+    known = {coder.name: coder.frequent for coder in incumbent.classifier.encoding.levels}
     store.activate(serving_config({CLAIM_OUTCOME.key: entry}, known))
     return store
 
@@ -180,3 +186,34 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, extract = read_records(spark, data_dir), read_raw_records(spark, data_dir)
     store = _store_serving_claim_model(spark, data_dir)
     return retrain(store, stored, extract, read_log(spark, data_dir), scratch_folder(spark, "snapshots"))
+
+
+def model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved models beside versions retrained with the extract: class metrics, threshold, fairness and importance."""
+    workspace, store = Workspace(spark, data_dir), ModelStore(spark, scratch_folder(spark, "versions"))
+    stored, extract = read_records(spark, data_dir), read_raw_records(spark, data_dir)
+    extend = partial(extended_frame, stored, extract, workspace.data.months, scratch_folder(spark, "snapshots"))
+    trained, (extended, extended_with_results) = in_parallel(spark, workspace.all_saved, extend)
+    incumbents = {key: _copy_into(store, saved).version for key, saved in zip(MODELS, trained)}
+    runs = in_parallel(spark, *[partial(train_and_save, extended, spec, store, is_candidate=True) for spec in MODELS.values()])
+    candidates = {key: run.saved.version for key, run in zip(MODELS, runs)}
+    sides = Side(incumbents, workspace.data_with_results()), Side(candidates, extended_with_results)
+    return compare_versions(store, *sides, scratch_folder(spark, "comparison")).drop("incumbent_version", "candidate_version")
+
+
+def drift_baseline_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last week's claims against the baseline in service: at first, after promoting a retrained model, after rollback."""
+    stored, extract = read_records(spark, data_dir), read_raw_records(spark, data_dir)
+    store, report_dir = _store_serving_claim_model(spark, data_dir), scratch_folder(spark, "drift-report")
+    window, outcomes = LAST_WEEK.rows(read_log(spark, data_dir)), checkpoint(read_outcomes(spark, data_dir))
+
+    def monitor(stage_name: str) -> DataFrame:
+        run = monitor_active_version(window, outcomes, store.deployment(), report_dir)
+        return run.select(F.lit(stage_name).alias("stage_name"), "*")
+
+    initial = monitor("initial")
+    candidate, threshold = train_candidate(store, stored, extract, scratch_folder(spark, "snapshots"))
+    promote(store, candidate, threshold, {"reason": "rehearsal"})
+    promoted = monitor("promoted")
+    roll_back(store, "end of the rehearsal")
+    return initial.unionByName(promoted).unionByName(monitor("rolled_back"))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from careledger.domain import CLAIM_OUTCOME
 from careledger.functions import utc
+from careledger.functions.json_values import decode
 from careledger.operators import requests, serving_reports
 from careledger.operators.features import FRAME_COLUMNS
-from careledger.plans.governance import prune_log, retention_report
+from careledger.operators.outcomes import with_known_outcomes
+from careledger.operators.request_history import with_stored_history
+from careledger.plans.governance import prune_log, publish_review_queue, retention_report
 from careledger.plans.scoring import score_requests, sort_requests
 from careledger.plans.serving_config import config_summary
-from careledger.queries.inputs import read_log
+from careledger.queries.inputs import read_log, read_outcomes
 from careledger.queries.workspace import Workspace
 from careledger.runtime import scratch_folder
 from careledger.sources.batch_table import BatchTable
@@ -54,6 +57,37 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(_waiting(spark, data_dir), deployment, scratch_folder(spark, "scoring")).answers
 
 
+def request_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each valid logged request, with what it omits taken from the records before its visit."""
+    logged, known = requests.logged_requests(read_log(spark, data_dir)), read_known_values(spark, data_dir)
+    valid = requests.valid_requests(requests.validate_requests(logged, known))
+    fields = valid.select("request_id", "visit_id", "visit_date", "insurance_provider", *requests.HISTORY_FIELDS)
+    return with_stored_history(fields, read_records(spark, data_dir)).select(
+        *("request_id", "visit_id", "patient_id", "doctor_id", "as_of_date"),
+        F.array_join("defaults_applied", ",").alias("omitted_fields"),
+        *requests.HISTORY_FIELDS,
+    )
+
+
+def score_linked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the logged requests anew with their visit ids and stored history, and match the new log to outcomes."""
+    records = Workspace(spark, data_dir).rescore_log()
+    scored = with_known_outcomes(records.log.read(), read_outcomes(spark, data_dir), "left").select(
+        *("request_id", "model", F.col("ts").alias("received_at"), "visit_id", F.lit("scored").alias("outcome")),
+        *("predicted_class", "p_costly", F.col("operating_threshold").alias("threshold")),
+        decode("decision", "action string")["action"].alias("decision_action"),
+        "actual_class",
+    )
+    refused = records.refusals.read().select(*scored.columns[:4], F.lit("refused").alias("outcome"))
+    return scored.unionByName(refused, allowMissingColumns=True)
+
+
+def claim_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged claims that are still undecided, riskiest first and without protected attributes."""
+    overrides, billing = (read_table(spark, data_dir, table) for table in ("prediction_override", "billing"))
+    return publish_review_queue(read_log(spark, data_dir), overrides, billing, scratch_folder(spark, "review-queue"))
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact latency percentiles and throughput of each endpoint, with the last hour's 95th percentile."""
     return serving_reports.latency_by_endpoint(read_log(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careledger.functions.json_values import decode
 from careledger.operators.log_windows import LAST_WEEK
 from careledger.operators.outcomes import decode_probabilities
-from careledger.plans.drift import Baseline
+from careledger.plans.baselines import Baseline
 from careledger.queries.inputs import read_log, read_spread_records
 from careledger.queries.workspace import Workspace
 from careledger.runtime import scratch_folder

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from careledger.domain import CLAIM_OUTCOME, MODELS, ModelSpec
 from careledger.models.classifier import Classifier
 from careledger.models.store import Deployment, ModelStore, SavedModel
+from careledger.operators.requests import logged_requests
 from careledger.operators.spine import claim_results
 from careledger.operators.splits import SplitFrame
 from careledger.plans.feature_store import publish_feature_frame, read_feature_frame
+from careledger.plans.scoring import ScoringRecords, score_requests
 from careledger.plans.serving_config import publish_serving_config
 from careledger.plans.training import TrainingRun, train_and_save
-from careledger.queries.inputs import read_spread_spine
-from careledger.runtime import in_parallel, shared_folder
+from careledger.queries.inputs import read_log, read_spread_spine
+from careledger.runtime import in_parallel, scratch_folder, shared_folder
 from careledger.sources import files
-from careledger.sources.tables import Records, read_known_values, read_table, table_path
+from careledger.sources.tables import Records, read_known_values, read_records, read_table, table_path
 
 _locks: dict[str, threading.RLock] = {}
 
@@ -66,23 +68,31 @@ class Workspace:
         with self._lock(spec.key):
             return self.store.latest(spec.key) if self.store.has_model(spec.key) else self.train(spec).saved
 
-    def _all_saved(self) -> list[SavedModel]:
+    def all_saved(self) -> list[SavedModel]:
         return in_parallel(self._spark, *[partial(self.saved, spec) for spec in MODELS.values()])
 
     def models(self) -> list[Classifier]:
-        return [saved.classifier for saved in self._all_saved()]
+        return [saved.classifier for saved in self.all_saved()]
 
     def claim_model(self) -> Classifier:
         return self.saved(CLAIM_OUTCOME).classifier
 
     def publish_config(self) -> None:
         with self._lock("config"):
-            self._all_saved()
+            self.all_saved()
             publish_serving_config(self.store, self.data_with_results, read_known_values(self._spark, self._data_dir))
 
+    def rescore_log(self) -> ScoringRecords:
+        """Score the requests behind the stored log again, with looked-up history, into records of their own."""
+        requests, folder = logged_requests(read_log(self._spark, self._data_dir)), scratch_folder(self._spark, "scoring")
+        run = score_requests(requests, self.deployment(), folder, read_records(self._spark, self._data_dir))
+        if run.log_error:
+            raise run.log_error
+        return ScoringRecords(self._spark, folder)
+
     def deployment(self) -> Deployment:
         """The models in service, after publishing a configuration if there is none or it is out of date."""
-        wanted = (self._all_saved(), read_known_values(self._spark, self._data_dir))
+        wanted = (self.all_saved(), read_known_values(self._spark, self._data_dir))
         with self._lock("config"):
             current = self.store.deployment() if self.store.has_config() else None
             if current and (list(current.models.values()), current.known_values) == wanted:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from careledger.sources import files
@@ -16,6 +17,9 @@ from careledger.sources.schemas import SCHEMAS
 PERMANENT_TABLES = ("prediction_override", "drift_history", "model_changes")
 
 _IDS_PER_BATCH = 10**12
+# Notes are also kept in bundles of these sizes, so that opening a table of any age takes few reads.
+_NOTE_BUNDLES = (4096, 256, 16, 1)
+_PART_OF_FILE = r"/(data/[^/]+(/part=[^/]+)?)/[^/]+$"
 
 
 class ImmutableTableError(RuntimeError):
@@ -38,6 +42,7 @@ class BatchTable:
 
     Rows are written first and count only once their note exists. A write that stops midway is therefore
     invisible, a batch delivered again is recognized by its name, and of two writers that race, one fails.
+    File streams read no notes, so a batch's folder enters `data` only after its note is written.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str | None = None) -> None:
@@ -47,48 +52,64 @@ class BatchTable:
         self._root = root
         self._folders = files.OwnFolders(spark)
         self._known_commits: list[dict] = []
+        self._batches: dict[str, dict] = {}
+        self._live: dict[str, dict] = {}
+        self._retired: list[str] = []
 
     def exists(self) -> bool:
-        return files.exists(self.spark, f"{self._root}/_commits")
+        return any(files.exists(self.spark, f"{self._root}/{folder}") for folder in ("_commits", "_pending"))
 
     def commits(self) -> list[dict]:
         """The notes of all batches, oldest first."""
-        for number in files.list_names(self.spark, f"{self._root}/_commits")[len(self._known_commits) :]:
-            commit = files.read_json(self.spark, f"{self._root}/_commits/{number}")
-            if commit["table"] != self.name:
-                raise ValueError(f"{self._root} holds {commit['table']}, not {self.name}")
-            self._known_commits.append(commit)
+        while notes := self._next_notes():
+            for commit in notes:
+                if commit["table"] != self.name:
+                    raise ValueError(f"{self._root} holds {commit['table']}, not {self.name}")
+                self._known_commits.append(commit)
+                self._batches[commit["batch"]] = commit
+                self._live |= dict.fromkeys(commit["added"], commit)
+                self._retired += [part for part in commit["retired"] if self._live.pop(part, None)]
         return self._known_commits
 
     def has_batch(self, batch: str) -> bool:
-        return any(commit["batch"] == batch for commit in self.commits())
+        self.commits()
+        return batch in self._batches
 
-    def parts(self, wanted: Callable[[dict], bool] | None = None) -> list[str]:
+    def parts(self, wanted: Callable[[dict], bool] = bool) -> list[str]:
         """The folders that make up the table now, oldest first and relative to its root.
 
         `wanted` picks batches by their notes, which saves listing the files of all others.
         """
-        commits = self.commits()
-        retired = {part for commit in commits for part in commit["retired"]}
-        return [part for commit in filter(wanted, commits) for part in commit["added"] if part not in retired]
+        self.commits()
+        return [part for part, commit in self._live.items() if wanted(commit)]
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        paths = [f"{self._root}/{part}" for part in (self.parts() if parts is None else parts)]
+        waiting = self._waiting_folders()
+        paths = [
+            f"{self._root}/_pending/{part}" if part.startswith(waiting) else f"{self._root}/{part}"
+            for part in (self.parts() if parts is None else parts)
+        ]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def appended_folders(self) -> str:
-        """A pattern for following the table as a file stream, which does not see rewritten rows a second time.
+    def follow(self, reader: DataStreamReader, bookmark: str) -> DataFrame:
+        """A stream of the rows that the table held when `bookmark` was first used, and of all appended since.
 
-        A stream reads no notes, so it does see a batch that was written in full just before a stop.
+        Later rewrites hold no new rows and are passed over.
         """
-        return f"{self._root}/data/batch-*"
+        if not files.exists(self.spark, bookmark):
+            files.write_json(self.spark, bookmark, {"commits": len(self.commits()), "parts": list(self._live)})
+        start = files.read_json(self.spark, bookmark)
+        part = F.regexp_extract("_metadata.file_path", _PART_OF_FILE, 1)
+        appended_since = F.regexp_extract(part, r"^data/batch-(\d+)", 1).try_cast("long") > start["commits"]
+        rows = reader.schema(self.schema).parquet(self._root, recursiveFileLookup=True)
+        return rows.where(part.isin(start["parts"]) | appended_since)
 
     def read_batch(self, batch: str) -> DataFrame:
-        return self.read([part for commit in self.commits() if commit["batch"] == batch for part in commit["added"]])
+        return self.read(self._batches[batch]["added"] if self.has_batch(batch) else [])
 
     def parts_where(self, condition: Column) -> list[str]:
         """The parts that hold a row meeting `condition`. The scan skips files by their statistics."""
-        part = F.regexp_extract("_metadata.file_path", r"/(data/[^/]+(/part=[^/]+)?)/[^/]+$", 1)
+        part = F.regexp_extract("_metadata.file_path", _PART_OF_FILE, 1)
         return sorted(row[0] for row in self.read().where(condition).select(part).distinct().collect())
 
     def first_free_id(self) -> int:
@@ -100,20 +121,24 @@ class BatchTable:
 
         `split_by` gives each of its values a part of its own, which can later be retired by itself.
         """
+        self._reveal()
         if self.has_batch(batch):
             return False
         number = len(self._known_commits) + 1
-        self._commit(number, {"batch": batch, "added": self._write(rows, "batch", split_by), "retired": [], **notes})
+        added = self._write(rows, f"batch-{number:08d}", split_by)
+        self._commit(number, {"batch": batch, "added": added, "retired": [], **notes})
         return True
 
-    def rewrite(self, parts: Sequence[str], rows: DataFrame, split_by: Column | None = None) -> None:
+    def rewrite(self, parts: Sequence[str], rows: DataFrame, split_by: Column | None = None, **notes: object) -> None:
         """Replace `parts` with `rows` in one step, after checking that the rows were stored unchanged."""
         self.require_mutable()
+        self._reveal()
         number = len(self.commits()) + 1
-        added = self._write(rows, "rewrite", split_by)
-        if digest(self.read(added)) != digest(self._conformed(rows)):
+        added = self._write(rows, f"rewrite-{number:08d}", split_by)
+        written = self.spark.read.schema(self.schema).parquet(*[f"{self._root}/_pending/{part}" for part in added])
+        if digest(written) != digest(self._conformed(rows)):
             raise RuntimeError(f"the rewritten rows of {self.name} differ from those to be kept")
-        self._commit(number, {"batch": f"rewrite-{uuid.uuid4().hex}", "added": added, "retired": list(parts)})
+        self._commit(number, {"batch": f"rewrite-{uuid.uuid4().hex}", "added": added, "retired": list(parts), **notes})
 
     def require_mutable(self) -> None:
         if self.name in PERMANENT_TABLES:
@@ -121,15 +146,20 @@ class BatchTable:
 
     def discard_retired(self) -> list[str]:
         """Delete the retired parts that this object wrote, and return the paths of any others still on disk."""
-        retired = [f"{self._root}/{part}" for commit in self.commits() for part in commit["retired"]]
-        return [path for path in retired if not self._folders.discard(path) and files.exists(self.spark, path)]
+        self.commits()
+
+        def stays(path: str) -> bool:
+            return not self._folders.discard(path) and files.exists(self.spark, path)
+
+        self._retired = [part for part in self._retired if stays(f"{self._root}/{part}")]
+        return [f"{self._root}/{part}" for part in self._retired]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
     def _write(self, rows: DataFrame, label: str, split_by: Column | None) -> list[str]:
-        folder = self._folders.new(f"{self._root}/data", label)
-        relative = folder.removeprefix(f"{self._root}/")
+        relative = self._folders.new(f"{self._root}/data", label).removeprefix(f"{self._root}/")
+        folder = f"{self._root}/_pending/{relative}"
         if split_by is None:
             self._conformed(rows).write.parquet(folder)
             return [relative]
@@ -137,5 +167,28 @@ class BatchTable:
         split.write.partitionBy("part").parquet(folder)
         return [f"{relative}/{name}" for name in files.list_names(self.spark, folder)]
 
+    def _notes_path(self, last: int, count: int) -> str:
+        return f"{self._root}/_commits/{last - count + 1:08d}-{last:08d}"
+
+    def _next_notes(self) -> list[dict]:
+        """The largest bundle of notes that follows the known ones."""
+        known = len(self._known_commits)
+        paths = (self._notes_path(known + count, count) for count in _NOTE_BUNDLES if known % count == 0)
+        return next((files.read_json(self.spark, path) for path in paths if files.exists(self.spark, path)), [])
+
     def _commit(self, number: int, commit: dict) -> None:
-        files.write_json(self.spark, f"{self._root}/_commits/{number:08d}", {"table": self.name, **commit})
+        files.write_json(self.spark, self._notes_path(number, 1), [{"table": self.name, **commit}])
+        self._reveal()
+        for count in _NOTE_BUNDLES[:-1]:
+            if number % count == 0:
+                files.write_json(self.spark, self._notes_path(number, count), self.commits()[number - count : number])
+
+    def _waiting_folders(self) -> tuple[str, ...]:
+        """The folder of the newest batch, if its writer has not moved it into `data` yet."""
+        newest = {part.partition("/part=")[0] for commit in self.commits()[-1:] for part in commit["added"]}
+        return tuple(folder for folder in newest if files.exists(self.spark, f"{self._root}/_pending/{folder}"))
+
+    def _reveal(self) -> None:
+        """Every write starts with this too, in case the last one stopped right after its note."""
+        for folder in self._waiting_folders():
+            files.move(self.spark, f"{self._root}/_pending/{folder}", f"{self._root}/{folder}")

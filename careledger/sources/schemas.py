@@ -81,6 +81,7 @@ SCORING_REQUESTS = _table(
     ("model", _TEXT, "A for visit risk, B for claim outcome"),
     ("client_host", _TEXT, "The caller"),
     ("request_body", _TEXT, "The text as sent; should be a JSON object"),
+    ("visit_id", _ID, "The caller's reference to the visit; files may lack this column"),
 )
 
 _FIELD_ERROR = StructType([StructField("field_name", _TEXT), StructField("error_type", _TEXT)])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,13 +22,14 @@ from careledger.operators import output_drift, readings
 from careledger.operators.drift_reports import is_kind
 from careledger.operators.economics import combine_review_sums, review_sums
 from careledger.operators.gate import Gate, offending_requests, with_fail_rate
-from careledger.operators.input_drift import StabilityReference
-from careledger.operators.outcomes import claim_rows, with_outcomes
+from careledger.operators.outcomes import claim_rows, with_known_outcomes
 from careledger.operators.requests import assemble_inputs, payload_fields
-from careledger.plans.drift import Baseline, append_readings, take_readings
+from careledger.plans.baselines import Baseline
+from careledger.plans.drift import append_readings, take_readings
 from careledger.runtime import checkpoint, in_parallel
 from careledger.sources import files
 from careledger.sources.batch_table import BatchTable
+from careledger.streaming.lookups import around_keys, lookup_table
 from careledger.streaming.runner import DRAIN, Schedule
 
 SLOT = timedelta(hours=6)
@@ -46,6 +48,16 @@ _SLOT_SUMS = {
 }
 
 
+class _Slots(NamedTuple):
+    first: int
+    last: int
+
+    def overlap(self, notes: dict) -> bool:
+        """Whether a stored batch spans one of these slots."""
+        first, last = notes["slots"]
+        return first <= self.last and self.first <= last
+
+
 def _time_of(tick: Column) -> Column:
     return F.timestamp_micros(tick * utc.micros(SLOT))
 
@@ -95,12 +107,9 @@ class DriftSchedule:
         """All runs compare the class mix with the predictions in `earlier_log` for the baseline's visits."""
         self._spark = spark = earlier_log.sparkSession
         self._baseline, self._gate, self._threshold, self._output_dir = baseline, Gate(known), threshold, output_dir
-        self._stability, self._reference_labels, self._reference_label = in_parallel(
-            spark,
-            partial(StabilityReference.of, baseline.inputs),
-            partial(checkpoint, output_drift.reference_label_counts(earlier_log, baseline.inputs)),
-            baseline.label,
-        )
+        reference_labels = partial(checkpoint, output_drift.reference_label_counts(earlier_log, baseline.inputs))
+        profile, self._reference_labels = in_parallel(spark, baseline.profile, reference_labels)
+        self._stability, self._reference_label = profile.stability, profile.label
         self._require_same_baseline()
         self.report = BatchTable(spark, f"{output_dir}/report", "drift_history")
         self._sums = {
@@ -118,16 +127,19 @@ class DriftSchedule:
 
     def run(self, log: DataFrame, schedule: Schedule = DRAIN) -> DataFrame:
         """Follow a stream of log rows, and return the report once the schedule ends."""
-        schedule.run(log, self.on_batch, f"{self._output_dir}/_stream")
+        with lookup_table(self._baseline.outcomes, "visit_id") as outcomes:
+            schedule.run(log, partial(self._on_batch, outcomes), f"{self._output_dir}/_stream")
         return self.report.read()
 
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, outcomes: DataFrame, batch: DataFrame, batch_id: int) -> None:
         """Every table takes a batch once, so a retry completes only the steps that are still missing."""
         name = f"batch-{batch_id}"
-        if self.report.has_batch(name):
+        rows = batch.withColumn("slot", F.floor(F.unix_seconds("ts") / SLOT.total_seconds()))
+        slots = _Slots(*rows.agg(F.min("slot"), F.max("slot")).first())
+        if slots.first is None or self.report.has_batch(name):
             return
-        self._add_sums(batch, batch_id)
-        runs = checkpoint(self._due_runs(batch_id))
+        self._add_sums(rows, outcomes, slots, batch_id)
+        runs = checkpoint(self._due_runs(slots, batch_id))
         stamps = {
             "run_id": F.concat_ws("-", F.lit("tick"), "tick", F.lit(name)),
             "window_start": _time_of(F.col("tick") - WINDOW_SLOTS),
@@ -137,10 +149,10 @@ class DriftSchedule:
         measured = self._measure(runs).join(F.broadcast(runs), _RUN_KEYS).withColumns(stamps)
         append_readings(self.report, measured, name, self._reference_label)
 
-    def _add_sums(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("slot", F.floor(F.unix_seconds("ts") / SLOT.total_seconds()))
+    def _add_sums(self, rows: DataFrame, known_outcomes: DataFrame, slots: _Slots, batch_id: int) -> None:
         fields = checkpoint(payload_fields(rows, [*_SLOT_KEYS, "request_id"]))
-        outcomes = with_outcomes(claim_rows(rows), self._baseline.records)
+        claims = claim_rows(rows)
+        outcomes = with_known_outcomes(claims, known_outcomes.where(around_keys(claims, "visit_id")))
         sums = {
             "labels": rows.groupBy(*_SLOT_KEYS, "predicted_class").agg(
                 F.count("*").alias("n"),
@@ -152,12 +164,21 @@ class DriftSchedule:
             "offenders": offending_requests(self._gate.check_fields(fields), "slot"),
             "reviews": review_sums(outcomes, _SLOT_KEYS, self._threshold),
         }
-        in_parallel(self._spark, *[partial(self._sums[name].append, sums[name], f"batch-{batch_id}") for name in sums])
+        appends = [partial(self._sums[name].append, sums[name], f"batch-{batch_id}", slots=slots) for name in sums]
+        in_parallel(self._spark, *appends)
+
+    def _stored_sums(self, name: str, slots: _Slots) -> DataFrame:
+        """The sums of some slots. Batches that touched none of them are not even listed."""
+        table = self._sums[name]
+        return table.read(table.parts(slots.overlap)).where(F.col("slot").between(*slots))
 
-    def _due_runs(self, batch_id: int) -> DataFrame:
+    def _due_runs(self, slots: _Slots, batch_id: int) -> DataFrame:
         """The ticks that this batch has brought due, and the earlier ones whose window it changed."""
-        labels, is_new = self._sums["labels"].read(), F.col("batch_id") == batch_id
-        horizon, earlier_horizon = labels.agg(F.max("slot") + 1, F.max(F.when(~is_new, F.col("slot"))) + 1).first()
+        earlier = (notes["slots"] for notes in self._sums["labels"].commits() if notes["batch"] != f"batch-{batch_id}")
+        earlier_horizon = max((last + 1 for _, last in earlier), default=slots.first)
+        horizon, is_new = max(earlier_horizon, slots.last + 1), F.col("batch_id") == batch_id
+        affected = _Slots(min(slots.first, earlier_horizon) - WINDOW_SLOTS, slots.last + WINDOW_SLOTS)
+        labels = self._stored_sums("labels", affected)
         return (
             _ticks_examining(labels)
             .where(F.col("tick") <= F.lit(horizon))
@@ -173,8 +194,7 @@ class DriftSchedule:
 
     def _measure(self, runs: DataFrame) -> DataFrame:
         first_tick, last_tick = runs.agg(F.min("tick"), F.max("tick")).first()
-        examined = F.col("slot").between(F.lit(first_tick) - WINDOW_SLOTS, F.lit(last_tick) - 1)
-        sums = {name: table.read().where(examined) for name, table in self._sums.items()}
+        sums = {name: self._stored_sums(name, _Slots(first_tick - WINDOW_SLOTS, last_tick - 1)) for name in self._sums}
         due = runs.select(*_RUN_KEYS)
 
         def only_due(per_tick: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from careledger.domain import KnownValues
 from careledger.functions import utc
 from careledger.operators.gate import MAX_FAIL_RATE, Gate, offending_requests, with_fail_rate
+from careledger.operators.log_windows import first_writes
 from careledger.sources.schemas import PREDICTION_LOG
 from careledger.streaming.runner import DRAIN, Schedule
 from careledger.streaming.sinks import KeyedTable, latest_by
@@ -20,14 +21,8 @@ LATENCY_ALARM_MS = 60
 # The percentile is within 0.1 percent of its rank, however the sketches are merged.
 _LATENCY_ACCURACY = 1000
 
-
-def _earliest_write(writes: DataFrame) -> DataFrame:
-    """Per request: the row with the least time and id, and the sum of all `copies`."""
-    others = [name for name in writes.columns if name not in ("request_id", "copies")]
-    earliest = F.min_by(F.struct(*others), F.struct("ts", "id")).alias("earliest")
-    requests = writes.groupBy("request_id").agg(earliest, F.sum("copies").alias("copies"))
-    return requests.select("request_id", "earliest.*", "copies")
-
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 HOURLY_PREDICTIONS = KeyedTable(
     "hourly_predictions",
@@ -48,7 +43,7 @@ HOURLY_LATENCIES = KeyedTable(
 DISTINCT_REQUESTS = KeyedTable(
     "distinct_requests",
     ", ".join([*(f"{field.name} {field.dataType.simpleString()}" for field in PREDICTION_LOG), "copies bigint"]),
-    _earliest_write,
+    first_writes,
 )
 
 
@@ -62,7 +57,13 @@ def count_hourly_predictions(log: DataFrame, output_dir: str, schedule: Schedule
 
 
 def watch_fail_rate(log: DataFrame, known: KnownValues, output_dir: str, schedule: Schedule = DRAIN) -> DataFrame:
-    """The gate's fail rate per model and hour. To count each offender once, the state keeps offenders' ids."""
+    """The gate's fail rate per model and hour.
+
+    To count each offender once, the state keeps offenders' ids. That must not fill the executors' heaps, so a
+    session that has not chosen a state store gets one on disk.
+    """
+    settings = log.sparkSession.conf
+    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _STATE_ON_DISK))
     checked = log.where(F.isnotnull("request_payload")).select("model", _hour(), F.lit(False).alias("is_offender"))
     offenders = offending_requests(Gate(known).check(log.select("*", _hour()), "hour_start"), "hour_start")
     counts = (
@@ -95,6 +96,6 @@ def drop_retried_writes(log: DataFrame, output_dir: str, schedule: Schedule = DR
     """
 
     def reduced(batch: DataFrame, _stored: DataFrame) -> DataFrame:
-        return _earliest_write(batch.withColumn("copies", F.lit(1)))
+        return first_writes(batch)
 
     return DISTINCT_REQUESTS.maintain(log, output_dir, schedule, reduced)

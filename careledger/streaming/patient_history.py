@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.history import PATIENT_DAY_TOTALS, history_periods, patient_days
-from careledger.operators.spine import build_spine
+from careledger.operators.spine import outcome_flags
 from careledger.runtime import checkpoint
+from careledger.streaming.lookups import around_keys, lookup_table
 from careledger.streaming.runner import DRAIN, Schedule
 from careledger.streaming.sinks import KeyedTable, latest_by
 
@@ -17,6 +18,7 @@ PATIENT_PERIODS = KeyedTable(
     "prior_high_risk_count bigint, prior_rejection_count bigint, prior_rejection_rate double, "
     "visit_date date, visits bigint, high_risk_visits bigint, rejected_claims bigint",
     latest_by("patient_id", "visit_date"),
+    lookup_key="patient_id",
 )
 
 
@@ -26,14 +28,21 @@ def track_patient_history(
     """Upsert the `history_periods` of every patient with a new visit, so a late visit corrects later periods.
 
     Each stored period also keeps its own day's counts. A patient is rebuilt from those, one row per day,
-    without going back to earlier visits.
+    without going back to earlier visits. A batch reads only the surroundings of its own keys, in the stored periods
+    and in narrow copies of the patients and claims. Visits that lack their patient or a claim are left out.
     """
 
     def changed_periods(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        new_days = checkpoint(patient_days(build_spine(patients, batch, billing)))
-        known_days = PATIENT_PERIODS.merge(stored.join(new_days, "patient_id", "left_semi"))
+        own_patients, own_visits = (around_keys(batch, key) for key in ("patient_id", "visit_id"))
+        linked = batch.join(registered.where(own_patients), "patient_id").join(claims.where(own_visits), "visit_id")
+        new_days = checkpoint(patient_days(linked.withColumns(outcome_flags())))
+        known_days = PATIENT_PERIODS.merge(stored.where(own_patients).join(new_days, "patient_id", "left_semi"))
         days = new_days.unionByName(known_days.select(*new_days.columns)).groupBy("patient_id", "visit_date")
         return history_periods(days.agg(*[F.sum(name).alias(name) for name in PATIENT_DAY_TOTALS]))
 
-    periods = PATIENT_PERIODS.maintain(visits, output_dir, schedule, changed_periods)
+    with (
+        lookup_table(patients.select("patient_id"), "patient_id") as registered,
+        lookup_table(billing.select("visit_id", "claim_status"), "visit_id") as claims,
+    ):
+        periods = PATIENT_PERIODS.maintain(visits, output_dir, schedule, changed_periods)
     return periods.drop("visit_date", *PATIENT_DAY_TOTALS)

@@ -19,16 +19,20 @@ from careledger.sources.tables import read_table, table_path
 logger = logging.getLogger(__name__)
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def file_stream(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000, output_dir: str | None = None
+) -> DataFrame:
     """The Parquet files in a folder, and those that arrive later, as a stream with the table's declared schema.
 
-    The folder may also be a batch table, such as the log that scoring writes.
+    The folder may also be a batch table, such as the log that scoring writes. The stream then has exactly its
+    committed rows, and the `output_dir` of the job keeps a note of the parts from which it started.
     """
-    stored = BatchTable(spark, folder, table)
-    reader = spark.readStream.schema(stored.schema).options(maxFilesPerTrigger=files_per_batch)
-    if stored.exists():
-        return reader.parquet(stored.appended_folders(), recursiveFileLookup=True)
-    return reader.parquet(folder)
+    stored, reader = BatchTable(spark, folder, table), spark.readStream.options(maxFilesPerTrigger=files_per_batch)
+    if not stored.exists():
+        return reader.schema(stored.schema).parquet(folder)
+    if output_dir is None:
+        raise ValueError(f"following the batch table {folder} needs an output_dir of the job's own")
+    return stored.follow(reader, f"{output_dir}/_started_from/{table}")
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, arrival: str, batches: int = 3) -> DataFrame:

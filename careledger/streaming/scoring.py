@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from careledger.models.store import Deployment
-from careledger.plans.scoring import ScoringRecords, answer_requests
+from careledger.plans.scoring import Logging, ScoringRecords, answer_requests
 from careledger.runtime import in_parallel
 from careledger.streaming.runner import DRAIN, Schedule
 
 
 def score_arrivals(
-    requests: DataFrame, deployment: Deployment, output_dir: str, schedule: Schedule = DRAIN
+    requests: DataFrame, deployment: Deployment, output_dir: str, schedule: Schedule = DRAIN, detail: Logging = Logging.FULL
 ) -> DataFrame:
     """Run the batch scorer on each micro-batch with one fixed deployment, and return the prediction log.
 
     A repeated delivery is recognized in the log itself, so it is dropped however late it comes.
     """
     spark = requests.sparkSession
-    records = ScoringRecords(spark, output_dir)
+    records = ScoringRecords(spark, output_dir, detail)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         answers, name = answer_requests(batch, deployment), f"batch-{batch_id}"

@@ -29,14 +29,16 @@ def latest_by(*keys: str) -> Merge:
 class KeyedTable:
     """A table to which each batch adds only the rows that it changes; `merge` folds them when it is read.
 
-    So a batch costs what it changes, not what the table holds. Once there are more than `max_parts` batches,
-    they are folded on disk as well.
+    So a batch costs what it changes, not what the table holds. On disk, `fan_in` parts of one tier are folded into
+    one part of the next. A row is thus rewritten once per tier, and the tiers grow with the logarithm of the batches.
+    Parts are sorted by the `lookup_key`, if there is one, so that a search for some keys skips the rest.
     """
 
     name: str
     columns: str
     merge: Merge
-    max_parts: int = 64
+    lookup_key: str | None = None
+    fan_in: int = 8
 
     def stored(self, spark: SparkSession, output_dir: str) -> BatchTable:
         return BatchTable(spark, f"{output_dir}/{self.name}", self.name, f"{self.columns}, batch_id bigint")
@@ -60,11 +62,25 @@ class KeyedTable:
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             rows = changes(batch, table.read()) if changes else batch
-            if not table.append(rows.withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}"):
+            if not self.add(table, rows, batch_id):
                 # The rows were stored before a stop, but the stream's state advances only if the batch is run.
                 batch.write.format("noop").mode("append").save()
-            if len(parts := table.parts()) > self.max_parts:
-                table.rewrite(parts, checkpoint(self.merge(table.read(parts))))
 
         schedule.run(stream, on_batch, f"{output_dir}/{self.name}/_stream", mode="update")
+        table.discard_retired()
         return self.read(stream.sparkSession, output_dir)
+
+    def add(self, table: BatchTable, rows: DataFrame, batch_id: int) -> bool:
+        """Store a batch unless it is there already, fold the tiers that are full, and say whether it was new."""
+        is_new = table.append(self._laid_out(rows.withColumn("batch_id", F.lit(batch_id))), f"batch-{batch_id}", tier=0)
+        tier = 0
+        while len(parts := table.parts(lambda notes: notes["tier"] == tier)) >= self.fan_in:
+            if tier == 0:
+                # What the previous fold retired goes only now, which gave its readers time to finish.
+                table.discard_retired()
+            tier += 1
+            table.rewrite(parts, checkpoint(self._laid_out(self.merge(table.read(parts)))), tier=tier)
+        return is_new
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.lookup_key) if self.lookup_key else rows

@@ -15,7 +15,8 @@ from careledger.operators.log_windows import LogWindow
 from careledger.operators.requests import request_body
 from careledger.operators.spine import build_spine
 from careledger.operators.splits import TimeSplit
-from careledger.plans.drift import Baseline, DriftAlert, run_drift_job
+from careledger.plans.baselines import Baseline
+from careledger.plans.drift import DriftAlert, run_drift_job
 from careledger.queries import monitoring
 from careledger.sources.batch_table import BatchTable
 from tests.comparing import assert_same_table, stated_result

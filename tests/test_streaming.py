@@ -4,24 +4,30 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from careledger.functions import utc
 from careledger.operators.log_windows import LAST_WEEK
-from careledger.plans.drift import Baseline
+from careledger.plans.baselines import Baseline
+from careledger.plans.governance import prune_log
 from careledger.queries import streams
 from careledger.queries.inputs import read_log
+from careledger.sources import files
 from careledger.sources.batch_table import BatchTable
 from careledger.sources.tables import read_known_values, read_records, read_table, write_table
 from careledger.streaming import log_monitors
 from careledger.streaming.drift_schedule import DriftSchedule, latest_runs
+from careledger.streaming.lookups import MAX_RANGES, around_keys, lookup_table
 from careledger.streaming.patient_history import track_patient_history
 from careledger.streaming.runner import Schedule, file_stream
+from careledger.streaming.sinks import KeyedTable, latest_by
 from tests.comparing import assert_same_table, stated_result
-from tests.rows import logged, table
+from tests.rows import NOON, logged, table
 
 PROMPT = Schedule(pause_seconds=0)
 
@@ -72,7 +78,7 @@ def test_hourly_latency_keeps_its_rank_bound(rough_ride, data_dir, tmp_path):
 
 
 def test_distinct_requests_also_survive_being_folded_on_disk(spark, rough_ride, data_dir, tmp_path, monkeypatch):
-    folding = replace(log_monitors.DISTINCT_REQUESTS, max_parts=1)
+    folding = replace(log_monitors.DISTINCT_REQUESTS, fan_in=2)
     monkeypatch.setattr(log_monitors, "DISTINCT_REQUESTS", folding)
     distinct = rough_ride(partial(log_monitors.drop_retried_writes, output_dir=str(tmp_path)))
     expected = stated_result(data_dir, "stream_log_dedup")
@@ -102,20 +108,85 @@ def test_late_rows_add_correcting_drift_runs(spark, rough_ride, data_dir, tmp_pa
         DriftSchedule(replace(baseline, inputs=baseline.inputs.where("age > 50")), earlier, known, str(tmp_path))
 
 
-def test_a_monitor_follows_a_stored_log_and_does_not_count_rewritten_rows_again(spark, tmp_path):
-    log = BatchTable(spark, f"{tmp_path}/log", "prediction_log")
+@pytest.fixture
+def log(spark, tmp_path):
+    """A stored log of two rows."""
+    stored = BatchTable(spark, f"{tmp_path}/log", "prediction_log")
+    stored.append(table(spark, "prediction_log", [logged(1), logged(2)]), "first", split_by=F.col("model"))
+    return stored
+
+
+@pytest.fixture
+def counted(spark, tmp_path):
+    """Start or resume a monitor on the stored log, and give the rows that it has counted so far."""
 
-    def counted():
-        stream = file_stream(spark, f"{tmp_path}/log", "prediction_log")
-        return log_monitors.count_hourly_predictions(stream, f"{tmp_path}/live").first().predictions
+    def count():
+        stream = file_stream(spark, f"{tmp_path}/log", "prediction_log", output_dir=f"{tmp_path}/live")
+        return log_monitors.count_hourly_predictions(stream, f"{tmp_path}/live").agg(F.sum("predictions")).first()[0]
 
-    log.append(table(spark, "prediction_log", [logged(1), logged(2)]), "first", split_by=F.col("model"))
+    return count
+
+
+def test_a_monitor_follows_a_stored_log_and_does_not_count_rewritten_rows_again(spark, log, counted):
     assert counted() == 2
     log.rewrite(log.parts(), log.read())
     log.append(table(spark, "prediction_log", [logged(3)]), "second")
     assert counted() == 3
 
 
+@pytest.mark.parametrize(("failing_step", "rows_meanwhile"), [("write_json", 2), ("move", 3)])
+def test_a_writer_that_stops_around_its_commit_and_retries_is_counted_once(
+    spark, log, counted, tmp_path, monkeypatch, failing_step, rows_meanwhile
+):
+    third = table(spark, "prediction_log", [logged(3)])
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(files, failing_step, lambda *_: 1 / 0)
+        log.append(third, "second")
+    assert (log.read().count(), counted()) == (rows_meanwhile, 2)
+    BatchTable(spark, f"{tmp_path}/log", "prediction_log").append(third, "second")
+    assert log.read().count() == counted() == 3
+
+
+@pytest.mark.parametrize("same_run", [True, False], ids=["expired parts deleted", "expired parts only retired"])
+def test_a_new_monitor_starts_from_the_rows_that_pruning_kept(spark, tmp_path, counted, same_run):
+    cutoff = NOON.replace(year=NOON.year - 2)
+    rows = [logged(1), logged(2, ts=cutoff), logged(3, ts=cutoff), logged(4, ts=cutoff - utc.DAY)]
+    writer, later = (BatchTable(spark, f"{tmp_path}/log", "prediction_log") for _ in range(2))
+    writer.append(table(spark, "prediction_log", rows), "all", split_by=utc.utc_month("ts"))
+    prune_log(writer if same_run else later)
+    assert counted() == 3
+
+
+def test_folding_rewrites_a_row_once_per_tier_and_opening_reads_few_notes(spark, tmp_path, monkeypatch):
+    keyed, batches, size = KeyedTable("numbers", "id bigint", latest_by("id")), 72, 2000
+    stored, written, move = keyed.stored(spark, str(tmp_path)), {"batch": 0, "rewrite": 0}, files.move
+
+    def measure_and_move(session, source, target):
+        written[Path(target).name.partition("-")[0]] += files.size_in_bytes(session, source)
+        move(session, source, target)
+
+    monkeypatch.setattr(files, "move", measure_and_move)
+    for number in range(batches):
+        ids = spark.range(number * size, (number + 1) * size, numPartitions=1).select(F.xxhash64("id").alias("id"))
+        keyed.add(stored, ids, number)
+    assert written["rewrite"] < 2 * written["batch"]
+    assert len(stored.parts()) == 2 and len(list(tmp_path.glob("numbers/data/*"))) == 2 + keyed.fan_in
+
+    notes_read, read_json = [], files.read_json
+    monkeypatch.setattr(files, "read_json", lambda session, path: notes_read.append(path) or read_json(session, path))
+    assert keyed.read(spark, str(tmp_path)).count() == batches * size and len(notes_read) == 7
+
+
+def test_a_lookup_reaches_the_scan_with_the_keys_of_its_batch(spark, capsys):
+    with lookup_table(spark.range(100_000), "id") as everything:
+        few = everything.where(around_keys(spark.createDataFrame([(5,), (None,), (70_000,)], "id bigint"), "id"))
+        few.explain("formatted")
+        assert "GreaterThanOrEqual(id,70000)" in capsys.readouterr().out and few.count() == 2
+        many = spark.range(0, 100_000, 100_000 // (3 * MAX_RANGES))
+        assert many.exceptAll(everything.where(around_keys(many, "id"))).isEmpty()
+        assert everything.where(around_keys(spark.range(0), "id")).isEmpty()
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     rows = table(spark, "prediction_log", [logged(i, latency_ms=float(i)) for i in range(1, 101)])
     write_table(rows.repartition(5), str(tmp_path), "prediction_log")

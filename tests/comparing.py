@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from careledger.queries import sql
@@ -51,3 +52,9 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table, toleranc
     for left, right in zip(found, wanted):
         differing = [name for name, a, b in zip(actual.column_names, left, right) if not _same(a, b, tolerance)]
         assert not differing, f"{differing} differ:\n  found  {left}\n  wanted {right}"
+
+
+def assert_rows(actual: DataFrame, *expected: Sequence) -> None:
+    """Exactly these rows, given in the order of their leading columns with nulls first. Doubles may differ slightly."""
+    found = zip(*actual.orderBy(*actual.columns).toArrow().to_pydict().values())
+    assert list(found) == [tuple(pytest.approx(x) if isinstance(x, float) else x for x in row) for row in expected]

@@ -6,8 +6,10 @@ import json
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -113,3 +115,11 @@ def spine(spark: SparkSession, *tables: list[dict]) -> DataFrame:
 
 def by_key(rows: DataFrame, key: str, value: str) -> dict:
     return dict(rows.select(key, value).collect())
+
+
+def data_folder(folder: Path, **tables: list[dict]) -> str:
+    """Write some tables, and the KNOWN category values, as a data folder."""
+    domains = [{"field_name": field, "known_value": value} for field, values in KNOWN.items() for value in values]
+    for name, rows in (tables | {"category_domains": domains}).items():
+        pq.write_table(arrow_table(rows, to_arrow_schema(SCHEMAS[name])), folder / f"{name}.parquet")
+    return str(folder)

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from careledger.cli import EXIT_ALERT, main
+from careledger.cli import EXIT_ALERT, EXIT_NO_EVIDENCE, main
 from careledger.sources.batch_table import BatchTable
 from careledger.sources.csv_files import write_extract
 from careledger.sources.tables import read_raw_records, read_table
@@ -35,10 +35,8 @@ def test_sql_reaches_tables_and_reports(spark, data_dir, tmp_path):
 
 def test_the_live_gate_works_with_its_state_on_disk(spark, data_dir, tmp_path):
     read_table(spark, data_dir, "prediction_log").write.parquet(f"{tmp_path}/in")
-    try:
-        assert run(f"stream-gate --data {data_dir} --source {tmp_path}/in --output {tmp_path}/live") == 0
-    finally:
-        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert run(f"stream-gate --data {data_dir} --source {tmp_path}/in --output {tmp_path}/live") == 0
+    assert "RocksDB" in next(tmp_path.glob("live/*/_stream/offsets/0")).read_text()
     rates = HOURLY_FAIL_RATES.read(spark, f"{tmp_path}/live")
     assert_same_table(rates, stated_result(data_dir, "stream_gate_fail_rate"))
 
@@ -57,6 +55,14 @@ def test_the_jobs_chain_from_an_extract_to_a_drift_report(spark, data_dir, tmp_p
     assert run(f"gate --data {data_dir} --log {log} --output {tmp_path}/gate --fail-on-alert") == 0
     assert run(f"explain --features {tmp_path}/features {models} --output {tmp_path}/explained") == 0
     assert run(f"prune --table {log}") == 0
+    for command in ("version-drift", "mix-drift"):
+        assert run(f"{command} --data {data_dir} --log {log} {models} --output {tmp_path}/own-drift") == 0
+    assert run(f"review-queue --data {data_dir} --log {log} --output {tmp_path}/queue") == 0
+    assert run(f"stream-counts --source {log} --output {tmp_path}/live") == 0
+    versions = f"--model B --versions 1.0.0 1.0.0 --new-records {tmp_path}/records"
+    assert run(f"compare --data {data_dir} {models} {versions} --output {tmp_path}/comparison") == 0
+    retrain = f"retrain --data {data_dir} --log {log} --extract {tmp_path}/extract {models} --output {tmp_path}/next"
+    assert run(retrain) == EXIT_NO_EVIDENCE and not (tmp_path / "next").exists()
 
     scored = spark.read.parquet(f"{tmp_path}/answers").where("outcome = 'scored' AND model = 'B'").count()
     report = BatchTable(spark, f"{tmp_path}/drift", "drift_history").read()

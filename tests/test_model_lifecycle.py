@@ -18,12 +18,14 @@ from careledger.domain import CLAIM_OUTCOME, MODELS
 from careledger.models import trials
 from careledger.models.store import ModelStore
 from careledger.plans import retraining, serving_config
-from careledger.plans.scoring import ScoringRecords, score_requests
+from careledger.plans.scoring import Logging, ScoringRecords, answer_requests, score_requests
 from careledger.plans.training import train_and_save
-from careledger.queries import modelling, serving, streams
-from careledger.queries.inputs import read_log, read_spine
+from careledger.plans.version_drift import monitor_saved_models
+from careledger.queries import modelling, monitoring, serving, streams
+from careledger.queries.inputs import read_log, read_outcomes, read_spine
 from careledger.queries.workspace import Workspace
 from careledger.runtime import in_parallel
+from careledger.sources.batch_table import BatchTable
 from careledger.sources.tables import read_records
 from careledger.streaming.runner import file_stream
 from careledger.streaming.scoring import score_arrivals
@@ -80,6 +82,13 @@ def test_trained_models_rank_and_are_calibrated_on_later_visits(predictions, wor
     assert chosen["test"]["accuracy"] == pytest.approx(test.is_correct.mean())
 
 
+def test_trees_follow_the_peak_of_rejections_in_mid_sized_claims(spark, training_dir, workspace):
+    answers = modelling.claim_boosted_trees(spark, training_dir).join(workspace.data.part("test"), "visit_id")
+    test = frame_of(answers.select("billed_band", "prob_rejected", "actual_class", "predicted_class"))
+    assert test.groupby("billed_band").prob_rejected.mean().idxmax() == "15k-30k"
+    assert 0.43 <= (test.actual_class == test.predicted_class).groupby(test.actual_class).mean().mean() <= 0.65
+
+
 def test_the_summary_repeats_what_training_measured(spark, training_dir, workspace):
     for row in modelling.saved_model_summary(spark, training_dir).collect():
         measured = workspace.store.latest(row.model).manifest["candidate_metrics"]
@@ -130,6 +139,7 @@ def test_explanations_point_at_the_inputs_that_drive_the_outcomes(spark, trainin
 
     shares = frame_of(modelling.shapley_attributions(spark, training_dir), "visit_id", "feature")
     assert len(shares) == len(predictions["B"]) * len(CLAIM_OUTCOME.inputs)
+    assert shares.attribution.abs().groupby("feature").mean().idxmax() in BILLED_INPUTS
     visits = shares.groupby("visit_id")
     explained = visits.attribution.sum() + visits.base_value.first()
     np.testing.assert_allclose(explained, visits.model_score.first(), atol=1e-9)
@@ -199,6 +209,85 @@ def test_scores_are_returned_even_if_the_log_cannot_be_written(spark, workspace,
     assert run.answers.first().decision_action in ("review", "submit")
 
 
+def test_every_request_is_logged_with_the_time_that_its_whole_batch_took(spark, workspace, tmp_path):
+    requests = table(spark, "scoring_requests", [request(name, body()) for name in "abc"])
+    answers, records = answer_requests(requests, workspace.deployment()), ScoringRecords(spark, str(tmp_path))
+    records.add_predictions(replace(answers, seconds=1.5), workspace.deployment(), "only")
+    assert by_key(records.log.read(), "request_id", "latency_ms") == dict.fromkeys("abc", 1500)
+
+
+def test_payloads_or_all_logging_can_be_switched_off_without_changing_a_score(spark, workspace, tmp_path):
+    requests = table(spark, "scoring_requests", [request("one", body()), request("bad", body(age=-1))])
+    answers = [score_requests(requests, workspace.deployment(), f"{tmp_path}/{detail}", detail=detail) for detail in Logging]
+    assert len({tuple(sorted(run.answers.collect())) for run in answers}) == 1
+    bare = ScoringRecords(spark, f"{tmp_path}/{Logging.NO_PAYLOADS}")
+    assert by_key(bare.log.read(), "request_id", "request_payload") == {"one": None}
+    assert by_key(bare.refusals.read(), "request_id", "request_body") == {"bad": None}
+    assert not (tmp_path / Logging.OFF).exists()
+
+
+def test_scored_requests_give_a_recall_reading_once_they_carry_visit_ids(spark, training_dir, workspace, predictions, tmp_path):
+    deployment, outcomes, test = workspace.deployment(), read_outcomes(spark, training_dir), predictions["B"]
+    rejected, report = test[test.actual_class == "Rejected"], BatchTable(spark, f"{tmp_path}/report", "drift_history")
+
+    def score_and_monitor(*requests):
+        answers = score_requests(table(spark, "scoring_requests", requests), deployment, str(tmp_path)).answers
+        log = ScoringRecords(spark, str(tmp_path)).log.read()
+        return answers, frame_of(monitor_saved_models(log, outcomes, deployment, f"{tmp_path}/report"), "class_name")
+
+    _, unlinked = score_and_monitor(request("unlinked", body()))
+    assert unlinked.reference_n.to_dict() == test.predicted_class.value_counts().to_dict()
+    assert unlinked.mix_psi.notna().all() and unlinked.recall_rate.isna().all() and not unlinked.recall_alert.any()
+    assert dict(report.read().groupBy("metric_kind").count().collect()) == {"class_share": 3, "prediction_psi": 1}
+
+    amounts = dict(zip(rejected.index, (600, 900, 20_000, 90_000)))
+    answers, linked = score_and_monitor(*[request(str(v), body(billed_amount=a), visit_id=v) for v, a in amounts.items()])
+    recall = answers.where("decision_action = 'review'").count() / 4
+    baseline = (rejected.prob_rejected >= deployment.threshold).mean()
+    assert linked.loc["Rejected", ["window_n", "current_actual_n", "recall_rate"]].tolist() == [5, 4, recall]
+    readings = report.read().where("metric_kind = 'perf_recall_costly'")
+    assert by_key(readings, "metric_value", "reference_value") == {recall: pytest.approx(baseline)}
+
+
+def test_linked_requests_rank_their_outcomes_and_feed_the_monitor(spark, training_dir):
+    rows = frame_of(serving.score_linked_requests(spark, training_dir), "request_id")
+    assert sorted(rows.index) == sorted(stated_result(training_dir, "stream_log_dedup")["request_id"].to_pylist())
+    assert rows[rows.outcome == "refused"].loc[:, "predicted_class":].isna().all(axis=None)
+    for key, matched in rows.dropna(subset="actual_class").groupby("model"):
+        costly, ranks = matched.actual_class == MODELS[key].costly, matched.p_costly.rank()
+        assert (ranks[costly].mean() - (costly.sum() + 1) / 2) / (~costly).sum() >= 0.58
+    window = rows[rows.received_at >= rows.received_at.max() - timedelta(days=7)]
+    drift = frame_of(monitoring.saved_model_drift(spark, training_dir), "model", "class_name")
+    assert drift.current_n.to_dict() == window.groupby(["model", "predicted_class"]).size().to_dict()
+    assert drift.current_actual_n.to_dict() == window.groupby(["model", "actual_class"]).size().to_dict()
+
+
+def test_two_versions_are_compared_each_on_its_own_test_split(spark, training_dir, workspace, predictions):
+    diff = frame_of(modelling.model_version_diff(spark, training_dir), "model", "measure_name", "subject_name")
+    assert len(diff) == 80 and (diff.value_delta == diff.candidate_value - diff.incumbent_value).all()
+    assert diff.incumbent_value["B", "threshold", "Rejected"] == workspace.deployment().threshold
+    for key, test in predictions.items():
+        recalls, importance = diff.loc[key, "recall"], diff.loc[key, "importance"].sort_values("candidate_rank")
+        assert recalls.incumbent_value.to_dict() == pytest.approx(test.groupby("actual_class").is_correct.mean().to_dict())
+        assert diff.candidate_value[key, "support"].sum() == recalls.candidate_rows.iloc[0] > len(test)
+        assert 0.40 <= recalls.candidate_value.mean() <= 0.65 and importance.candidate_value.is_monotonic_decreasing
+    ratios = diff.loc["B", "selection_ratio"]
+    assert ratios.new_fairness_gap.equals((ratios.incumbent_value >= 0.8) & (ratios.candidate_value < 0.8))
+
+
+def test_promotion_and_rollback_move_the_drift_baseline(spark, training_dir, predictions):
+    stages = frame_of(modelling.drift_baseline_reset(spark, training_dir), "stage_name", "feature")
+    initial, promoted, test = stages.loc["initial"], stages.loc["promoted"], predictions["B"]
+    assert initial.drop(columns="psi").equals(stages.loc["rolled_back"].drop(columns="psi"))
+    stated = stated_result(training_dir, "feature_drift_psi").to_pandas().query("model == 'B'").set_index("feature")
+    for name in ("initial", "rolled_back"):
+        assert stages.psi[name].to_dict() == pytest.approx(stated.psi.to_dict())
+    assert (stages.filter(like="predicted_").sum(axis=1) == stages.reference_rows).all()
+    caught = test.prob_rejected[test.actual_class == "Rejected"] >= initial.threshold.iloc[0]
+    assert (initial.reference_rows.iloc[0], initial.baseline_recall.iloc[0]) == (len(test), pytest.approx(caught.mean()))
+    assert (promoted.model_version != initial.model_version).all() and (promoted.reference_end > initial.reference_end).all()
+
+
 def test_promotion_switches_model_and_threshold_and_rollback_restores_them(spark, training_dir, store):
     original = store.deployment()
     incumbent = original.models["B"]

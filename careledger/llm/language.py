@@ -71,10 +71,10 @@ def fit_language_models(documents: DataFrame, order: int = 3, max_grams: int = 2
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
     counts = store(_count_grams(documents, order), "gram-counts")
-    languages = sorted(row.lang for row in collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+    languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
     kept = _commonest(counts, max_grams // max(len(languages), 1)).toArrow()
-    parts = {language: kept.filter(pc.equal(kept["lang"], language)) for language in languages}
-    return LanguageModels(order, {name: (part["gram"].to_numpy(), part["count"].to_numpy()) for name, part in parts.items()})
+    parts = ((name, kept.filter(pc.equal(kept["lang"], name))) for (name,) in languages)
+    return LanguageModels(order, {name: (part["gram"].to_numpy(), part["count"].to_numpy()) for name, part in parts})
 
 
 def _text_lengths(texts: pa.Array, trees: list[list[Level]], order: int) -> np.ndarray:

@@ -108,7 +108,7 @@ def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: T
     dropped = lines.join(store(recurring.where(F.col("texts") >= min_documents), "recurring-templates"), "template")
     if keep_first:
         dropped = dropped.where(F.col("key.content") != F.col("first_content"))
-    dropped = store(dropped.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("numbers")), "dropped-lines")
+    dropped = dropped.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
 
     def without_dropped(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "numbers")
@@ -117,7 +117,7 @@ def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: T
     original = F.col("document.text").cast("string")
     text = F.when(F.isnull("numbers"), original).otherwise(bind(F.split(original, "\n"), without_dropped))
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
-    rows = keyed(documents).join(dropped, "key", "left")
+    rows = keyed(documents).join(store(dropped, "dropped-lines"), "key", "left")
     return rows.select("document", text.alias("text"), numbers.alias("dropped_lines"))
 
 

@@ -64,7 +64,8 @@ def _components(
     candidates, unsettled = search_forest(distinct, forest)
     candidates = store(undirected(candidates), "candidates")
     paired = candidates.select(F.explode(F.array("node", "other")).alias("node"), F.lit(False).alias("unsettled"))
-    needed = paired.union(unsettled.select("node", F.lit(True))).groupBy("node").agg(F.max("unsettled").alias("unsettled"))
+    mentions = paired.union(unsettled.select("node", F.lit(True)))
+    needed = mentions.groupBy("node").agg(F.max("unsettled").alias("unsettled"))
     sets = store(_full_sets(documents, store(needed, "needed-sets"), shingle_words), "shingle-sets")
     entries = store(crowds.rarest_shingles(sets.where("unsettled"), threshold), "rarest-shingles")
 

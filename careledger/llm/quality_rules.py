@@ -69,7 +69,7 @@ def _covered_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
@@ -102,7 +102,9 @@ def _counts(text: Column, tokens: Column, lines: Column, stop_words: Sequence[st
     return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
 
-def apply_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def apply_rules(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Per row: `doc_id`, the counts that rules can refer to, the names of its `broken_rules`, and `kept`.
 
     Lines end at a line feed and count only if they hold a word. Ratios are compared as whole numbers, so a value

@@ -76,7 +76,8 @@ def _cut_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
             pieces = chain.from_iterable(map(cut, range(len(batch)), each(batch["text"]), each(batch["anchors"])))
             for block in in_blocks(pieces, lambda _: 1, _COLLECTION_STRINGS):
                 rows, *columns = map(pa.array, zip(*block))
-                yield pa.record_batch([batch["key"].take(rows), *columns], ["key", "group", "column", "symbols", "starts"])
+                keys = batch["key"].take(rows)
+                yield pa.record_batch([keys, *columns], ["key", "group", "column", "symbols", "starts"])
 
     return _with_digest(
         texts.mapInArrow(cut_all, f"key {KEY_TYPE}, group long, column long, symbols binary, starts array<long>")
@@ -175,8 +176,9 @@ def _merge_spans(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        starts, ends = zip(*(_merge_spans(spans.values.to_numpy()) for spans in batch["spans"]))
-        yield pa.record_batch({"key": batch["key"], "start": list_array(starts, np.int32), "end": list_array(ends, np.int32)})
+        merged = (_merge_spans(spans.values.to_numpy()) for spans in batch["spans"])
+        starts, ends = (list_array(side, np.int32) for side in zip(*merged))
+        yield pa.record_batch({"key": batch["key"], "start": starts, "end": ends})
 
 
 def _outside(text: Column, spans: Column) -> Column:

@@ -81,8 +81,8 @@ def _table_masks(radius: int, blocks: int) -> list[int]:
 
 def _classes(fingerprints: DataFrame) -> DataFrame:
     """One row per distinct fingerprint, so that a group of copies enters the tables once."""
-    classes = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
-    return store(classes, "fingerprint-classes")
+    members = (F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
+    return store(fingerprints.groupBy("fingerprint").agg(*members), "fingerprint-classes")
 
 
 def _neighbour_lists(classes: DataFrame, radius: int, blocks: int, tile_size: int) -> DataFrame:
@@ -104,7 +104,7 @@ def _neighbour_lists(classes: DataFrame, radius: int, blocks: int, tile_size: in
     )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     asking = tiles.select(*bucket, F.col("tile").alias("row"), every_tile.alias("column"), "members")
-    asked = tiles.select(*bucket, every_tile.alias("row"), F.col("tile").alias("column"), F.col("members").alias("others"))
+    asked = asking.toDF(*bucket, "column", "row", "others")
 
     def found_here(member: Column, other: Column) -> Column:
         differing = member["fingerprint"].bitwiseXOR(other["fingerprint"])
@@ -140,9 +140,10 @@ def count_neighbours(fingerprints: DataFrame, radius: int = 3, blocks: int = 6,
     """
     classes = _classes(fingerprints)
     documents = F.aggregate("neighbours.documents", F.lit(0).cast("long"), lambda total, more: total + more)
+    first_id = F.array_min("neighbours.first_id")
     nearby = (
         _neighbour_lists(classes, radius, blocks, tile_size)
-        .select("member.fingerprint", documents.alias("documents"), F.array_min("neighbours.first_id").alias("first_id"))
+        .select("member.fingerprint", documents.alias("documents"), first_id.alias("first_id"))
         .unionByName(classes)
         .groupBy("fingerprint")
         .agg((F.sum("documents") - 1).alias("n_neighbours"), F.min("first_id").alias("first_neighbour_id"))

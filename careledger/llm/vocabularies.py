@@ -61,5 +61,5 @@ def read_merges(path: Path | str) -> MergeTable:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     spelling = _byte_of_character()
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    ranks = {tuple(side.translate(spelling).encode("latin-1") for side in pair): rank for rank, pair in enumerate(pairs)}
-    return MergeTable(ranks, tuple(token["content"] for token in added))
+    in_bytes = (tuple(side.translate(spelling).encode("latin-1") for side in pair) for pair in pairs)
+    return MergeTable({pair: rank for rank, pair in enumerate(in_bytes)}, tuple(token["content"] for token in added))

@@ -21,19 +21,26 @@ def test_recurring_templates_go_and_everything_else_stays(spark, many_partitions
             (f"It is {filler}", True),
             (f"{rng.random()} {rng.random()} total", True),
             (" ".join([*notice[:30], name, *notice[30:]]), False),
-            ("in five texts" if doc_id in range(5) else "in just four" if doc_id in range(9) else " ", doc_id not in range(5)),
+            (
+                "in five texts" if doc_id in range(5) else "in just four" if doc_id in range(9) else " ",
+                doc_id not in range(5),
+            ),
         ]
         rows.append((doc_id, "\n".join(line for line, _ in lines)))
         dropped = [number for number, (_, stays) in enumerate(lines) if not stays]
         expected.append((doc_id, "\n".join(line for line, stays in lines if stays), dropped))
     copied, long = prose(rng, 30), "\n".join(prose(rng, 12) for _ in range(5000))
-    untouched = [*enumerate([*ODD_TEXTS, *[copied] * 9, "again and again\n" * 9, long], start=100), *[(200, "my row")] * 9]
+    untouched = [
+        *enumerate([*ODD_TEXTS, *[copied] * 9, "again and again\n" * 9, long], start=100), *[(200, "my row")] * 9
+    ]
     found = find_recurring_lines(documents(spark, rows + untouched))
     assert rows_of(found) == in_order(expected + [(*row, []) for row in untouched])
 
 
 def test_the_first_text_can_keep_its_lines_and_emptied_documents_go(spark):
-    rows = [(None, "menu\nfoo"), (2, "menu\nbär"), (9, "menu\nbär"), (3, "bäz\nmenu"), (4, "menu\n"), (5, None), (6, "")]
+    rows = [
+        (None, "menu\nfoo"), (2, "menu\nbär"), (9, "menu\nbär"), (3, "bäz\nmenu"), (4, "menu\n"), (5, None), (6, "")
+    ]
     left = [(None, "foo", 3), (2, "menu\nbär", 8), (9, "menu\nbär", 8), (3, "bäz", 3), (5, None, None), (6, "", 0)]
     table = documents(spark, [(*row, None) for row in rows], "n_chars long")
     cleaned = drop_recurring_lines(table, min_documents=3, keep_first=True)

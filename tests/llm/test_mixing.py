@@ -32,7 +32,9 @@ def test_every_source_ends_within_half_a_document_of_its_target_whatever_the_lay
         assert sum(row.size for row in members) == members[0].source_size
         taken = sum(row.copies * row.size for row in members)
         assert abs(taken - members[0].target) <= max(row.size for row in members) / 2
-        assert all(abs(row.copies - row.target / row.source_size) < 1 if row.size else not row.copies for row in members)
+        assert all(
+            abs(row.copies - row.target / row.source_size) < 1 if row.size else not row.copies for row in members
+        )
     assert rows_of(plan) == rows_of(plan_mix(table.repartition(3), repeating_weights([5, 2, 1]), fan_in=8).drop("key"))
 
 

@@ -30,7 +30,9 @@ def by_brute_force(rows, percent):
         for shingle in members:
             holders[shingle].append(doc_id)
     overlaps = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    links = [(a, b) for (a, b), both in overlaps.items() if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
+    links = [
+        (a, b) for (a, b), both in overlaps.items() if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)
+    ]
     roots = smallest_reachable(sets, links)
     return [(doc_id, len(sets[doc_id]), roots[doc_id], roots[doc_id] == doc_id) for doc_id in sorted(sets)]
 
@@ -40,7 +42,9 @@ def edited(rng, words, edits):
     return " ".join(changes.get(place, word) for place, word in enumerate(words))
 
 
-@pytest.mark.parametrize("forest", [Forest(), Forest(leaf_size=2, best_neighbours=0)], ids=["default", "exact way only"])
+@pytest.mark.parametrize(
+    "forest", [Forest(), Forest(leaf_size=2, best_neighbours=0)], ids=["default", "exact way only"]
+)
 def test_components_equal_brute_force(spark, many_partitions, forest):
     rng = random.Random(1)
     present, absent, drifting, edge, long = (made_up_words(rng, count) for count in (150, 150, 600, 24, 40_000))
@@ -65,11 +69,15 @@ def test_sets_that_share_a_region_are_paired_or_both_unsettled_across_batches_an
     signatures = [bytes([rng.randrange(150), 0, rng.randrange(3), 0]) for _ in range(400)]
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64")
     try:
-        pairs, unsettled = search_forest(small_table(spark, enumerate(signatures), "node long, signature binary"), forest)
+        pairs, unsettled = search_forest(
+            small_table(spark, enumerate(signatures), "node long, signature binary"), forest
+        )
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     pairs, unsettled = set(map(frozenset, pairs.collect())), {row.node for row in unsettled.collect()}
-    together = {frozenset(pair) for pair in combinations(range(400), 2) if len({signatures[node][0] for node in pair}) == 1}
+    together = {
+        frozenset(pair) for pair in combinations(range(400), 2) if len({signatures[node][0] for node in pair}) == 1
+    }
     assert pairs <= together and all(pair <= unsettled for pair in together - pairs) and len(unsettled) < 300
 
 

@@ -60,7 +60,9 @@ def test_no_line_is_left_in_five_different_texts(spark, corpus_dir):
         lines = table.select("text").distinct().select(F.explode(F.array_distinct(F.split("text", "\n"))))
         return lines.where("trim(col) != ''").groupBy("col").count().agg(F.max("count")).first()[0]
 
-    assert commonest_line(queries.recurring_lines(spark, corpus_dir)) < 5 < commonest_line(read_documents(spark, corpus_dir))
+    assert commonest_line(
+        queries.recurring_lines(spark, corpus_dir)
+    ) < 5 < commonest_line(read_documents(spark, corpus_dir))
 
 
 def test_held_out_accuracy_of_both_classifiers(spark, training_dir):

@@ -29,7 +29,9 @@ def by_brute_force(rows, length):
             if uses[hash(text[start : start + length])] > 1:
                 removed[start : start + length] = True
         runs = [list(places) for gone, places in groupby(range(len(text)), removed.__getitem__) if gone]
-        yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], np.frombuffer(text, np.uint8)[~removed].tobytes()
+        yield doc_id, len(text), [
+            (run[0], run[-1] + 1) for run in runs
+        ], np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
 def assert_equals_brute_force(spark, rows, length, **options):

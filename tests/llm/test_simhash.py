@@ -40,7 +40,9 @@ def test_a_small_edit_moves_few_bits_and_another_text_about_half(spark):
     rng = random.Random(2)
     originals = [made_up_words(rng, 500) for _ in range(30)]
     texts = [" ".join(version) for words in originals for version in (words, words[:-2], made_up_words(rng, 500))]
-    prints = [fingerprint for _, fingerprint in rows_of(simhash.fingerprint_documents(documents(spark, enumerate(texts))))]
+    prints = [
+        fingerprint for _, fingerprint in rows_of(simhash.fingerprint_documents(documents(spark, enumerate(texts))))
+    ]
     assert mean(map(bits_apart, prints[::3], prints[1::3])) < 2
     assert 30 < mean(map(bits_apart, prints[::3], prints[2::3])) < 34
 
@@ -49,14 +51,19 @@ def test_a_small_edit_moves_few_bits_and_another_text_about_half(spark):
 def test_block_tables_find_exactly_the_fingerprints_within_the_radius(spark, many_partitions, radius, blocks):
     rng = random.Random(3)
     centres = [0, 2**64 - 1, rng.getrandbits(64), rng.getrandbits(64)]
-    prints = [signed(rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4)))) for _ in range(200)]
+    prints = [
+        signed(rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))))
+        for _ in range(200)
+    ]
     table = small_table(spark, enumerate(prints), "doc_id long, fingerprint long")
     near = [[other for other, theirs in enumerate(prints) if bits_apart(mine, theirs) <= radius] for mine in prints]
     counted = simhash.count_neighbours(table, radius, blocks, tile_size=4)
     assert rows_of(counted, "doc_id", "n_neighbours", "first_neighbour_id") == [
         (doc_id, len(others) - 1, others[0]) for doc_id, others in enumerate(near)
     ]
-    pairs = [(a, b, bits_apart(prints[a], prints[b])) for a, b in combinations(sorted(map(prints.index, set(prints))), 2)]
+    pairs = [
+        (a, b, bits_apart(prints[a], prints[b])) for a, b in combinations(sorted(map(prints.index, set(prints))), 2)
+    ]
     found = rows_of(simhash.hamming_pairs(table, radius, blocks, tile_size=4))
     assert found == in_order(pair for pair in pairs if pair[2] <= radius)
 

@@ -44,7 +44,9 @@ def made_up_words(rng: random.Random, count: int, letters: str = "abcdefghijklmn
 def prose(rng: random.Random, count: int) -> str:
     """Made-up words with some English function words among them."""
     words = made_up_words(rng, count)
-    return " ".join(rng.choice(["the", "of", "and", "to"]) if place % 4 == 3 else word for place, word in enumerate(words))
+    return " ".join(
+        rng.choice(["the", "of", "and", "to"]) if place % 4 == 3 else word for place, word in enumerate(words)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -181,7 +181,8 @@ def encoding_from(statistics: DataFrame, spec: ModelSpec) -> Encoding:
     collected = collect_bounded(summary, MAX_FREQUENT_LEVELS, "frequent category levels in the training rows")
     with_rare = {row.feature for row in collected if row.is_rare}
     numbers, levels = [], {name: LevelCoder(name, [], name in with_rare) for name in spec.categorical}
-    for row in sorted((row for row in collected if not row.is_rare), key=lambda row: (-row.train_rows, row.level_value or "")):
+    frequent = (row for row in collected if not row.is_rare)
+    for row in sorted(frequent, key=lambda row: (-row.train_rows, row.level_value or "")):
         if row.feature in levels:
             levels[row.feature].frequent.append(row.level_value)
         else:

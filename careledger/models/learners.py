@@ -168,7 +168,8 @@ def fit_trees(training: TrainingSet, max_trees: int = MAX_TREES) -> list[Boosted
     def fit(class_index: int) -> BoostedScore:
         return boosted_score(fit_booster(training, class_index, max_trees), training)
 
-    return in_parallel(training.rows.sparkSession, *[partial(fit, index) for index in range(len(training.spec.classes))])
+    fits = [partial(fit, index) for index in range(len(training.spec.classes))]
+    return in_parallel(training.rows.sparkSession, *fits)
 
 
 LEARNERS = {"majority": fit_majority, "logreg": fit_linear, "gbm": fit_trees}

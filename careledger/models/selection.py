@@ -72,7 +72,7 @@ def _score_classifiers(
     labelled: DataFrame, encoding: Encoding, classifiers: Mapping[str, Classifier], *extra: dict
 ) -> DataFrame:
     """Score classifiers of one training set, and any `extra` answers, in one pass."""
-    margins = {f"margins_{name}": model.margins(encoding.codes_of(model.encoding)) for name, model in classifiers.items()}
+    margins = {f"margins_{name}": one.margins(encoding.codes_of(one.encoding)) for name, one in classifiers.items()}
     answers = [
         _answer(model.spec, name, model.spec.label, model.label(F.col(f"margins_{name}")))
         for name, model in classifiers.items()

@@ -111,7 +111,8 @@ def _as_of(asked: DataFrame, spine: DataFrame, key: str, measures: dict[str, Col
         .agg(F.max("is_asked").alias("is_asked"), *[F.sum(name).alias(name) for name in PATIENT_DAY_TOTALS])
         .withColumn("day_no", F.unix_date("as_of_date"))
     )
-    return days.withColumns(measures).where("is_asked").select(key, "as_of_date", F.struct(*measures).alias(f"by_{key}"))
+    measured = days.withColumns(measures).where("is_asked")
+    return measured.select(key, "as_of_date", F.struct(*measures).alias(f"by_{key}"))
 
 
 def with_history_as_of(asked: DataFrame, spine: DataFrame) -> DataFrame:

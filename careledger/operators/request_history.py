@@ -33,4 +33,5 @@ def with_stored_history(fields: DataFrame, records: Records) -> DataFrame:
     sent_rate = F.coalesce("prior_rejection_rate", F.try_divide(rejections, prior_visits))
     sent_counts = rejections.isNotNull() & prior_visits.isNotNull()
     filled["prior_rejection_rate"] = F.when(sent_counts, sent_rate).otherwise(filled["prior_rejection_rate"])
-    return with_history_as_of(*stored).withColumn("defaults_applied", omitted_history()).withColumns(filled).drop("history")
+    measured = with_history_as_of(*stored).withColumn("defaults_applied", omitted_history())
+    return measured.withColumns(filled).drop("history")

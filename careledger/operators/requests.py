@@ -162,7 +162,8 @@ def with_default_history(fields: DataFrame) -> DataFrame:
     """Take omitted history to mean none, and list it in `defaults_applied`. An omitted rate follows from its counts."""
     filled = {name: F.coalesce(name, F.lit(field.default)) for name, field in HISTORY_FIELDS.items()}
     visits = filled["prior_visit_count"]
-    filled["prior_rejection_rate"] = F.coalesce("prior_rejection_rate", F.when(visits > 0, filled["prior_rejection_count"] / visits))
+    implied_rate = F.when(visits > 0, filled["prior_rejection_count"] / visits)
+    filled["prior_rejection_rate"] = F.coalesce("prior_rejection_rate", implied_rate)
     return fields.withColumn("defaults_applied", omitted_history()).withColumns(filled)
 
 
@@ -194,8 +195,8 @@ def assemble_inputs(fields: DataFrame) -> DataFrame:
 
 def logged_requests(log: DataFrame) -> DataFrame:
     """The requests behind a prediction log, each once and with its `visit_id`, as they would wait to be scored."""
-    received = {"ts": "received_at", "request_payload": "request_body"}
-    return first_writes(log).select("request_id", "model", "client_host", "visit_id", *received).withColumnsRenamed(received)
+    received = (F.col("ts").alias("received_at"), F.col("request_payload").alias("request_body"))
+    return first_writes(log).select("request_id", "model", "client_host", "visit_id", *received)
 
 
 def payload_inputs(log: DataFrame, carried: Sequence[str]) -> DataFrame:

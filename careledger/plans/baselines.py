@@ -38,7 +38,8 @@ class InputProfile:
     @classmethod
     def of(cls, test: DataFrame) -> InputProfile:
         extent = test.agg(F.count("*"), F.min("visit_date"), F.max("visit_date"))
-        (rows, start, end), stability = in_parallel(test.sparkSession, extent.first, partial(StabilityReference.of, test))
+        distributions = partial(StabilityReference.of, test)
+        (rows, start, end), stability = in_parallel(test.sparkSession, extent.first, distributions)
         return cls(rows, str(start), str(end), stability)
 
     @property

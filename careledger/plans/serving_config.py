@@ -40,7 +40,7 @@ def model_entry(saved: SavedModel, threshold: float | None = None, source: str =
 
 
 def prepare_for_service(claim_model: SavedModel, data: SplitFrame) -> float:
-    """Derive a version's review threshold, store the baseline that monitors will hold it against, and return the former.
+    """Store the baseline that monitors will hold a version against, and return its review threshold.
 
     `data` is the frame that the version was trained from, with `leakage_amount`.
     """

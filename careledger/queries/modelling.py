@@ -189,20 +189,21 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved models beside versions retrained with the extract: class metrics, threshold, fairness and importance."""
+    """The saved models beside versions retrained with the extract: metrics, threshold, fairness and importance."""
     workspace, store = Workspace(spark, data_dir), ModelStore(spark, scratch_folder(spark, "versions"))
     stored, extract = read_records(spark, data_dir), read_raw_records(spark, data_dir)
     extend = partial(extended_frame, stored, extract, workspace.data.months, scratch_folder(spark, "snapshots"))
     trained, (extended, extended_with_results) = in_parallel(spark, workspace.all_saved, extend)
     incumbents = {key: _copy_into(store, saved).version for key, saved in zip(MODELS, trained)}
-    runs = in_parallel(spark, *[partial(train_and_save, extended, spec, store, is_candidate=True) for spec in MODELS.values()])
-    candidates = {key: run.saved.version for key, run in zip(MODELS, runs)}
+    fits = [partial(train_and_save, extended, spec, store, is_candidate=True) for spec in MODELS.values()]
+    candidates = {key: run.saved.version for key, run in zip(MODELS, in_parallel(spark, *fits))}
     sides = Side(incumbents, workspace.data_with_results()), Side(candidates, extended_with_results)
-    return compare_versions(store, *sides, scratch_folder(spark, "comparison")).drop("incumbent_version", "candidate_version")
+    comparison = compare_versions(store, *sides, scratch_folder(spark, "comparison"))
+    return comparison.drop("incumbent_version", "candidate_version")
 
 
 def drift_baseline_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last week's claims against the baseline in service: at first, after promoting a retrained model, after rollback."""
+    """Last week's claims against the baseline in service: at first, after a promotion and after its rollback."""
     stored, extract = read_records(spark, data_dir), read_raw_records(spark, data_dir)
     store, report_dir = _store_serving_claim_model(spark, data_dir), scratch_folder(spark, "drift-report")
     window, outcomes = LAST_WEEK.rows(read_log(spark, data_dir)), checkpoint(read_outcomes(spark, data_dir))

@@ -94,7 +94,7 @@ def saved_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and department: the rejection rate, the billed band where it peaks, and the risk mix against training."""
+    """Per month and department: the rejection rate, the band where it peaks, and the risk mix against training."""
     return monthly_outcomes(read_spine(spark, data_dir))
 
 

@@ -84,7 +84,8 @@ class Workspace:
 
     def rescore_log(self) -> ScoringRecords:
         """Score the requests behind the stored log again, with looked-up history, into records of their own."""
-        requests, folder = logged_requests(read_log(self._spark, self._data_dir)), scratch_folder(self._spark, "scoring")
+        requests = logged_requests(read_log(self._spark, self._data_dir))
+        folder = scratch_folder(self._spark, "scoring")
         run = score_requests(requests, self.deployment(), folder, read_records(self._spark, self._data_dir))
         if run.log_error:
             raise run.log_error

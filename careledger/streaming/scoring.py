@@ -11,7 +11,11 @@ from careledger.streaming.runner import DRAIN, Schedule
 
 
 def score_arrivals(
-    requests: DataFrame, deployment: Deployment, output_dir: str, schedule: Schedule = DRAIN, detail: Logging = Logging.FULL
+    requests: DataFrame,
+    deployment: Deployment,
+    output_dir: str,
+    schedule: Schedule = DRAIN,
+    detail: Logging = Logging.FULL,
 ) -> DataFrame:
     """Run the batch scorer on each micro-batch with one fixed deployment, and return the prediction log.
 

@@ -20,7 +20,9 @@ REVIEW, SUBMIT = (json.dumps({"action": action}) for action in ("review", "submi
 REJECTED, PAID, PENDING = 1, 2, 3
 RECORDS = {
     "patients": [patient(1)],
-    "visits": [visit(0, risk_score="High"), *[visit(number, visit_date=day(300 + 10 * number)) for number in (1, 2, 3)]],
+    "visits": [
+        visit(0, risk_score="High"), *[visit(number, visit_date=day(300 + 10 * number)) for number in (1, 2, 3)]
+    ],
     "billing": [
         claim(number, billed_amount=10_000, claim_status=status)
         for number, status in enumerate(["Paid", "Rejected", "Paid", "Pending"])
@@ -33,7 +35,9 @@ def given(spark, tmp_path):
     """Store a log, overrides and drift readings beside the RECORDS, and return a function that runs a query."""
 
     def store(log=(), overrides=(), history=()):
-        folder = data_folder(tmp_path, **RECORDS, prediction_log=log, prediction_override=overrides, drift_history=history)
+        folder = data_folder(
+            tmp_path, **RECORDS, prediction_log=log, prediction_override=overrides, drift_history=history
+        )
         return lambda query: query(spark, folder)
 
     return store
@@ -64,7 +68,12 @@ def test_metrics_money_and_examples_of_five_predictions(given):
     )
     assert_rows(
         ask(evaluation.confusion_at_threshold).where("by_threshold + by_label > 0"),
-        *[("Paid", "Paid", 2, 2), ("Paid", "Rejected", 1, 0), ("Rejected", "Paid", 1, 1), ("Rejected", "Rejected", 1, 1)],
+        *[
+            ("Paid", "Paid", 2, 2),
+            ("Paid", "Rejected", 1, 0),
+            ("Rejected", "Paid", 1, 1),
+            ("Rejected", "Rejected", 1, 1),
+        ],
     )
     months = 10 / 30.44
     assert_rows(
@@ -91,7 +100,9 @@ def test_a_score_on_a_quantile_goes_to_the_lower_reliability_bin(given):
 
 
 def test_the_trailing_quarter_holds_ninety_days(given):
-    ask = given([scored(1, REJECTED, 0.19, ts=NOON - 90 * DAY), scored(2, PAID, 0.15, ts=NOON - DAY), scored(3, PAID, 0.35)])
+    ask = given(
+        [scored(1, REJECTED, 0.19, ts=NOON - 90 * DAY), scored(2, PAID, 0.15, ts=NOON - DAY), scored(3, PAID, 0.35)]
+    )
     assert_rows(
         ask(monitoring.trailing_quarter_performance),
         ((NOON - 90 * DAY).date(), 1, 1, 1.0, 0.81, False, True),
@@ -125,7 +136,9 @@ def test_latencies_and_version_usage(given):
     ask = given(
         [
             logged(1, latency_ms=90.0, ts=NOON - HOUR, decision=REVIEW),
-            logged(2, latency_ms=10.0, ts=NOON - HOUR + INSTANT, decision=SUBMIT, defaults_applied='["doctor_load_30d"]'),
+            logged(
+                2, latency_ms=10.0, ts=NOON - HOUR + INSTANT, decision=SUBMIT, defaults_applied='["doctor_load_30d"]'
+            ),
             logged(3, latency_ms=20.0),
             logged(4, latency_ms=5.0, ts=a_year_ago, endpoint="/old", predicted_class="Rejected"),
         ]
@@ -145,7 +158,9 @@ def test_latencies_and_version_usage(given):
 def test_overrides_are_traced_and_judged_by_the_latest(given):
     log = [logged(1, visit_id=REJECTED), logged(9, request_id="r1"), logged(2, visit_id=PAID), logged(3), logged(4)]
     later = override(1, ts=NOON + HOUR)
-    ask = given(log, [later, override(2, override_class="Paid"), *[override(n + 1, request_id=f"r{n}") for n in (2, 3, 77)]])
+    ask = given(
+        log, [later, override(2, override_class="Paid"), *[override(n + 1, request_id=f"r{n}") for n in (2, 3, 77)]]
+    )
     assert_rows(ask(serving.override_outcomes), ("B", "0.9.0", 4, 3, 3, 2, 1, 1))
     pairs = ask(serving.prediction_audit_trail).select("log_id", "override_id")
     assert_rows(pairs, (1, 1), (1, 2), (2, 3), (3, 4), (4, None), (9, 1), (9, 2))
@@ -220,7 +235,9 @@ def test_offending_callers_and_new_categories(given):
 def test_spells_trigger_at_their_own_lengths_and_open_ones_call_for_retraining(given):
     def series(first_id, kind, step, values):
         return [
-            reading(first_id + n, metric_kind=kind, run_ts=NOON + n * step, metric_value=value) for n, value in enumerate(values)
+            reading(
+                first_id + n, metric_kind=kind, run_ts=NOON + n * step, metric_value=value
+            ) for n, value in enumerate(values)
         ]
 
     history = [
@@ -240,11 +257,20 @@ def test_spells_trigger_at_their_own_lengths_and_open_ones_call_for_retraining(g
 
 def test_dashboards_of_three_monitor_runs(given):
     offences = [{"rule": rule, "severity": "ERROR", "n_offending": n} for rule, n in (("b", 4), ("a", 4), ("c", 0))]
-    first, second, third = ({"run_id": name, "run_ts": NOON - age} for name, age in (("x", DAY), ("y", HOUR / 2), ("z", 0 * DAY)))
+    first, second, third = (
+        {"run_id": name, "run_ts": NOON - age} for name, age in (("x", DAY), ("y", HOUR / 2), ("z", 0 * DAY))
+    )
     ask = given(
         history=[
             reading(1, **first, metric_kind="perf_recall_costly", metric_value=0.4, reference_value=0.62, alert=True),
-            reading(2, **first, metric_kind="gate_fail_rate", metric_value=0.0125, alert=True, detail=json.dumps({"by_rule": offences})),
+            reading(
+                2,
+                **first,
+                metric_kind="gate_fail_rate",
+                metric_value=0.0125,
+                alert=True,
+                detail=json.dumps({"by_rule": offences}),
+            ),
             reading(3, **second, metric_value=0.05, band="moderate", window_n=199),
             reading(4, **third, metric_value=0.049, band="significant"),
         ]
@@ -261,11 +287,20 @@ def test_dashboards_of_three_monitor_runs(given):
     recent = ask(monitoring.recent_drift_activity).select("list_name", "list_rank", "id", "metric_value", "in_last_day")
     assert_rows(
         recent.where("list_rank <= 2"),
-        *[("alerts", 1, 1, 0.4, False), ("alerts", 2, 2, 0.013, False), ("latest", 1, 4, 0.049, True), ("latest", 2, 3, 0.05, True)],
+        *[
+            ("alerts", 1, 1, 0.4, False),
+            ("alerts", 2, 2, 0.013, False),
+            ("latest", 1, 4, 0.049, True),
+            ("latest", 2, 3, 0.05, True),
+        ],
     )
     assert_rows(
         ask(monitoring.alerts_by_metric_kind).drop("model"),
         ("feature_psi", 2, 0, 0, 0, None),
         *[(kind, 1, 1, 1, 0, NOON - DAY) for kind in ("gate_fail_rate", "perf_recall_costly")],
     )
-    assert_rows(ask(monitoring.latest_gate_offences).select("rule_name", "n_offending").where("n_offending > 0"), ("a", 4), ("b", 4))
+    assert_rows(
+        ask(monitoring.latest_gate_offences).select("rule_name", "n_offending").where("n_offending > 0"),
+        ("a", 4),
+        ("b", 4),
+    )

@@ -218,7 +218,9 @@ def test_every_request_is_logged_with_the_time_that_its_whole_batch_took(spark,
 
 def test_payloads_or_all_logging_can_be_switched_off_without_changing_a_score(spark, workspace, tmp_path):
     requests = table(spark, "scoring_requests", [request("one", body()), request("bad", body(age=-1))])
-    answers = [score_requests(requests, workspace.deployment(), f"{tmp_path}/{detail}", detail=detail) for detail in Logging]
+    answers = [
+        score_requests(requests, workspace.deployment(), f"{tmp_path}/{detail}", detail=detail) for detail in Logging
+    ]
     assert len({tuple(sorted(run.answers.collect())) for run in answers}) == 1
     bare = ScoringRecords(spark, f"{tmp_path}/{Logging.NO_PAYLOADS}")
     assert by_key(bare.log.read(), "request_id", "request_payload") == {"one": None}
@@ -226,7 +228,9 @@ def test_payloads_or_all_logging_can_be_switched_off_without_changing_a_score(sp
     assert not (tmp_path / Logging.OFF).exists()
 
 
-def test_scored_requests_give_a_recall_reading_once_they_carry_visit_ids(spark, training_dir, workspace, predictions, tmp_path):
+def test_scored_requests_give_a_recall_reading_once_they_carry_visit_ids(
+    spark, training_dir, workspace, predictions, tmp_path
+):
     deployment, outcomes, test = workspace.deployment(), read_outcomes(spark, training_dir), predictions["B"]
     rejected, report = test[test.actual_class == "Rejected"], BatchTable(spark, f"{tmp_path}/report", "drift_history")
 
@@ -241,7 +245,9 @@ def test_scored_requests_give_a_recall_reading_once_they_carry_visit_ids(spark,
     assert dict(report.read().groupBy("metric_kind").count().collect()) == {"class_share": 3, "prediction_psi": 1}
 
     amounts = dict(zip(rejected.index, (600, 900, 20_000, 90_000)))
-    answers, linked = score_and_monitor(*[request(str(v), body(billed_amount=a), visit_id=v) for v, a in amounts.items()])
+    answers, linked = score_and_monitor(
+        *[request(str(v), body(billed_amount=a), visit_id=v) for v, a in amounts.items()]
+    )
     recall = answers.where("decision_action = 'review'").count() / 4
     baseline = (rejected.prob_rejected >= deployment.threshold).mean()
     assert linked.loc["Rejected", ["window_n", "current_actual_n", "recall_rate"]].tolist() == [5, 4, recall]
@@ -268,7 +274,9 @@ def test_two_versions_are_compared_each_on_its_own_test_split(spark, training_di
     assert diff.incumbent_value["B", "threshold", "Rejected"] == workspace.deployment().threshold
     for key, test in predictions.items():
         recalls, importance = diff.loc[key, "recall"], diff.loc[key, "importance"].sort_values("candidate_rank")
-        assert recalls.incumbent_value.to_dict() == pytest.approx(test.groupby("actual_class").is_correct.mean().to_dict())
+        assert recalls.incumbent_value.to_dict() == pytest.approx(
+            test.groupby("actual_class").is_correct.mean().to_dict()
+        )
         assert diff.candidate_value[key, "support"].sum() == recalls.candidate_rows.iloc[0] > len(test)
         assert 0.40 <= recalls.candidate_value.mean() <= 0.65 and importance.candidate_value.is_monotonic_decreasing
     ratios = diff.loc["B", "selection_ratio"]
@@ -284,8 +292,12 @@ def test_promotion_and_rollback_move_the_drift_baseline(spark, training_dir, pre
         assert stages.psi[name].to_dict() == pytest.approx(stated.psi.to_dict())
     assert (stages.filter(like="predicted_").sum(axis=1) == stages.reference_rows).all()
     caught = test.prob_rejected[test.actual_class == "Rejected"] >= initial.threshold.iloc[0]
-    assert (initial.reference_rows.iloc[0], initial.baseline_recall.iloc[0]) == (len(test), pytest.approx(caught.mean()))
-    assert (promoted.model_version != initial.model_version).all() and (promoted.reference_end > initial.reference_end).all()
+    assert (
+        initial.reference_rows.iloc[0], initial.baseline_recall.iloc[0]
+    ) == (len(test), pytest.approx(caught.mean()))
+    assert (
+        promoted.model_version != initial.model_version
+    ).all() and (promoted.reference_end > initial.reference_end).all()
 
 
 def test_promotion_switches_model_and_threshold_and_rollback_restores_them(spark, training_dir, store):

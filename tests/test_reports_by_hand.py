@@ -18,7 +18,9 @@ FEBRUARY, MARCH, APRIL, MAY = (date(2024, month, 1) for month in (2, 3, 4, 5))
 
 PATIENTS = [
     patient(1, registration_date=day(-10)),
-    patient(2, age=65, gender="M", city="Norrby", insurance_provider="Orvexa", chronic_flag=1, registration_date=day(1)),
+    patient(
+        2, age=65, gender="M", city="Norrby", insurance_provider="Orvexa", chronic_flag=1, registration_date=day(1)
+    ),
     *[patient(patient_id) for patient_id in (3, 4, 5)],
 ]
 VISIT_FIELDS = ("visit_date", "department", "visit_type", "length_of_stay_hours", "risk_score", "doctor_id")
@@ -70,7 +72,9 @@ def test_each_quality_check_has_its_own_denominator(ask):
         ("visits_without_billing", "ERROR", 1, 7, 14.29),
     )
     findings = ask(ingestion.open_quality_findings).select("urgency", "check_name").where("urgency IN (1, 4, 11, 12)")
-    assert_rows(findings, (1, "paid_missing_approved_amount"), (4, "los_at_floor_0_5h"), (11, "pending_with_approved_amount"))
+    assert_rows(
+        findings, (1, "paid_missing_approved_amount"), (4, "los_at_floor_0_5h"), (11, "pending_with_approved_amount")
+    )
 
 
 def test_department_scorecard_joins_the_records_once(ask, capsys):
@@ -90,7 +94,9 @@ def test_insurers_doctors_cities_and_chronic_patients(ask):
         ("Orvexa", 2, 0, 1, 1, 0.0, 50.0, 50.0, 10.0, None, None, 45000, 0, 13500, 0.0, 1),
         ("Tavrin Health", 4, 3, 0, 1, 75.0, 0.0, 25.0, 60.0, 15.5, 19.9, 35000, 25400, 9600, 72.6, 2),
     )
-    assert_rows(ask(reporting.doctor_workload), (7, 3, 2, 2, 1, 2.25, 35500, 0.0, 1), (8, 3, 2, 2, 1, 5.67, 44500, 66.7, 2))
+    assert_rows(
+        ask(reporting.doctor_workload), (7, 3, 2, 2, 1, 2.25, 35500, 0.0, 1), (8, 3, 2, 2, 1, 5.67, 44500, 66.7, 2)
+    )
     assert_rows(ask(reporting.city_revenue_profile), ("Eskerby", 4, 35000, 72.6, 25.0), ("Norrby", 2, 45000, 0.0, 50.0))
     assert_rows(ask(reporting.chronic_utilization), (0, 4, 1, 4.0, 25.0, 2.38), (1, 2, 1, 2.0, 50.0, 7.13))
     assert_rows(ask(reporting.visits_per_patient), (2, 1), (4, 1))
@@ -129,9 +135,15 @@ def test_stay_drivers_are_measured_against_the_unrounded_overall_mean(ask):
 
 def test_flow_by_day_week_weekday_and_month(ask):
     assert_rows(ask(reporting.patient_flow_daily).where("visits > 1"), (day(0), 3, 1, 1, 1, 2, 2, 4.17))
-    assert_rows(ask(reporting.patient_flow_weekly), (day(0), 4, 2, 4.21, 1), (day(28), 1, 0, 6.0, 2), (day(56), 1, 0, 1.0, 2))
-    assert_rows(ask(reporting.flow_by_weekday), (0, "Mon", 4, 50.0, 4.63), (1, "Tue", 1, 0.0, 1.0), (6, "Sun", 1, 0.0, 4.25))
-    assert_rows(ask(reporting.network_flow_monthly), (MARCH, 4, 2, 2, 50.0, 4.19, False), (APRIL, 2, 0, 1, 0.0, 3.5, True))
+    assert_rows(
+        ask(reporting.patient_flow_weekly), (day(0), 4, 2, 4.21, 1), (day(28), 1, 0, 6.0, 2), (day(56), 1, 0, 1.0, 2)
+    )
+    assert_rows(
+        ask(reporting.flow_by_weekday), (0, "Mon", 4, 50.0, 4.63), (1, "Tue", 1, 0.0, 1.0), (6, "Sun", 1, 0.0, 4.25)
+    )
+    assert_rows(
+        ask(reporting.network_flow_monthly), (MARCH, 4, 2, 2, 50.0, 4.19, False), (APRIL, 2, 0, 1, 0.0, 3.5, True)
+    )
     assert_rows(
         ask(reporting.department_flow_monthly).where("department = 'ER'"),
         (MARCH, "ER", 3, 2, 2, 4.17, 20500, 400),
@@ -172,12 +184,16 @@ def test_floors_approvals_and_dates(ask):
         ("lag_std", None, 15.21),
         ("visit_before_registration", 1, 16.67),
     )
-    assert_rows(ask(exploration.date_field_monthly), (FEBRUARY, 0, 0, 4), (MARCH, 4, 2, 2), (APRIL, 2, 3, 0), (MAY, 0, 1, 0))
+    assert_rows(
+        ask(exploration.date_field_monthly), (FEBRUARY, 0, 0, 4), (MARCH, 4, 2, 2), (APRIL, 2, 3, 0), (MAY, 0, 1, 0)
+    )
 
 
 def test_outcome_drift_of_the_network_and_of_a_department_without_rejections(ask):
     def index(before, now):
-        return sum((c / sum(now) - r / sum(before)) * math.log(c / sum(now) * sum(before) / r) for r, c in zip(before, now))
+        return sum(
+            (c / sum(now) - r / sum(before)) * math.log(c / sum(now) * sum(before) / r) for r, c in zip(before, now)
+        )
 
     assert_rows(
         ask(monitoring.outcome_drift).where("visit_month = '2024-04-01' AND department IS DISTINCT FROM 'General'"),

@@ -10,20 +10,21 @@ from __future__ import annotations
 
 import base64
 import json
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careledger.llm.arrays import each, in_blocks, list_array
+from careledger.llm.arrays import each, in_blocks
 from careledger.llm.corpus import bind, for_python, text_bytes
 from careledger.llm.token_counts import merged_boundaries
-from careledger.llm.vocabularies import SPLIT_PATTERN
+from careledger.llm.vocabularies import SPLIT_PATTERN, word_splitter
 
 LONGEST_FOLDED_WORD = 256
 
@@ -33,7 +34,8 @@ _FIELD_BITS = 20
 _NONE = 2**_FIELD_BITS - 1
 _RANK_SHIFT = 2 * _FIELD_BITS
 _RANK_BUCKETS = 32_749
-_ROW_BYTES = 64
+# A distinct word takes about as much memory as this many word numbers.
+_WORDS_PER_DISTINCT = 16
 # Documents are put together one sheaf of a block at a time, so that few boxed ids are alive at once.
 _SHEAF_WORDS = 2**18
 _BLOCK = "words array<array<int>>, sheaves array<array<struct<doc_id: long, words: array<int>>>>"
@@ -56,74 +58,88 @@ def _rank_map(ranks: Mapping[bytes, int]) -> Column:
 
 
 def _fold(symbols: Column, rank_map: Column) -> Column:
-    """The ids of a word, from the ids of its bytes. A piece that merges with nothing stands at either end."""
+    """The ids of a word, from the ids of its bytes. Each round makes the next merge, if there is one."""
     none = F.lit(_NONE).cast("long")
-    edge = F.array(F.lit(_NONE << _RANK_SHIFT | _NONE))
 
-    def piece(own_id: Column, next_id: Column) -> Column:
+    def piece(own_id: Column, next_id: Column, place: Column) -> Column:
         pair = F.shiftleft(own_id, _FIELD_BITS).bitwiseOR(next_id)
         rank = F.coalesce(F.get(rank_map, (pair % _RANK_BUCKETS).cast("int"))[pair], none)
-        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(own_id)
+        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(F.shiftleft(place, _FIELD_BITS)).bitwiseOR(own_id)
 
-    def opening(symbol: Column, place: Column) -> Column:
-        return piece(symbol.cast("long"), F.coalesce(F.get(symbols, place + 1), none))
+    def merge(pieces: Column, at: Column) -> Column:
+        merged = F.shiftright(pieces[at], _RANK_SHIFT)
 
-    def merge(pieces: Column, place: Column) -> Column:
-        merged = F.shiftright(pieces[place], _RANK_SHIFT)
-        before, after = pieces[place - 1].bitwiseAND(none), pieces[place + 2].bitwiseAND(none)
-        changed = F.array(piece(before, merged), piece(merged, after))
-        return F.concat(F.slice(pieces, 1, place - 1), changed, F.slice(pieces, place + 3, F.size(pieces)))
+        def afterwards(entry: Column, place: Column) -> Column:
+            return (
+                F.when(place > at, entry - F.lit(1 << _FIELD_BITS).cast("long"))
+                .when(place < at - 1, entry)
+                .when(place == at, piece(merged, F.get(pieces, at + 2).bitwiseAND(none), place))
+                .otherwise(piece(entry.bitwiseAND(none), merged, place))
+            )
+
+        return F.when(merged == none, pieces).otherwise(F.transform(F.array_remove(pieces, pieces[at + 1]), afterwards))
 
     def step(pieces: Column, _: Column) -> Column:
-        # Inside a lambda, `array_position` would cost more than all the rest of the step.
-        placed = F.transform(pieces, lambda entry, place: entry.bitwiseOR(F.shiftleft(place.cast("long"), _FIELD_BITS)))
-        place = F.shiftright(F.array_min(placed), _FIELD_BITS).bitwiseAND(none).cast("int")
-        can_merge = F.array_min(pieces) < _NONE << _RANK_SHIFT
-        return F.when(can_merge, bind(place, lambda at: merge(pieces, at))).otherwise(pieces)
+        place = F.shiftright(F.array_min(pieces), _FIELD_BITS).bitwiseAND(none).cast("int")
+        return bind(place, lambda at: merge(pieces, at))
 
     def ids(pieces: Column) -> Column:
-        return F.transform(F.slice(pieces, 2, F.size(pieces) - 2), lambda entry: entry.bitwiseAND(none).cast("int"))
+        return F.transform(pieces, lambda entry: entry.bitwiseAND(none).cast("int"))
 
-    rounds = F.array_repeat(F.lit(0), F.least(F.size(symbols), F.lit(LONGEST_FOLDED_WORD)) - 1)
-    return F.aggregate(rounds, F.concat(edge, F.transform(symbols, opening), edge), step, ids)
+    opening = F.transform(symbols, lambda symbol, place: piece(symbol.cast("long"), F.get(symbols, place + 1), place))
+    rounds = F.array_repeat(F.lit(0), F.size(symbols) - 1)
+    return F.when(F.size(symbols) > LONGEST_FOLDED_WORD, symbols).otherwise(F.aggregate(rounds, opening, step, ids))
 
 
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """A fold takes quadratic time, so a very long word enters it with the same merges already made, over a heap."""
+    """A fold takes quadratic time, so a very long word gets the same merges over a heap instead."""
     removed = set(merged_boundaries(word, lambda pair: ranks.get(pair[0] + pair[1])))
     return [ranks[word[start:end]] for start, end in pairwise(at for at in range(len(word) + 1) if at not in removed)]
 
 
-def _spell(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> pa.ListArray:
-    """Each word as the ids of its single bytes."""
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    symbols = byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-    sizes = np.fromiter(map(len, words), np.int32, len(words))
-    ends = np.cumsum(sizes)
-    for number in np.flatnonzero(sizes > LONGEST_FOLDED_WORD):
-        room, merged = symbols[ends[number] - sizes[number] : ends[number]], _merge_long_word(words[number], ranks)
-        room[: len(merged)], room[len(merged) :], sizes[number] = merged, _NONE, len(merged)
-    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), symbols[symbols != _NONE])
+class _Lists:
+    """Lists of 32-bit integers that grow in one buffer, which Arrow then uses as it is."""
+
+    def __init__(self) -> None:
+        self.values, self.offsets = array("i"), array("i", [0])
+
+    def append(self, numbers: Iterable[int]) -> None:
+        self.values.fromlist(list(numbers))
+        self.offsets.append(len(self.values))
+
+    def to_arrow(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.asarray(self.offsets), np.asarray(self.values))
+
+
+def _spell(words: Iterable[str], ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """Each word as the ids of its single bytes, or a very long one as its final ids."""
+    byte_id = [ranks[bytes([byte])] for byte in range(256)].__getitem__
+    symbols = _Lists()
+    for word in map(str.encode, words):
+        symbols.append(map(byte_id, word) if len(word) <= LONGEST_FOLDED_WORD else _merge_long_word(word, ranks))
+    return symbols.to_arrow()
 
 
-def _pack(rows: Iterable[tuple[int | None, bytes]], pattern: str, ranks: Mapping[bytes, int]) -> pa.RecordBatch:
-    split = regex.compile(pattern).findall
+def _pack(rows: Iterator[tuple], pattern: str, ranks: Mapping[bytes, int], block_words: int) -> pa.RecordBatch | None:
+    """Take one block from the front of `rows`. Only the numbers of a text's words stay in memory."""
+    split = word_splitter(pattern)
     numbers: dict[str, int] = defaultdict(count().__next__)
-    doc_ids, numbered = [], []
+    doc_ids, numbered = [], _Lists()
     for doc_id, text in rows:
         doc_ids.append(doc_id)
-        numbered.append(np.fromiter(map(numbers.__getitem__, split(text.decode(errors="replace"))), np.int32))
-    fields = {"doc_id": pa.array(doc_ids, pa.int64()), "words": list_array(numbered, np.int32)}
-    edges = np.cumsum([0, *map(len, in_blocks(numbered, len, _SHEAF_WORDS))], dtype=np.int32)
-    block = {
-        "words": _spell([word.encode() for word in numbers], ranks),
-        "sheaves": pa.ListArray.from_arrays(edges, pa.record_batch(fields).to_struct_array()),
-    }
+        numbered.append(map(numbers.__getitem__, split(text.decode(errors="replace"))))
+        if len(numbered.values) + len(doc_ids) >= block_words or len(numbers) >= block_words // _WORDS_PER_DISTINCT:
+            break
+    if not doc_ids:
+        return None
+    packed = pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "words": numbered.to_arrow()})
+    edges = np.cumsum([0, *map(len, in_blocks(np.diff(numbered.offsets), int, _SHEAF_WORDS))], dtype=np.int32)
+    block = {"words": _spell(numbers, ranks), "sheaves": pa.ListArray.from_arrays(edges, packed.to_struct_array())}
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in block.items()})
 
 
 def encode_documents(
-    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = 2**25
+    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_words: int = 6_000_000
 ) -> DataFrame:
     """Per row: `doc_id` and the `token_ids` of its whole text, with each match of `pattern` encoded by itself.
 
@@ -136,8 +152,7 @@ def encode_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(each(batch["doc_id"]), each(batch["text"])))
-        for block in in_blocks(rows, lambda row: len(row[1]) + _ROW_BYTES, block_bytes):
-            yield _pack(block, pattern, shared.value)
+        return iter(partial(_pack, rows, pattern, shared.value, block_words), None)
 
     def assemble(document: Column) -> Column:
         token_ids = F.flatten(F.transform(document["words"], lambda number: F.col("encoded")[number]))
@@ -147,7 +162,8 @@ def encode_documents(
     texts = for_python(documents).select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     blocks = texts.mapInArrow(pack, _BLOCK)
     folded = blocks.select("sheaves", F.transform("words", lambda word: _fold(word, rank_map)).alias("encoded"))
-    return folded.select("encoded", F.explode("sheaves").alias("sheaf")).select(F.inline(F.transform("sheaf", assemble)))
+    sheaves = folded.select("encoded", F.explode("sheaves").alias("sheaf"))
+    return sheaves.select(F.inline(F.transform("sheaf", assemble)))
 
 
 def _concatenate(token_ids: Column, pieces: Sequence[bytes]) -> Column:

@@ -14,7 +14,9 @@ from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, rows_of
 
 def awkward_rows():
     rng = random.Random(1)
-    scripts = [*range(0x250), *range(0x391, 0x3A1), *range(0x400, 0x460), *range(0x2000, 0x2060), *range(0x4E00, 0x4F00)]
+    scripts = [
+        *range(0x250), *range(0x391, 0x3A1), *range(0x400, 0x460), *range(0x2000, 0x2060), *range(0x4E00, 0x4F00)
+    ]
     texts = [
         *ODD_TEXTS,
         *["".join(map(chr, rng.choices(scripts, k=200))) for _ in range(30)],
@@ -30,12 +32,17 @@ def awkward_rows():
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
     ranks, rows = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken")), awkward_rows()
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = bpe_codec.encode_documents(documents(spark, rows).coalesce(2), ranks, block_bytes=5000).withColumns(
-        {"text": bpe_codec.decode(F.col("token_ids"), ranks), "raw": bpe_codec.as_uint32_bytes(F.col("token_ids"), ranks)}
+    encoded = bpe_codec.encode_documents(documents(spark, rows).coalesce(2), ranks, block_words=2000).withColumns(
+        {
+            "text": bpe_codec.decode(F.col("token_ids"), ranks),
+            "raw": bpe_codec.as_uint32_bytes(F.col("token_ids"), ranks),
+        }
     )
     ids = [library.encode_ordinary(text or "") for _, text in rows]
     assert rows_of(encoded) == in_order(
-        (doc_id, own, (text or "").encode(), struct.pack(f"<{len(own)}I", *own)) for (doc_id, text), own in zip(rows, ids)
+        (
+            doc_id, own, (text or "").encode(), struct.pack(f"<{len(own)}I", *own)
+        ) for (doc_id, text), own in zip(rows, ids)
     )
 
 

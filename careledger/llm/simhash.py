@@ -134,9 +134,9 @@ def hamming_pairs(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, til
 
 
 def count_neighbours(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: int = 256) -> DataFrame:
-    """Per row, the `n_neighbours` among the other rows within `radius`, and the smallest id there, its own included.
+    """Add `n_neighbours`, the other rows within `radius`, and `first_neighbour_id`, the least id there or its own.
 
-    Pairs are counted where they are found and never become rows.
+    Pairs are counted where they are found and never become rows. Columns of those two names are replaced.
     """
     classes = _classes(fingerprints)
     documents = F.aggregate("neighbours.documents", F.lit(0).cast("long"), lambda total, more: total + more)
@@ -148,5 +148,4 @@ def count_neighbours(fingerprints: DataFrame, radius: int = 3, blocks: int = 6,
         .groupBy("fingerprint")
         .agg((F.sum("documents") - 1).alias("n_neighbours"), F.min("first_id").alias("first_neighbour_id"))
     )
-    counted = fingerprints.select("doc_id", "fingerprint").join(store(nearby, "neighbours"), "fingerprint")
-    return counted.select("doc_id", "fingerprint", "n_neighbours", "first_neighbour_id")
+    return fingerprints.drop("n_neighbours", "first_neighbour_id").join(store(nearby, "neighbours"), "fingerprint")

@@ -292,12 +292,10 @@ def test_promotion_and_rollback_move_the_drift_baseline(spark, training_dir, pre
         assert stages.psi[name].to_dict() == pytest.approx(stated.psi.to_dict())
     assert (stages.filter(like="predicted_").sum(axis=1) == stages.reference_rows).all()
     caught = test.prob_rejected[test.actual_class == "Rejected"] >= initial.threshold.iloc[0]
-    assert (
-        initial.reference_rows.iloc[0], initial.baseline_recall.iloc[0]
-    ) == (len(test), pytest.approx(caught.mean()))
-    assert (
-        promoted.model_version != initial.model_version
-    ).all() and (promoted.reference_end > initial.reference_end).all()
+    assert initial.reference_rows.iloc[0] == len(test)
+    assert initial.baseline_recall.iloc[0] == pytest.approx(caught.mean())
+    assert (promoted.model_version != initial.model_version).all()
+    assert (promoted.reference_end > initial.reference_end).all()
 
 
 def test_promotion_switches_model_and_threshold_and_rollback_restores_them(spark, training_dir, store):

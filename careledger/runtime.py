@@ -7,8 +7,9 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,6 +26,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _LONGEST_COMPILED_METHOD = 8000
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _shared_folder_lock = threading.Lock()
+_intermediates: ContextVar[ExitStack | None] = ContextVar("intermediates", default=None)
+
+Computed, Result = TypeVar("Computed"), TypeVar("Result")
 
 
 def build_session(app_name: str = "careledger", settings: dict[str, str] | None = None) -> SparkSession:
@@ -87,18 +91,31 @@ def _written_to(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: for wide rows whose readers each need only a few columns."""
-    return _written_to(rows, scratch_folder(rows.sparkSession, label))
-
-
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """`stage` for the length of a block, after which the copy is released."""
+    """A Parquet copy of `rows` in the shared folder, for the length of a block."""
     with own_scratch_folder(rows.sparkSession, label) as folder:
         yield _written_to(rows, folder)
 
 
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: for wide rows whose readers each need only a few columns.
+
+    The copy stays, unless it is made on behalf of `consume`.
+    """
+    if (intermediates := _intermediates.get()) is not None:
+        return intermediates.enter_context(staged(rows, label))
+    return _written_to(rows, scratch_folder(rows.sparkSession, label))
+
+
+def consume(compute: Callable[[], Computed], use: Callable[[Computed], Result]) -> Result:
+    """`use(compute())`, after which all that `compute` staged is released. `use` must write or collect its result."""
+    with ExitStack() as intermediates:
+        context = copy_context()
+        context.run(_intermediates.set, intermediates)
+        return use(context.run(compute))
+
+
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a table that lies in few files, ahead of work that is heavy per row.
 

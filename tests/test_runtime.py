@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from careledger.operators.ordered import with_position
-from careledger.runtime import collect_bounded, shared_folder, spread
+from careledger.runtime import collect_bounded, consume, shared_folder, spread, stage
+from careledger.sources.files import list_names
 
 
 def cluster_session(settings):
@@ -46,3 +47,12 @@ def test_a_bounded_collect_fails_instead_of_truncating(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
         collect_bounded(spark.range(4), 3, "rows")
+
+
+def test_what_a_consumed_step_staged_is_released_and_its_result_stays(spark):
+    def compute():
+        return stage(spark.range(3), "on-the-way").where("id > 0")
+
+    result = consume(compute, lambda rows: stage(rows, "outcome"))
+    names = list_names(spark, shared_folder(spark))
+    assert result.count() == 2 and not [name for name in names if name.startswith("on-the-way")]

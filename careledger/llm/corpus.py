@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.runtime import stage
+from careledger.runtime import consume, stage
 from careledger.sources import files
 from careledger.sources.tables import table_path
 
@@ -100,3 +101,16 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return stage(rows, label)
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
+
+
+def stored_as(label: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Decorator: `store` a step's result, and then release whatever the step stored on its way there."""
+
+    def decorate(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(step)
+        def run(*args: object, **options: object) -> DataFrame:
+            return consume(partial(step, *args, **options), partial(store, label=label))
+
+        return run
+
+    return decorate

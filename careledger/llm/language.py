@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from careledger.llm.arrays import each, in_blocks
 from careledger.llm.corpus import for_python, store, text_bytes
 from careledger.llm.ppm import MAX_ORDER, Level, code_lengths, context_tree, grams
-from careledger.runtime import collect_bounded
+from careledger.runtime import collect_bounded, consume
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -70,11 +70,14 @@ def fit_language_models(documents: DataFrame, order: int = 3, max_grams: int = 2
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
-    counts = store(_count_grams(documents, order), "gram-counts")
-    languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    kept = _commonest(counts, max_grams // max(len(languages), 1)).toArrow()
-    parts = ((name, kept.filter(pc.equal(kept["lang"], name))) for (name,) in languages)
-    return LanguageModels(order, {name: (part["gram"].to_numpy(), part["count"].to_numpy()) for name, part in parts})
+
+    def gather(counts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
+        kept = _commonest(counts, max_grams // max(len(languages), 1)).toArrow()
+        parts = ((name, kept.filter(pc.equal(kept["lang"], name))) for (name,) in languages)
+        return {name: (part["gram"].to_numpy(), part["count"].to_numpy()) for name, part in parts}
+
+    return LanguageModels(order, consume(lambda: store(_count_grams(documents, order), "gram-counts"), gather))
 
 
 def _text_lengths(texts: pa.Array, trees: list[list[Level]], order: int) -> np.ndarray:

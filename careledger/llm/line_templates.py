@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careledger.llm.corpus import bind, keyed, row_key, store, whole_text
+from careledger.llm.corpus import bind, keyed, row_key, store, stored_as, whole_text
 
 WILDCARD = "<*>"
 
@@ -71,6 +71,7 @@ def _parse(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     return lines.select("key", "line_no", F.xxhash64(tokens).alias("shape"), fields.alias("fields"))
 
 
+@stored_as("templates")
 def _generalise(lines: DataFrame, similarity: float) -> DataFrame:
     """The `template` of each `shape` that has enough fields, and at least two, in common with other shapes.
 
@@ -92,23 +93,29 @@ def _generalise(lines: DataFrame, similarity: float) -> DataFrame:
     return similar.select("shape", F.xxhash64(F.sort_array(constant["field"])).alias("template"))
 
 
+@stored_as("line-templates")
 def line_templates(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Per line with a token: the document's `key`, the `line_no` from 0, and the id of the line's `template`."""
     lines = store(_parse(documents, tree), "lines")
-    labelled = lines.join(store(_generalise(lines, tree.similarity), "templates"), "shape", "left")
+    labelled = lines.join(_generalise(lines, tree.similarity), "shape", "left")
     return labelled.select("key", "line_no", F.coalesce("template", "shape").alias("template"))
 
 
-def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
-    """Each `document`, its `dropped_lines` and the `text` without them."""
-    lines = store(line_templates(documents, tree), "line-templates")
+@stored_as("dropped-lines")
+def _lines_to_drop(documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
+    """Per `key` that loses any: the `numbers` of its lines."""
+    lines = line_templates(documents, tree)
     holders = lines.groupBy("template", "key.content").agg(F.min("key.doc_id").alias("doc_id"))
     first_holder = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content"))["content"]
     recurring = holders.groupBy("template").agg(F.count("*").alias("texts"), first_holder.alias("first_content"))
     dropped = lines.join(store(recurring.where(F.col("texts") >= min_documents), "recurring-templates"), "template")
     if keep_first:
         dropped = dropped.where(F.col("key.content") != F.col("first_content"))
-    dropped = dropped.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
+    return dropped.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
+
+
+def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
+    """Each `document`, its `dropped_lines` and the `text` without them."""
 
     def without_dropped(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "numbers")
@@ -117,7 +124,7 @@ def _cleaned(documents: DataFrame, min_documents: int, keep_first: bool, tree: T
     original = F.col("document.text").cast("string")
     text = F.when(F.isnull("numbers"), original).otherwise(bind(F.split(original, "\n"), without_dropped))
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
-    rows = keyed(documents).join(store(dropped, "dropped-lines"), "key", "left")
+    rows = keyed(documents).join(_lines_to_drop(documents, min_documents, keep_first, tree), "key", "left")
     return rows.select("document", text.alias("text"), numbers.alias("dropped_lines"))
 
 

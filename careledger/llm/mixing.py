@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from careledger.domain import SEED
 from careledger.functions.draws import shuffle_key, uniform
-from careledger.llm.corpus import keyed, row_key, store, whole_text, words
+from careledger.llm.corpus import keyed, row_key, store, stored_as, whole_text, words
 from careledger.operators.ordered import with_position
 
 # Adds a `weight` to a table with one row per `source` and its `source_size`.
@@ -104,6 +104,7 @@ def _round_fractions(entrants: DataFrame, leaves: int, fan_in: int, seed: int) -
         leaves = -(-leaves // fan_in)
 
 
+@stored_as("mix-plan")
 def plan_mix(
     documents: DataFrame, weigh: Weighing, share: float = 1.0, max_copies: int = 3, fan_in: int = 128, seed: int = SEED
 ) -> DataFrame:
@@ -148,6 +149,6 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus: each row, with all its columns unchanged, as many times as `plan_mix` says."""
     plan = plan_mix(documents, weigh, share, max_copies, seed=seed)
-    taken = store(plan.where(F.col("copies") > 0).select("key", "copies").distinct(), "mix-plan")
+    taken = store(plan.where(F.col("copies") > 0).select("key", "copies").distinct(), "mix-copies")
     rows = keyed(documents, _source()).join(taken, "key")
     return rows.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from careledger.llm import crowds
 from careledger.llm.arrays import each, list_array
 from careledger.llm.components import connected_components, undirected
-from careledger.llm.corpus import KEY_TYPE, keyed, keyed_bytes, store
+from careledger.llm.corpus import KEY_TYPE, keyed, keyed_bytes, store, stored_as
 from careledger.llm.lsh_forest import Forest, search_forest
 from careledger.llm.shingles import parities, shingle_set, word_hashes
 
@@ -77,6 +77,7 @@ def _components(
     return components if bridges.isEmpty() else connected_components(bridges.union(components))
 
 
+@stored_as("memberships")
 def _memberships(documents: DataFrame, similarity: float, shingle_words: int, forest: Forest) -> DataFrame:
     """Per row: `key`, `size`, and the smallest key of its `component`."""
     if not 0 < similarity <= 1:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from careledger.llm.anchors import Windows
 from careledger.llm.arrays import each, in_blocks, list_array
 from careledger.llm.column_bwt import MAX_COLUMNS, MAX_STRINGS, build_index, shared_prefixes, write_columns
-from careledger.llm.corpus import KEY_TYPE, bind, keyed_bytes, store
+from careledger.llm.corpus import KEY_TYPE, bind, keyed_bytes, store, stored_as
 from careledger.runtime import shared_folder
 
 _COLLECTION_STRINGS = 4096
@@ -39,6 +39,7 @@ _HALF = 32
 _BOTH_ENDS = 1 << _HALF | 1
 
 
+@stored_as("wanted-anchors")
 def _shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     """Per `key`, those of its `anchors` that occur twice or more, in it or elsewhere."""
 
@@ -181,6 +182,17 @@ def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": batch["key"], "start": starts, "end": ends})
 
 
+@stored_as("repeated-spans")
+def _repeated_spans(texts: DataFrame, windows: Windows, max_group: int) -> DataFrame:
+    """Per `key` that has any: the `start` and `end` of each maximal run of repeated bytes."""
+    pieces = _cut_pieces(texts.join(_shared_anchors(texts, windows), "key"), windows)
+    pieces = _in_bounded_groups(pieces, windows, max_group)
+    runs = pieces.join(store(_repeated_runs(pieces, windows), "repeated-runs"), _PIECE)
+    in_text = F.transform("starts", lambda start: start * _BOTH_ENDS + F.col("span"))
+    scattered = runs.groupBy("key").agg(F.flatten(F.collect_set(in_text)).alias("spans"))
+    return scattered.mapInArrow(_merge_all, f"key {KEY_TYPE}, start array<int>, end array<int>")
+
+
 def _outside(text: Column, spans: Column) -> Column:
     """The bytes before, between and after sorted spans. Casts between binary and string leave the bytes alone."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
@@ -199,13 +211,7 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 400, max_grou
     if length < 1 or windows.width > MAX_COLUMNS or not 1 <= max_group <= MAX_STRINGS - _COLLECTION_STRINGS:
         raise ValueError("length or max_group is out of range")
     texts = keyed_bytes(documents)
-    wanted = store(_shared_anchors(texts, windows), "wanted-anchors")
-    pieces = _in_bounded_groups(_cut_pieces(texts.join(wanted, "key"), windows), windows, max_group)
-    runs = pieces.join(store(_repeated_runs(pieces, windows), "repeated-runs"), _PIECE)
-    in_text = F.transform("starts", lambda start: start * _BOTH_ENDS + F.col("span"))
-    scattered = runs.groupBy("key").agg(F.flatten(F.collect_set(in_text)).alias("spans"))
-    merged = store(scattered.mapInArrow(_merge_all, f"key {KEY_TYPE}, start array<int>, end array<int>"), "spans")
     spans = F.coalesce(F.arrays_zip("start", "end"), F.array())
     kept = bind(F.col("text"), lambda text: _outside(text, F.col("spans")))
-    marked = texts.join(merged, "key", "left").withColumn("spans", spans)
+    marked = texts.join(_repeated_spans(texts, windows, max_group), "key", "left").withColumn("spans", spans)
     return marked.select("key.doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))

@@ -13,7 +13,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careledger.llm.corpus import store, whole_text, words
+from careledger.llm.corpus import store, stored_as, whole_text, words
 
 BITS = 64
 MAX_TERM_WEIGHT = 16
@@ -119,6 +119,7 @@ def _neighbour_lists(classes: DataFrame, radius: int, blocks: int, tile_size: in
     return asking.join(asked, [*bucket, "row", "column"]).select(F.inline(found))
 
 
+@stored_as("hamming-pairs")
 def hamming_pairs(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: int = 256) -> DataFrame:
     """Every pair of different fingerprints within `radius`, once: `doc_id`, `other_id` and their `distance`.
 
@@ -133,19 +134,24 @@ def hamming_pairs(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, til
     )
 
 
-def count_neighbours(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: int = 256) -> DataFrame:
-    """Add `n_neighbours`, the other rows within `radius`, and `first_neighbour_id`, the least id there or its own.
-
-    Pairs are counted where they are found and never become rows. Columns of those two names are replaced.
-    """
+@stored_as("neighbours")
+def _surroundings(fingerprints: DataFrame, radius: int, blocks: int, tile_size: int) -> DataFrame:
     classes = _classes(fingerprints)
     documents = F.aggregate("neighbours.documents", F.lit(0).cast("long"), lambda total, more: total + more)
     first_id = F.array_min("neighbours.first_id")
-    nearby = (
+    return (
         _neighbour_lists(classes, radius, blocks, tile_size)
         .select("member.fingerprint", documents.alias("documents"), first_id.alias("first_id"))
         .unionByName(classes)
         .groupBy("fingerprint")
         .agg((F.sum("documents") - 1).alias("n_neighbours"), F.min("first_id").alias("first_neighbour_id"))
     )
-    return fingerprints.drop("n_neighbours", "first_neighbour_id").join(store(nearby, "neighbours"), "fingerprint")
+
+
+def count_neighbours(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: int = 256) -> DataFrame:
+    """Add `n_neighbours`, the other rows within `radius`, and `first_neighbour_id`, the least id there or its own.
+
+    Pairs are counted where they are found and never become rows. Columns of those two names are replaced.
+    """
+    nearby = _surroundings(fingerprints, radius, blocks, tile_size)
+    return fingerprints.drop("n_neighbours", "first_neighbour_id").join(nearby, "fingerprint")

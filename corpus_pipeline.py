@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.llm.bpe_codec import decode, encode_documents
-from careledger.llm.corpus import held_out, read_documents, read_labels, store
+from careledger.llm.corpus import held_out, read_documents, read_labels, store, stored_as
 from careledger.llm.line_templates import drop_recurring_lines
 from careledger.llm.mixing import mix_sources, repeating_weights
 from careledger.llm.near_duplicates import drop_near_duplicates
@@ -58,9 +58,14 @@ STAGES = [
 ]
 
 
+@stored_as("tokens")
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read back.
+
+    Only the last one stays there.
+    """
     docs = read_documents(spark, sf_dir)
-    for name, apply in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, apply in earlier:
         docs = store(apply(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)

@@ -8,13 +8,12 @@ distinct within a block rather than within the corpus, which repeats some folds
 
 from __future__ import annotations
 
-import base64
 import json
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import count, pairwise
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,117 +24,133 @@ from careledger.llm.arrays import each, in_blocks
 from careledger.llm.corpus import bind, for_python, text_bytes
 from careledger.llm.token_counts import merged_boundaries
 from careledger.llm.vocabularies import SPLIT_PATTERN, word_splitter
+from careledger.runtime import small_table
 
 LONGEST_FOLDED_WORD = 256
 
 # While a word is folded, each piece is one number with three fields: the rank of merging it with the next piece,
-# room for its place in the word, and its id. With the places filled in, the least number is the next merge.
+# its place in the word, and its id. The least number is thus the leftmost merge of the lowest rank.
 _FIELD_BITS = 20
 _NONE = 2**_FIELD_BITS - 1
 _RANK_SHIFT = 2 * _FIELD_BITS
 _RANK_BUCKETS = 32_749
-# A distinct word takes about as much memory as this many word numbers.
-_WORDS_PER_DISTINCT = 16
+# A distinct word, or a document, takes about as much memory as this many word numbers.
+_NUMBERS_PER_ENTRY = 16
 # Documents are put together one sheaf of a block at a time, so that few boxed ids are alive at once.
 _SHEAF_WORDS = 2**18
-_BLOCK = "words array<array<int>>, sheaves array<array<struct<doc_id: long, words: array<int>>>>"
+_BLOCK = (
+    "words array<array<int>>, long_words array<array<int>>, "
+    "sheaves array<array<struct<doc_id: long, words: array<int>>>>"
+)
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant. Spark folds the JSON into one literal, where `lit` would make an expression per element."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+def _with_table(rows: DataFrame, name: str, entries: list, given_as: str, used_as: str | None = None) -> DataFrame:
+    """Add a large constant array. As a scalar subquery it reaches every task once and stays out of the plan's text."""
+    table = small_table(rows.sparkSession, [(entries,)], f"entries {given_as}")
+    return rows.withColumn(name, table.select(F.col("entries").cast(used_as or given_as)).scalar())
+
+
+def _merged_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    return merged_boundaries(word, lambda pair: ranks.get(pair[0] + pair[1]))
 
 
 def _rank_map(ranks: Mapping[bytes, int]) -> Column:
-    """The rank of every pair of ids that joins into a piece. Spark scans a map linearly, so it comes in buckets."""
+    """The rank of each pair of ids that ever merges. Spark scans a map linearly, so it comes in buckets.
+
+    Wherever a piece is formed, no merge has crossed its ends, so it is always formed from the same two halves.
+    """
     buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
     for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                pair = ranks[piece[:cut]] << _FIELD_BITS | ranks[piece[cut:]]
-                buckets[pair % _RANK_BUCKETS][pair] = rank
-    return _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+        cuts = _merged_by_heap(piece, ranks)
+        if cuts and len(cuts) == len(piece) - 1:
+            pair = ranks[piece[: cuts[-1]]] << _FIELD_BITS | ranks[piece[cuts[-1] :]]
+            buckets[pair % _RANK_BUCKETS][pair] = rank
+    # Spark folds the JSON into one literal, where `lit` would make an expression of every entry.
+    text = json.dumps([bucket or None for bucket in buckets], separators=(",", ":"))
+    return F.from_json(F.lit(text), "array<map<string, long>>").cast("array<map<long, long>>")
+
+
+def _byte_pieces(ranks: Mapping[bytes, int]) -> list[list[int]]:
+    """For each byte and the next one, or 256 at the end of a word: the piece that the first starts as."""
+    singles = [bytes([byte]) for byte in range(256)]
+    rank_of_merge = ([*(ranks.get(own + following, _NONE) for following in singles), _NONE] for own in singles)
+    return [[rank << _RANK_SHIFT | ranks[own] for rank in row] for own, row in zip(singles, rank_of_merge)]
 
 
-def _fold(symbols: Column, rank_map: Column) -> Column:
-    """The ids of a word, from the ids of its bytes. Each round makes the next merge, if there is one."""
-    none = F.lit(_NONE).cast("long")
+def _fold(word: Column, byte_pieces: Column, rank_map: Column) -> Column:
+    """The ids of a word, from the array of its bytes. Each round makes the next merge, if there is one."""
+    id_field, place_field, one_place = (
+        F.lit(bits).cast("long") for bits in (_NONE, _NONE << _FIELD_BITS, 1 << _FIELD_BITS)
+    )
 
-    def piece(own_id: Column, next_id: Column, place: Column) -> Column:
+    def ranked(own_id: Column, next_id: Column) -> Column:
         pair = F.shiftleft(own_id, _FIELD_BITS).bitwiseOR(next_id)
-        rank = F.coalesce(F.get(rank_map, (pair % _RANK_BUCKETS).cast("int"))[pair], none)
-        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(F.shiftleft(place, _FIELD_BITS)).bitwiseOR(own_id)
+        rank = F.coalesce(F.get(rank_map, (pair % _RANK_BUCKETS).cast("int"))[pair], id_field)
+        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(own_id)
 
-    def merge(pieces: Column, at: Column) -> Column:
-        merged = F.shiftright(pieces[at], _RANK_SHIFT)
+    def merge(pieces: Column, here: Column) -> Column:
+        at = F.shiftright(here, _FIELD_BITS).cast("int")
+        merged, following = F.shiftright(pieces[at], _RANK_SHIFT), F.get(pieces, at + 2).bitwiseAND(id_field)
 
-        def afterwards(entry: Column, place: Column) -> Column:
+        def afterwards(piece: Column) -> Column:
+            place = piece.bitwiseAND(place_field)
             return (
-                F.when(place > at, entry - F.lit(1 << _FIELD_BITS).cast("long"))
-                .when(place < at - 1, entry)
-                .when(place == at, piece(merged, F.get(pieces, at + 2).bitwiseAND(none), place))
-                .otherwise(piece(entry.bitwiseAND(none), merged, place))
+                F.when(place > here, piece - one_place)
+                .when(place < here - one_place, piece)
+                .when(place == here, ranked(merged, following).bitwiseOR(here))
+                .otherwise(ranked(piece.bitwiseAND(id_field), merged).bitwiseOR(place))
             )
 
-        return F.when(merged == none, pieces).otherwise(F.transform(F.array_remove(pieces, pieces[at + 1]), afterwards))
+        shorter = F.transform(F.array_remove(pieces, pieces[at + 1]), afterwards)
+        return F.when(merged == id_field, pieces).otherwise(shorter)
 
     def step(pieces: Column, _: Column) -> Column:
-        place = F.shiftright(F.array_min(pieces), _FIELD_BITS).bitwiseAND(none).cast("int")
-        return bind(place, lambda at: merge(pieces, at))
+        return bind(F.array_min(pieces).bitwiseAND(place_field), lambda here: merge(pieces, here))
+
+    def opening(byte: Column, at: Column) -> Column:
+        return byte_pieces[byte][F.coalesce(F.get(word, at + 1), F.lit(256))].bitwiseOR(F.shiftleft(at, _FIELD_BITS))
 
     def ids(pieces: Column) -> Column:
-        return F.transform(pieces, lambda entry: entry.bitwiseAND(none).cast("int"))
+        return F.transform(pieces, lambda piece: piece.bitwiseAND(id_field).cast("int"))
 
-    opening = F.transform(symbols, lambda symbol, place: piece(symbol.cast("long"), F.get(symbols, place + 1), place))
-    rounds = F.array_repeat(F.lit(0), F.size(symbols) - 1)
-    return F.when(F.size(symbols) > LONGEST_FOLDED_WORD, symbols).otherwise(F.aggregate(rounds, opening, step, ids))
+    return F.aggregate(F.array_repeat(F.lit(0), F.size(word) - 1), F.transform(word, opening), step, ids)
 
 
-def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+def _long_word_ids(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """A fold takes quadratic time, so a very long word gets the same merges over a heap instead."""
-    removed = set(merged_boundaries(word, lambda pair: ranks.get(pair[0] + pair[1])))
-    return [ranks[word[start:end]] for start, end in pairwise(at for at in range(len(word) + 1) if at not in removed)]
-
-
-class _Lists:
-    """Lists of 32-bit integers that grow in one buffer, which Arrow then uses as it is."""
-
-    def __init__(self) -> None:
-        self.values, self.offsets = array("i"), array("i", [0])
-
-    def append(self, numbers: Iterable[int]) -> None:
-        self.values.fromlist(list(numbers))
-        self.offsets.append(len(self.values))
-
-    def to_arrow(self) -> pa.ListArray:
-        return pa.ListArray.from_arrays(np.asarray(self.offsets), np.asarray(self.values))
+    ends = sorted(set(range(len(word) + 1)).difference(_merged_by_heap(word, ranks)))
+    return [ranks[word[start:end]] for start, end in pairwise(ends)]
 
 
-def _spell(words: Iterable[str], ranks: Mapping[bytes, int]) -> pa.ListArray:
-    """Each word as the ids of its single bytes, or a very long one as its final ids."""
-    byte_id = [ranks[bytes([byte])] for byte in range(256)].__getitem__
-    symbols = _Lists()
-    for word in map(str.encode, words):
-        symbols.append(map(byte_id, word) if len(word) <= LONGEST_FOLDED_WORD else _merge_long_word(word, ranks))
-    return symbols.to_arrow()
+def _lists(values: Sequence, sizes: Iterable[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.fromiter(accumulate(sizes, initial=0), np.int32), values)
 
 
 def _pack(rows: Iterator[tuple], pattern: str, ranks: Mapping[bytes, int], block_words: int) -> pa.RecordBatch | None:
     """Take one block from the front of `rows`. Only the numbers of a text's words stay in memory."""
     split = word_splitter(pattern)
     numbers: dict[str, int] = defaultdict(count().__next__)
-    doc_ids, numbered = [], _Lists()
+    doc_ids, sizes, numbered = [], [], array("i")
     for doc_id, text in rows:
+        found = list(map(numbers.__getitem__, split(text.decode(errors="replace"))))
         doc_ids.append(doc_id)
-        numbered.append(map(numbers.__getitem__, split(text.decode(errors="replace"))))
-        if len(numbered.values) + len(doc_ids) >= block_words or len(numbers) >= block_words // _WORDS_PER_DISTINCT:
+        sizes.append(len(found))
+        numbered.fromlist(found)
+        if len(numbered) >= block_words or max(len(numbers), len(doc_ids)) * _NUMBERS_PER_ENTRY >= block_words:
             break
     if not doc_ids:
         return None
-    packed = pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "words": numbered.to_arrow()})
-    edges = np.cumsum([0, *map(len, in_blocks(np.diff(numbered.offsets), int, _SHEAF_WORDS))], dtype=np.int32)
-    block = {"words": _spell(numbers, ranks), "sheaves": pa.ListArray.from_arrays(edges, packed.to_struct_array())}
-    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in block.items()})
+    words = [word.encode() for word in numbers]
+    packed = pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "words": _lists(np.asarray(numbered), sizes)})
+    block = {
+        "words": _lists(np.frombuffer(b"".join(words), np.uint8).astype(np.int32), map(len, words)),
+        "long_words": pa.array(
+            [_long_word_ids(word, ranks) if len(word) > LONGEST_FOLDED_WORD else None for word in words],
+            pa.list_(pa.int32()),
+        ),
+        "sheaves": _lists(packed.to_struct_array(), map(len, in_blocks(sizes, int, _SHEAF_WORDS))),
+    }
+    return pa.record_batch({name: _lists(part, [len(part)]) for name, part in block.items()})
 
 
 def encode_documents(
@@ -158,26 +173,28 @@ def encode_documents(
         token_ids = F.flatten(F.transform(document["words"], lambda number: F.col("encoded")[number]))
         return F.struct(document["doc_id"].alias("doc_id"), token_ids.alias("token_ids"))
 
-    rank_map = _rank_map(ranks)
     texts = for_python(documents).select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    blocks = texts.mapInArrow(pack, _BLOCK)
-    folded = blocks.select("sheaves", F.transform("words", lambda word: _fold(word, rank_map)).alias("encoded"))
-    sheaves = folded.select("encoded", F.explode("sheaves").alias("sheaf"))
+    blocks = _with_table(texts.mapInArrow(pack, _BLOCK), "byte_pieces", _byte_pieces(ranks), "array<array<long>>")
+    tables = F.col("byte_pieces"), _rank_map(ranks)
+    encoded = F.zip_with("words", "long_words", lambda word, known: F.coalesce(known, _fold(word, *tables)))
+    sheaves = blocks.withColumn("encoded", encoded).select("encoded", F.explode("sheaves").alias("sheaf"))
     return sheaves.select(F.inline(F.transform("sheaf", assemble)))
 
 
-def _concatenate(token_ids: Column, pieces: Sequence[bytes]) -> Column:
+def _with_concatenated(encoded: DataFrame, name: str, pieces: list[bytes]) -> DataFrame:
     # Casts between binary and string leave the bytes alone, so pieces may end in the middle of a character.
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda token_id: table[token_id]), "").cast("binary")
+    spelt = F.transform("token_ids", lambda token_id: F.col(name)[token_id])
+    table = _with_table(encoded, name, pieces, "array<binary>", "array<string>")
+    return table.withColumn(name, F.array_join(spelt, "").cast("binary"))
 
 
-def decode(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that the ids stand for; null for a null array."""
+def with_decoded(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add or replace `decoded`, the bytes that the `token_ids` stand for; null for a null array."""
     pieces = {rank: piece for piece, rank in ranks.items()}
-    return _concatenate(token_ids, [pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
+    return _with_concatenated(encoded, "decoded", [pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
 
 
-def as_uint32_bytes(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the layout that training loaders map into memory."""
-    return _concatenate(token_ids, [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)])
+def with_id_bytes(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add or replace `id_bytes`: the ids as little-endian unsigned 32-bit integers, as training loaders read them."""
+    spellings = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
+    return _with_concatenated(encoded, "id_bytes", spellings)

@@ -43,12 +43,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each text's token ids and of the bytes that they decode to."""
     ranks = read_ranks(vocabulary_path(ENCODING_VOCABULARY))
-    token_ids = F.col("token_ids")
-    return bpe_codec.encode_documents(read_documents(spark, data_dir), ranks).select(
+    encoded = bpe_codec.encode_documents(read_documents(spark, data_dir), ranks)
+    return bpe_codec.with_id_bytes(bpe_codec.with_decoded(encoded, ranks), ranks).select(
         "doc_id",
-        F.size(token_ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe_codec.as_uint32_bytes(token_ids, ranks), 256).alias("ids_sha256"),
-        F.sha2(bpe_codec.decode(token_ids, ranks), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

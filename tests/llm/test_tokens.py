@@ -3,7 +3,6 @@ import struct
 
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from careledger.llm import bpe_codec
@@ -32,12 +31,8 @@ def awkward_rows():
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
     ranks, rows = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken")), awkward_rows()
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = bpe_codec.encode_documents(documents(spark, rows).coalesce(2), ranks, block_words=2000).withColumns(
-        {
-            "text": bpe_codec.decode(F.col("token_ids"), ranks),
-            "raw": bpe_codec.as_uint32_bytes(F.col("token_ids"), ranks),
-        }
-    )
+    encoded = bpe_codec.encode_documents(documents(spark, rows).coalesce(2), ranks, block_words=2000)
+    encoded = bpe_codec.with_id_bytes(bpe_codec.with_decoded(encoded, ranks), ranks)
     ids = [library.encode_ordinary(text or "") for _, text in rows]
     assert rows_of(encoded) == in_order(
         (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm.bpe_codec import decode, encode_documents
+from careledger.llm.bpe_codec import encode_documents, with_decoded
 from careledger.llm.corpus import held_out, read_documents, read_labels, store, stored_as
 from careledger.llm.line_templates import drop_recurring_lines
 from careledger.llm.mixing import mix_sources, repeating_weights
@@ -43,10 +43,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: `doc_id`, `token_ids`, `n_tokens`, and the SHA-256 of the bytes that the ids decode to."""
     ranks = read_ranks(vocabulary_path(ENCODING_VOCABULARY))
-    token_ids = F.col("token_ids")
-    return encode_documents(docs, ranks).withColumns(
-        {"n_tokens": F.size(token_ids).cast("long"), "decoded_sha256": F.sha2(decode(token_ids, ranks), 256)}
-    )
+    round_trip = with_decoded(encode_documents(docs, ranks), ranks)
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return round_trip.withColumns(summary).drop("decoded")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from hashlib import sha256
 from itertools import accumulate, count, pairwise
 
 import numpy as np
@@ -140,7 +141,8 @@ def _pack(rows: Iterator[tuple], pattern: str, ranks: Mapping[bytes, int], block
             break
     if not doc_ids:
         return None
-    words = [word.encode() for word in numbers]
+    # Each string is freed as its bytes are made.
+    words = [numbers.popitem()[0].encode() for _ in range(len(numbers))][::-1]
     packed = pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "words": _lists(np.asarray(numbered), sizes)})
     block = {
         "words": _lists(np.frombuffer(b"".join(words), np.uint8).astype(np.int32), map(len, words)),
@@ -181,20 +183,20 @@ def encode_documents(
     return sheaves.select(F.inline(F.transform("sheaf", assemble)))
 
 
-def _with_concatenated(encoded: DataFrame, name: str, pieces: list[bytes]) -> DataFrame:
+def with_decoded(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add or replace `decoded`, the bytes that the `token_ids` stand for; null for a null array."""
+    by_id = {rank: piece for piece, rank in ranks.items()}
+    pieces = [by_id.get(token_id, b"") for token_id in range(max(by_id) + 1)]
     # Casts between binary and string leave the bytes alone, so pieces may end in the middle of a character.
-    spelt = F.transform("token_ids", lambda token_id: F.col(name)[token_id])
-    table = _with_table(encoded, name, pieces, "array<binary>", "array<string>")
-    return table.withColumn(name, F.array_join(spelt, "").cast("binary"))
+    with_pieces = _with_table(encoded, "decoded", pieces, "array<binary>", "array<string>")
+    spelt = F.transform("token_ids", lambda token_id: F.col("decoded")[token_id])
+    return with_pieces.withColumn("decoded", F.array_join(spelt, "").cast("binary"))
 
 
-def with_decoded(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add or replace `decoded`, the bytes that the `token_ids` stand for; null for a null array."""
-    pieces = {rank: piece for piece, rank in ranks.items()}
-    return _with_concatenated(encoded, "decoded", [pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
+def ids_digest(token_ids: Column | str) -> Column:
+    """The SHA-256 of non-null ids as little-endian unsigned 32-bit integers, the way training loaders store them."""
 
+    def digest(lists: pa.Array) -> pa.Array:
+        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
 
-def with_id_bytes(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add or replace `id_bytes`: the ids as little-endian unsigned 32-bit integers, as training loaders read them."""
-    spellings = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
-    return _with_concatenated(encoded, "id_bytes", spellings)
+    return F.arrow_udf(digest, "string")(token_ids)

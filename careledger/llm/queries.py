@@ -44,10 +44,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each text's token ids and of the bytes that they decode to."""
     ranks = read_ranks(vocabulary_path(ENCODING_VOCABULARY))
     encoded = bpe_codec.encode_documents(read_documents(spark, data_dir), ranks)
-    return bpe_codec.with_id_bytes(bpe_codec.with_decoded(encoded, ranks), ranks).select(
+    return bpe_codec.with_decoded(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        bpe_codec.ids_digest("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -1,5 +1,6 @@
 import random
 import struct
+from hashlib import sha256
 
 import pytest
 import tiktoken
@@ -32,11 +33,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     ranks, rows = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken")), awkward_rows()
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoded = bpe_codec.encode_documents(documents(spark, rows).coalesce(2), ranks, block_words=2000)
-    encoded = bpe_codec.with_id_bytes(bpe_codec.with_decoded(encoded, ranks), ranks)
+    encoded = bpe_codec.with_decoded(encoded, ranks).withColumn("digest", bpe_codec.ids_digest("token_ids"))
     ids = [library.encode_ordinary(text or "") for _, text in rows]
     assert rows_of(encoded) == in_order(
         (
-            doc_id, own, (text or "").encode(), struct.pack(f"<{len(own)}I", *own)
+            doc_id, own, (text or "").encode(), sha256(struct.pack(f"<{len(own)}I", *own)).hexdigest()
         ) for (doc_id, text), own in zip(rows, ids)
     )
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import PCA, ElementwiseProduct, VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from careledger.runtime import checkpoint, in_parallel, own_scratch_folder
 LOSS_WEIGHT = 0.5
 _LINEAR_ITERATIONS = 2000
 _LINEAR_TOLERANCE = 1e-8
+_ROTATED_LEVELS = 16
+_ROUNDING_NOISE = 1e-13
 
 LEARNING_RATE = 0.05
 MAX_TREES = 400
@@ -88,9 +92,37 @@ def fit_majority(training: TrainingSet) -> list[AdditiveScore]:
     return [AdditiveScore(float(name == commonest), [], []) for name in training.spec.classes]
 
 
+def _decorrelated(training: TrainingSet) -> tuple[DataFrame, Callable[[np.ndarray], np.ndarray]]:
+    """The rows with rotated `features`, and a function that turns coefficients of those back.
+
+    The numbers and the commonest levels of each input are strongly correlated, which costs the optimizer hundreds
+    of passes. Rotating them onto their principal axes leaves the loss and the penalty as they are, and so also the
+    minimum. An axis along which no row varies has the coefficient 0 there. Further levels stay sparse.
+    """
+    rotated = [index for index, (_, level) in enumerate(training.encoding.slots) if (level or 0) < _ROTATED_LEVELS]
+    others = np.ones(len(training.encoding.slots))
+    others[rotated] = 0
+    rows = VectorSlicer(inputCol="features", outputCol="common", indices=rotated).transform(training.rows)
+    rotation = PCA(k=len(rotated), inputCol="common", outputCol="along_axes").fit(rows)
+    rank = max(np.count_nonzero(rotation.explainedVariance.toArray() > _ROUNDING_NOISE), 1)
+    steps = [
+        rotation,
+        VectorSlicer(inputCol="along_axes", outputCol="varying", indices=list(range(rank))),
+        ElementwiseProduct(inputCol="features", outputCol="others", scalingVec=others),
+        VectorAssembler(inputCols=["varying", "others"], outputCol="decorrelated"),
+    ]
+
+    def turn_back(coefficients: np.ndarray) -> np.ndarray:
+        original = coefficients[rank:].copy()
+        original[rotated] = rotation.pc.toArray()[:, :rank] @ coefficients[:rank]
+        return original
+
+    return PipelineModel(steps).transform(rows).withColumn("features", F.col("decorrelated")), turn_back
+
+
 def fit_linear(training: TrainingSet) -> list[AdditiveScore]:
     """Multinomial logistic regression with unpenalized intercepts and unscaled indicators."""
-    classes = len(training.spec.classes)
+    classes, (rows, turn_back) = len(training.spec.classes), _decorrelated(training)
     # Spark averages the loss over the total weight, so the penalty is scaled down to match.
     total_weight = sum(training.class_sizes.values()) * len(training.class_sizes) / classes
     model = LogisticRegression(
@@ -100,9 +132,9 @@ def fit_linear(training: TrainingSet) -> list[AdditiveScore]:
         standardization=False,
         maxIter=_LINEAR_ITERATIONS,
         tol=_LINEAR_TOLERANCE,
-    ).fit(training.rows.select("features", nominal(F.col("label"), "label", classes), "weight"))
+    ).fit(rows.select("features", nominal(F.col("label"), "label", classes), "weight"))
     lines = zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray())
-    return [_additive_score(training.encoding, float(intercept), row) for intercept, row in lines]
+    return [_additive_score(training.encoding, float(intercept), turn_back(row)) for intercept, row in lines]
 
 
 def _additive_score(encoding: Encoding, intercept: float, coefficients: np.ndarray) -> AdditiveScore:

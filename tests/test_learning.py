@@ -107,7 +107,10 @@ def test_five_hundred_more_levels_leave_the_numeric_splits_alone(spark):
     assert trees(500) == trees(1)
 
 
-def test_the_linear_fit_reaches_the_minimum_of_its_objective(train, held_out, training):
+@pytest.mark.parametrize("rotated_levels", [1, 16])
+def test_the_linear_fit_reaches_the_minimum_of_its_objective(train, held_out, training, monkeypatch, rotated_levels):
+    monkeypatch.setattr(learners, "_ROTATED_LEVELS", rotated_levels)
+
     def design(rows):
         codes = codes_of(rows, training.encoding)
         return np.column_stack([codes[:, :3], codes[:, 3:] == np.arange(4), np.ones(len(codes))])

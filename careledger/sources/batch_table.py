@@ -18,7 +18,7 @@ PERMANENT_TABLES = ("prediction_override", "drift_history", "model_changes")
 
 _IDS_PER_BATCH = 10**12
 # Notes are also kept in bundles of these sizes, so that opening a table of any age takes few reads.
-_NOTE_BUNDLES = (4096, 256, 16, 1)
+_NOTE_BUNDLES = (4096, 256, 16)
 _PART_OF_FILE = r"/(data/[^/]+(/part=[^/]+)?)/[^/]+$"
 
 
@@ -100,7 +100,7 @@ class BatchTable:
             files.write_json(self.spark, bookmark, {"commits": len(self.commits()), "parts": list(self._live)})
         start = files.read_json(self.spark, bookmark)
         part = F.regexp_extract("_metadata.file_path", _PART_OF_FILE, 1)
-        appended_since = F.regexp_extract(part, r"^data/batch-(\d+)", 1).try_cast("long") > start["commits"]
+        appended_since = F.regexp_extract(part, r"^data/batch-(\d+)-", 1).try_cast("long") > start["commits"]
         rows = reader.schema(self.schema).parquet(self._root, recursiveFileLookup=True)
         return rows.where(part.isin(start["parts"]) | appended_since)
 
@@ -167,21 +167,26 @@ class BatchTable:
         split.write.partitionBy("part").parquet(folder)
         return [f"{relative}/{name}" for name in files.list_names(self.spark, folder)]
 
-    def _notes_path(self, last: int, count: int) -> str:
-        return f"{self._root}/_commits/{last - count + 1:08d}-{last:08d}"
+    def _note_path(self, *numbers: int) -> str:
+        """The file of one note, or of the bundle from a first to a last one."""
+        return f"{self._root}/_commits/" + "-".join(f"{number:08d}" for number in numbers)
 
     def _next_notes(self) -> list[dict]:
-        """The largest bundle of notes that follows the known ones."""
+        """The largest bundle of notes that follows the known ones, or else the next single note."""
         known = len(self._known_commits)
-        paths = (self._notes_path(known + count, count) for count in _NOTE_BUNDLES if known % count == 0)
-        return next((files.read_json(self.spark, path) for path in paths if files.exists(self.spark, path)), [])
+        for count in _NOTE_BUNDLES:
+            if known % count == 0 and files.exists(self.spark, path := self._note_path(known + 1, known + count)):
+                return files.read_json(self.spark, path)
+        path = self._note_path(known + 1)
+        return [files.read_json(self.spark, path)] if files.exists(self.spark, path) else []
 
     def _commit(self, number: int, commit: dict) -> None:
-        files.write_json(self.spark, self._notes_path(number, 1), [{"table": self.name, **commit}])
+        files.write_json(self.spark, self._note_path(number), {"table": self.name, **commit})
         self._reveal()
-        for count in _NOTE_BUNDLES[:-1]:
+        for count in _NOTE_BUNDLES:
             if number % count == 0:
-                files.write_json(self.spark, self._notes_path(number, count), self.commits()[number - count : number])
+                bundle = self.commits()[number - count : number]
+                files.write_json(self.spark, self._note_path(number - count + 1, number), bundle)
 
     def _waiting_folders(self) -> tuple[str, ...]:
         """The folder of the newest batch, if its writer has not moved it into `data` yet."""

@@ -5,9 +5,7 @@ After Charikar (2002) and Manku, Jain and Das Sarma (2007).
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +44,13 @@ def fingerprint_documents(documents: DataFrame, keys: Sequence[str] = ("doc_id",
     ]
     votes = ballots.groupBy(*slots, "content").agg(F.array(*in_favour).alias("for"), F.sum("weight").alias("cast"))
 
-    def elected(bit: int) -> Column:
-        support = F.shiftrightunsigned(F.col("for")[bit % _LANE], bit // _LANE * _LANE).bitwiseAND(2**_LANE - 1)
-        return F.shiftleft((support > F.col("cast") - support).cast("long"), bit)
+    def elect(bits: Column, bit: Column) -> Column:
+        """Go from the highest bit down. Unrolled, this would be one huge generated method for the JVM to compile."""
+        lanes = F.col("for")[bit % _LANE]
+        support = F.when(bit < _LANE, lanes.bitwiseAND(2**_LANE - 1)).otherwise(F.shiftrightunsigned(lanes, _LANE))
+        return F.shiftleft(bits, 1).bitwiseOR((support > F.col("cast") - support).cast("long"))
 
-    fingerprint = reduce(operator.add, map(elected, range(BITS)))
+    fingerprint = F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), F.lit(0).cast("long"), elect)
     return votes.select(*[F.col(slot).alias(key) for key, slot in zip(keys, slots)], fingerprint.alias("fingerprint"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,23 +11,40 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from careledger.llm.arrays import each, in_blocks
-from careledger.llm.corpus import for_python, store, text_bytes
+from careledger.llm.arrays import each, in_blocks, list_array
+from careledger.llm.corpus import for_python, store, stored_as, text_bytes
 from careledger.llm.ppm import MAX_ORDER, Level, code_lengths, context_tree, grams
+from careledger.llm.ppm_tables import TreeTables, gram_bits, tree_tables
 from careledger.runtime import collect_bounded, consume
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _GRAMS_AT_ONCE = 2**21
+_VERDICTS = "doc_id long, lang_pred string, score double, bits double"
+_PARTS = pa.schema(
+    {
+        "row": pa.int64(),
+        "doc_id": pa.int64(),
+        "has_letter": pa.bool_(),
+        "bits": pa.list_(pa.float64()),
+        "gram": pa.int64(),
+        "times": pa.int64(),
+    }
+)
 
 
 class LanguageModels(NamedTuple):
-    """Per language, its grams of `order` + 1 bytes and their counts."""
+    """Per language, its grams of `order` + 1 bytes and their counts.
+
+    If there is a `tree`, it holds every count, and `counts` are only the commonest grams.
+    """
 
     order: int
     counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    tree: TreeTables | None = None
 
 
 def _gram_blocks(texts: pa.Array, order: int) -> Iterator[list[tuple[int, np.ndarray]]]:
@@ -63,59 +80,140 @@ def _commonest(counts: DataFrame, allowance: int) -> DataFrame:
 
 
 def fit_language_models(documents: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModels:
-    """Count the grams of every text that has a `lang`.
+    """Count the grams of every text that has a `lang`. Every count is kept.
 
-    The models go to every task, so they hold at most `max_grams` together. A language with more than its equal
-    share loses its rarest grams, which are then coded through shorter contexts.
+    `max_grams` bounds what goes to every task and has no bearing on the code lengths. Models with more grams than
+    that together stay in the shared folder as tables.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
 
-    def gather(counts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
-        kept = _commonest(counts, max_grams // max(len(languages), 1)).toArrow()
-        parts = ((name, kept.filter(pc.equal(kept["lang"], name))) for (name,) in languages)
-        return {name: (part["gram"].to_numpy(), part["count"].to_numpy()) for name, part in parts}
+    def gather(counts: DataFrame) -> LanguageModels:
+        sizes = dict(collect_bounded(counts.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+        fits = sum(sizes.values()) <= max_grams
+        held = (counts if fits else _commonest(counts, max_grams // len(sizes))).toArrow()
+        parts = ((name, held.filter(pc.equal(held["lang"], name))) for name in sizes)
+        arrays = {name: (part["gram"].to_numpy(), part["count"].to_numpy()) for name, part in parts}
+        return LanguageModels(order, arrays, None if fits else tree_tables(counts, order))
 
-    return LanguageModels(order, consume(lambda: store(_count_grams(documents, order), "gram-counts"), gather))
+    return consume(lambda: store(_count_grams(documents, order), "gram-counts"), gather)
 
 
-def _text_lengths(texts: pa.Array, trees: list[list[Level]], order: int) -> np.ndarray:
-    """The bits of each text under each tree. Frozen counts let each different gram of a block be priced once."""
-    bits = np.zeros((len(trees), len(texts)))
-    for block in _gram_blocks(texts, order):
-        rows, stretches = zip(*block)
-        starts = np.cumsum([0, *map(len, stretches[:-1])])
+class _Block:
+    """Stretches of grams as `uses` of their `different` grams. Frozen counts let each of those be priced once."""
+
+    def __init__(self, entries: list[tuple[int, np.ndarray]]) -> None:
+        rows, stretches = zip(*entries)
+        self.rows, self.sizes = np.array(rows), np.array([*map(len, stretches)])
         coded = pa.array(np.concatenate(stretches)).dictionary_encode()
-        different, uses = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        for totals, tree in zip(bits, trees):
-            np.add.at(totals, list(rows), np.add.reduceat(code_lengths(tree, different).take(uses), starts))
-    return bits.T
+        self.different, self.uses = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
 
+    def charge(self, bits: np.ndarray, prices: Iterable[np.ndarray]) -> None:
+        """Add to the `bits` per language and row, given each language's `prices` of the different grams."""
+        starts = np.cumsum(self.sizes) - self.sizes
+        for totals, price in zip(bits, prices):
+            np.add.at(totals, self.rows, np.add.reduceat(price.take(self.uses), starts))
 
-def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """Per row: `doc_id`, `lang_pred`, its posterior `score` with all languages equally likely, and its code `bits`.
+    def tally(self, chosen: np.ndarray, row_ids: np.ndarray) -> dict[str, np.ndarray]:
+        """How many `times` each `row` holds each `gram` that is `chosen` among the different ones."""
+        used = chosen[self.uses]
+        rows = np.repeat(row_ids[self.rows], self.sizes)
+        uses = pa.table({"row": rows[used], "gram": self.different[self.uses[used]]})
+        counted = uses.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
+        counted = counted.rename_columns({"count_all": "times"})
+        return {name: counted[name].to_numpy() for name in counted.column_names}
 
-    A tie goes to the first language in code point order. A text that is null or has no letter is `und` with a score
-    of 0 and null bits, and so is every text if no language was learned. Nothing is shuffled.
-    """
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text.decode(errors="replace"))) for text in each(texts)])
+
+
+def _verdicts(doc_ids: pa.Array, decided: np.ndarray, bits: np.ndarray, names: list[str]) -> pa.RecordBatch:
+    fewest = bits.min(axis=1)
+    columns = {
+        "doc_id": doc_ids,
+        "lang_pred": pa.array([*names, UNDETERMINED]).take(np.where(decided, bits.argmin(axis=1), len(names))),
+        "score": decided / np.exp2(fewest[:, None] - bits).sum(axis=1),
+        "bits": pa.array(fewest, mask=~decided),
+    }
+    return pa.record_batch(columns)
+
+
+def _identify_in_tasks(texts: DataFrame, models: LanguageModels) -> DataFrame:
     order, names = models.order, sorted(models.counts)
-    shared = documents.sparkSession.sparkContext.broadcast([models.counts[name] for name in names])
+    shared = texts.sparkSession.sparkContext.broadcast([models.counts[name] for name in names])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = [context_tree(*counts, order) for counts in shared.value] or [[]]
         for batch in filter(len, batches):
-            has_letter = [any(map(str.isalpha, text.decode(errors="replace"))) for text in each(batch["text"])]
-            decided = np.array(has_letter) & bool(names)
-            bits = _text_lengths(batch["text"], trees, order)
-            fewest = bits.min(axis=1)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "lang_pred": pa.array([*names, UNDETERMINED]).take(np.where(decided, bits.argmin(axis=1), len(names))),
-                "score": decided / np.exp2(fewest[:, None] - bits).sum(axis=1),
-                "bits": pa.array(fewest, mask=~decided),
-            }
-            yield pa.record_batch(columns)
+            bits = np.zeros((len(trees), len(batch)))
+            for block in map(_Block, _gram_blocks(batch["text"], order)):
+                block.charge(bits, (code_lengths(tree, block.different) for tree in trees))
+            yield _verdicts(batch["doc_id"], _has_letter(batch["text"]) & bool(names), bits.T, names)
+
+    return texts.mapInArrow(identify, _VERDICTS)
+
+
+def _priced_head(models: LanguageModels) -> tuple[np.ndarray, np.ndarray]:
+    """One language's share of the commonest grams, and per language their bits followed by a 0 for any other gram."""
+    held, counts = zip(*models.counts.values())
+    different, gram_of = np.unique(np.concatenate(held), return_inverse=True)
+    ranked = different[np.argsort(-np.bincount(gram_of, np.concatenate(counts)), kind="stable")]
+    wanted = models.tree.grams.sparkSession.createDataFrame(pa.table({"gram": ranked[: max(map(len, held))]}))
+    head = consume(lambda: gram_bits(models.tree, wanted, sorted(models.counts), models.order), lambda t: t.toArrow())
+    bits = pc.list_flatten(head["bits"]).to_numpy().reshape(-1, len(held))
+    return head["gram"].to_numpy(), np.ascontiguousarray(np.pad(bits, [(0, 1), (0, 0)]).T)
+
 
+@stored_as("text-bits")
+def _text_bits(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """Per row: `doc_id`, `has_letter` and its `bits` in each language. Tasks price the head, and a join the rest."""
+    order, names = models.order, sorted(models.counts)
+    shared = texts.sparkSession.sparkContext.broadcast(_priced_head(models))
+
+    def part(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(len(columns["row"]), field.type) for field in _PARTS}
+        return pa.record_batch(nulls | columns, schema=_PARTS)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, head_bits = shared.value
+        for batch in filter(len, batches):
+            bits = np.zeros((len(names), len(batch)))
+            for block in map(_Block, _gram_blocks(batch["text"], order)):
+                places = pc.index_in(block.different, pa.array(head)).fill_null(len(head)).to_numpy()
+                block.charge(bits, (prices.take(places) for prices in head_bits))
+                yield part(**block.tally(places == len(head), batch["row"].to_numpy()))
+            has_letter = _has_letter(batch["text"])
+            yield part(row=batch["row"], doc_id=batch["doc_id"], has_letter=has_letter, bits=list_array(bits.T, float))
+
+    # The row ids are stored with the parts before anything reads them, so a retried task cannot mix them up.
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    parts = store(numbered.mapInArrow(split, from_arrow_schema(_PARTS)), "text-parts")
+    rare = parts.dropna(subset="gram").select("row", "gram", "times")
+    priced = rare.join(gram_bits(models.tree, rare, names, order), "gram")
+    heads = parts.where(F.isnull("gram")).withColumn("times", F.lit(1))
+    totals = F.array(*(F.sum(F.col("bits")[place] * F.col("times")) for place in range(len(names))))
+    by_row = heads.unionByName(priced, allowMissingColumns=True).groupBy("row")
+    return by_row.agg(F.max("doc_id").alias("doc_id"), F.max("has_letter").alias("has_letter"), totals.alias("bits"))
+
+
+def _identify_by_join(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    names = sorted(models.counts)
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bits = batch["bits"].flatten().to_numpy().reshape(-1, len(names))
+            yield _verdicts(batch["doc_id"], batch["has_letter"].to_numpy(zero_copy_only=False), bits, names)
+
+    return _text_bits(texts, models).mapInArrow(identify, _VERDICTS)
+
+
+def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """Per row: `doc_id`, `lang_pred`, its posterior `score` with all languages equally likely, and its code `bits`.
+
+    A tie goes to the first language in code point order. A text that is null or has no letter is `und` with a score
+    of 0 and null bits, and so is every text if no language was learned. No text is shuffled: if the models are
+    tables, only its rarer grams are.
+    """
     texts = for_python(documents).select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return texts.mapInArrow(identify, "doc_id long, lang_pred string, score double, bits double")
+    return _identify_in_tasks(texts, models) if models.tree is None else _identify_by_join(texts, models)

@@ -67,6 +67,20 @@ def test_models_stay_within_their_size_and_still_tell_languages_apart(spark):
     assert rows_of(predicted, "doc_id", "lang_pred") == [(doc_id, language) for doc_id, _, language in rows[45:]]
 
 
+@pytest.mark.parametrize(("order", "max_grams"), [(0, 1), (3, 60), (6, 600)])
+def test_a_tiny_max_grams_leaves_the_bits_unchanged(spark, order, max_grams):
+    rng = random.Random(3)
+    labelled = [(None, sample(rng, language, 200), language) for language in LETTERS]
+    twin = (None, labelled[0][1], "zz")
+    training = documents(spark, [*labelled, twin], "lang string")
+    texts = [*ODD_TEXTS, *(sample(rng, language, 8) for language in LETTERS), twin[1], "kaleo " * 200_000]
+    table = documents(spark, [*enumerate(texts), (3, "one"), (3, "another"), (None, "no id")])
+    whole = rows_of(identify_languages(table, fit_language_models(training, order)))
+    found = rows_of(identify_languages(table, fit_language_models(training, order, max_grams)))
+    for row, (doc_id, language, score, bits) in zip(found, whole, strict=True):
+        assert row == (doc_id, language, pytest.approx(score), bits and pytest.approx(bits, rel=1e-9))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     table = documents(spark, [(1, "same", "zz"), (2, "same", "aa")], "lang string")
     predicted = identify_languages(table, fit_language_models(table))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.llm.corpus import bind, keyed, row_key, store, stored_as, whole_text
+from careledger.runtime import broadcast_if_small
 
 WILDCARD = "<*>"
 
@@ -30,12 +31,11 @@ _VALUE_TOKEN = rf"(?<!\S)\S*?(?:{_VALUE_MARK})\S*"
 class TemplateTree(NamedTuple):
     """The shape of the parse tree.
 
-    A line has at most `fields` fields; in a longer line each spans several tokens, so the work per line is bounded
-    and every token still counts. A template must keep the share `similarity` of a line, or the line stands for itself.
+    Each token after the `leading_tokens` is a field of its own, however long the line. A template must keep the share
+    `similarity` of a line's fields, or the line stands for itself.
     """
 
     leading_tokens: int = 2
-    fields: int = 8
     similarity: float = 0.5
 
 
@@ -43,44 +43,49 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(line, r"\s"), "")
 
 
-def _parse(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line with a token: `key`, `line_no`, its `shape` once values are masked, and its `fields` in its leaf."""
+def _split(documents: DataFrame) -> DataFrame:
+    """Per line with a token: `key`, `line_no`, the `line`, and its hash as its `spelling`."""
     texts = documents.select(row_key().alias("key"), F.split(whole_text(), "\n").alias("lines"))
+    lines = texts.select("key", F.posexplode("lines").alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
+    return lines.withColumn("spelling", F.xxhash64("line"))
+
+
+def _parse(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Add each `line`'s `tokens` once values are masked, their hash as its `shape`, and its `leaf`."""
     line, tokens, masked = F.col("line"), F.col("tokens"), F.col("masked")
-    lines = texts.select("key", F.posexplode("lines").alias("line_no", "line")).where(line.rlike(r"\S"))
     lines = lines.withColumn(
         "masked", F.when(line.rlike(_VALUE_MARK), _tokens(F.regexp_replace(line, _VALUE_TOKEN, WILDCARD)))
     )
     keeps_enough = F.size(F.array_remove(masked, WILDCARD)) >= tree.similarity * F.size(masked)
     lines = lines.withColumn("tokens", F.when(masked.isNotNull() & keeps_enough, masked).otherwise(_tokens(line)))
-    lines = lines.withColumns(
-        {
-            "leaf": F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens)),
-            "rest": F.greatest(F.size(tokens) - tree.leading_tokens, F.lit(0)).cast("long"),
-        }
-    )
+    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens))
+    return lines.withColumns({"shape": F.xxhash64(tokens), "leaf": leaf})
 
-    def field(number: int) -> Column:
-        start, end = (
-            F.greatest((F.col("rest") * edge / tree.fields).cast("int"), F.lit(edge)) for edge in (number, number + 1)
-        )
-        return F.xxhash64("leaf", F.lit(number), F.slice(tokens, start + tree.leading_tokens + 1, end - start))
 
-    used = F.least("rest", F.lit(tree.fields)).cast("int")
-    fields = F.slice(F.array(*map(field, range(tree.fields))), 1, used)
-    return lines.select("key", "line_no", F.xxhash64(tokens).alias("shape"), fields.alias("fields"))
+@stored_as("line-shapes")
+def _shapes_to_compare(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `fields` of each `shape` that is not alone in its `leaf`.
+
+    A shape that is alone shares no field, and most are. So tokens are not stored with the lines, but read again from
+    one line of each shape that needs them.
+    """
+    leaves = lines.groupBy("leaf").agg((F.min("shape") != F.max("shape")).alias("mixed"))
+    mixed = lines.join(broadcast_if_small(leaves.where("mixed").select("leaf")), "leaf")
+    wanted = broadcast_if_small(mixed.groupBy("shape").agg(F.min("spelling").alias("spelling")).select("spelling"))
+    shapes = _parse(_split(documents).join(wanted, "spelling").select("line").distinct(), tree)
+    return shapes.select("shape", "leaf", F.slice("tokens", tree.leading_tokens + 1, F.size("tokens")).alias("fields"))
 
 
 @stored_as("templates")
-def _generalise(lines: DataFrame, similarity: float) -> DataFrame:
+def _generalise(shapes: DataFrame, similarity: float) -> DataFrame:
     """The `template` of each `shape` that has enough fields, and at least two, in common with other shapes.
 
     The least frequent of those fields tells how large the family is. Fields that most of the family shares are
     constant; a value that merely comes up now and then is not.
     """
-    shapes = store(lines.select("shape", "fields").distinct(), "line-shapes")
     needed = F.greatest(F.ceil(F.size("fields") * similarity), F.lit(2)).cast("int")
-    fields = shapes.select("shape", needed.alias("needed"), F.explode("fields").alias("field"))
+    tokens = shapes.withColumn("needed", needed).select("*", F.posexplode("fields").alias("place", "token"))
+    fields = tokens.select("shape", "needed", F.xxhash64("leaf", "place", "token").alias("field"))
     shared = store(fields.groupBy("field").count().where(F.col("count") > 1), "shared-fields")
     similar = (
         fields.join(shared, "field")
@@ -96,8 +101,8 @@ def _generalise(lines: DataFrame, similarity: float) -> DataFrame:
 @stored_as("line-templates")
 def line_templates(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Per line with a token: the document's `key`, the `line_no` from 0, and the id of the line's `template`."""
-    lines = store(_parse(documents, tree), "lines")
-    labelled = lines.join(_generalise(lines, tree.similarity), "shape", "left")
+    lines = store(_parse(_split(documents), tree).select("key", "line_no", "spelling", "shape", "leaf"), "lines")
+    labelled = lines.join(_generalise(_shapes_to_compare(documents, lines, tree), tree.similarity), "shape", "left")
     return labelled.select("key", "line_no", F.coalesce("template", "shape").alias("template"))
 
 

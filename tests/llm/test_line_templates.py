@@ -37,6 +37,21 @@ def test_recurring_templates_go_and_everything_else_stays(spark, many_partitions
     assert rows_of(found) == in_order(expected + [(*row, []) for row in untouched])
 
 
+def test_similarity_is_a_share_of_tokens_however_long_the_line(spark, many_partitions):
+    rng = random.Random(2)
+    recurring = {42: range(4, 42, 8), 102: range(2, 102, 2), 3000: range(5, 3000, 7)}
+    one_variable_too_many = {202: [*range(2, 202, 2), 201]}
+    forms = [(made_up_words(rng, size), set(places)) for size, places in (recurring | one_variable_too_many).items()]
+
+    def filled(words, places, name):
+        return " ".join(name if place in places else word for place, word in enumerate(words))
+
+    texts = [[filled(*form, name) for form in forms] for name in made_up_words(rng, 8)]
+    rows = [*enumerate(texts), *[(0, texts[0])] * 9]
+    found = find_recurring_lines(documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in rows]))
+    assert rows_of(found) == in_order((doc_id, lines[-1], [0, 1, 2]) for doc_id, lines in rows)
+
+
 def test_the_first_text_can_keep_its_lines_and_emptied_documents_go(spark):
     rows = [
         (None, "menu\nfoo"), (2, "menu\nbär"), (9, "menu\nbär"), (3, "bäz\nmenu"), (4, "menu\n"), (5, None), (6, "")

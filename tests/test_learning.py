@@ -137,6 +137,14 @@ def test_exported_trees_score_exactly_like_the_spark_model(held_out, training, c
     np.testing.assert_allclose(1 / (1 + np.exp(-margins)), expected, rtol=1e-12)
 
 
+def test_training_rows_are_stored_in_a_few_batches_that_are_smaller_than_their_codes(train, training):
+    batches, records, size = training.stored.agg(F.count("*"), F.sum("records"), F.sum(F.length("values"))).first()
+    expected = codes_of(train, training.encoding)
+    assert batches <= train.rdd.getNumPartitions() and records == len(expected) and size < expected.nbytes
+    stored = np.hstack([codes for codes, *_ in training.batches().collect()]).T
+    assert sorted(stored.tolist()) == sorted(expected.tolist())
+
+
 def test_trees_find_the_peak_that_a_linear_model_misses(held_out, models):
     def accuracy(name):
         return np.mean(column(models[name].outcomes(held_out), F.col("actual_class") == F.col("predicted_class")))

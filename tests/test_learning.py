@@ -137,6 +137,39 @@ def test_exported_trees_score_exactly_like_the_spark_model(held_out, training, c
     np.testing.assert_allclose(1 / (1 + np.exp(-margins)), expected, rtol=1e-12)
 
 
+def test_all_classes_get_the_trees_of_spark_ml_and_stop_where_it_does(held_out, training):
+    codes, scores = codes_of(held_out, training.encoding).T, learners.fit_trees(training, max_trees=14)
+    for class_index, score in enumerate(scores):
+        expected = learners.boosted_score(learners.fit_booster(training, class_index, max_trees=14), training)
+        assert len(score.trees) == len(expected.trees)
+        np.testing.assert_allclose(score.margin(codes), expected.margin(codes), atol=1e-9)
+
+
+def test_the_classes_share_their_passes_and_leave_nothing_cached(spark, training):
+    context = spark.sparkContext
+    cached = set(context._jsc.getPersistentRDDs())
+    context.setLocalProperty("spark.jobGroup.id", "boosting")
+    try:
+        learners.fit_trees(training, max_trees=4)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("boosting")) <= 3 * 4 + 2
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_trees_depend_neither_on_layout_nor_on_caching_nor_on_unused_inputs(spark, monkeypatch):
+    rows = spark.createDataFrame(problem(15_000, 4, ["a"] * 5), COLUMNS)
+    wards = F.expr("if(target_claim_status = 'Pending' and visit_id % 2 = 0, 'b', string(visit_id % 300))")
+    rows, narrow = rows.withColumn("ward", wards), replace(SPEC, numeric=("echo",))
+    encoding = fit_encoding(rows, SPEC)
+    training = learners.TrainingSet.of(rows, narrow, encoding)
+    expected, codes = learners.fit_trees(training, max_trees=4), codes_of(rows, training.encoding).T
+    monkeypatch.setattr("careledger.models.boosting._TREES_PER_CACHE", 1)
+    scattered = learners.TrainingSet.of(rows.repartition(5, "amount"), SPEC, encoding).restricted_to(narrow)
+    for score, same in zip(learners.fit_trees(scattered, max_trees=4), expected, strict=True):
+        np.testing.assert_allclose(score.margin(codes), same.margin(codes), atol=1e-9)
+
+
 def test_training_rows_are_stored_in_a_few_batches_that_are_smaller_than_their_codes(train, training):
     batches, records, size = training.stored.agg(F.count("*"), F.sum("records"), F.sum(F.length("values"))).first()
     expected = codes_of(train, training.encoding)

@@ -224,6 +224,12 @@ def test_each_repeat_permutes_values_across_all_rows(held_out):
     assert pairs.groupby("visit_id").donor.nunique().min() == 3
 
 
+def test_the_repeated_rows_meet_their_donors_without_a_sort(held_out, capsys):
+    explanations.with_donors(held_out, "amount", 600, 3).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [position" in plan and "Sort" not in plan
+
+
 @pytest.mark.parametrize("name", ["gbm", "logreg"])
 def test_importance_equals_rescoring_rows_with_a_shuffled_input(held_out, models, name):
     def balanced_accuracy(rows):

@@ -5,11 +5,13 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from careledger.catalogue import CATALOGUE, LeakageError, require_no_leakage
 from careledger.domain import CLAIM_OUTCOME, CLAIM_STATUSES, RISK_SCORES, VISIT_RISK
 from careledger.operators.features import FRAME_COLUMNS, feature_frame
 from careledger.operators.splits import EmptySplitError, SplitFrame, SplitMonths, TimeSplit
+from careledger.runtime import checkpoint
 from tests.rows import by_key, claim, day, patient, spine, table, visit
 
 _DRAWS = random.Random(3)
@@ -31,6 +33,16 @@ def frame_rows(spark, visits, claims, since=None):
     return {row.visit_id: row for row in feature_frame(spine(spark, PATIENTS, visits, claims), since).collect()}
 
 
+def test_visits_are_sorted_once_and_before_they_get_their_derived_columns(spark, capsys):
+    frame = feature_frame(checkpoint(spine(spark, PATIENTS, VISITS, CLAIMS)), by_date=True)
+    frame.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert plan.count("Sort [visit_date") == 1 and "target_risk_score" not in plan.partition("Sort [visit_date")[2]
+    places = frame.select(F.spark_partition_id(), "visit_date").collect()
+    assert len(places) == len(CLAIMS) and places == sorted(places)
+
+
 def test_history_equals_a_search_through_all_earlier_visits(spark):
     rows = list(frame_rows(spark, VISITS, CLAIMS).values())
     assert len(rows) == len(CLAIMS)

@@ -82,7 +82,7 @@ def weekly_class_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last week's recall and recovered money against the signed-off baseline."""
-    outcomes = with_outcomes(_last_week(spark, data_dir), read_records(spark, data_dir))
+    outcomes = with_outcomes(_last_week(spark, data_dir), read_records(spark, data_dir), few_rows=True)
     return output_drift.performance(review_sums(outcomes, ["model"], DEFAULT_THRESHOLD), ["model"])
 
 

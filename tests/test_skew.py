@@ -75,6 +75,14 @@ def test_every_join_to_outcomes_splits_a_hot_visit(cluster, stored, capsys):
     assert final_plan(with_outcomes(log, stored).select("id", "actual_class"), capsys).count("skew=true") == 3
 
 
+def test_a_window_of_the_log_gets_its_outcomes_without_sorting_the_records(cluster, stored, capsys):
+    log = table(cluster, "prediction_log", [logged(i, visit_id=hot(i)) for i in range(ROWS)])
+    usual, window = (with_outcomes(log, stored, few).select("id", "visit_date") for few in (False, True))
+    plan = final_plan(window, capsys)
+    assert plan.count("ShuffledHashJoin(skew=true)") == 3 and "Sort" not in plan
+    assert sorted(window.collect()) == sorted(usual.collect())
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("add", [history.with_patient_history, history.with_doctor_load, history.with_insurer_history])
 def test_history_spreads_a_key_that_is_hot_on_a_single_day(stored, add):

@@ -51,6 +51,19 @@ def test_the_lowest_rank_merges_first_and_ties_go_left(spark):
     assert rows_of(bpe_codec.encode_documents(documents(spark, [(1, None)]), ranks)) == [(1, [])]
 
 
+def test_the_vocabulary_stays_out_of_the_plan(spark, capsys):
+    ranks = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    bpe_codec.with_decoded(bpe_codec.encode_documents(documents(spark, [(1, "abc")]), ranks), ranks).explain(True)
+    assert len(capsys.readouterr().out) < 100_000
+
+
+def test_pairs_with_the_same_left_piece_never_share_a_bucket():
+    ranks = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    buckets = bpe_codec._rank_map(ranks)
+    assert len(buckets) > max(ranks.values())
+    assert all(len(dict(bucket)) == len(bucket) < 12 for bucket in filter(None, buckets))
+
+
 def test_counts_equal_the_library(spark):
     path, rows = vocabulary_path("byte_bpe_50k.json"), awkward_rows()
     library, table = Tokenizer.from_file(str(path)), read_merges(path)

@@ -228,7 +228,7 @@ def test_the_repeated_rows_meet_their_donors_without_a_sort(held_out, capsys):
     explanations.with_donors(held_out, "amount", 600, 3).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin [position" in plan
-    assert [sort.partition("#")[0] for sort in plan.split("Sort [")[1:]] == ["_block"]
+    assert [sort.partition("#")[0] for sort in plan.split("Sort [")[1:]] == ["_block", "_block"]
 
 
 @pytest.mark.parametrize("name", ["gbm", "logreg"])

@@ -129,6 +129,17 @@ def test_the_linear_fit_reaches_the_minimum_of_its_objective(train, held_out, tr
     np.testing.assert_allclose(found, softmax(design(held_out) @ beta.reshape(3, -1).T), rtol=0.002)
 
 
+def test_the_linear_fit_takes_few_passes_and_builds_no_vector_per_row(spark, training, monkeypatch):
+    monkeypatch.delattr(learners.TrainingSet, "vectors")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "linear")
+    try:
+        learners.fit_linear(training)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("linear")) <= 20
+
+
 @pytest.mark.parametrize("class_index", [1, 2])
 def test_exported_trees_score_exactly_like_the_spark_model(held_out, training, class_index):
     booster = learners.fit_booster(training, class_index, max_trees=5)

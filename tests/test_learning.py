@@ -181,6 +181,23 @@ def test_trees_depend_neither_on_layout_nor_on_caching_nor_on_unused_inputs(spar
         np.testing.assert_allclose(score.margin(codes), same.margin(codes), atol=1e-9)
 
 
+def test_variants_share_their_passes_and_get_the_trees_of_separate_fits(spark, held_out, training, monkeypatch):
+    specs, context = [SPEC, replace(SPEC, numeric=("echo",)), replace(SPEC, categorical=())], spark.sparkContext
+    separate = [learners.fit_trees(training.restricted_to(spec), max_trees=4) for spec in specs]
+    monkeypatch.setattr("careledger.models.boosting._TREES_PER_CACHE", 2)
+    context.setLocalProperty("spark.jobGroup.id", "variants")
+    try:
+        together = learners.fit_tree_variants(training, specs, max_trees=4)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("variants")) <= 3 * 4 + 2
+    for spec, scores, expected in zip(specs, together, separate, strict=True):
+        codes = codes_of(held_out, training.restricted_to(spec).encoding).T
+        for score, same in zip(scores, expected, strict=True):
+            assert [tree.splits for tree in score.trees] == [tree.splits for tree in same.trees]
+            np.testing.assert_allclose(score.margin(codes), same.margin(codes), atol=1e-9)
+
+
 def test_training_rows_are_stored_in_a_few_batches_that_are_smaller_than_their_codes(train, training):
     batches, records, size = training.stored.agg(F.count("*"), F.sum("records"), F.sum(F.length("values"))).first()
     expected = codes_of(train, training.encoding)

@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from careledger.domain import CLAIM_OUTCOME
-from careledger.models import explanations, learners
+from careledger.models import explanations, learners, selection
 from careledger.models.calibration import Sigmoid, fit_sigmoids
 from careledger.models.classifier import Classifier
 from careledger.models.encoding import fit_encoding
 from careledger.models.selection import choose_estimator
+from careledger.operators.metrics import summary_metrics
 from careledger.queries import evaluation
 from tests.comparing import stated_result
 
@@ -213,6 +214,19 @@ def test_trees_find_the_peak_that_a_linear_model_misses(held_out, models):
     assert accuracy("gbm") > 0.6 > accuracy("logreg")
 
 
+def test_candidates_are_scored_from_counts_as_if_each_had_answered_every_row(held_out, training, models, capsys):
+    rows = held_out.withColumn("split_name", F.expr("if(visit_id % 3 = 0, 'val', 'test')"))
+    scores = selection._score_classifiers(rows, training.encoding, models)
+    scores.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+    found = {(row.candidate, row.split_name): row[3:] for row in scores.collect()}
+    assert len(found) == 2 * len(models)
+    for name, model in models.items():
+        for row in summary_metrics(model.outcomes(rows), ["model", "split_name"]).collect():
+            assert found[name, row.split_name] == pytest.approx(row[2:], abs=1e-12)
+
+
 def test_a_calibrated_majority_model_gives_everyone_the_base_rates(held_out, models):
     answers = models["majority"].calibrate(held_out).predict(held_out)
     ((label, probabilities),) = answers.select("predicted_class", "probabilities").distinct().collect()

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careledger.domain import CLAIM_OUTCOME
-from careledger.models import explanations, learners, selection
+from careledger.models import boosting, explanations, learners, selection
 from careledger.models.calibration import Sigmoid, fit_sigmoids
 from careledger.models.classifier import Classifier
 from careledger.models.encoding import fit_encoding
@@ -199,6 +199,18 @@ def test_variants_share_their_passes_and_get_the_trees_of_separate_fits(spark, h
             np.testing.assert_allclose(score.margin(codes), same.margin(codes), atol=1e-9)
 
 
+def test_the_passes_of_a_short_fit_replay_few_trees(training, monkeypatch):
+    replayed, advance = [], boosting._Booster.advance
+
+    def noting(booster, *totals):
+        replayed.append(len(booster.trees) - booster.cached_trees)
+        advance(booster, *totals)
+
+    monkeypatch.setattr(boosting._Booster, "advance", noting)
+    assert max(len(score.trees) for score in learners.fit_trees(training, max_trees=6)) == 6
+    assert max(replayed) <= 2
+
+
 def test_training_rows_are_stored_in_a_few_batches_that_are_smaller_than_their_codes(train, training):
     batches, records, size = training.stored.agg(F.count("*"), F.sum("records"), F.sum(F.length("values"))).first()
     expected = codes_of(train, training.encoding)

@@ -78,6 +78,13 @@ def test_nulls_rare_and_unseen_values_are_encoded_from_the_training_rows(spark,
     assert codes[0, :3].tolist() == pytest.approx([(amount.fill - amount.center) / amount.scale, 1e308 / echo.scale, 0])
 
 
+def test_scoring_generates_no_code_per_level_or_scale(held_out, models, capsys):
+    models["gbm"].predict(held_out).explain("codegen")
+    generated = capsys.readouterr().out
+    assert "keyArray()" not in generated
+    assert repr(models["gbm"].encoding.numbers[0].center)[:10] not in generated
+
+
 def test_inputs_that_overflow_a_score_still_get_probabilities(spark, models):
     absurd = [(1, 1.7e308, 0.0, 3.0, "a", None), (2, 1.7e308, -1.7e308, 3.0, "a", None)]
     steep = [replace(score, slopes=[slope] * 3) for score, slope in zip(models["logreg"].scores, (9.0, -9.0, 0.0))]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from careledger.domain import CLAIM_OUTCOME
 from careledger.models import boosting, explanations, learners, selection
+from careledger.models.batches import _compressed, unpacked
 from careledger.models.calibration import Sigmoid, fit_sigmoids
 from careledger.models.classifier import Classifier
 from careledger.models.encoding import fit_encoding
@@ -226,6 +227,15 @@ def test_training_rows_are_stored_in_a_few_batches_that_are_smaller_than_their_c
     assert sorted(stored.tolist()) == sorted(expected.tolist())
 
 
+@pytest.mark.parametrize(("distinct", "place_bytes"), [(1, 1), (256, 1), (257, 2), (65_537, 4)])
+def test_a_stored_batch_keeps_each_value_once_and_comes_back_bit_for_bit(distinct, place_bytes):
+    records = 70_000
+    matrix = np.stack([np.arange(records) % distinct / 7, np.resize([0.0, -0.0, math.inf, math.nan], records)])
+    stored = _compressed(matrix)
+    assert len(stored) == 8 * (2 + distinct + 4) + records * (place_bytes + 1)
+    assert unpacked(2, records, stored).tobytes() == matrix.tobytes()
+
+
 def test_trees_find_the_peak_that_a_linear_model_misses(held_out, models):
     def accuracy(name):
         return np.mean(column(models[name].outcomes(held_out), F.col("actual_class") == F.col("predicted_class")))

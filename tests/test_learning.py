@@ -10,6 +10,7 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from careledger.domain import CLAIM_OUTCOME
@@ -336,6 +337,20 @@ def test_recalibration_equals_newtons_method(spark, data_dir):
     np.testing.assert_allclose(found.filter(like="prob_"), curves.div(curves.sum(axis=1), axis=0), atol=1e-9)
 
 
+def test_calibration_fits_one_row_per_score_even_if_the_scores_separate_the_classes(spark, monkeypatch):
+    sizes, fit = [], GeneralizedLinearRegression.fit
+
+    def noting(learner, examples):
+        sizes.append(examples.count())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", noting)
+    rows = spark.range(5000).selectExpr("array(if(id < 1000, 1d, 0d)) as s", "if(id < 1000, 'Paid', null) as actual")
+    (curve,) = fit_sigmoids(rows, "s", "actual", ["Paid"])
+    assert (curve.intercept, curve.intercept + curve.slope) == pytest.approx((-math.log(4001), math.log(1001)))
+    assert sizes == [2]
+
+
 def test_calibration_without_variation_or_rows_is_flat(spark):
     rows = spark.createDataFrame([([0.3], "Paid"), ([0.3], "Paid"), ([0.3], "Other")], "s array<double>, actual string")
     mean = (2 * 3 / 4 + 1 / 3) / 3

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from careledger.queries import sql
@@ -58,3 +59,15 @@ def assert_rows(actual: DataFrame, *expected: Sequence) -> None:
     """Exactly these rows, given in the order of their leading columns with nulls first. Doubles may differ slightly."""
     found = zip(*actual.orderBy(*actual.columns).toArrow().to_pydict().values())
     assert list(found) == [tuple(pytest.approx(x) if isinstance(x, float) else x for x in row) for row in expected]
+
+
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them have been read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(note, rows.schema), read

@@ -20,9 +20,10 @@ from careledger.models.calibration import Sigmoid, fit_sigmoids
 from careledger.models.classifier import Classifier
 from careledger.models.encoding import fit_encoding
 from careledger.models.selection import choose_estimator
-from careledger.operators.metrics import summary_metrics
+from careledger.operators.metrics import reliability, summary_metrics
+from careledger.plans.evaluation import calibration_effect
 from careledger.queries import evaluation
-from tests.comparing import stated_result
+from tests.comparing import assert_same_table, metered, stated_result
 
 SPEC = replace(CLAIM_OUTCOME, numeric=("amount", "echo", "constant"), categorical=("ward",))
 COLUMNS = "visit_id bigint, amount double, echo double, constant double, ward string, target_claim_status string"
@@ -264,6 +265,16 @@ def test_a_calibrated_majority_model_gives_everyone_the_base_rates(held_out, mod
     assert probabilities == pytest.approx([np.mean(column(held_out, SPEC.label) == c) for c in SPEC.classes], abs=0.01)
 
 
+def test_both_stages_of_calibration_come_from_one_scoring(held_out, models):
+    raw, (rows, read) = models["gbm"], metered(held_out)
+    model = replace(raw, sigmoids=[Sigmoid(0.5, -1.0), Sigmoid(2.0, 0.3), Sigmoid(1.0, -0.2)])
+    found = calibration_effect([model], rows)
+    for stage, variant in (("uncalibrated", raw), ("calibrated", model)):
+        expected = reliability(variant.outcomes(held_out), ["model"]).toArrow()
+        assert_same_table(found.where(F.col("stage") == stage).drop("stage"), expected)
+    assert read.value == 600
+
+
 def test_a_model_survives_being_written_as_json(models):
     for model in models.values():
         calibrated = replace(model, sigmoids=[Sigmoid(0.1, -1 / 3)] * 3)

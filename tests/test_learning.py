@@ -329,6 +329,12 @@ def test_importance_equals_rescoring_rows_with_a_shuffled_input(held_out, models
     assert len({row.base_score for row in found.values()}) == 1
 
 
+def test_importance_takes_counts_from_its_tasks_and_no_answer_per_row(held_out, models, capsys):
+    explanations.input_importance(models["gbm"], held_out).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+
+
 def test_recalibration_equals_newtons_method(spark, data_dir):
     claims = stated_result(data_dir, "predictions_with_outcomes").to_pandas().query("model == 'B'").set_index("id")
     logged = stated_result(data_dir, "_logged_scores").to_pandas()

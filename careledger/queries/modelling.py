@@ -146,9 +146,10 @@ def train_serve_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test visit scored by a fresh model, and as a JSON request by its saved copy. Fails if they differ."""
     data = Workspace(spark, data_dir).data
     store = ModelStore(spark, scratch_folder(spark, "parity-models"))
+    encoding = fit_encoding(data.part("train"), CLAIM_OUTCOME)
 
     def compare(spec: ModelSpec) -> DataFrame:
-        run = train_and_save(data, spec, store)
+        run = train_and_save(data, spec, store, encoding=encoding)
         return trials.require_parity(trials.serving_parity(run.fitted, run.saved.classifier, data.part("test")))
 
     return reduce(DataFrame.unionByName, in_parallel(spark, *[partial(compare, spec) for spec in MODELS.values()]))

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from careledger.queries import workspace
+from careledger.queries import modelling, workspace
 from tests.rows import claim, patient, records, visit
 
 
@@ -30,3 +30,7 @@ def assert_one_encoding(module, train_both, monkeypatch):
 
 def test_the_saved_models_share_one_encoding(spark, untrained_dir, monkeypatch):
     assert_one_encoding(workspace, workspace.Workspace(spark, untrained_dir).all_saved, monkeypatch)
+
+
+def test_the_models_of_the_parity_check_share_one_encoding(spark, untrained_dir, monkeypatch):
+    assert_one_encoding(modelling, lambda: modelling.train_serve_parity(spark, untrained_dir), monkeypatch)

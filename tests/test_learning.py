@@ -81,10 +81,13 @@ def test_nulls_rare_and_unseen_values_are_encoded_from_the_training_rows(spark,
     assert codes[0, :3].tolist() == pytest.approx([(amount.fill - amount.center) / amount.scale, 1e308 / echo.scale, 0])
 
 
-def test_scoring_generates_no_code_per_level_or_scale(held_out, models, capsys):
-    models["gbm"].predict(held_out).explain("codegen")
+def test_scoring_generates_no_code_per_level_or_scale(spark, models, capsys):
+    session = spark.newSession()
+    # An adaptive plan shows no generated code until it has run.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    models["gbm"].predict(session.createDataFrame(problem(5, 2, ["a"] * 5), COLUMNS)).explain("codegen")
     generated = capsys.readouterr().out
-    assert "keyArray()" not in generated
+    assert "processNext" in generated and "keyArray()" not in generated
     assert repr(models["gbm"].encoding.numbers[0].center)[:10] not in generated
 
 

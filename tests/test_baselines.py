@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from unittest.mock import Mock
 
-from careledger.plans import baselines
+from careledger.domain import CLAIM_OUTCOME
+from careledger.operators.outcomes import OUTCOME_COLUMNS, outcomes_behind
+from careledger.operators.spine import build_spine
+from careledger.operators.splits import SplitFrame
+from careledger.plans import baselines, serving_config
 from tests.comparing import metered
+from tests.rows import claim, logged, patient, records, table, visit
 
 
 def test_class_mix_and_benchmark_come_from_one_scoring(spark, tmp_path, monkeypatch):
@@ -25,3 +30,22 @@ def test_class_mix_and_benchmark_come_from_one_scoring(spark, tmp_path, monkeypa
     baseline = baselines.VersionBaseline.of(spark, saved)
     assert baseline.predicted == {"Paid": 5, "Pending": 0, "Rejected": 5}
     assert (baseline.benchmark.recall, read.value) == (0.75, 10)
+
+
+def test_threshold_and_baseline_come_from_one_reading_of_the_frame(spark, monkeypatch):
+    fields = [f"1 as {name}" for name in ("leakage_amount", CLAIM_OUTCOME.label, *CLAIM_OUTCOME.inputs)]
+    months = spark.range(12).selectExpr("id as visit_id", "add_months('2024-01-01', int(id)) as visit_date", *fields)
+    rows, read = metered(months)
+    data, tested = SplitFrame.of(rows), []
+    monkeypatch.setattr(serving_config, "derive_threshold_pct", lambda _, judged: judged.part("val").count())
+    monkeypatch.setattr(baselines.VersionBaseline, "record", lambda *args: tested.append(args[1].part("test").count()))
+    before = read.value
+    assert serving_config.prepare_for_service(Mock(**{"classifier.spec": CLAIM_OUTCOME}), data) == 0.01
+    assert (tested, read.value - before) == ([2], 12)
+
+
+def test_a_window_gets_the_outcomes_of_its_own_visits_and_of_no_others(spark):
+    stored = records(spark, [patient(1)], list(map(visit, range(6))), list(map(claim, (0, 1, 2, 2, 3))))
+    log = table(spark, "prediction_log", [logged(i, visit_id=to) for i, to in enumerate((1, 1, 2, 5, 99, None))])
+    expected = build_spine(*stored).where("visit_id in (1, 2)").select(*OUTCOME_COLUMNS).collect()
+    assert len(expected) == 3 and sorted(outcomes_behind(log, stored).collect()) == sorted(expected)

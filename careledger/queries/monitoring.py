@@ -10,14 +10,14 @@ from careledger.operators import drift_reports, gate, input_drift, output_drift
 from careledger.operators.economics import review_sums
 from careledger.operators.log_windows import LAST_WEEK
 from careledger.operators.outcome_drift import monthly_outcomes
-from careledger.operators.outcomes import with_outcomes
+from careledger.operators.outcomes import outcomes_behind, with_outcomes
 from careledger.operators.requests import payload_inputs
 from careledger.operators.splits import TimeSplit
 from careledger.operators.triggers import checklist
 from careledger.plans.baselines import Baseline
 from careledger.plans.drift import run_drift_job, run_gate
 from careledger.plans.version_drift import monitor_saved_models
-from careledger.queries.inputs import logged_claims, read_log, read_outcomes, read_spine, read_spread_records
+from careledger.queries.inputs import logged_claims, read_log, read_spine, read_spread_records
 from careledger.queries.workspace import Workspace
 from careledger.runtime import checkpoint, scratch_folder
 from careledger.sources.tables import read_known_values, read_records, read_table
@@ -89,7 +89,8 @@ def performance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class mix and recall of last week's requests, scored anew, against the saved models' own test results."""
     workspace, (last_week, _) = Workspace(spark, data_dir), LAST_WEEK.locate(read_log(spark, data_dir))
-    window, outcomes = workspace.rescore_log().log.read().where(last_week), read_outcomes(spark, data_dir)
+    window = workspace.rescore_log().log.read().where(last_week)
+    outcomes = outcomes_behind(window, read_records(spark, data_dir))
     return monitor_saved_models(window, outcomes, workspace.deployment(), scratch_folder(spark, "drift-report"))
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from careledger.catalogue import CATALOGUE, LeakageError, require_no_leakage
 from careledger.domain import CLAIM_OUTCOME, CLAIM_STATUSES, RISK_SCORES, VISIT_RISK
+from careledger.operators import features
 from careledger.operators.features import FRAME_COLUMNS, feature_frame
 from careledger.operators.splits import EmptySplitError, SplitFrame, SplitMonths, TimeSplit
 from careledger.runtime import checkpoint
@@ -43,6 +45,22 @@ def test_visits_are_sorted_once_and_before_they_get_their_derived_columns(spark,
     assert len(places) == len(CLAIMS) and places == sorted(places)
 
 
+def test_visits_are_shuffled_without_their_categories_and_get_them_back(spark, monkeypatch):
+    blanks = [{}, {"department": None}, {"visit_type": None}, {"risk_score": None}, {"doctor_id": None}]
+    visits = [row | blanks[row["visit_id"] % len(blanks)] for row in VISITS + VISITS[:5]]
+    stored, add_load, shuffled = checkpoint(spine(spark, PATIENTS, visits, CLAIMS)), features.with_doctor_load, []
+
+    def noting(rows, *more):
+        shuffled.append("string" in dict(rows.dtypes).values())
+        return add_load(rows, *more)
+
+    monkeypatch.setattr(features, "with_doctor_load", noting)
+    numbered = Counter(feature_frame(stored).collect())
+    assert shuffled == [False] and numbered.total() == len(CLAIMS) + 5
+    monkeypatch.setattr(features, "fits_broadcast", lambda kinds: False)
+    assert Counter(feature_frame(stored).collect()) == numbered and shuffled == [False, True]
+
+
 def test_history_equals_a_search_through_all_earlier_visits(spark):
     rows = list(frame_rows(spark, VISITS, CLAIMS).values())
     assert len(rows) == len(CLAIMS)

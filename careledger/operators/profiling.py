@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, NumericType, StructField
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, NumericType, StructField
 
 from careledger.functions.exact import hundredths, percent, rounded_ratio, sum_where
-from careledger.functions.lists import as_rows, summary_rows
-from careledger.operators.distributions import HALF, Distribution, distributions
-from careledger.runtime import checkpoint, small_table
+from careledger.functions.lists import summary_rows
+from careledger.operators.distributions import HALF, Distribution, distributions, value_counts
+from careledger.runtime import checkpoint, small_table, staged
 
 QUARTILES = {"p25": Fraction(1, 4), "p50": HALF, "p75": Fraction(3, 4)}
 
@@ -22,46 +21,27 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
-def _per_unit(field: StructField) -> int | None:
-    """How many of the column's smallest steps make 1; None unless it holds integers or decimals."""
-    if isinstance(field.dataType, DecimalType):
-        return 10**field.dataType.scale
-    return 1 if isinstance(field.dataType, IntegralType) else None
+def _per_unit(kind: DataType) -> int | None:
+    """How many of the type's smallest steps make 1; None unless it holds integers or decimals."""
+    if isinstance(kind, DecimalType):
+        return 10**kind.scale
+    return 1 if isinstance(kind, IntegralType) else None
 
 
-def _value_counts(table: DataFrame) -> DataFrame:
-    """Rows, `n`, per column and distinct value, from one pass.
+def _described(value: Column, kind: DataType) -> dict[str, Column]:
+    """Numbers have a double `value`, and everything else has a `text`.
 
-    Numbers have a double `value`. Integers and decimals also keep their exact `units`, so that large ids stay
-    distinct and means are exact. Everything else has a `text`.
+    Integers and decimals also keep their exact `units`, so that their means are exact.
     """
-
-    def cell(position: int, field: StructField) -> dict[str, object]:
-        column, units, number, text = F.col(field.name), F.lit(None), F.lit(None), F.lit(None)
-        if per_unit := _per_unit(field):
-            units = column * per_unit
-        elif isinstance(field.dataType, DateType):
-            units = F.unix_date(column)
-        elif isinstance(field.dataType, NumericType):
-            number = column
-        else:
-            text = column
-        kinds = {"units": units.cast("bigint"), "number": number.cast("double"), "text": text.cast("string")}
-        return {"position": position, **kinds}
-
-    # Names, and conversions that cost time, wait until equal values have been counted together.
-    cells = table.select(as_rows(starmap(cell, enumerate(table.schema))))
-    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
-    position, units = F.col("position"), F.col("units")
-    per_unit = F.lit([_per_unit(field) for field in table.schema])[position].cast("bigint")
-    date_text = F.when(per_unit.isNull(), F.date_from_unix_date(units.cast("int")).cast("string"))
-    return counts.select(
-        F.lit(table.columns)[position].alias("column_name"),
-        F.coalesce("number", units / per_unit).alias("value"),
-        units,
-        F.coalesce("text", date_text).alias("text"),
-        "n",
-    )
+    units = number = text = F.lit(None)
+    if per_unit := _per_unit(kind):
+        units = (value * per_unit).cast("bigint")
+        number = units / per_unit
+    elif isinstance(kind, NumericType):
+        number = value
+    else:
+        text = value
+    return {"value": number.cast("double"), "units": units.cast("bigint"), "text": text.cast("string")}
 
 
 def _column_measures(counts: DataFrame, columns: DataFrame) -> DataFrame:
@@ -100,18 +80,14 @@ def _column_measures(counts: DataFrame, columns: DataFrame) -> DataFrame:
 
 def _column_table(table: DataFrame, found: Mapping[str, Distribution]) -> DataFrame:
     lines = [
-        (field.name, _per_unit(field), *map(found[field.name].quantile, QUARTILES.values())) for field in table.schema
+        (field.name, _per_unit(field.dataType), *map(found[field.name].quantile, QUARTILES.values()))
+        for field in table.schema
     ]
     schema = "column_name string, per_unit bigint, p25 double, p50 double, p75 double"
     return small_table(table.sparkSession, lines, schema)
 
 
-def exact_profile(table: DataFrame) -> DataFrame:
-    """Missing and distinct counts of every column, with quartiles and moments or else the commonest value.
-
-    The table is read once, into counts per column and value. All measures follow from these counts.
-    """
-    counts = checkpoint(_value_counts(table))
+def _profile_of_counts(table: DataFrame, counts: DataFrame) -> DataFrame:
     columns = _column_table(table, distributions(counts, table.columns, list(QUARTILES.values())))
     commonest = (
         counts.where(F.col("text").isNotNull())
@@ -131,6 +107,16 @@ def exact_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def exact_profile(table: DataFrame) -> DataFrame:
+    """Missing and distinct counts of every column, with quartiles and moments or else the commonest value.
+
+    All measures follow from counts per column and value. Each column is scanned once and by itself, so the table
+    should come from Parquet or a cache.
+    """
+    with staged(value_counts(table, table.columns, _described), "value-counts") as counts:
+        return checkpoint(_profile_of_counts(table, counts))
+
+
 def approximate_profile(table: DataFrame) -> DataFrame:
     """Exact counts and extremes with sketched distinct counts and quartiles, shuffling only the sketches."""
 

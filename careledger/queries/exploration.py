@@ -11,7 +11,7 @@ from careledger.operators.splits import SplitMonths, class_balance
 from careledger.plans.exploration import run_exploration
 from careledger.queries.inputs import read_spine, read_spread_spine
 from careledger.queries.workspace import Workspace
-from careledger.runtime import checkpoint, scratch_folder
+from careledger.runtime import checkpoint, scratch_folder, staged
 from careledger.sources.tables import read_known_values
 
 
@@ -33,7 +33,8 @@ def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact missing and distinct counts of each spine column, with its distribution or commonest value."""
-    return diagnostics.spine_profile(read_spread_spine(spark, data_dir))
+    with staged(read_spread_spine(spark, data_dir), "spine") as spine:
+        return diagnostics.spine_profile(spine)
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_frame_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact profile of every column of the feature frame, to check it before models are trained on it."""
-    return profiling.exact_profile(_frame(spark, data_dir))
+    with staged(_frame(spark, data_dir), "feature-frame") as frame:
+        return profiling.exact_profile(frame)
 
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
 from careledger.operators import diagnostics, profiling, revenue, scorecards
+from careledger.operators.distributions import value_counts
 from careledger.plans.exploration import run_exploration
 from careledger.queries import exploration, sql
 from careledger.queries.inputs import read_spine
@@ -56,6 +58,20 @@ def test_mutual_information_is_exact_and_stands_out_from_its_noise_floor(spark,
     assert all(0 <= row["noise_floor"] < 0.01 for row in rows.values())
 
 
+def test_only_distinct_values_are_converted_for_a_profile(spark):
+    converted = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def as_text(value):
+        converted.add(1)
+        return str(value)
+
+    rows = spark.range(60).selectExpr("id % 2 as parity", "nullif(id < 20, true) as early")
+    counts = value_counts(rows, rows.columns, lambda value, _: {"text": as_text(value)}).collect()
+    assert sorted(counts) == [("early", "False", 40), ("early", "None", 20), ("parity", "0", 30), ("parity", "1", 30)]
+    assert converted.value == 4
+
+
 def test_the_report_run_exports_every_table_with_catalogue_and_policy(spark, data_dir, tmp_path):
     run = run_exploration(read_spine(spark, data_dir), read_known_values(spark, data_dir), str(tmp_path))
     counts = by_key(run, "table_name", "row_count")

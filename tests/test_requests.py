@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from careledger.operators.gate import Gate
 from careledger.operators.requests import assemble_inputs, valid_requests, validate_requests
+from careledger.plans import scoring
 from tests.rows import ABSENT, KNOWN, body, by_key, logged, request, table
 
 
@@ -47,3 +48,10 @@ def test_the_gate_counts_a_retried_offender_once_and_passes_at_one_percent(spark
     report = gate.report(gate.check(log)).collect()
     assert {row.rule_name: row.n_offending for row in report if row.n_offending} == {"age_range": 2, "gender_enum": 2}
     assert {(row.fail_rate, row.passed) for row in report} == {(0.01, True)}
+
+
+def test_a_validated_batch_is_stored_with_the_bodies_of_refused_requests_only(spark):
+    batch = table(spark, "scoring_requests", [request("valid", body()), request("refused", body(age=-1))])
+    stored = scoring._stored_validation(batch, KNOWN)
+    assert by_key(stored, "request_id", "request_body") == {"valid": None, "refused": body(age=-1)}
+    assert by_key(valid_requests(stored), "request_id", "age") == {"valid": 40}
